@@ -1,0 +1,64 @@
+"""Listing a real folder in Spark tasks.
+
+Spark's own file sources skip hidden, temporary and empty files, which is just what failed writes leave behind.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.storage import qualified
+
+_ENTRY_SCHEMA = "name string, is_folder boolean, size_bytes bigint, modified_us bigint"
+
+
+def list_folder(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:
+    """Every file below ``folder``, as ``object_path``, ``size_bytes`` and ``modified_at``.
+
+    The subfolders found on each of the top ``spread_levels`` levels are spread over the cluster before they are
+    listed in turn; give the number of the table's partition columns.
+    """
+    root = qualified(spark, folder)
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("name"), F.lit(True).alias("is_folder"))
+    for _ in range(spread_levels):
+        entries = _expand(entries, root, recursive=False).repartition(spark.sparkContext.defaultParallelism, "name")
+    return (
+        _expand(entries, root, recursive=True)
+        .where(~F.col("is_folder"))
+        .select(
+            F.concat(F.lit(root), "name").alias("object_path"),
+            "size_bytes",
+            F.timestamp_micros("modified_us").alias("modified_at"),
+        )
+    )
+
+
+def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace each folder among ``entries`` by its content. Names are relative to ``root``."""
+    address = re.sub("^s3[an]:", "s3:", root.removeprefix("file:"))
+
+    def expand(batches):
+        file_system, base = fs.FileSystem.from_uri(address)
+        schema = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
+        for batch in batches:
+            known = batch.to_pylist()
+            yield pa.RecordBatch.from_pylist([entry for entry in known if not entry["is_folder"]], schema)
+            for name in (entry["name"] for entry in known if entry["is_folder"]):
+                selector = fs.FileSelector(base + name, allow_not_found=True, recursive=recursive)
+                found = [
+                    {
+                        "name": info.path.removeprefix(base),
+                        "is_folder": not info.is_file,
+                        "size_bytes": info.size,
+                        "modified_us": info.mtime_ns // 1000 if info.is_file else None,
+                    }
+                    for info in file_system.get_file_info(selector)
+                ]
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    return entries.mapInArrow(expand, _ENTRY_SCHEMA)
