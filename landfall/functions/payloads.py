@@ -28,19 +28,24 @@ def payload_kind(payload: Column) -> Column:
     return F.when(payload.isNull(), "tombstone").when(is_readable(payload), "readable").otherwise("unreadable")
 
 
-def decoded(payload: Column, fields: Sequence[Field]) -> Column:
-    """A struct of the declared fields, in which absent and unfit values are null. Null if the payload is unreadable.
+def readings(payload: Column, fields: Sequence[Field]) -> Column:
+    """An array with one struct of the declared fields if the payload is readable, and with none if it isn't.
 
-    The parser reports an unfit value and a syntax error alike, and may keep fields it read before the error.
-    Only the few flagged payloads are therefore checked a second time.
+    Absent and unfit values are null. The parser reports an unfit value and a syntax error alike, and may keep fields
+    it read before the error, so the few payloads that it flags are checked a second time.
     """
+    parsed = F.from_json(payload.cast("string"), payload_schema(fields).add(_FLAW, "string"), _JSON_OPTIONS)
+    return F.filter(F.array(parsed), lambda found: found.isNotNull() & (found[_FLAW].isNull() | is_readable(payload)))
 
-    def checked(parsed: Column) -> Column:
-        readable = parsed.isNotNull() & (parsed[_FLAW].isNull() | is_readable(payload))
-        return F.when(readable, F.struct(*(parsed[field.name].alias(field.name) for field in fields)))
 
-    parsed = F.from_json(payload.cast("string"), payload_schema(fields).add(_FLAW, "string"), _JSON_OPTIONS)
-    return F.transform(F.array(parsed), checked)[0]
+def declared_only(reading: Column, fields: Sequence[Field]) -> Column:
+    """One of ``readings`` without the parser's extra field."""
+    return reading.dropFields(_FLAW) if fields else F.when(reading.isNotNull(), F.struct())
+
+
+def field_value(payload: Column, field: Field) -> Column:
+    """One field of a payload; null if it is absent or unfit, or if the payload is unreadable."""
+    return F.get(readings(payload, [field]), 0)[field.name]
 
 
 def top_level_values(payload: Column, value_type: str = "string") -> Column:

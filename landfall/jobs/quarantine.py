@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.names import quoted
-from landfall.functions.payloads import decoded, is_readable
+from landfall.functions.payloads import field_value, is_readable
 from landfall.jobs.ingest import RunReport, land, rows_in_span, set_aside
 from landfall.messages import PLACE
 from landfall.operators.decode import decode, decode_json, derive_event_date, lacks_key, typed_rows
@@ -106,6 +106,6 @@ def _decode_with_aliases(messages: DataFrame, spec: JobSpec, key_aliases: Sequen
     if key is None:
         raise SpecError("a redrive needs a primary_key that is a declared field")
     # Each alias is parsed on its own, since one struct cannot tell apart names that differ only in case.
-    spellings = (decoded(F.col("msg_value"), [replace(key, name=alias)])[alias] for alias in key_aliases)
+    spellings = (field_value(F.col("msg_value"), replace(key, name=alias)) for alias in key_aliases)
     mended = F.col("payload").withField(quoted(key.name), F.coalesce(F.col("payload")[key.name], *spellings))
     return typed_rows(decode_json(messages, spec.fields).withColumn("payload", mended), spec)

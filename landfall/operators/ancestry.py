@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.scratch import checkpointed, measured_lookup
 
 # A history of up to this many snapshots is walked in one task; a longer one is traced by joins.
 TASK_SNAPSHOTS = 100_000
 
-_RESULT = "snapshot_id bigint, table_id bigint, steps_back int, fork_id bigint"
+_RESULT = pa.schema({"snapshot_id": pa.int64(), "table_id": pa.int64(), "steps_back": pa.int32(), "fork_id": pa.int64()})
 _NODE = ["table_id", "snapshot_id"]
 
 
@@ -33,30 +38,30 @@ def snapshot_ancestry(tables: DataFrame, snapshots: DataFrame, task_snapshots: i
 
 
 def _walk_in_tasks(nodes: DataFrame) -> DataFrame:
-    def walk(history: pa.Table) -> pa.Table:
-        ids = history["snapshot_id"].to_pylist()
-        parent = dict(zip(ids, history["parent_id"].to_pylist()))
+    """Tasks stream through their tables, holding one history at a time. The walk is nested so that it ships by value."""
+
+    def place(history: list[tuple]) -> Iterator[tuple]:
+        parent = {snapshot_id: parent_id for _, snapshot_id, parent_id, _ in history}
         steps, forks = {}, {}
-        node = next((snapshot for snapshot, flag in zip(ids, history["is_current"].to_pylist()) if flag), None)
+        node = next((snapshot_id for _, snapshot_id, _, is_current in history if is_current), None)
         while node in parent and node not in steps:
             steps[node] = len(steps)
             node = parent[node]
-        for node in ids:
-            branch = set()
+        for table_id, snapshot_id, _, _ in history:
+            branch, node = set(), snapshot_id
             while node in parent and node not in steps and node not in forks and node not in branch:
                 branch.add(node)
                 node = parent[node]
             forks.update(dict.fromkeys(branch, node if node in steps else forks.get(node)))
-        return pa.table(
-            {
-                "snapshot_id": history["snapshot_id"],
-                "table_id": history["table_id"],
-                "steps_back": pa.array(map(steps.get, ids), pa.int32()),
-                "fork_id": pa.array(map(forks.get, ids), pa.int64()),
-            }
-        )
+            yield snapshot_id, table_id, steps.get(snapshot_id), forks.get(snapshot_id)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        placed = (row for _, history in groupby(rows, key=itemgetter(0)) for row in place(list(history)))
+        while chunk := list(islice(placed, 10_000)):
+            yield pa.record_batch(list(zip(*chunk)), schema=_RESULT)
 
-    return nodes.groupBy("table_id").applyInArrow(walk, _RESULT)
+    return nodes.repartition("table_id").sortWithinPartitions("table_id").mapInArrow(walk, from_arrow_schema(_RESULT))
 
 
 def _trace_by_doubling(nodes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.names import column, quoted
-from landfall.functions.payloads import decoded
+from landfall.functions.payloads import declared_only, readings
 from landfall.functions.times import DAY_MS, instant, parse_utc, utc_date
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, LINEAGE, Field, JobSpec
 
@@ -29,7 +29,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def decode_json(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``payload``: a struct of the declared fields, or null if the message is unreadable."""
-    return with_computed_once(messages, "payload", decoded(F.col("msg_value"), fields))
+    parsed = messages.select("*", F.explode_outer(readings(F.col("msg_value"), fields)).alias("payload"))
+    return parsed.withColumn("payload", declared_only(F.col("payload"), fields))
 
 
 def attach_lineage(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,3 +4,22 @@ They fix the specs and dates of one week of a shop's topics, write to scratch ta
 Where SQL can state a result, a ``..._SQL`` constant beside the function states it for DuckDB, and the tests hold the
 two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.queries import corrections, landing, monitoring, profiling, recovery, steps, streams, upkeep
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: query
+        for module in (steps, landing, recovery, corrections, upkeep, monitoring, profiling, streams)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -40,7 +40,9 @@ def snapshot_changes(lake: Lake) -> DataFrame:
     A parent's files are thus never copied out to its children, however many these are.
     """
     snapshots = lake.table_snapshots
-    listed = lake.snapshot_files.distinct()
+    # Paths share long beginnings, so a leading hash makes the join's sort much cheaper.
+    listed = lake.snapshot_files.where("snapshot_id IS NOT NULL AND file_path IS NOT NULL")
+    listed = listed.select(F.xxhash64("file_path").alias("path_hash"), "snapshot_id", "file_path").distinct()
     totals = (
         listed.join(lake.data_files.select("file_path", "record_count"), "file_path", "left")
         .groupBy("snapshot_id")
@@ -48,7 +50,7 @@ def snapshot_changes(lake: Lake) -> DataFrame:
     )
     shared = (
         listed.join(snapshots.select("snapshot_id", "parent_id"), "snapshot_id")
-        .join(listed.withColumnRenamed("snapshot_id", "parent_id"), ["parent_id", "file_path"], "left_semi")
+        .join(listed.withColumnRenamed("snapshot_id", "parent_id"), ["path_hash", "parent_id", "file_path"], "left_semi")
         .groupBy("snapshot_id")
         .agg(F.count("*").alias("n_shared"))
     )

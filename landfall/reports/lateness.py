@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.payloads import decoded
+from landfall.functions.payloads import field_value
 from landfall.functions.times import utc_date
 from landfall.operators.decode import as_timestamp, with_computed_once
 from landfall.operators.quantiles import exact_percentiles
@@ -25,7 +25,7 @@ def with_event_time(messages: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
         source = next((field for field in spec.fields if field.name == spec.partition_source), None)
         if source is None:
             raise SpecError(f"{spec.app_name} isn't partitioned by a field of the payload")
-        value = decoded(F.col("msg_value"), [source])[source.name]
+        value = field_value(F.col("msg_value"), source)
         by_topic.append(F.when(F.col("topic") == spec.topic, as_timestamp(value, source.data_type, spec.timestamp_format)))
     chosen = messages.where(F.col("topic").isin([spec.topic for spec in specs]))
     return with_computed_once(chosen, "event_time", F.coalesce(*by_topic))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.payloads import decoded, loose_name, payload_kind, top_level_names, top_level_values
+from landfall.functions.payloads import loose_name, payload_kind, readings, top_level_names, top_level_values
 from landfall.functions.times import utc_date
 from landfall.messages import PARTITION, PLACE
-from landfall.operators.decode import as_timestamp, decode_json, with_computed_once
+from landfall.operators.decode import as_timestamp, decode_json
 from landfall.operators.lookups import at_places
 from landfall.scratch import stored
 from landfall.session import config_frame, settings
@@ -37,10 +38,10 @@ def _field_quality(messages: DataFrame, spec: JobSpec) -> DataFrame:
             value = as_timestamp(value, field.data_type, spec.timestamp_format)
         filled.append(value)
     # Any value fits as text, so a second reading tells unfit from absent. Only payloads with a null field need it.
-    has_null = F.array_contains(F.array(*(payload[name].isNull() for name in spec.field_names)), True)
-    as_text = decoded(F.col("msg_value"), [replace(field, type="string") for field in spec.fields])
+    has_null = reduce(or_, (payload[name].isNull() for name in spec.field_names))
+    as_text = readings(F.col("msg_value"), [replace(field, type="string") for field in spec.fields])
     parsed = decode_json(messages.where(F.col("topic") == spec.topic), spec.fields)
-    parsed = with_computed_once(parsed, "as_text", F.when(payload.isNotNull() & has_null, as_text))
+    parsed = parsed.withColumn("as_text", F.explode_outer(F.when(payload.isNotNull() & has_null, as_text)))
     per_field = (
         F.struct(
             F.lit(name).alias("field_name"),

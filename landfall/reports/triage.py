@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.payloads import decoded, is_readable, loose_name, top_level_values
+from landfall.functions.payloads import field_value, is_readable, loose_name, top_level_values
 from landfall.operators.decode import with_computed_once
 from landfall.operators.dedup import keep_earliest
 from landfall.spec import LINEAGE, JobSpec
@@ -35,7 +35,7 @@ def cluster_bad_payloads(messages: DataFrame, specs: Sequence[JobSpec]) -> DataF
     """
     payload, topic = F.col("msg_value"), F.col("topic")
     keys = {spec.topic: field for spec in specs for field in spec.fields if field.name == spec.primary_key}
-    has_key = (F.when(topic == name, decoded(payload, [key])[key.name].isNotNull()) for name, key in keys.items())
+    has_key = (F.when(topic == name, field_value(payload, key).isNotNull()) for name, key in keys.items())
     key_name = F.coalesce(*(F.when(topic == name, key.name) for name, key in keys.items()), F.lit(""))
     bad = messages.where(payload.isNotNull() & ~F.coalesce(*has_key, is_readable(payload)))
 

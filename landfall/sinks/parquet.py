@@ -39,10 +39,16 @@ class ParquetTable(Table):
         return "USING parquet OPTIONS (compression 'snappy')"
 
     def _create(self, schema: T.StructType) -> None:
-        if self.location is not None and not storage.exists(self.spark, self.location):
-            self._own_root = OwnFolder(self.spark, self.location)
-            self.location = self._own_root.path
+        """A location that holds partitions already is adopted, unless only a lost catalog knew which files are live."""
+        is_adopted = self.location is not None and storage.exists(self.spark, self.location)
+        if is_adopted and storage.exists(self.spark, f"{self.location}/{_REWRITES}"):
+            raise ValueError(f"{self.location} holds a rewritten table, which only its own catalog can read")
+        if self.location is not None:
+            self._own_root = None if is_adopted else OwnFolder(self.spark, self.location)
+            self.location = storage.qualified(self.spark, self.location)
         super()._create(schema)
+        if is_adopted and self.partition_by:
+            self.spark.catalog.recoverPartitions(self.sql_name)
 
     def _insert(self, rows: DataFrame) -> None:
         rows.write.insertInto(self.sql_name)
