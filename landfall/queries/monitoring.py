@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.times import DAY_MS, HOUR_MS
 from landfall.plans import backfill
 from landfall.queries.dataset import ORDER_SPEC, WEEK_END_MS, WEEK_START_MS, Dataset
-from landfall.queries.shared_sql import MESSAGES, OLD_ORDERS, ORDERS, RUN_COVERS, first_per, utc
+from landfall.queries.shared_sql import MESSAGES, OLD_ORDERS, ORDERS, RUN_COVERS, first_per, millis, utc
 from landfall.reports import landed, offsets, runs, traffic
 
 
@@ -244,7 +244,7 @@ def landing_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 LANDING_LATENCY_SQL = f"""
 WITH latencies AS (
-    SELECT event_date, epoch_ms(processed_at) - epoch_ms(kafka_timestamp) AS ms
+    SELECT event_date, {millis("processed_at")} - {millis("kafka_timestamp")} AS ms
     FROM landed_orders {first_per("kafka_partition, kafka_offset", "processed_at")}
 ),
 dates AS (

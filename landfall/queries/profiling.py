@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from landfall.operators import bloom, dedup
 from landfall.operators.decode import decode, drop_null_key
 from landfall.queries.dataset import ACTIVITY_SPEC, DEVICE_SPEC, ORDER_SPEC, STANDARD_SPECS, Dataset
-from landfall.queries.shared_sql import ACTIVITY_ROWS, ALL_TOPICS, DEVICE_ROWS, MESSAGES, ORDER_COLUMNS, ORDERS, first_per
+from landfall.queries.shared_sql import (
+    ACTIVITY_ROWS,
+    ALL_TOPICS,
+    DEVICE_ROWS,
+    MESSAGES,
+    ORDER_COLUMNS,
+    ORDERS,
+    first_per,
+    millis,
+)
 from landfall.reports import duplicates, lateness, payloads, traffic, triage
 from landfall.scratch import stored, write_and_read
 from landfall.sources.specs import valid_specs
@@ -94,7 +103,8 @@ def approx_event_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 EVENT_DELAYS_SQL = f"""
 WITH {_EVENTS}
-SELECT topic, epoch_ms(kafka_timestamp) - epoch_ms(event_time) AS delay_ms FROM timed_events WHERE event_time IS NOT NULL
+SELECT topic, {millis("kafka_timestamp")} - {millis("event_time")} AS delay_ms
+FROM timed_events WHERE event_time IS NOT NULL
 """
 
 

@@ -8,6 +8,11 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
+def millis(instant: str) -> str:
+    """An instant in epoch milliseconds, rounded down where DuckDB would round to the nearest."""
+    return f"epoch_ms(date_trunc('millisecond', {utc(instant)}))"
+
+
 def plain(path: str) -> str:
     return f"regexp_replace({path}, '^[A-Za-z][A-Za-z0-9+.-]*:/+', '')"
 
@@ -47,6 +52,7 @@ messages AS (
            {utc("msg_timestamp")} AS kafka_timestamp,
            CAST(kafka_timestamp AS DATE) AS message_date,
            max({utc("msg_timestamp")}) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS log_time,
+           {millis("log_time")} AS log_ms,
            time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start,
            try(decode(msg_value)) AS payload_text,
            CASE WHEN json_type(TRY_CAST(payload_text AS JSON)) = 'OBJECT' THEN TRY_CAST(payload_text AS JSON) END AS doc
@@ -122,7 +128,7 @@ old_orders AS (
     FROM landed_orders
 )"""
 
-RUN_COVERS = "r.topic = m.topic AND epoch_ms(m.log_time) >= r.start_ts_ms AND epoch_ms(m.log_time) < r.end_ts_ms"
+RUN_COVERS = "r.topic = m.topic AND m.log_ms >= r.start_ts_ms AND m.log_ms < r.end_ts_ms"
 
 OBJECTS = f"""
 objects AS (
