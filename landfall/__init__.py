@@ -2,7 +2,8 @@
 
 from landfall.jobs.backfill import backfill_windows
 from landfall.jobs.compact import compact_files
-from landfall.jobs.ingest import RunReport, ingest_topics, ingest_window, land
+from landfall.jobs.ingest import RunReport, ingest_window, land
+from landfall.jobs.topics import ingest_topics
 from landfall.sinks import IcebergTable, ParquetTable, Table
 from landfall.sources import ArchivedLog, KafkaLog, read_topic
 from landfall.spec import Field, JobSpec, SpecError

@@ -5,21 +5,24 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.times import DAY_MS, MINUTE_MS, WINDOW_MS, now_ms
-from landfall.jobs.backfill import backfill_windows
+from landfall.jobs.backfill import backfill_windows, reload_dates, resume_from_table
 from landfall.jobs.compact import compact_files
-from landfall.jobs.ingest import ingest_topics, ingest_window
+from landfall.jobs.ingest import RunReport, ingest_window
+from landfall.jobs.topics import ingest_topics
 from landfall.plans.nightly import plan_maintenance
+from landfall.plans.orphans import find_leftovers
 from landfall.queries import all_queries
 from landfall.sinks import TARGET_FILE_BYTES, IcebergTable, ParquetTable, Table
 from landfall.sinks.iceberg import ORPHAN_GRACE_MS, SNAPSHOT_MAX_AGE_MS, catalog_settings
-from landfall.sources import open_source
+from landfall.sources import open_source, read_topic
 from landfall.sources.lake import Lake
 from landfall.sources.specs import read_job_configs
 from landfall.spec import JobSpec, SpecError
@@ -30,37 +33,57 @@ TABLE_FORMATS = {"parquet": ParquetTable, "iceberg": IcebergTable}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Arguments and the spec are checked before Spark starts."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("landfall").setLevel(logging.INFO)
+    args = parse_arguments(argv)
+    builder = SparkSession.builder.appName(args.spec.app_name if args.spec else f"landfall-{args.command}")
+    args.run(builder.config(map=session_settings(args)).getOrCreate(), args)
+
+
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.spec is not None:
         args.spec = replace(args.spec, topic=args.topic or args.spec.topic)
         args.table = args.table or args.spec.table
-    if args.format == "iceberg" and args.metastore_uri and not args.catalog:
-        parser.error("an Iceberg metastore needs --catalog")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("landfall").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(args.spec.app_name if args.spec else f"landfall-{args.command}")
-    args.run(builder.config(map=session_settings(args)).getOrCreate(), args)
+    if args.catalog is None and args.table is not None and args.table.count(".") >= 2:
+        args.catalog = args.table.partition(".")[0]
+    if args.format is None:
+        args.format = "parquet" if args.catalog in (None, "spark_catalog") else "iceberg"
+    if args.format == "iceberg" and args.hms_uri and not args.catalog:
+        parser.error("an Iceberg metastore needs --catalog, or a table named catalog.namespace.table")
+    return args
 
 
 def session_settings(args: argparse.Namespace) -> dict[str, str]:
     """The catalog settings that the arguments ask for. All other settings come from the deployment."""
-    if args.metastore_uri is None:
+    if args.hms_uri is None:
         return {}
     if args.format == "iceberg":
-        return catalog_settings(args.catalog, args.metastore_uri)
-    return {"spark.sql.catalogImplementation": "hive", "spark.hadoop.hive.metastore.uris": args.metastore_uri}
+        return catalog_settings(args.catalog, args.hms_uri)
+    return {"spark.sql.catalogImplementation": "hive", "spark.hadoop.hive.metastore.uris": args.hms_uri}
 
 
-def _table(spark: SparkSession, args: argparse.Namespace, name: str) -> Table:
-    return TABLE_FORMATS[args.format](spark, name, args.location, target_file_bytes=args.target_file_bytes)
+def _table(spark: SparkSession, args: argparse.Namespace, name: str | None = None) -> Table:
+    table_type = TABLE_FORMATS[args.format]
+    return table_type(spark, name or args.table, args.location, target_file_bytes=args.target_file_bytes)
+
+
+def _print(report: RunReport) -> None:
+    print(json.dumps(asdict(report)))
+
+
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=60)
+    else:
+        result.write.parquet(output)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land one time range of a topic."""
-    table = _table(spark, args, args.table)
-    report = ingest_window(spark, args.source, args.spec, args.start_ms, args.end_ms, table=table, guarded=args.guarded)
-    print(json.dumps(asdict(report)))
+    table = _table(spark, args)
+    _print(ingest_window(spark, args.source, args.spec, args.start_ms, args.end_ms, table=table, guarded=args.guarded))
 
 
 def _land_topics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,37 +104,52 @@ def _land_topics(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a long range as its consecutive runs would have."""
-    table, bounds = _table(spark, args, args.table), (args.start_ms, args.end_ms, args.window_minutes * MINUTE_MS)
-    print(json.dumps(asdict(backfill_windows(spark, args.source, args.spec, table, *bounds, guarded=args.guarded))))
+    windows = args.start_ms, args.end_ms, args.window_minutes * MINUTE_MS
+    _print(backfill_windows(spark, args.source, args.spec, _table(spark, args), *windows, guarded=args.guarded))
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land every offset above the table's highest in its partition."""
+    resumed = resume_from_table(read_topic(spark, args.source, args.spec.topic), args.spec, _table(spark, args))
+    _show_or_write(resumed.positions, args.output)
+    _print(resumed.report)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace some dates of a table by what the log holds for them."""
+    reload_dates(read_topic(spark, args.source, args.spec.topic), args.spec, _table(spark, args), args.dates)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what has arrived since the last start, once or at an interval."""
     stream = open_source(spark, args.source).stream(args.spec.topic)
-    table = _table(spark, args, args.table)
-    ingest_incremental(stream, args.spec, table, args.checkpoint, args.every).awaitTermination()
+    ingest_incremental(stream, args.spec, _table(spark, args), args.checkpoint, args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table's small files."""
-    compact_files(_table(spark, args, args.table))
+    compact_files(_table(spark, args))
+
+
+def _plan_cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a Parquet table's leftover files, or print the statements that clean up an Iceberg table."""
+    table = _table(spark, args)
+    if isinstance(table, IcebergTable):
+        print(*table.cleanup_statements(args.now_ms, args.snapshot_age_ms, args.grace_ms), sep=";\n", end=";\n")
+    else:
+        _show_or_write(find_leftovers(table, args.now_ms, args.grace_ms), args.output)
 
 
 def _plan_maintenance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the night's lists of files to compact, snapshots to expire and orphans."""
     lake = Lake.read(spark, args.inventories)
-    ages_ms = int(args.snapshot_days * DAY_MS), int(args.grace_days * DAY_MS)
-    plan = plan_maintenance(lake, args.output, args.now_ms, args.target_file_bytes, *ages_ms)
+    plan = plan_maintenance(lake, args.output, args.now_ms, args.target_file_bytes, args.snapshot_age_ms, args.grace_ms)
     plan.summary(lake).write.parquet(f"{args.output}/summary")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output is None:
-        result.show(truncate=60)
-    else:
-        result.write.parquet(args.output)
+    _show_or_write(all_queries()[args.name](spark, args.data), args.output)
 
 
 def _spec(argument: str) -> JobSpec:
@@ -121,48 +159,89 @@ def _spec(argument: str) -> JobSpec:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    source, spec, bounds, size, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--source", required=True, help="kafka://host:port,... or the path of an archived log")
-    spec.add_argument("--job-config", dest="spec", type=_spec, required=True, help="the spec as JSON, or @file")
-    spec.add_argument("--topic", help="instead of the spec's")
-    spec.add_argument("--table", help="instead of the spec's")
-    spec.add_argument("--location", help="where to create the table; by default the catalog decides")
-    bounds.add_argument("--start-ts-ms", dest="start_ms", type=int, required=True, help="epoch milliseconds")
-    bounds.add_argument("--end-ts-ms", dest="end_ms", type=int, required=True, help="epoch milliseconds, exclusive")
-    bounds.add_argument("--guarded", action="store_true", help="skip the messages that the table holds already")
-    size.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
-    catalog.add_argument("--format", choices=TABLE_FORMATS, default="parquet")
-    catalog.add_argument("--metastore-uri", help="a Hive metastore, if the deployment configures no catalog")
-    catalog.add_argument("--catalog", help="the name under which that metastore serves as an Iceberg catalog")
+def _days_in_ms(argument: str) -> int:
+    return int(float(argument) * DAY_MS)
+
 
+def _source_arguments(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka-servers", dest="source", type="kafka://{}".format, help="host:port,host:port")
+    source.add_argument("--archive", dest="source", help="the path of an archived log")
+
+
+def _spec_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--job-config", dest="spec", type=_spec, required=True, help="the spec as JSON, or @file")
+    command.add_argument("--topic", help="instead of the spec's")
+    command.add_argument("--table", help="instead of the spec's")
+    command.add_argument("--location", help="where to create the table; by default the catalog decides")
+
+
+def _range_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--start-ts-ms", dest="start_ms", type=int, required=True, help="epoch milliseconds")
+    command.add_argument("--end-ts-ms", dest="end_ms", type=int, required=True, help="epoch milliseconds, exclusive")
+    command.add_argument("--guarded", action="store_true", help="skip the messages that the table holds already")
+
+
+def _catalog_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--format", choices=TABLE_FORMATS, help="by default iceberg if a catalog is named")
+    command.add_argument("--hms-uri", help="a Hive metastore, if the deployment configures no catalog")
+    command.add_argument("--catalog", help="that metastore's name as an Iceberg catalog; by default the table's")
+    command.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+
+def _table_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--table", required=True)
+
+
+def _age_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--now-ts-ms", dest="now_ms", type=int, default=now_ms())
+    command.add_argument("--snapshot-days", dest="snapshot_age_ms", type=_days_in_ms, default=SNAPSHOT_MAX_AGE_MS)
+    command.add_argument("--grace-days", dest="grace_ms", type=_days_in_ms, default=ORPHAN_GRACE_MS)
+
+
+def _output_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for the result; by default its first rows are shown")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landfall", description="Land JSON topics in partitioned tables.")
-    parser.set_defaults(spec=None, format=None, metastore_uri=None, location=None)
+    parser.set_defaults(spec=None, table=None, location=None, format=None, hms_uri=None, catalog=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        for add_arguments in argument_groups:
+            add_arguments(command)
         return command
 
-    add("land", _land, source, spec, bounds, size, catalog)
-    command = add("land-topics", _land_topics, source, bounds, size, catalog)
+    landing = _source_arguments, _spec_arguments, _catalog_arguments
+    add("land", _land, *landing, _range_arguments)
+
+    command = add("land-topics", _land_topics, _source_arguments, _catalog_arguments, _range_arguments)
     command.add_argument("--job-specs", required=True, help="a Parquet table of spec_id and job_config")
-    command = add("backfill", _backfill, source, spec, bounds, size, catalog)
+
+    command = add("backfill", _backfill, *landing, _range_arguments)
     command.add_argument("--window-minutes", type=int, default=WINDOW_MS // MINUTE_MS)
-    command = add("stream", _stream, source, spec, size, catalog)
+
+    add("resume", _resume, *landing, _output_arguments)
+
+    command = add("reload", _reload, *landing)
+    command.add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
+
+    command = add("stream", _stream, *landing)
     command.add_argument("--checkpoint", required=True, help="the shared folder that holds the job's progress")
     command.add_argument("--every", help="keep running, with a batch at this interval, such as '10 minutes'")
-    command = add("compact", _compact, size, catalog)
-    command.add_argument("--table", required=True)
-    command = add("plan-maintenance", _plan_maintenance, size)
+
+    add("compact", _compact, _table_arguments, _catalog_arguments)
+    add("plan-cleanup", _plan_cleanup, _table_arguments, _catalog_arguments, _age_arguments, _output_arguments)
+
+    command = add("plan-maintenance", _plan_maintenance, _age_arguments)
     command.add_argument("--inventories", required=True, help="the folder of the lake's five inventories")
     command.add_argument("--output", required=True, help="a new folder for the lists")
-    command.add_argument("--now-ts-ms", dest="now_ms", type=int, default=now_ms())
-    command.add_argument("--snapshot-days", type=float, default=SNAPSHOT_MAX_AGE_MS / DAY_MS)
-    command.add_argument("--grace-days", type=float, default=ORPHAN_GRACE_MS / DAY_MS)
-    command = add("query", _query)
+    command.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    command = add("query", _query, _output_arguments)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="the dataset folder")
-    command.add_argument("--output", help="a new folder for the result; by default its first rows are shown")
     return parser

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,11 +13,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_list(names: Iterable[str]) -> str:
+    """``names`` as SQL identifiers with commas between them."""
+    return ", ".join(map(quoted, names))
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name; a dot isn't nesting."""
     return F.col(quoted(name))
 
 
+def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The top-level columns with exactly these names."""
+    return rows.selectExpr(*map(quoted, names))
+
+
 def sql_literal(value: object) -> str:
     """``value`` as a SQL string literal, or NULL."""
     if value is None:

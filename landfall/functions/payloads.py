@@ -38,6 +38,11 @@ def readings(payload: Column, fields: Sequence[Field]) -> Column:
     return F.filter(F.array(parsed), lambda found: found.isNotNull() & (found[_FLAW].isNull() | is_readable(payload)))
 
 
+def has_unfit_value(reading: Column) -> Column:
+    """Whether some value in one of ``readings`` was nulled for not fitting its type."""
+    return reading[_FLAW].isNotNull()
+
+
 def declared_only(reading: Column, fields: Sequence[Field]) -> Column:
     """One of ``readings`` without the parser's extra field."""
     return reading.dropFields(_FLAW) if fields else F.when(reading.isNotNull(), F.struct())

@@ -14,6 +14,9 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WINDOW_MS = 10 * MINUTE_MS
 
+# Spark's timestamps are 64-bit microseconds, so none lies further from 1970 than this.
+CALENDAR_END_MS = (2**63 - 1) // 1000
+
 
 def epoch_ms(moment: str | date | datetime) -> int:
     """Epoch milliseconds of ISO text, a date or a datetime; without a zone it is UTC."""
@@ -27,6 +30,11 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
+def within_calendar(ms: int) -> int:
+    """``ms`` or the nearest instant that a timestamp can hold, for bounds that mean "for ever"."""
+    return max(-CALENDAR_END_MS, min(ms, CALENDAR_END_MS))
+
+
 def instant(ms: int) -> Column:
     """A timestamp literal. Comparing a column with it is pushed down to the scan; comparing epoch numbers is not."""
     return F.timestamp_millis(F.lit(ms))
@@ -52,7 +60,7 @@ def utc_date(timestamp: Column | str) -> Column:
 
 
 def parse_utc(text: Column, pattern: str) -> Column:
-    """Parse ``text`` by ``pattern``, as UTC unless the pattern has a zone. Null unless the whole text is a real time."""
+    """Parse ``text`` by ``pattern``, as UTC unless that has a zone. Null unless the whole text is a real time."""
     has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
     if has_zone:
         return F.try_to_timestamp(text, F.lit(pattern))

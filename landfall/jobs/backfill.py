@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY_MS, WINDOW_MS, epoch_ms, instant
 from landfall.jobs.ingest import RunReport, checked_spec, land
+from landfall.messages import PARTITION
 from landfall.operators.decode import keyed_rows
 from landfall.operators.dedup import dedup_by_keys
 from landfall.operators.log_time import with_window
+from landfall.operators.offset_ranges import last_landed_offsets, within_offsets
 from landfall.operators.runs import SEGMENT, RunSegments, succeeded
-from landfall.scratch import broadcast_if_small
+from landfall.scratch import broadcast_if_small, checkpointed
 from landfall.sinks import Table
 from landfall.sources import MessageSource, read_topic
 from landfall.spec import JobSpec
 
+logger = logging.getLogger(__name__)
+
 
 def backfill_windows(
     spark: SparkSession,
@@ -42,8 +47,8 @@ def backfill_windows(
         raise ValueError("the window width must be positive")
     spec = checked_spec(spark, spec)
     windowed = with_window(read_topic(spark, source, spec.topic, start_ms, end_ms), width_ms, start_ms or 0)
-    window = ["window_start"]
-    return land(windowed, spec, table, per=window, keep=window if store_window else (), guarded=guarded)
+    keep = ["window_start"] if store_window else []
+    return land(windowed, spec, table, run=F.col("window_start"), keep=keep, guarded=guarded)
 
 
 def rebuild_from_run_history(
@@ -56,8 +61,8 @@ def rebuild_from_run_history(
     segments = RunSegments(messages, runs.where(succeeded() & (F.col("topic") == spec.topic)))
     readers = broadcast_if_small(segments.readers().select(*SEGMENT, "run_id", "started_at"))
     reads = segments.messages().join(readers, list(SEGMENT))
-    run = ["run_id"]
-    return land(reads, spec, table, per=run, keep=run if store_run_id else (), processed_at=F.col("started_at"))
+    keep = ["run_id"] if store_run_id else []
+    return land(reads, spec, table, run=F.col("run_id"), keep=keep, processed_at=F.col("started_at"))
 
 
 def recover_missed_windows(
@@ -87,20 +92,15 @@ def recover_missed_windows(
 
     unread = segments.messages().join(missed, list(SEGMENT), "left_semi")
     unread = unread.withColumn("window_start", segments.window_start())
-    window = ["window_start"]
-    report = land(unread, spec, table, per=window, keep=window if store_window else (), guarded=True)
+    keep = ["window_start"] if store_window else []
+    report = land(unread, spec, table, run=F.col("window_start"), keep=keep, guarded=True)
     ledger.append_evolving(missed.selectExpr("topic", "segment_ms AS start_ts_ms", "segment_end_ms AS end_ts_ms"))
     return report
 
 
-def last_landed_offsets(rows: DataFrame) -> DataFrame:
-    """Per ``kafka_partition`` of a landed table, ``last_landed``: its highest offset."""
-    return rows.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_landed"))
-
-
 @dataclass(frozen=True)
 class Resumption:
-    """A resumed run's counts, and the ``start_offset`` of each ``kafka_partition`` that the table knew."""
+    """A resumed run's counts, and in ``positions`` the ``start_offset`` of each ``kafka_partition`` with messages."""
 
     report: RunReport
     positions: DataFrame
@@ -111,13 +111,16 @@ def resume_from_table(
 ) -> Resumption:
     """Land every offset above the table's highest in its partition, needing no saved state but the table itself."""
     landed = table.read() if table.exists() else messages.limit(0)
-    positions = broadcast_if_small(
-        last_landed_offsets(landed).selectExpr("kafka_partition", "last_landed + 1 AS start_offset")
-    )
-    pending = messages.join(positions, "kafka_partition", "left").where(
-        "start_offset IS NULL OR kafka_offset >= start_offset"
+    positions, figures = checkpointed(
+        messages.groupBy(*PARTITION)
+        .agg(F.min("kafka_offset").alias("first_retained"))
+        .join(last_landed_offsets(landed), "kafka_partition", "left")
+        .selectExpr(*PARTITION, "coalesce(last_landed + 1, first_retained) AS start_offset"),
+        n_partitions=F.count("*"),
     )
-    return Resumption(land(pending, spec, table, processed_at=processed_at), positions)
+    logger.info("%s: resuming %d partitions from %s", spec.app_name, figures["n_partitions"], table.name)
+    ranges = positions.selectExpr(*PARTITION, "start_offset AS from_offset", "bigint(NULL) AS until_offset")
+    return Resumption(land(within_offsets(messages, ranges), spec, table, processed_at=processed_at), positions)
 
 
 def reload_dates(messages: DataFrame, spec: JobSpec, table: Table, dates: Collection[date]) -> None:
@@ -127,7 +130,7 @@ def reload_dates(messages: DataFrame, spec: JobSpec, table: Table, dates: Collec
     """
     if not dates:
         return
-    if spec.partition_source == "kafka_timestamp":
+    if spec.is_dated_by_stamp:
         stamp = F.col("kafka_timestamp")
         messages = messages.where(
             (stamp >= instant(epoch_ms(min(dates)))) & (stamp < instant(epoch_ms(max(dates)) + DAY_MS))

@@ -53,11 +53,12 @@ def write_sized_files(rows: DataFrame, table: ParquetTable) -> None:
     partitions for which the estimate was too far off are rewritten by their true size.
     """
     target = table.target_file_bytes
+
+    def is_off_target(size: PartitionSize) -> bool:
+        return size.max_file_bytes > MAX_FILE_TO_TARGET * target or size.n_files > 1 + 2 * size.total_bytes // target
+
     table.append_evolving(rows)
-    _resize(
-        table,
-        lambda size: size.max_file_bytes > MAX_FILE_TO_TARGET * target or size.n_files > 1 + 2 * size.total_bytes // target,
-    )
+    _resize(table, is_off_target)
 
 
 def _resize(table: ParquetTable, is_off_target: Callable[[PartitionSize], bool]) -> list[Partition]:

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.names import quoted
-from landfall.functions.times import now_ms, parse_utc, utc_date
-from landfall.messages import PARTITION
-from landfall.operators.decode import decode, keyed_rows, lacks_key, payload_text
+from landfall.functions.names import quoted, select_named
+from landfall.functions.times import now_ms, parse_utc
+from landfall.operators.decode import decode, keyed_rows, stamp_processed_at
 from landfall.operators.dedup import dedup_by_keys, keep_earliest
-from landfall.operators.lookups import flag_places, without_places
-from landfall.scratch import measured_lookup
-from landfall.session import concurrently
-from landfall.sinks import ParquetTable, SchemaConflict, Table
+from landfall.operators.lookups import flag_places, rows_in_span
+from landfall.sinks import ParquetTable, Table
 from landfall.sources import MessageSource, read_topic
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
 
-# Columns that travel with the rows up to the write, where they are summed and dropped.
-_MESSAGES, _KEYLESS, _HELD = "__messages", "__keyless", "__held"
+# Columns that travel with the rows up to the write: which run reads a row and when, how many messages it stands for,
+# whether it lacks its primary key, and whether the table holds it already.
+_RUN, _RUN_TIME, _MESSAGES, _KEYLESS, _HELD = "__run", "__run_time", "__messages", "__keyless", "__held"
+
+_IS_WRITTEN = f"NOT {_KEYLESS} AND NOT {_HELD}"
+_COUNTS = {
+    "n_read": f"sum({_MESSAGES})",
+    "n_null_key": f"sum(IF({_KEYLESS}, {_MESSAGES}, 0))",
+    "n_duplicate": f"sum(IF({_KEYLESS}, 0, {_MESSAGES} - 1))",
+    "n_skipped": f"count_if(NOT {_KEYLESS} AND {_HELD})",
+    "n_written": f"count_if({_IS_WRITTEN})",
+}
 
 
 @dataclass(frozen=True)
@@ -95,7 +102,7 @@ def land(
     spec: JobSpec,
     table: Table,
     *,
-    per: Sequence[str] = (),
+    run: Column | None = None,
     keep: Sequence[str] = (),
     processed_at: int | Column | None = None,
     guarded: bool = False,
@@ -107,145 +114,58 @@ def land(
     summed in the writing stage, where a lost executor cannot make a task count twice.
 
     Args:
-        per: message columns that tell runs apart, when one call stands for many; dedup doesn't cross them.
+        run: a value of each message that tells runs apart, when one call stands for many. Dedup doesn't cross runs.
         keep: message columns to store next to the landed ones.
+        processed_at: epoch milliseconds, or a value of each message that is the same within a run. By default, now.
         guarded: skip surviving messages whose partition and offset the table holds. Their duplicates stay dropped.
         skip_keys_of: skip surviving messages whose dedup key one of these rows has.
     """
-    if skip_keys_of is not None and (guarded or not spec.dedup_keys):
-        raise ValueError("skipping known keys needs dedup_keys and makes a guard unnecessary")
-    carried = list(dict.fromkeys([*per, *keep]))
+    if skip_keys_of is not None and (guarded or run is not None or not spec.dedup_keys):
+        raise ValueError("skipping known keys is for a single, unguarded run of a spec with dedup_keys")
+    carried = {} if run is None else {_RUN: run}
     if isinstance(processed_at, Column):
-        messages, processed_at = messages.withColumn("__at", processed_at), F.col("__at")
-        carried.append("__at")
-    rows = decode(messages, spec, processed_at=now_ms() if processed_at is None else processed_at, keep=carried)
-    stored_columns = [quoted(name) for name in (*spec.columns, *keep)]
-    schema = rows.select(*stored_columns).schema
-
-    if table.exists():
-        table.evolve(schema)
-    elif skip_empty(messages) is None:
+        carried[_RUN_TIME] = processed_at
+        processed_at = F.col(_RUN_TIME)
+    elif processed_at is None:
+        processed_at = now_ms()
+    rows = decode(messages.withColumns(carried), spec, processed_at=processed_at, keep=[*keep, *carried])
+    columns = [*spec.columns, *keep]
+
+    is_first_run = not table.exists()
+    if is_first_run and skip_empty(messages) is None:
         logger.info("%s: no messages, so %s is not created", spec.app_name, table.name)
         return RunReport()
-    else:
-        guarded = False
-        table.ensure(schema)
-
-    survivors = _tallied_survivors(rows, spec, per, skip_keys_of)
-    if guarded:
-        survivors = flag_places(survivors.drop(_HELD), rows_in_span(table, messages, spec.partition_source), _HELD)
-    report = _append_and_count(survivors, stored_columns, table)
+    table.prepare(rows.drop(*carried).schema)
+
+    survivors = _tallied_survivors(rows, spec, skip_keys_of)
+    if guarded and not is_first_run:
+        held = rows_in_span(table.read(), messages, spec.is_dated_by_stamp)
+        survivors = flag_places(survivors.drop(_HELD), held, _HELD)
+
+    observation = Observation()
+    counts = (F.expr(f"{count} AS {name}") for name, count in _COUNTS.items())
+    written = table.cluster(survivors).observe(observation, *counts).where(_IS_WRITTEN)
+    table.append_clustered(select_named(stamp_processed_at(written, processed_at), columns))
+
+    report = RunReport(**{name: count or 0 for name, count in observation.get.items()})
     logger.info("%s: landed in %s: %s", spec.app_name, table.name, report)
     return report
 
 
-def _tallied_survivors(rows: DataFrame, spec: JobSpec, per: Sequence[str], known: DataFrame | None) -> DataFrame:
+def _tallied_survivors(rows: DataFrame, spec: JobSpec, known: DataFrame | None) -> DataFrame:
     """Deduplicate, noting how many messages each row stands for. Rows without a key are only marked."""
-    rows = rows.withColumns({_MESSAGES: F.lit(1), _KEYLESS: lacks_key(spec.primary_key), _HELD: F.lit(False)})
+    if "processed_at" not in spec.key_columns:
+        # It is stamped again at the write. Without it, the runs of one application share their generated code.
+        rows = rows.drop("processed_at")
+    keyless = "false" if spec.primary_key is None else f"{quoted(spec.primary_key)} IS NULL"
+    rows = rows.selectExpr("*", f"1 AS {_MESSAGES}", f"{keyless} AS {_KEYLESS}", f"false AS {_HELD}")
     if not spec.dedup_keys:
         return rows
     if known is not None:
         # A known key takes part as a row with no lineage, which is earlier than any message. That spares a join.
-        markers = known.selectExpr(
-            *map(quoted, spec.dedup_keys), f"0 AS {_MESSAGES}", f"false AS {_KEYLESS}", f"true AS {_HELD}"
-        )
+        known_keys = select_named(known, dict.fromkeys(spec.dedup_keys))
+        markers = known_keys.selectExpr("*", f"0 AS {_MESSAGES}", f"false AS {_KEYLESS}", f"true AS {_HELD}")
         rows = rows.unionByName(markers, allowMissingColumns=True)
-    survivors = keep_earliest(rows, [*spec.dedup_keys, *per, _KEYLESS], **{_MESSAGES: F.sum(_MESSAGES)})
-    return survivors.where(F.col(_MESSAGES) > 0)
-
-
-def _append_and_count(survivors: DataFrame, columns: Sequence[str], table: Table) -> RunReport:
-    keyless, held = F.col(_KEYLESS), F.col(_HELD)
-    observation = Observation()
-    counted = table.cluster(survivors).observe(
-        observation,
-        F.sum(_MESSAGES).alias("n_read"),
-        F.sum(F.when(keyless, F.col(_MESSAGES))).alias("n_null_key"),
-        F.sum(F.when(~keyless, F.col(_MESSAGES) - 1)).alias("n_duplicate"),
-        F.count_if(~keyless & held).alias("n_skipped"),
-        F.count_if(~keyless & ~held).alias("n_written"),
-    )
-    table.append_clustered(counted.where(~keyless & ~held).select(*columns))
-    return RunReport(**{name: count or 0 for name, count in observation.get.items()})
-
-
-def rows_in_span(table: Table, messages: DataFrame, partition_source: str = "kafka_timestamp") -> DataFrame:
-    """The table's rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table."""
-    offset, stamp_us = F.col("kafka_offset"), F.unix_micros("kafka_timestamp")
-    spans = messages.groupBy("kafka_partition").agg(
-        F.min(offset).alias("__low"),
-        F.max(offset).alias("__high"),
-        F.min(stamp_us).alias("__first"),
-        F.max(stamp_us).alias("__last"),
-    )
-    spans, stamps = measured_lookup(spans, first=F.min("__first"), last=F.max("__last"))
-    first, last = (F.timestamp_micros(F.lit(stamps[end]).cast("long")) for end in ("first", "last"))
-    rows = table.read().where(F.col("kafka_timestamp").between(first, last))
-    if partition_source == "kafka_timestamp":
-        rows = rows.where(F.col("event_date").between(utc_date(first), utc_date(last)))
-    inside = rows.join(spans, "kafka_partition").where(offset.between(F.col("__low"), F.col("__high")))
-    return inside.select(*map(quoted, rows.columns))
-
-
-def set_aside(messages: DataFrame, table: Table, *, guarded: bool = False) -> None:
-    """Append messages of any topics undecoded, dated by their stamps. If ``guarded``, those there already are skipped."""
-    if guarded and table.exists():
-        messages = without_places(messages, rows_in_span(table, messages), within=PARTITION)
-    table.append_evolving(messages.withColumn("event_date", utc_date("kafka_timestamp")))
-
-
-def archive_raw_messages(messages: DataFrame, table: Table, *, guarded: bool = False) -> None:
-    """Keep messages beyond the broker's retention: their bytes, and for queries ``payload_text`` and ``n_bytes``."""
-    set_aside(payload_text(messages).withColumn("n_bytes", F.octet_length("msg_value")), table, guarded=guarded)
-
-
-@dataclass(frozen=True)
-class TopicOutcome:
-    """How one spec fared: 'landed', 'empty' if its topic had no message, or 'rejected' for the given reason."""
-
-    outcome: str
-    report: RunReport | None = None
-    table: Table | None = None
-    reason: str | None = None
-
-
-def ingest_topics(
-    spark: SparkSession,
-    source: MessageSource | str,
-    configs: Mapping[object, JobSpec | str],
-    start_ms: int | None,
-    end_ms: int | None,
-    *,
-    table_for: Callable[[JobSpec], Table] | None = None,
-    guarded: bool = False,
-) -> dict[object, TopicOutcome]:
-    """One run for each of several specs, side by side, each into its own table. A rejected spec stops no other.
-
-    ``configs`` maps ids of the caller's choice to specs, and the outcomes come back under the same ids.
-    """
-    outcomes, runs = {}, {}
-    for config_id, config in configs.items():
-        try:
-            spec = checked_spec(spark, config)
-            table = table_for(spec) if table_for else ParquetTable(spark, spec.table)
-            if any(table.name.lower() == other.name.lower() for _, other in runs.values()):
-                raise SpecError(f"table {table.name} is the target of an earlier spec")
-            runs[config_id] = spec, table
-        except SpecError as error:
-            outcomes[config_id] = _rejected(config_id, error)
-
-    def run(config_id: object) -> TopicOutcome:
-        spec, table = runs[config_id]
-        try:
-            report = land(read_topic(spark, source, spec.topic, start_ms, end_ms), spec, table, guarded=guarded)
-        except SchemaConflict as error:
-            return _rejected(config_id, error)
-        return TopicOutcome("landed" if report.n_read else "empty", report, table)
-
-    outcomes.update(zip(runs, concurrently(spark, run, runs)))
-    return {config_id: outcomes[config_id] for config_id in configs}
-
-
-def _rejected(config_id: object, error: ValueError) -> TopicOutcome:
-    logger.warning("spec %s is rejected: %s", config_id, error)
-    return TopicOutcome("rejected", reason=str(error))
+    scope = [name for name in (_RUN, _KEYLESS) if name in rows.columns]
+    survivors = keep_earliest(rows, [*spec.dedup_keys, *scope], **{_MESSAGES: F.sum(_MESSAGES)})
+    return survivors.where(f"{_MESSAGES} > 0")

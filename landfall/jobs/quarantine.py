@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 from landfall.functions.names import quoted
 from landfall.functions.payloads import field_value, is_readable
-from landfall.jobs.ingest import RunReport, land, rows_in_span, set_aside
+from landfall.jobs.archive import set_aside
+from landfall.jobs.ingest import RunReport, land
 from landfall.messages import PLACE
 from landfall.operators.decode import decode, decode_json, derive_event_date, lacks_key, typed_rows
-from landfall.operators.lookups import with_earliest_of_key, without_places
+from landfall.operators.lookups import rows_in_span, with_earliest_of_key, without_places
 from landfall.scratch import stored, temporarily_stored
 from landfall.sinks import Table
 from landfall.spec import LINEAGE, JobSpec, SpecError
@@ -43,11 +44,11 @@ def land_with_quarantine(
     ``kept_partition`` and ``kept_offset`` name the message that landed in its place. The quarantine is derived from
     what the table really holds, and both writes are guarded, so a retry completes a run that stopped between them.
     """
-    quarantine.ensure(T.StructType.fromDDL(QUARANTINE_SCHEMA))
+    is_first_run = quarantine.ensure(T.StructType.fromDDL(QUARANTINE_SCHEMA))
     report = land(messages, spec, table, guarded=True)
     if not report.n_read:
         return report
-    landed = rows_in_span(table, messages, spec.partition_source)
+    landed = rows_in_span(table.read(), messages, spec.is_dated_by_stamp)
     payload = F.col("msg_value")
     reason = (
         F.when(payload.isNull(), "tombstone")
@@ -68,7 +69,7 @@ def land_with_quarantine(
             kept["kafka_partition"].alias("kept_partition"),
             kept["kafka_offset"].alias("kept_offset"),
         )
-        set_aside(entries, quarantine, guarded=True)
+        set_aside(entries, quarantine, guarded=not is_first_run)
     return report
 
 

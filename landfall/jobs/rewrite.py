@@ -16,6 +16,7 @@ from landfall.operators.dedup import keep_earliest
 from landfall.operators.lookups import at_places
 from landfall.scratch import broadcast_if_small, stored
 from landfall.sinks import RowCountMismatch, Table
+from landfall.sinks.table import Partition
 from landfall.spec import LINEAGE, Field, JobSpec, SpecError
 
 
@@ -27,12 +28,20 @@ def dedup_table(table: Table, keys: Sequence[str]) -> DataFrame:
     """
     rows = table.read()
     survivors = stored(keep_earliest(rows, keys, [*LINEAGE, "processed_at"], **{"__removed": F.count("*") - 1}))
-    balance = rows.select(*table.partition_by, F.lit(1).alias("n")).union(survivors.select(*table.partition_by, F.lit(-1)))
-    losing = balance.groupBy(*table.partition_by).agg(F.sum("n").alias("n_lost")).where("n_lost > 0")
+    losing = rows.groupBy(*table.partition_by).count().subtract(survivors.groupBy(*table.partition_by).count())
     table.replace_partitions(survivors.drop("__removed"), table.partitions_of(losing))
     return survivors.where("__removed > 0").withColumnRenamed("__removed", "n_removed")
 
 
+def undo_runs(table: Table, runs: DataFrame) -> list[Partition]:
+    """Take out all rows that ``runs``, given by their ``processed_at``, wrote. Returns the rewritten partitions."""
+    undone = broadcast_if_small(runs.select("processed_at").distinct())
+    rows = table.read()
+    touched = table.partitions_of(rows.join(undone, "processed_at", "left_semi"))
+    table.replace_partitions(rows.join(undone, "processed_at", "left_anti"), touched)
+    return touched
+
+
 def repair_null_timestamps(table: Table, messages: DataFrame, spec: JobSpec, patterns: Sequence[str]) -> DataFrame:
     """Fill the spec's ``timestamp_field`` where it landed as null and the row's own message fits one of ``patterns``.
 

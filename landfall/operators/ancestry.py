@@ -16,7 +16,9 @@ from landfall.scratch import checkpointed, measured_lookup
 # A history of up to this many snapshots is walked in one task; a longer one is traced by joins.
 TASK_SNAPSHOTS = 100_000
 
-_RESULT = pa.schema({"snapshot_id": pa.int64(), "table_id": pa.int64(), "steps_back": pa.int32(), "fork_id": pa.int64()})
+_RESULT = pa.schema(
+    {"snapshot_id": pa.int64(), "table_id": pa.int64(), "steps_back": pa.int32(), "fork_id": pa.int64()}
+)
 _NODE = ["table_id", "snapshot_id"]
 
 
@@ -38,7 +40,7 @@ def snapshot_ancestry(tables: DataFrame, snapshots: DataFrame, task_snapshots: i
 
 
 def _walk_in_tasks(nodes: DataFrame) -> DataFrame:
-    """Tasks stream through their tables, holding one history at a time. The walk is nested so that it ships by value."""
+    """Tasks hold one history at a time. The walk is nested, so that executors need not import this package."""
 
     def place(history: list[tuple]) -> Iterator[tuple]:
         parent = {snapshot_id: parent_id for _, snapshot_id, parent_id, _ in history}
@@ -79,7 +81,7 @@ def _follow(pointers: DataFrame, targets: DataFrame, how: str = "inner") -> Data
 
 def _line_by_doubling(nodes: DataFrame) -> DataFrame:
     """While ``ancestor`` lies ``reach`` steps back, the line is known for the first ``reach`` steps."""
-    state = nodes.select(*_NODE, F.col("parent_id").alias("ancestor"), F.when(F.col("is_current"), 0).alias("steps_back"))
+    state = nodes.selectExpr(*_NODE, "parent_id AS ancestor", "IF(is_current, 0, NULL) AS steps_back")
     reach = 1
     while True:
         jumped = _follow(state, state).select(*_NODE, "there.ancestor")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.names import column, quoted
+from landfall.functions.names import column, quoted, select_named
 from landfall.functions.payloads import declared_only, readings
 from landfall.functions.times import DAY_MS, instant, parse_utc, utc_date
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, LINEAGE, Field, JobSpec
@@ -35,12 +35,12 @@ def decode_json(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def attach_lineage(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Reduce messages to their ``payload``, where they came from, and the columns in ``keep``."""
-    return messages.select("payload", *LINEAGE, *keep)
+    return select_named(messages, ["payload", *LINEAGE, *keep])
 
 
 def flatten_payload(rows: DataFrame) -> DataFrame:
     """Turn the fields of ``payload`` into leading columns, in their declared order."""
-    return rows.select("payload.*", *(quoted(name) for name in rows.columns if name != "payload"))
+    return rows.selectExpr("payload.*", *(quoted(name) for name in rows.columns if name != "payload"))
 
 
 def as_timestamp(value: Column, data_type: T.DataType, pattern: str) -> Column:
@@ -105,7 +105,7 @@ def typed_rows(
         .transform(parse_timestamp, spec.parsed_field, spec.timestamp_format)
         .transform(stamp_processed_at, processed_at)
         .transform(derive_event_date, spec.partition_source)
-        .select(*map(quoted, spec.columns), *keep)
+        .transform(select_named, [*spec.columns, *keep])
     )
 
 

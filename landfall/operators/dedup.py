@@ -6,23 +6,26 @@ with a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.names import quoted
+from landfall.functions.names import name_list, quoted
 from landfall.spec import LINEAGE
 
 
 def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LINEAGE, **totals: Column) -> DataFrame:
     """Per key, the least row by ``order`` (nulls first), plus the aggregates in ``totals`` over all its rows."""
-    return _keep_one(rows, keys, order, F.min, totals)
+    return _keep_one(rows, keys, order, "min", totals)
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LINEAGE, **totals: Column) -> DataFrame:
     """Per key, the greatest row by ``order``, plus the aggregates in ``totals`` over all its rows."""
-    return _keep_one(rows, keys, order, F.max, totals)
+    return _keep_one(rows, keys, order, "max", totals)
 
 
 def dedup_by_keys(rows: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -32,19 +35,37 @@ def dedup_by_keys(rows: DataFrame, keys: Sequence[str], count_as: str | None = N
     return keep_earliest(rows, keys, **({} if count_as is None else {count_as: F.count("*")}))
 
 
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats of a key within each run of some thousand rows of a task, keeping any one. No shuffle.
+
+    A stream's ``dropDuplicates`` shuffles every row as it is, so a hot key would swamp one task without this step.
+    """
+    keys = list(dict.fromkeys(keys))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("__row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("__row", "min")])
+            yield batch.take(firsts["__row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    choose: Callable[[Column], Column],
+    extreme: Literal["min", "max"],
     totals: dict[str, Column],
 ) -> DataFrame:
+    keys = list(dict.fromkeys(keys))
     columns = [name for name in rows.columns if name not in totals]
     carried = [name for name in dict.fromkeys([*order, *columns]) if name not in keys]
-    key_names = [quoted(name) for name in dict.fromkeys(keys)]
     # The aggregate sorts by its keys. A leading hash settles most comparisons, even of ids that start alike.
-    groups = rows.groupBy(F.xxhash64(*key_names).alias("__key_hash"), *key_names)
-    chosen = groups.agg(
-        choose(F.struct(*map(quoted, carried))).alias("__row"), *(value.alias(name) for name, value in totals.items())
+    chosen = rows.groupBy(F.expr(f"xxhash64({name_list(keys)})"), *map(quoted, keys)).agg(
+        F.expr(f"{extreme}(struct({name_list(carried)})) AS __row"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return chosen.selectExpr(
+        *(quoted(name) if name in keys else f"__row.{quoted(name)}" for name in columns), *map(quoted, totals)
     )
-    return chosen.select(*(quoted(name) if name in keys else f"__row.{quoted(name)}" for name in columns), *totals)

@@ -7,17 +7,19 @@ operators here reduce the log to a small lookup first and leave the messages whe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from landfall.functions.times import WINDOW_MS, bucket_ms, instant
+from landfall.functions.names import select_named
+from landfall.functions.times import WINDOW_MS, bucket_ms, within_calendar
 from landfall.messages import PARTITION
 from landfall.operators.decode import with_computed_once
+from landfall.operators.offset_ranges import within_offsets
 from landfall.scratch import broadcast_if_small, measured_lookup
 
 # Partitions are cut into blocks of 2 ** bits offsets: large ones for lookups, smaller ones where rows are sorted.
 LOOKUP_BLOCK_BITS = 20
-SORT_BLOCK_BITS = 16
+SORT_BLOCK_BITS = 14
 
 BLOCK = (*PARTITION, "block")
 
@@ -26,6 +28,11 @@ def with_block(messages: DataFrame, bits: int) -> DataFrame:
     return messages.withColumn("block", F.shiftright("kafka_offset", bits))
 
 
+def along_block() -> WindowSpec:
+    """The messages of each block in the order of their offsets. The leading hash makes the sort behind it cheap."""
+    return Window.partitionBy(F.xxhash64(*BLOCK), *BLOCK).orderBy("kafka_offset")
+
+
 def _over_earlier_blocks(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy(*PARTITION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
 
@@ -36,22 +43,20 @@ def slice_window(messages: DataFrame, start_ms: int | None, end_ms: int | None)
     Each partition is read from its first offset stamped at or after the start until before its first offset
     stamped at or after the end, whatever stamps lie between.
     """
-    given = {name: ms for name, ms in (("from_offset", start_ms), ("until_offset", end_ms)) if ms is not None}
-    if not given:
+    if start_ms is None and end_ms is None:
         return messages
-    stamp, offset = F.col("kafka_timestamp"), F.col("kafka_offset")
-    bounds = (
-        messages.where(stamp >= instant(min(given.values())))
-        .groupBy(*PARTITION)
-        .agg(*(F.min(F.when(stamp >= instant(ms), offset)).alias(name) for name, ms in given.items()))
-    )
-    inside = messages.join(broadcast_if_small(bounds), list(PARTITION), "left")
+    stamped = messages
     if start_ms is not None:
-        inside = inside.where(offset >= F.col("from_offset"))
-    if end_ms is not None:
-        # The test on the stamp follows from the one on the offset, but only it lets the scan skip files.
-        inside = inside.where((stamp < instant(end_ms)) & F.coalesce(offset < F.col("until_offset"), F.lit(True)))
-    return inside.select(*messages.columns)
+        stamped = messages.where(_stamped_from(start_ms))
+    until = "bigint(NULL)" if end_ms is None else f"min(kafka_offset) FILTER (WHERE {_stamped_from(end_ms)})"
+    ranges = stamped.groupBy(*PARTITION).agg(
+        F.min("kafka_offset").alias("from_offset"), F.expr(until).alias("until_offset")
+    )
+    return within_offsets(messages, ranges)
+
+
+def _stamped_from(ms: int) -> str:
+    return f"kafka_timestamp >= timestamp_millis({within_calendar(ms)})"
 
 
 class SlotIndex:
@@ -69,14 +74,15 @@ class SlotIndex:
         )
         blocks = (
             first_offsets.withColumn("reached", F.max("slot").over(Window.partitionBy(*BLOCK).orderBy("start")))
-            .where(F.col("slot") == F.col("reached"))
+            .where("slot = reached")
             .groupBy(*BLOCK)
-            .agg(
-                F.sort_array(F.collect_list("start")).alias("starts"),
-                F.sort_array(F.collect_list("slot")).alias("slots"),
-            )
+            .agg(F.collect_list("start").alias("starts"), F.collect_list("slot").alias("slots"))
             .withColumn("carried", _over_earlier_blocks(F.max(F.array_max("slots"))))
-            .select(*BLOCK, "starts", F.transform("slots", lambda own: F.greatest(own, "carried")).alias("slots"))
+            .selectExpr(
+                *BLOCK,
+                "sort_array(starts) AS starts",
+                "transform(sort_array(slots), own -> greatest(own, carried)) AS slots",
+            )
         )
         self._blocks, figures = measured_lookup(blocks, longest=F.max(F.array_size("starts")))
         self._longest = figures["longest"] or 1
@@ -92,7 +98,7 @@ class SlotIndex:
             further = f"entry + {2**power}"
             found = found.withColumn("entry", F.expr(f"IF(get(starts, {further}) <= kafka_offset, {further}, entry)"))
         # A filter pushed through the search would be copied three times for each of its steps.
-        return with_computed_once(found, name, F.get("slots", "entry")).select(*messages.columns, name)
+        return select_named(with_computed_once(found, name, F.get("slots", "entry")), [*messages.columns, name])
 
 
 def with_window(messages: DataFrame, width_ms: int = WINDOW_MS, origin_ms: int = 0) -> DataFrame:
@@ -106,17 +112,17 @@ def with_log_time(messages: DataFrame) -> DataFrame:
 
     This shuffles and sorts the messages by block, so select few columns, or use ``with_window`` where it suffices.
     """
-    blocked = with_block(messages, SORT_BLOCK_BITS)
+    # Inverting the offset makes the greatest struct the one with the newest stamp and, among those, the lowest offset.
     newest = F.max(F.struct("kafka_timestamp", F.bitwise_not("kafka_offset").alias("inverted_offset")))
+    blocked = with_block(messages, SORT_BLOCK_BITS)
     carries = (
-        blocked.groupBy(*BLOCK)
+        blocked.groupBy(F.xxhash64(*BLOCK), *BLOCK)
         .agg(newest.alias("newest"))
         .select(*BLOCK, _over_earlier_blocks(F.max("newest")).alias("carried"))
     )
-    so_far = Window.partitionBy(*BLOCK).orderBy("kafka_offset").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.withColumn("newest", newest.over(so_far))
-        .join(carries, list(BLOCK))
+        blocked.withColumn("newest", newest.over(along_block().rowsBetween(Window.unboundedPreceding, 0)))
+        .join(broadcast_if_small(carries), list(BLOCK))
         .withColumn("newest", F.greatest("newest", "carried"))
         .select(
             *messages.columns,

@@ -8,13 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.bits import bit_of, word_of
-from landfall.functions.names import quoted
-from landfall.scratch import broadcast_if_small
+from landfall.functions.names import name_list, select_named
+from landfall.functions.times import utc_date
+from landfall.scratch import broadcast_if_small, measured_lookup
 from landfall.spec import LINEAGE
 
 _ONE_TOPIC = ("kafka_partition",)
 
 
+def rows_in_span(landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool = True) -> DataFrame:
+    """The ``landed`` rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table."""
+    spans = messages.groupBy("kafka_partition").agg(
+        F.expr("min(kafka_offset) AS __low"),
+        F.expr("max(kafka_offset) AS __high"),
+        F.expr("unix_micros(min(kafka_timestamp)) AS __first"),
+        F.expr("unix_micros(max(kafka_timestamp)) AS __last"),
+    )
+    spans, stamps = measured_lookup(spans, first=F.min("__first"), last=F.max("__last"))
+    first, last = (F.timestamp_micros(F.lit(stamps[end]).cast("long")) for end in ("first", "last"))
+    nearby = landed.where(F.col("kafka_timestamp").between(first, last))
+    if is_dated_by_stamp:
+        nearby = nearby.where(F.col("event_date").between(utc_date(first), utc_date(last)))
+    inside = nearby.join(spans, "kafka_partition").where("kafka_offset >= __low AND kafka_offset <= __high")
+    return select_named(inside, landed.columns)
+
+
 def flag_places(rows: DataFrame, others: DataFrame, flag: str, within: Sequence[str] = _ONE_TOPIC) -> DataFrame:
     """Add ``flag``: whether ``others`` has the row's offset, ``within`` the same partition.
 
@@ -22,13 +40,11 @@ def flag_places(rows: DataFrame, others: DataFrame, flag: str, within: Sequence[
     places, and the wide ``rows`` then need no shuffle.
     """
     offset = F.col("kafka_offset")
-    words = others.groupBy(*within, word_of(offset).alias("__word")).agg(F.bit_or(bit_of(offset)).alias("__bits"))
-    present = F.coalesce("__bits", F.lit(0)).bitwiseAND(bit_of(offset)) != 0
-    return (
-        rows.withColumn("__word", word_of(offset))
-        .join(broadcast_if_small(words), [*within, "__word"], "left")
-        .select(*map(quoted, rows.columns), present.alias(flag))
-    )
+    word, bit = word_of(offset), bit_of(offset)
+    words = others.groupBy(*within, word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    present = F.coalesce("__bits", F.lit(0)).bitwiseAND(bit) != 0
+    matched = rows.withColumn("__word", word).join(broadcast_if_small(words), [*within, "__word"], "left")
+    return select_named(matched.withColumn(flag, present), [*rows.columns, flag])
 
 
 def at_places(rows: DataFrame, others: DataFrame, within: Sequence[str] = _ONE_TOPIC) -> DataFrame:
@@ -41,6 +57,12 @@ def without_places(rows: DataFrame, others: DataFrame, within: Sequence[str] = _
     return flag_places(rows, others, "__present", within).where("NOT __present").drop("__present")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` lacks; nulls are equal. A key may be hot in ``others``, but not in ``rows``."""
+    key = f"struct({name_list(dict.fromkeys(keys))}) AS __key"
+    return rows.selectExpr("*", key).join(others.selectExpr(key).distinct(), "__key", "left_anti").drop("__key")
+
+
 def with_earliest_of_key(rows: DataFrame, others: DataFrame, key: str, salts: int = 1024) -> DataFrame:
     """Add ``earliest``: the least lineage among the ``others`` with the row's ``key``, or null if there is none.
 
@@ -53,4 +75,4 @@ def with_earliest_of_key(rows: DataFrame, others: DataFrame, key: str, salts: in
     asked = salted.select("__key_hash", key, "__salt").distinct()
     earliest = others.groupBy(key_hash, key).agg(F.min(F.struct(*LINEAGE)).alias("earliest"))
     answers = asked.join(earliest, ["__key_hash", key])
-    return salted.join(answers, asked.columns, "left").select(*map(quoted, rows.columns), "earliest")
+    return select_named(salted.join(answers, asked.columns, "left"), [*rows.columns, "earliest"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,13 @@ class MaintenancePlan:
             (self.freed_files.dropna(subset="size_bytes"), "n_freed_files", "freed_bytes"),
             (self.orphans, "n_orphans", "orphan_bytes"),
         ]
-        report = lake.lake_tables.select("table_id")
-        for entries, count_name, bytes_name in lists:
-            size = [F.sum("size_bytes").alias(bytes_name)] if bytes_name else []
-            report = report.join(entries.groupBy("table_id").agg(F.count("*").alias(count_name), *size), "table_id", "left")
-        return report.fillna(0)
+        entries, totals = [], []
+        for listed, count_name, bytes_name in lists:
+            amounts = {count_name: "1", bytes_name: "size_bytes"} if bytes_name else {count_name: "1"}
+            entries.append(listed.selectExpr("table_id", *(f"{value} AS {name}" for name, value in amounts.items())))
+            totals += [F.sum(name).alias(name) for name in amounts]
+        per_table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).groupBy("table_id")
+        return lake.lake_tables.select("table_id").join(per_table.agg(*totals), "table_id", "left").fillna(0)
 
 
 def plan_maintenance(

@@ -12,6 +12,7 @@ from landfall.messages import PLACE
 from landfall.operators.decode import keyed_rows
 from landfall.queries.dataset import ORDER_SPEC, Dataset, landed_columns
 from landfall.queries.shared_sql import EARLIEST, LATEST, OLD_ORDERS, ORDER_COLUMNS, ORDERS, first_per, order_run
+from landfall.reports import landed
 from landfall.spec import LINEAGE
 
 # The other ways in which producers spell the time of an order.
@@ -74,6 +75,20 @@ FROM old_orders {first_per("order_id, event_type", f"{EARLIEST}, processed_at")}
 """
 
 
+def undo_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Take out of the order table the runs that only repeated earlier ones, and return the rows that remain."""
+    table = Dataset(spark, folder).order_table()
+    rewrite.undo_runs(table, landed.run_report(table.read()).where("is_repeat"))
+    return table.read().select(*ORDER_SPEC.columns)
+
+
+UNDO_REPEATED_RUNS_SQL = f"""
+WITH {OLD_ORDERS}
+SELECT {ORDER_COLUMNS}, processed_at FROM old_orders
+WHERE processed_at IN (SELECT min(processed_at) FROM old_orders GROUP BY kafka_partition, kafka_offset)
+"""
+
+
 def reload_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Land the orders window by window, then reload Friday and Saturday as one run."""
     data = Dataset(spark, folder)
@@ -107,10 +122,12 @@ REPAIR_NULL_TIMESTAMPS_SQL = f"""
 WITH {ORDERS},
 retried AS (
     SELECT {ORDER_COLUMNS},
-           try_strptime(doc ->> 'ordered_at', ['%Y-%m-%dT%H:%M:%S.%g', '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%d %H:%M:%S']) AS fix
+           try_strptime(doc ->> 'ordered_at',
+                        ['%Y-%m-%dT%H:%M:%S.%g', '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%d %H:%M:%S']) AS fix
     FROM {order_run()}
 )
-SELECT * EXCLUDE (fix) REPLACE (coalesce(ordered_at, fix) AS ordered_at), ordered_at IS NULL AND fix IS NOT NULL AS repaired
+SELECT * EXCLUDE (fix) REPLACE (coalesce(ordered_at, fix) AS ordered_at),
+       ordered_at IS NULL AND fix IS NOT NULL AS repaired
 FROM retried
 """
 

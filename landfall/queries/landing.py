@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import WINDOW_MS, epoch_ms
-from landfall.jobs import backfill, ingest
+from landfall.jobs import archive, backfill, ingest, topics
 from landfall.queries.dataset import (
     ACTIVITY_SPEC,
     DEVICE_SPEC,
@@ -37,7 +37,9 @@ from landfall.session import config_frame
 from landfall.spec import LINEAGE, JobSpec
 
 
-def _land_in_new_table(data: Dataset, spec: JobSpec, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+def _land_in_new_table(
+    data: Dataset, spec: JobSpec, start_ms: int | None = None, end_ms: int | None = None
+) -> DataFrame:
     table = data.new_table("landed")
     ingest.ingest_window(data.spark, data.log, spec.to_json(), start_ms, end_ms, table=table)
     return data.read_back(table, spec)
@@ -87,7 +89,8 @@ def ingest_all_types(spark: SparkSession, folder: str) -> DataFrame:
 
 INGEST_ALL_TYPES_SQL = f"""
 WITH {MESSAGES}, {DEVICE_ROWS}
-SELECT {DEVICE_FIELDS}, {EARLIEST}, event_date FROM device_rows WHERE device_id IS NOT NULL {first_per("device_id, seq")}
+SELECT {DEVICE_FIELDS}, {EARLIEST}, event_date
+FROM device_rows WHERE device_id IS NOT NULL {first_per("device_id, seq")}
 """
 
 
@@ -121,7 +124,7 @@ FROM (SELECT * FROM old_orders UNION ALL BY NAME SELECT * EXCLUDE (status) FROM
 def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Run every configured spec over its whole topic, and report per spec its outcome, counts and table."""
     data = Dataset(spark, folder)
-    outcomes = ingest.ingest_topics(
+    outcomes = topics.ingest_topics(
         spark, data.log, data.job_configs(), None, None, table_for=lambda spec: data.new_table("landed")
     )
     runs, dates = [], [config_frame(spark, [], "spec_id bigint, event_date date")]
@@ -136,7 +139,7 @@ def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("spec_id")
         .agg(F.count("*").alias("n_written"), F.count_distinct(F.struct("event_date")).alias("n_dates"))
     )
-    schema = "spec_id bigint, outcome string, table_created boolean, n_read bigint, n_null_key bigint, n_duplicate bigint"
+    schema = "spec_id long, outcome string, table_created boolean, n_read long, n_null_key long, n_duplicate long"
     nothing = F.when(F.col("outcome") == "empty", 0)
     return (
         config_frame(spark, runs, schema)
@@ -150,7 +153,8 @@ def backfill_windows(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.new_table("orders")
     backfill.backfill_windows(spark, data.log, ORDER_SPEC, table, None, None, store_window=True)
-    return data.read_back(table, ORDER_SPEC, window_start="timestamp").select("window_start", *landed_columns(ORDER_SPEC))
+    rows = data.read_back(table, ORDER_SPEC, window_start="timestamp")
+    return rows.select("window_start", *landed_columns(ORDER_SPEC))
 
 
 BACKFILL_WINDOWS_SQL = f"""WITH {ORDERS} SELECT window_start, {ORDER_COLUMNS} FROM {order_run(per="window_start")}"""
@@ -160,7 +164,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every message of every topic, undecoded, in one table partitioned by topic and date."""
     data = Dataset(spark, folder)
     table = data.new_table("archive", partition_by=("topic", "event_date"))
-    ingest.archive_raw_messages(data.log.read(), table)
+    archive.archive_raw_messages(data.log.read(), table)
     return table.read().select("topic", *LINEAGE, "event_date", "payload_text", "n_bytes")
 
 

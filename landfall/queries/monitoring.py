@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.times import DAY_MS, HOUR_MS
+from landfall.jobs.backfill import rebuild_from_run_history
 from landfall.plans import backfill
 from landfall.queries.dataset import ORDER_SPEC, WEEK_END_MS, WEEK_START_MS, Dataset
 from landfall.queries.shared_sql import MESSAGES, OLD_ORDERS, ORDERS, RUN_COVERS, first_per, millis, utc
 from landfall.reports import landed, offsets, runs, traffic
 
+RUN_INTERVALS_MINUTES = (5, 10, 30, 60, 360, 1440)
+
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The offset ranges missing from the log, which a landing run reads past."""
@@ -88,6 +91,25 @@ GROUP BY window_start
 """
 
 
+def schedule_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs, rows and repeats that the order topic would give at run intervals from five minutes to a day."""
+    return runs.schedule_tradeoff(Dataset(spark, folder).order_messages(), ORDER_SPEC, RUN_INTERVALS_MINUTES)
+
+
+SCHEDULE_TRADEOFF_SQL = f"""
+WITH {ORDERS},
+landed AS (
+    SELECT DISTINCT interval_minutes, floor(log_ms / (interval_minutes * 60000)) AS run, order_id, event_type
+    FROM (SELECT *, unnest({list(RUN_INTERVALS_MINUTES)}) AS interval_minutes FROM order_rows)
+    WHERE order_id IS NOT NULL
+)
+SELECT interval_minutes, count(DISTINCT run) AS n_runs, count(*) AS n_written,
+       n_written - count(DISTINCT (order_id, event_type)) AS n_repeats, max(run_size) AS largest_run
+FROM (SELECT *, count(*) OVER (PARTITION BY interval_minutes, run) AS run_size FROM landed)
+GROUP BY interval_minutes
+"""
+
+
 def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and window, the messages that were never read and those read more than once."""
     data = Dataset(spark, folder)
@@ -121,12 +143,14 @@ spans AS (
     GROUP BY m.topic, kafka_partition, kafka_offset, kafka_timestamp, n_bytes
 ),
 hours AS (
-    SELECT topic, unnest(generate_series(TIMESTAMP '2024-05-13 01:00:00', TIMESTAMP '2024-05-20', INTERVAL 1 HOUR)) AS as_of
+    SELECT topic,
+           unnest(generate_series(TIMESTAMP '2024-05-13 01:00:00', TIMESTAMP '2024-05-20', INTERVAL 1 HOUR)) AS as_of
     FROM (SELECT DISTINCT topic FROM topic_log)
 )
 SELECT h.topic, as_of, count(kafka_timestamp) AS n_waiting, CAST(coalesce(sum(n_bytes), 0) AS BIGINT) AS waiting_bytes,
        min(kafka_timestamp) AS oldest_waiting
-FROM hours h LEFT JOIN spans s ON s.topic = h.topic AND kafka_timestamp < as_of AND coalesce(done_at, 'infinity') > as_of
+FROM hours h
+LEFT JOIN spans s ON s.topic = h.topic AND kafka_timestamp < as_of AND coalesce(done_at, 'infinity') > as_of
 GROUP BY h.topic, as_of
 """
 
@@ -161,7 +185,8 @@ PLAN_BACKFILL_BATCHES_SQL = f"""
 WITH RECURSIVE {MESSAGES},
 windows AS MATERIALIZED (
     SELECT topic, epoch_ms(window_start) AS start_ms, count(*) AS n,
-           sum(n) OVER (PARTITION BY topic ORDER BY start_ms) AS so_far, ceil(sum(n) OVER (PARTITION BY topic) / 20) AS cap
+           sum(n) OVER (PARTITION BY topic ORDER BY start_ms) AS so_far,
+           ceil(sum(n) OVER (PARTITION BY topic) / 20) AS cap
     FROM messages GROUP BY topic, start_ms
 ),
 batches AS (
@@ -197,6 +222,19 @@ SELECT topic, msg_partition AS kafka_partition, n_messages, payload_bytes,
 FROM loads LEFT JOIN top_keys USING (topic, msg_partition)
 """
 
+
+def split_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The message keys that reached more than one partition of their topic."""
+    return traffic.split_keys(Dataset(spark, folder).log.read())
+
+
+SPLIT_KEYS_SQL = """
+SELECT topic, hex(msg_key) AS key_hex, count(*) AS n_partitions, CAST(sum(n) AS BIGINT) AS n_messages,
+       first(msg_partition ORDER BY n DESC, msg_partition) AS main_partition, n_messages - max(n) AS n_elsewhere
+FROM (SELECT topic, msg_key, msg_partition, count(*) AS n FROM topic_log WHERE msg_key IS NOT NULL GROUP BY ALL)
+GROUP BY topic, msg_key HAVING n_partitions > 1
+"""
+
 _HOURLY = f"""
 hourly AS (
     SELECT topic, hour_start, count(msg_offset) AS n_messages
@@ -218,7 +256,8 @@ WITH {_HOURLY}
 SELECT h.topic, h.hour_start, h.n_messages, median(o.n_messages) AS usual,
        CASE WHEN h.n_messages > 2 * usual + 10 THEN 'spike' WHEN usual > 2 * h.n_messages + 10 THEN 'drop'
             ELSE 'normal' END AS flag
-FROM hourly h JOIN hourly o ON o.topic = h.topic AND hour(o.hour_start) = hour(h.hour_start) AND o.hour_start <> h.hour_start
+FROM hourly h
+JOIN hourly o ON o.topic = h.topic AND hour(o.hour_start) = hour(h.hour_start) AND o.hour_start <> h.hour_start
 GROUP BY h.topic, h.hour_start, h.n_messages
 """
 
@@ -273,3 +312,47 @@ SELECT event_date, count(*) AS n_rows, count(DISTINCT processed_at) AS n_runs,
 FROM (SELECT *, min(event_date) OVER (PARTITION BY order_id, event_type) AS first_date FROM old_orders)
 GROUP BY event_date
 """
+
+
+def landed_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run wrote to the order table, and which runs only repeated earlier ones."""
+    return landed.run_report(Dataset(spark, folder).landed_orders())
+
+
+LANDED_RUN_REPORT_SQL = f"""
+WITH {OLD_ORDERS}
+SELECT processed_at, count(*) AS n_rows, count(DISTINCT (kafka_partition, kafka_offset)) AS n_messages,
+       count(DISTINCT (kafka_partition, kafka_offset)) FILTER (first_run < processed_at) AS n_landed_before,
+       n_landed_before = n_messages AS is_repeat,
+       min(kafka_timestamp) AS first_timestamp, max(kafka_timestamp) AS last_timestamp
+FROM (SELECT *, min(processed_at) OVER (PARTITION BY kafka_partition, kafka_offset) AS first_run FROM old_orders)
+GROUP BY processed_at
+"""
+
+
+def reconcile_with_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the recorded runs write their week to the order table, then check that table against the log."""
+    data = Dataset(spark, folder)
+    table = data.order_table()
+    rebuild_from_run_history(data.order_messages(), data.runs(), ORDER_SPEC, table)
+    return landed.reconcile_with_log(table.read(), data.order_messages(), ORDER_SPEC)
+
+
+RECONCILE_WITH_LOG_SQL = f"""
+WITH {ORDERS},
+sightings AS (
+    SELECT order_id, event_type, event_date, false AS is_row FROM order_rows
+    UNION ALL SELECT order_id, event_type, event_date, true FROM landed_orders
+    UNION ALL SELECT order_id, event_type, event_date, true
+              FROM (SELECT * FROM order_rows m JOIN batch_runs r ON run_state = 'success' AND {RUN_COVERS}
+                    {first_per("run_id, order_id, event_type")})
+),
+events AS (
+    SELECT min(event_date) AS event_date, count(*) FILTER (is_row) AS n_rows, count(*) > n_rows AS is_sent
+    FROM sightings WHERE order_id IS NOT NULL GROUP BY order_id, event_type
+)
+SELECT event_date, count(*) FILTER (is_sent) AS n_events, count(*) FILTER (n_rows = 0) AS n_never_landed,
+       count(*) FILTER (is_sent AND n_rows = 1) AS n_landed_once,
+       count(*) FILTER (is_sent AND n_rows > 1) AS n_landed_again, count(*) FILTER (NOT is_sent) AS n_not_in_log
+FROM events GROUP BY event_date
+"""

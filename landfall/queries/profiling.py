@@ -51,7 +51,8 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 DUPLICATE_KEY_REPORT_SQL = f"""
 WITH {ORDERS}
 SELECT order_id, event_type, count(*) AS n_messages, count(DISTINCT window_start) AS n_windows,
-       count(DISTINCT kafka_partition) AS n_partitions, count(DISTINCT (user_id, amount, status, ordered_at)) AS n_variants,
+       count(DISTINCT kafka_partition) AS n_partitions,
+       count(DISTINCT (user_id, amount, status, ordered_at)) AS n_variants,
        min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
 FROM order_rows WHERE order_id IS NOT NULL GROUP BY ALL HAVING n_messages > 1
 """
@@ -66,7 +67,8 @@ COMPARE_DEDUP_KEYS_SQL = f"WITH {ORDERS}" + " UNION ALL ".join(
     f"""
     SELECT '{keys}' AS dedup_keys, count(*) AS n_kept, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS n_dropped,
            coalesce(max(n), 0) AS largest_group, count(*) FILTER (n_variants > 1) AS n_lossy_groups
-    FROM (SELECT count(*) AS n, count(DISTINCT (order_id, user_id, event_type, amount, status, ordered_at)) AS n_variants
+    FROM (SELECT count(*) AS n,
+                 count(DISTINCT (order_id, user_id, event_type, amount, status, ordered_at)) AS n_variants
           FROM order_rows WHERE order_id IS NOT NULL GROUP BY {keys})
     """
     for keys in map(",".join, DEDUP_CANDIDATES)
@@ -173,7 +175,8 @@ def sample_messages(spark: SparkSession, folder: str) -> DataFrame:
 STRATA_SQL = f"""
 WITH {MESSAGES}
 SELECT topic, kafka_partition, kafka_offset, message_date,
-       CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN doc IS NULL THEN 'unreadable' ELSE 'readable' END AS payload_kind,
+       CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN doc IS NULL THEN 'unreadable'
+            ELSE 'readable' END AS payload_kind,
        count(*) OVER (PARTITION BY topic, message_date, payload_kind) AS stratum_size
 FROM messages
 """
@@ -198,7 +201,8 @@ SELECT failure, count(*) AS n_messages FROM (
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's distinct message keys per day and to date, estimated from stored daily sketches."""
     data = Dataset(spark, folder)
-    return traffic.distinct_keys(write_and_read(traffic.daily_key_sketches(data.log.read()), data.scratch / "key_sketches"))
+    sketches = write_and_read(traffic.daily_key_sketches(data.log.read()), data.scratch / "key_sketches")
+    return traffic.distinct_keys(sketches)
 
 
 DISTINCT_KEYS_SQL = f"""
@@ -227,8 +231,9 @@ def approx_already_landed(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     keys = ORDER_SPEC.dedup_keys
     summary = write_and_read(bloom.build_filter(data.landed_orders(), keys), data.scratch / "landed_keys")
-    events = drop_null_key(decode(data.order_messages(), ORDER_SPEC.narrowed(*keys)), ORDER_SPEC.primary_key)
-    return bloom.probe_filter(events.groupBy(*keys).agg(F.count("*").alias("n_messages")), keys, summary, "maybe_landed")
+    rows = drop_null_key(decode(data.order_messages(), ORDER_SPEC.narrowed(*keys)), ORDER_SPEC.primary_key)
+    events = rows.groupBy(*keys).agg(F.count("*").alias("n_messages"))
+    return bloom.probe_filter(events, keys, summary, "maybe_landed")
 
 
 ALREADY_LANDED_SQL = f"""

@@ -35,9 +35,9 @@ def rerun_guarded(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table, run_times_ms = data.new_table("orders"), []
     for start, end in (("2024-05-13", "2024-05-17"), ("2024-05-15", "2024-05-20"), ("2024-05-15", "2024-05-20")):
-        run_times_ms.append(now_ms())
-        bounds = epoch_ms(start), epoch_ms(end)
-        ingest.ingest_window(spark, data.log, ORDER_SPEC, *bounds, table=table, guarded=True, processed_at=run_times_ms[-1])
+        bounds, started_ms = (epoch_ms(start), epoch_ms(end)), now_ms()
+        ingest.ingest_window(spark, data.log, ORDER_SPEC, *bounds, table=table, guarded=True, processed_at=started_ms)
+        run_times_ms.append(started_ms)
     return _with_run_no(data, table, run_times_ms)
 
 
@@ -76,7 +76,8 @@ def rebuild_from_run_history(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.new_table("orders")
     backfill.rebuild_from_run_history(data.order_messages(), data.runs(), ORDER_SPEC, table, store_run_id=True)
-    return data.read_back(table, ORDER_SPEC, run_id="bigint", processed_at="timestamp").select("run_id", *ORDER_SPEC.columns)
+    rows = data.read_back(table, ORDER_SPEC, run_id="bigint", processed_at="timestamp")
+    return rows.select("run_id", *ORDER_SPEC.columns)
 
 
 REBUILD_FROM_RUN_HISTORY_SQL = f"""
@@ -145,7 +146,7 @@ held AS (
 SELECT kafka_partition, kafka_offset, order_id, event_type,
        CASE WHEN order_id IS NULL THEN 'still_bad'
             WHEN EXISTS (FROM order_rows o WHERE o.order_id = held.order_id
-                                             AND o.event_type IS NOT DISTINCT FROM held.event_type) THEN 'already_landed'
+                         AND o.event_type IS NOT DISTINCT FROM held.event_type) THEN 'already_landed'
             WHEN row_number() OVER (PARTITION BY order_id, event_type ORDER BY {EARLIEST}) = 1 THEN 'inserted'
             ELSE 'duplicate' END AS outcome
 FROM held

@@ -18,7 +18,8 @@ def plain(path: str) -> str:
 
 
 def _whole_number(name: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN json_type(doc, '{name}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '{name}' AS {sql_type}) END"
+    return f"""CASE WHEN json_type(doc, '{name}') IN ('BIGINT', 'UBIGINT')
+                    THEN TRY_CAST(doc ->> '{name}' AS {sql_type}) END"""
 
 
 def _real_number(name: str, sql_type: str) -> str:
@@ -80,7 +81,8 @@ activity_rows AS (
            {_whole_number("event_id")} AS event_id,
            {_whole_number("user_id")} AS user_id,
            doc ->> 'action' AS action,
-           {utc("try_strptime(replace(doc ->> 'occurred_at', 'Z', '+00:00'), '%Y/%m/%d %H:%M:%S.%g%z')")} AS occurred_at,
+           replace(doc ->> 'occurred_at', 'Z', '+00:00') AS zoned_text,
+           {utc("try_strptime(zoned_text, '%Y/%m/%d %H:%M:%S.%g%z')")} AS occurred_at,
            doc ->> 'props' AS props,
            CAST(occurred_at AS DATE) AS event_date
     FROM messages WHERE topic = 'app-activity'

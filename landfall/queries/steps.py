@@ -70,8 +70,8 @@ def skip_empty(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     specs = valid_specs(data.job_configs())
     topics = sorted({spec.topic for spec in specs.values()})
-    skipped = dict(zip(topics, concurrently(spark, lambda topic: ingest.skip_empty(data.log.read(topic)) is None, topics)))
-    runs = [(spec_id, spec.topic, skipped[spec.topic]) for spec_id, spec in specs.items()]
+    to_land = dict(zip(topics, concurrently(spark, ingest.skip_empty, map(data.log.read, topics))))
+    runs = [(spec_id, spec.topic, to_land[spec.topic] is None) for spec_id, spec in specs.items()]
     sizes = data.log.read().groupBy("topic").agg(F.count("*").alias("n_messages"))
     return (
         config_frame(spark, runs, "spec_id bigint, topic string, is_skipped boolean")

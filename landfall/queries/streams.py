@@ -128,10 +128,8 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return data.read_back(table, ACTIVITY_SPEC)
 
 
-# Messages arrive in the order of their stamps here, so the first to arrive is also the earliest.
-STREAM_DEDUP_SQL = f"""
-WITH {MESSAGES}, {ACTIVITY_ROWS}
-SELECT {ACTIVITY_COLUMNS} FROM activity_rows WHERE event_id IS NOT NULL {first_per("event_id")}
+KEYED_ACTIVITY_SQL = f"""
+WITH {MESSAGES}, {ACTIVITY_ROWS} SELECT {ACTIVITY_COLUMNS} FROM activity_rows WHERE event_id IS NOT NULL
 """
 
 
@@ -201,7 +199,8 @@ bad AS (
                              + INTERVAL 10 MINUTE AS opens
     FROM messages WHERE msg_value IS NOT NULL AND doc IS NULL
 )
-SELECT topic, kafka_partition, min(kafka_timestamp) AS started_at, max(kafka_timestamp) AS ended_at, count(*) AS n_messages
+SELECT topic, kafka_partition, min(kafka_timestamp) AS started_at, max(kafka_timestamp) AS ended_at,
+       count(*) AS n_messages
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_timestamp) AS incident
       FROM bad)
 GROUP BY topic, kafka_partition, incident
@@ -219,9 +218,10 @@ def stream_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_OFFSET_PROGRESS_SQL = f"""
 WITH {MESSAGES}
-SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset, count(*) AS n_messages,
-       last_offset - first_offset + 1 - n_messages AS n_missing, count(*) FILTER (ends_range) - 1 AS n_gaps,
-       min(kafka_offset + 1) FILTER (ends_range) AS complete_until, max(kafka_timestamp) AS max_timestamp
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS n_messages, last_offset - first_offset + 1 - n_messages AS n_missing,
+       count(*) FILTER (ends_range) - 1 AS n_gaps, min(kafka_offset + 1) FILTER (ends_range) AS complete_until,
+       max(kafka_timestamp) AS max_timestamp
 FROM (SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset)
                     IS DISTINCT FROM kafka_offset + 1 AS ends_range FROM messages)
 GROUP BY topic, kafka_partition

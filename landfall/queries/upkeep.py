@@ -25,19 +25,8 @@ def write_sized_files(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.new_table("messages")
     compact.write_sized_files(as_archived(derive_event_date(data.log.read())), table)
-    return (
-        table.read()
-        .groupBy("event_date", "_metadata.file_name", "_metadata.file_size")
-        .agg(F.count("*").alias("n_rows"), F.sum(payload_bytes("msg_value")).alias("payload_bytes"))
-        .groupBy("event_date")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.count("*").alias("n_files"),
-            F.sum("file_size").alias("total_bytes"),
-            F.max("file_size").alias("max_file_bytes"),
-        )
-    )
+    sizes = table.partition_sizes(payload_bytes=F.sum(payload_bytes("msg_value")))
+    return sizes.select("event_date", "n_rows", "payload_bytes", "n_files", "total_bytes", "max_file_bytes")
 
 
 MESSAGES_PER_DATE_SQL = f"""
@@ -60,12 +49,8 @@ def ingest_and_maintain(spark: SparkSession, folder: str) -> DataFrame:
     if not table.exists():
         schema = "event_date date, n_rows bigint, n_events bigint, n_runs bigint, n_files bigint, total_bytes bigint"
         return config_frame(spark, [], schema)
-    rows = table.read().select("event_date", "event_id", "processed_at", "_metadata.file_path", "_metadata.file_size")
-    events = rows.groupBy("event_date").agg(F.count_distinct("event_id").alias("n_events"))
-    runs = rows.groupBy("event_date").agg(F.count_distinct("processed_at").alias("n_runs"))
-    figures = table.partition_sizes().unionByName(events, allowMissingColumns=True).unionByName(runs, allowMissingColumns=True)
-    names = ("n_rows", "n_events", "n_runs", "n_files", "total_bytes")
-    return figures.groupBy("event_date").agg(*(F.max(name).alias(name) for name in names))
+    sizes = table.partition_sizes(n_events=F.count_distinct("event_id"), n_runs=F.count_distinct("processed_at"))
+    return sizes.select("event_date", "n_rows", "n_events", "n_runs", "n_files", "total_bytes")
 
 
 THREE_ACTIVITY_RUNS_SQL = f"""
@@ -160,6 +145,22 @@ FROM lake_tables LEFT JOIN entries USING (table_id) GROUP BY table_id
 """
 
 
+def apply_maintenance_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan the night's upkeep, apply its expiry to the inventories, and return the objects that may then be deleted."""
+    data = Dataset(spark, folder)
+    inventories = data.lake()
+    plan = nightly.plan_maintenance(inventories, data.scratch / "plan", MAINTENANCE_MS)
+    _, deletions = nightly.apply_cleanup(inventories, plan, data.scratch / "applied")
+    return deletions
+
+
+APPLY_MAINTENANCE_PLAN_SQL = f"""
+WITH {_EXPIRED}
+(SELECT {plain("file_path")} AS plain_path FROM freeing UNION SELECT plain_path FROM ({ORPHAN_FILES_SQL}))
+EXCEPT SELECT {plain("file_path")} FROM snapshot_files ANTI JOIN expired USING (snapshot_id)
+"""
+
+
 def missing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that a snapshot needs but that storage lacks or holds at another size."""
     return lake.missing_files(Dataset(spark, folder).lake())
@@ -186,7 +187,9 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 SNAPSHOT_CHANGES_SQL = """
 WITH own AS (SELECT snapshot_id, file_path FROM snapshot_files),
-inherited AS (SELECT s.snapshot_id, file_path FROM table_snapshots s JOIN snapshot_files f ON f.snapshot_id = s.parent_id),
+inherited AS (
+    SELECT s.snapshot_id, file_path FROM table_snapshots s JOIN snapshot_files f ON f.snapshot_id = s.parent_id
+),
 changes AS (
     SELECT *, 1 AS sign FROM (FROM own EXCEPT FROM inherited)
     UNION ALL

@@ -23,11 +23,12 @@ def duplicate_key_report(messages: DataFrame, spec: JobSpec, width_ms: int = WIN
     come only once; a count by key hash sets these aside before the three distinct counts.
     """
     keys = [column(name) for name in spec.dedup_keys]
+    values = [column(name) for name in spec.field_names if name not in spec.dedup_keys] or keys
     rows = stored(
         keyed_rows(with_window(messages, width_ms), spec, keep=["window_start"]).select(
             F.struct(*keys).alias("key"),
             F.xxhash64(*keys).alias("key_hash"),
-            F.struct(F.lit(0), *(column(name) for name in spec.field_names if name not in spec.dedup_keys)).alias("variant"),
+            F.struct(*values).alias("variant"),
             "window_start",
             "kafka_partition",
             "kafka_timestamp",
@@ -62,10 +63,10 @@ def compare_dedup_keys(messages: DataFrame, spec: JobSpec, candidates: Sequence[
     fingerprint = F.xxhash64(*fields, *(field.isNull() for field in fields))
     rows = keyed_rows(messages, spec).select(*map(quoted, used), fingerprint.alias("__fingerprint"))
     # Under each candidate, the columns that it doesn't use are blanked.
-    groupings = (
-        F.struct(F.lit(index).alias("__candidate"), *(F.when(F.lit(key in keys), column(key)).alias(key) for key in used))
-        for index, keys in enumerate(candidates)
-    )
+    groupings = []
+    for index, keys in enumerate(candidates):
+        shown = (F.when(F.lit(key in keys), column(key)).alias(key) for key in used)
+        groupings.append(F.struct(F.lit(index).alias("__candidate"), *shown))
     totals = (
         rows.select("__fingerprint", F.inline(F.array(*groupings)))
         .groupBy("__candidate", *map(quoted, used))

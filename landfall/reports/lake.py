@@ -9,27 +9,34 @@ from pyspark.sql import functions as F
 
 from landfall.functions.paths import plain_path
 from landfall.functions.times import DAY_MS, instant
+from landfall.scratch import broadcast_if_small
 from landfall.sinks import TARGET_FILE_BYTES
 from landfall.sources.lake import Lake, stored_objects
 
 
 def missing_files(lake: Lake) -> DataFrame:
-    """The files that a snapshot lists but that storage lacks ('missing') or holds at another size ('size_differs')."""
-    needed = (
-        lake.snapshot_files.join(lake.current_snapshot_ids(), "snapshot_id", "left")
-        .groupBy("file_path")
-        .agg(F.count_distinct("snapshot_id").alias("n_snapshots"), (F.count("is_current") > 0).alias("is_current"))
-    )
+    """The files that a snapshot lists but that storage lacks ('missing') or holds at another size ('size_differs').
+
+    Few files have a problem, so they are found first, and only their snapshots are counted.
+    """
     expected = lake.data_files.select("file_path", F.col("size_bytes").alias("expected_bytes"))
     found = stored_objects(lake.storage_listing).select("plain_path", F.col("size_bytes").alias("stored_bytes"))
     size = F.col("stored_bytes")
     problem = F.when(size.isNull(), "missing").when(size != F.col("expected_bytes"), "size_differs")
-    return (
-        needed.join(expected, "file_path", "left")
+    problems = broadcast_if_small(
+        lake.snapshot_files.select("file_path")
+        .distinct()
+        .join(expected, "file_path", "left")
         .withColumn("plain_path", plain_path("file_path"))
         .join(found, "plain_path", "left")
-        .select("file_path", problem.alias("problem"), "expected_bytes", "stored_bytes", "n_snapshots", "is_current")
-        .where(F.col("problem").isNotNull())
+        .select("file_path", problem.alias("problem"), "expected_bytes", "stored_bytes")
+        .where("problem IS NOT NULL")
+    )
+    return (
+        lake.snapshot_files.join(problems, "file_path")
+        .join(lake.current_snapshot_ids(), "snapshot_id", "left")
+        .groupBy(*problems.columns)
+        .agg(F.count_distinct("snapshot_id").alias("n_snapshots"), (F.count("is_current") > 0).alias("is_current"))
     )
 
 
@@ -40,17 +47,19 @@ def snapshot_changes(lake: Lake) -> DataFrame:
     A parent's files are thus never copied out to its children, however many these are.
     """
     snapshots = lake.table_snapshots
-    # Paths share long beginnings, so a leading hash makes the join's sort much cheaper.
+    # With the joins' implied filters stated once, all three uses of the list share one scan and one shuffle.
     listed = lake.snapshot_files.where("snapshot_id IS NOT NULL AND file_path IS NOT NULL")
+    # Paths share long beginnings, so a leading hash makes the join's sort much cheaper.
     listed = listed.select(F.xxhash64("file_path").alias("path_hash"), "snapshot_id", "file_path").distinct()
     totals = (
         listed.join(lake.data_files.select("file_path", "record_count"), "file_path", "left")
         .groupBy("snapshot_id")
         .agg(F.count("*").alias("n_files"), F.sum("record_count").alias("n_records"))
     )
+    parents_files = listed.withColumnRenamed("snapshot_id", "parent_id")
     shared = (
         listed.join(snapshots.select("snapshot_id", "parent_id"), "snapshot_id")
-        .join(listed.withColumnRenamed("snapshot_id", "parent_id"), ["path_hash", "parent_id", "file_path"], "left_semi")
+        .join(parents_files, ["path_hash", "parent_id", "file_path"], "left_semi")
         .groupBy("snapshot_id")
         .agg(F.count("*").alias("n_shared"))
     )
@@ -96,7 +105,11 @@ def retention_tradeoff(lake: Lake, now_ms: int, periods_days: Sequence[int] = (0
         .join(lake.data_files.select("file_path", "size_bytes"), "file_path", "left")
     )
     period = F.explode(F.lit(periods)).alias("retention_days")
-    measures = {"n_snapshots": F.count("snapshot_id"), "n_files": F.count("file_path"), "kept_bytes": F.sum("size_bytes")}
+    measures = {
+        "n_snapshots": F.count("snapshot_id"),
+        "n_files": F.count("file_path"),
+        "kept_bytes": F.sum("size_bytes"),
+    }
     totals = (
         kept.unionByName(files, allowMissingColumns=True)
         .groupBy("table_id", "shortest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.names import column
 from landfall.functions.times import WINDOW_MS
 from landfall.messages import PLACE
+from landfall.operators.decode import keyed_rows
 from landfall.operators.quantiles import exact_percentiles
 from landfall.scratch import stored
 from landfall.spec import JobSpec
@@ -20,7 +21,8 @@ def landing_latency(rows: DataFrame, overdue_ms: int = 2 * WINDOW_MS) -> DataFra
     """Per ``event_date``, exact percentiles of the time from a message's stamp to its first landing."""
     latency = F.unix_millis("processed_at") - F.unix_millis("kafka_timestamp")
     first_landings = rows.groupBy(*PLACE).agg(
-        F.min_by("event_date", "processed_at").alias("event_date"), F.min_by(latency, "processed_at").alias("latency_ms")
+        F.min_by("event_date", "processed_at").alias("event_date"),
+        F.min_by(latency, "processed_at").alias("latency_ms"),
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
     counts = {"n_messages": F.lit(True), "n_overdue": F.col("latency_ms") > overdue_ms}
@@ -51,3 +53,54 @@ def partition_audit(rows: DataFrame, spec: JobSpec) -> DataFrame:
         .join(per_key, "event_date")
         .select("event_date", "n_rows", "n_runs", "n_messages", "n_keys", "n_keys_seen_before", *map(column, nulls))
     )
+
+
+def run_report(rows: DataFrame) -> DataFrame:
+    """What each run left in a table, told by its ``processed_at`` alone.
+
+    ``n_landed_before`` counts the run's messages that an earlier run had landed; if that is all of them, the run
+    ``is_repeat``. A message's rows are merged per run first, so no group is larger than the number of runs.
+    """
+    first_run = F.min("processed_at").over(Window.partitionBy(*PLACE))
+    return (
+        rows.groupBy(*PLACE, "processed_at")
+        .agg(F.count("*").alias("n_rows"), F.min("kafka_timestamp").alias("kafka_timestamp"))
+        .withColumn("was_landed", first_run < F.col("processed_at"))
+        .groupBy("processed_at")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_messages"),
+            F.count_if("was_landed").alias("n_landed_before"),
+            F.every("was_landed").alias("is_repeat"),
+            F.min("kafka_timestamp").alias("first_timestamp"),
+            F.max("kafka_timestamp").alias("last_timestamp"),
+        )
+    )
+
+
+def reconcile_with_log(rows: DataFrame, messages: DataFrame, spec: JobSpec) -> DataFrame:
+    """Check a table end to end: per ``event_date``, whether the log's events landed never, once or several times.
+
+    An event is a dedup key, or a message if the spec has none, and it counts on the first date it has on either side.
+    ``n_not_in_log`` counts the table's events that the log lacks, as it does once retention has taken them.
+    """
+    keys = [name for name in spec.dedup_keys or PLACE if name != "processed_at"]
+    event = F.struct(*map(column, keys)).alias("event")
+    sent = keyed_rows(messages, spec).select(event, "event_date", F.lit(False).alias("is_row"))
+    return (
+        sent.union(rows.select(event, "event_date", F.lit(True)))
+        .groupBy("event")
+        .agg(
+            F.min("event_date").alias("event_date"),
+            F.count_if("is_row").alias("n_rows"),
+            F.some(~F.col("is_row")).alias("is_sent"),
+        )
+        .groupBy("event_date")
+        .agg(
+            F.expr("count_if(is_sent) AS n_events"),
+            F.expr("count_if(is_sent AND n_rows = 0) AS n_never_landed"),
+            F.expr("count_if(is_sent AND n_rows = 1) AS n_landed_once"),
+            F.expr("count_if(is_sent AND n_rows > 1) AS n_landed_again"),
+            F.expr("count_if(NOT is_sent) AS n_not_in_log"),
+        )
+    )

@@ -26,7 +26,8 @@ def with_event_time(messages: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
         if source is None:
             raise SpecError(f"{spec.app_name} isn't partitioned by a field of the payload")
         value = field_value(F.col("msg_value"), source)
-        by_topic.append(F.when(F.col("topic") == spec.topic, as_timestamp(value, source.data_type, spec.timestamp_format)))
+        event_time = as_timestamp(value, source.data_type, spec.timestamp_format)
+        by_topic.append(F.when(F.col("topic") == spec.topic, event_time))
     chosen = messages.where(F.col("topic").isin([spec.topic for spec in specs]))
     return with_computed_once(chosen, "event_time", F.coalesce(*by_topic))
 

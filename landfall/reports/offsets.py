@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.times import WINDOW_MS, bucket_ms
-from landfall.jobs.backfill import last_landed_offsets
 from landfall.messages import PARTITION
-from landfall.operators.log_time import BLOCK, SORT_BLOCK_BITS, with_block, with_log_time, with_window
+from landfall.operators.log_time import BLOCK, SORT_BLOCK_BITS, along_block, with_block, with_log_time, with_window
+from landfall.operators.offset_ranges import last_landed_offsets
 from landfall.scratch import broadcast_if_small
 
 
@@ -19,15 +19,12 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """
     blocked = with_block(messages, SORT_BLOCK_BITS)
     message = F.struct("kafka_offset", "kafka_timestamp")
-    inner = blocked.select(
-        *PARTITION,
-        F.lag(message).over(Window.partitionBy(*BLOCK).orderBy("kafka_offset")).alias("before"),
-        message.alias("after"),
-    )
+    inner = blocked.select(*PARTITION, F.lag(message).over(along_block()).alias("before"), message.alias("after"))
+    along_partition = Window.partitionBy(*PARTITION).orderBy("block")
     outer = (
         blocked.groupBy(*BLOCK)
         .agg(_end_of_block(F.min, F.min_by).alias("after"), _end_of_block(F.max, F.max_by).alias("last"))
-        .select(*PARTITION, F.lag("last").over(Window.partitionBy(*PARTITION).orderBy("block")).alias("before"), "after")
+        .select(*PARTITION, F.lag("last").over(along_partition).alias("before"), "after")
     )
     low, high = F.col("before.kafka_offset"), F.col("after.kafka_offset")
     return (
@@ -87,7 +84,7 @@ def out_of_window_messages(messages: DataFrame, width_ms: int = WINDOW_MS) -> Da
 
 
 def retention_loss(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per partition of one topic, the offsets that retention took before they landed, and the messages still pending."""
+    """Per partition of one topic, the offsets that retention took before they landed, and the pending messages."""
     positions = broadcast_if_small(last_landed_offsets(landed))
     retained = (
         messages.join(positions, "kafka_partition", "left")

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.payloads import loose_name, payload_kind, readings, top_level_names, top_level_values
+from landfall.functions.payloads import (
+    has_unfit_value,
+    loose_name,
+    payload_kind,
+    readings,
+    top_level_names,
+    top_level_values,
+)
 from landfall.functions.times import utc_date
 from landfall.messages import PARTITION, PLACE
-from landfall.operators.decode import as_timestamp, decode_json
+from landfall.operators.decode import as_timestamp
 from landfall.operators.lookups import at_places
 from landfall.scratch import stored
 from landfall.session import config_frame, settings
@@ -23,49 +28,52 @@ from landfall.spec import JobSpec
 # A topic with more names than this uses data as names, and no spec could declare them.
 MAX_DRAFT_FIELDS = 10_000
 
+# What became of one field of one message.
+_UNREADABLE, _MISSING, _UNFIT, _FILLED = range(4)
+
 
 def field_quality(messages: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
-    """Per topic, ``message_date`` and declared field: messages unreadable, without it, with an unfit value, or fine."""
-    return reduce(DataFrame.unionByName, (_field_quality(messages, spec) for spec in specs))
-
-
-def _field_quality(messages: DataFrame, spec: JobSpec) -> DataFrame:
-    payload = F.col("payload")
-    filled = []
-    for field in spec.fields:
-        value = payload[field.name]
-        if field.name == spec.parsed_field:
-            value = as_timestamp(value, field.data_type, spec.timestamp_format)
-        filled.append(value)
-    # Any value fits as text, so a second reading tells unfit from absent. Only payloads with a null field need it.
-    has_null = reduce(or_, (payload[name].isNull() for name in spec.field_names))
-    as_text = readings(F.col("msg_value"), [replace(field, type="string") for field in spec.fields])
-    parsed = decode_json(messages.where(F.col("topic") == spec.topic), spec.fields)
-    parsed = parsed.withColumn("as_text", F.explode_outer(F.when(payload.isNotNull() & has_null, as_text)))
-    per_field = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count_if(F.col("as_text").isNotNull() & F.col("as_text")[name].isNull()).alias("n_missing"),
-            F.count(value).alias("n_filled"),
-        )
-        for name, value in zip(spec.field_names, filled)
-    )
+    """Per topic, ``message_date`` and declared field: messages unreadable, without it, with an unfit value, or fine.
+
+    Give one spec per topic. All are judged in one scan, and messages are counted by the states of all their fields
+    before those are taken apart.
+    """
+    topic = F.col("topic")
+    states = F.coalesce(*(F.when(topic == spec.topic, _field_states(F.col("msg_value"), spec)) for spec in specs))
+    names = F.coalesce(*(F.when(topic == spec.topic, F.lit(list(spec.field_names))) for spec in specs))
+    counted = {"n_unreadable": _UNREADABLE, "n_missing": _MISSING, "n_unfit": _UNFIT, "n_filled": _FILLED}
     return (
-        parsed.groupBy("topic", utc_date("kafka_timestamp").alias("message_date"))
-        .agg(F.count("*").alias("n"), F.count(payload).alias("n_readable"), F.array(*per_field).alias("fields"))
-        .select("*", F.inline("fields"))
-        .selectExpr(
-            "topic",
-            "message_date",
-            "field_name",
-            "n - n_readable AS n_unreadable",
-            "n_missing",
-            "n_readable - n_missing - n_filled AS n_unfit",
-            "n_filled",
-        )
+        messages.where(topic.isin([spec.topic for spec in specs]))
+        .groupBy(topic, utc_date("kafka_timestamp").alias("message_date"), states.alias("states"))
+        .agg(F.count("*").alias("n"))
+        .select("*", F.posexplode(names).alias("index", "field_name"))
+        .withColumn("state", F.coalesce(F.get("states", "index"), F.lit(_UNREADABLE)))
+        .groupBy(topic, "message_date", "field_name")
+        .agg(*(F.expr(f"sum(IF(state = {state}, n, 0)) AS {name}") for name, state in counted.items()))
     )
 
 
+def _field_states(payload: Column, spec: JobSpec) -> Column:
+    """An array with the state of each declared field; null if the payload is unreadable."""
+
+    def states(reading: Column, sent: Column) -> Column:
+        found = []
+        for field in spec.fields:
+            value = reading[field.name]
+            if field.name == spec.parsed_field:
+                value = as_timestamp(value, field.data_type, spec.timestamp_format)
+            found.append(F.nvl2(value, F.lit(_FILLED), F.nvl2(sent[field.name], F.lit(_UNFIT), F.lit(_MISSING))))
+        return F.array(*found)
+
+    def judge(reading: Column) -> Column:
+        # Any value fits as text, so a second reading tells unfit from absent. Few payloads need it.
+        as_text = readings(payload, [replace(field, type="string") for field in spec.fields])
+        reread = F.get(F.transform(as_text, lambda sent: states(reading, sent)), 0)
+        return F.when(has_unfit_value(reading), reread).otherwise(states(reading, reading))
+
+    return F.get(F.transform(readings(payload, spec.fields), judge), 0)
+
+
 def schema_drift(messages: DataFrame, specs: Mapping[int, JobSpec]) -> DataFrame:
     """Per spec, the names that its topic sends but it lacks ('undeclared') and its fields that are 'never_sent'.
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
 from landfall.functions.payloads import payload_bytes
-from landfall.functions.times import HOUR_MS, WINDOW_MS, bucket_ms, floor_to, steps_ms
+from landfall.functions.times import HOUR_MS, MINUTE_MS, WINDOW_MS, bucket_ms, floor_to, steps_ms
 from landfall.messages import PLACE
-from landfall.operators.decode import decode, lacks_key
+from landfall.operators.decode import decode, drop_null_key, lacks_key
 from landfall.operators.log_time import with_window
 from landfall.operators.runs import SEGMENT, RunSegments, succeeded
 from landfall.spec import JobSpec
 
 
-def stage_counts(messages: DataFrame, spec: JobSpec, start_ms: int, end_ms: int, width_ms: int = WINDOW_MS) -> DataFrame:
+def stage_counts(
+    messages: DataFrame, spec: JobSpec, start_ms: int, end_ms: int, width_ms: int = WINDOW_MS
+) -> DataFrame:
     """What each window's run reads, drops and writes, without writing anything.
 
     Every scheduled window in [start_ms, end_ms) has a row, and so has any other window that holds a message.
@@ -24,7 +29,9 @@ def stage_counts(messages: DataFrame, spec: JobSpec, start_ms: int, end_ms: int,
     keyless = lacks_key(spec.primary_key)
     event = F.when(~keyless, F.struct(*map(quoted, spec.dedup_keys or PLACE)))
     counts = rows.groupBy("window_start").agg(
-        F.count("*").alias("n_read"), F.count_if(keyless).alias("n_null_key"), F.count_distinct(event).alias("n_written")
+        F.count("*").alias("n_read"),
+        F.count_if(keyless).alias("n_null_key"),
+        F.count_distinct(event).alias("n_written"),
     )
     schedule = messages.sparkSession.range(start_ms, end_ms, width_ms, 1)
     return (
@@ -42,6 +49,38 @@ def stage_counts(messages: DataFrame, spec: JobSpec, start_ms: int, end_ms: int,
     )
 
 
+def schedule_tradeoff(messages: DataFrame, spec: JobSpec, intervals_minutes: Sequence[int]) -> DataFrame:
+    """What a topic would land if its runs came at each of the intervals: longer runs are larger but catch more resends.
+
+    ``n_runs`` counts the runs that write rows, and ``n_repeats`` the rows whose key an earlier run has landed. Keys
+    are shuffled once for all intervals: a key lands again whenever its previous message lies in an earlier run.
+    """
+    step_ms = math.gcd(*intervals_minutes) * MINUTE_MS
+    keys = [quoted(name) for name in spec.dedup_keys or PLACE]
+    rows = decode(with_window(messages, step_ms), spec.narrowed(*spec.key_columns), keep=["window_start"])
+    along_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("step_ms")
+    return (
+        drop_null_key(rows, spec.primary_key)
+        .select(*keys, F.unix_millis("window_start").alias("step_ms"))
+        .distinct()
+        .withColumn("previous_ms", F.lag("step_ms").over(along_key))
+        .groupBy("step_ms", "previous_ms")
+        .agg(F.count("*").alias("n"))
+        .withColumn("interval_minutes", F.explode(F.lit(sorted(set(intervals_minutes)))))
+        .withColumn("run_ms", F.expr(f"step_ms - pmod(step_ms, interval_minutes * {MINUTE_MS}L)"))
+        .where("previous_ms IS NULL OR previous_ms < run_ms")
+        .groupBy("interval_minutes", "run_ms")
+        .agg(F.sum("n").alias("n_written"), F.expr("sum(IF(previous_ms IS NULL, 0, n)) AS n_repeats"))
+        .groupBy("interval_minutes")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.sum("n_written").alias("n_written"),
+            F.sum("n_repeats").alias("n_repeats"),
+            F.max("n_written").alias("largest_run"),
+        )
+    )
+
+
 def run_coverage(messages: DataFrame, runs: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
     """Per topic and window, the messages that no successful run read, and those that several did.
 
@@ -65,7 +104,9 @@ def run_coverage(messages: DataFrame, runs: DataFrame, width_ms: int = WINDOW_MS
     )
 
 
-def landing_backlog(messages: DataFrame, runs: DataFrame, first_ms: int, last_ms: int, step_ms: int = HOUR_MS) -> DataFrame:
+def landing_backlog(
+    messages: DataFrame, runs: DataFrame, first_ms: int, last_ms: int, step_ms: int = HOUR_MS
+) -> DataFrame:
     """Per topic and ``as_of``, from ``first_ms`` to ``last_ms`` inclusive, the messages stamped but not yet landed.
 
     A message waits from the first ``as_of`` after its stamp to the last one before a successful run that read it

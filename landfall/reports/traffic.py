@@ -39,6 +39,27 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     )
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The message keys that were sent to several partitions, so that offsets no longer put their messages in order.
+
+    ``main_partition`` has most of the key's messages (ties: the lowest), and ``n_elsewhere`` counts the others.
+    """
+    return (
+        messages.where("msg_key IS NOT NULL")
+        .groupBy(*PARTITION, "msg_key")
+        .agg(F.count("*").alias("n"))
+        .groupBy(F.xxhash64("msg_key"), "topic", "msg_key")
+        .agg(
+            F.count("*").alias("n_partitions"),
+            F.sum("n").alias("n_messages"),
+            F.expr("min(struct(-n, kafka_partition)).kafka_partition AS main_partition"),
+            (F.sum("n") - F.max("n")).alias("n_elsewhere"),
+        )
+        .where("n_partitions > 1")
+        .selectExpr("topic", "hex(msg_key) AS key_hex", "n_partitions", "n_messages", "main_partition", "n_elsewhere")
+    )
+
+
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys with at least ``share`` of their topic's keyed messages, and none with less than half of that.
 
@@ -145,5 +166,6 @@ def forecast_volume(messages: DataFrame, day_ms: int, training_days: int = 6) ->
         .where("peak > 0")
         .withColumn("baseline", _median(F.col("history")))
         .withColumn("level", F.coalesce(mean, median))
-        .select("topic", F.timestamp_millis("hour_ms").alias("hour_start"), "actual", median, smoothed.alias("predicted"))
+        .withColumns({"hour_start": F.timestamp_millis("hour_ms"), "predicted": smoothed})
+        .select("topic", "hour_start", "actual", "baseline", "predicted")
     )

@@ -40,9 +40,10 @@ def cluster_bad_payloads(messages: DataFrame, specs: Sequence[JobSpec]) -> DataF
     bad = messages.where(payload.isNotNull() & ~F.coalesce(*has_key, is_readable(payload)))
 
     entries = F.col("entries")
+    family = F.when(entries.isNull(), _form(payload.cast("string"))).otherwise(_key_fault(entries, key_name))
     described = with_computed_once(bad, "entries", F.map_entries(top_level_values(payload))).select(
         F.when(entries.isNull(), "unreadable").otherwise("keyless").alias("failure"),
-        F.when(entries.isNull(), _form(payload.cast("string"))).otherwise(_key_fault(entries, key_name)).alias("family"),
+        family.alias("family"),
         topic,
         *LINEAGE,
         payload,

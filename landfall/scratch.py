@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.names import column
+from landfall.functions.names import quoted
 from landfall.storage import OwnFolder
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -84,18 +84,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def measured_lookup(lookup: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``broadcast_if_small`` that also returns ``aggregates`` over the lookup."""
-    kept, figures = checkpointed(lookup, total_bytes=F.sum(_row_bytes(lookup.schema)), **aggregates)
+    kept, figures = checkpointed(lookup, total_bytes=F.expr(f"sum({_row_bytes(lookup.schema)})"), **aggregates)
     fits = (figures["total_bytes"] or 0) <= BROADCAST_LIMIT_BYTES
     return (F.broadcast(kept) if fits else kept.hint("merge")), figures
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(8 * (len(schema) + 1)).cast("long")
+def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
+    """A SQL expression for about the room that a row takes in memory: a word per column, and what lies behind it."""
+    sizes = [f"{8 * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
-            size += 8 * F.coalesce(F.array_size(column(field.name)), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"cannot measure column {field.name} of type {field.dataType.simpleString()}")
-    return size
+        name, data_type = prefix + quoted(field.name), field.dataType
+        if isinstance(data_type, (T.StringType, T.BinaryType)):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+            sizes.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(data_type, T.StructType):
+            sizes.append(_row_bytes(data_type, f"{name}."))
+        elif not isinstance(data_type, T.AtomicType):
+            raise TypeError(f"cannot measure column {name} of type {data_type.simpleString()}")
+    return " + ".join(sizes)

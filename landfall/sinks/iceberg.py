@@ -69,7 +69,7 @@ class IcebergTable(Table):
     def cleanup_statements(
         self, now_ms: int, max_age_ms: int = SNAPSHOT_MAX_AGE_MS, grace_ms: int = ORPHAN_GRACE_MS
     ) -> list[str]:
-        """The calls that expire snapshots and remove orphans. They delete files, so running them is up to the caller."""
+        """The calls that expire snapshots and remove orphans. They delete files, so the caller runs them."""
         return [
             self._call("expire_snapshots", f"older_than => {_timestamp_literal(now_ms - max_age_ms)}"),
             self._call("remove_orphan_files", f"older_than => {_timestamp_literal(now_ms - grace_ms)}"),

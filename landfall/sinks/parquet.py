@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,9 @@ from landfall.storage import OwnFolder
 
 _REWRITES = "_rewrites"
 
+# True for one row of each file, so that files are counted without grouping all rows by their paths.
+_OPENS_FILE = "_metadata.row_index = 0"
+
 
 class RowCountMismatch(RuntimeError):
     """Rewritten files don't hold the expected number of rows, so they were not published."""
@@ -59,22 +62,28 @@ class ParquetTable(Table):
         return re.sub(f"/{_REWRITES}/[0-9a-f]+$", "", details["Location"])
 
     def files(self) -> DataFrame:
-        """The live files that hold rows: the partition columns, ``file_path``, ``size_bytes`` and ``n_rows``."""
-        files = self.read().groupBy(*map(quoted, self.partition_by), "_metadata.file_path", "_metadata.file_size")
-        # The scan gives URIs. Decoding them as a form would turn a plus sign into a space.
-        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-        return files.agg(F.count("*").alias("n_rows")).withColumn("file_path", path).withColumnRenamed("file_size", "size_bytes")
-
-    def partition_sizes(self) -> DataFrame:
-        """Per partition: ``n_rows``, ``n_files``, ``total_bytes`` and ``max_file_bytes``."""
+        """The live files that hold rows: the partition columns, ``file_path`` and ``size_bytes``."""
+        return self.read().where(_OPENS_FILE).selectExpr(
+            *map(quoted, self.partition_by),
+            # The scan gives URIs. Decoding them as a form would turn a plus sign into a space.
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+            "_metadata.file_size AS size_bytes",
+        )
+
+    def partition_sizes(self, **totals: Column) -> DataFrame:
+        """Per partition: ``n_rows``, ``n_files``, ``total_bytes``, ``max_file_bytes`` and the aggregates in ``totals``.
+
+        Without ``totals``, only the files' footers are read.
+        """
         return (
-            self.files()
+            self.read()
             .groupBy(*map(quoted, self.partition_by))
             .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.count("*").alias("n_files"),
-                F.sum("size_bytes").alias("total_bytes"),
-                F.max("size_bytes").alias("max_file_bytes"),
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"count_if({_OPENS_FILE}) AS n_files"),
+                F.expr(f"sum(IF({_OPENS_FILE}, _metadata.file_size, 0)) AS total_bytes"),
+                F.expr("max(_metadata.file_size) AS max_file_bytes"),
+                *(total.alias(name) for name, total in totals.items()),
             )
         )
 
@@ -92,15 +101,15 @@ class ParquetTable(Table):
     def replace_clustered(
         self, rows: DataFrame, partitions: Collection[Partition], expected_rows: Mapping[Partition, int] | None = None
     ) -> None:
-        """``replace_partitions`` for rows already laid out in tasks. Nothing goes live unless ``expected_rows`` holds."""
+        """``replace_partitions`` for rows laid out in tasks. Nothing goes live unless ``expected_rows`` holds."""
         staged = self._stage(rows)
         written = (
             self.spark.read.schema(rows.schema)
             .parquet(staged.path)
-            .groupBy(*map(quoted, self.partition_by), "_metadata.file_path")
+            .groupBy(*map(quoted, self.partition_by), F.expr(f"IF({_OPENS_FILE}, _metadata.file_path, NULL) AS file"))
             .count()
             .groupBy(self.partition_key())
-            .agg(F.sum("count").alias("n_rows"), F.min("file_path").alias("some_file"))
+            .agg(F.sum("count").alias("n_rows"), F.min("file").alias("some_file"))
             .collect()
         )
         counts = {tuple(row.partition): row.n_rows for row in written}

@@ -34,7 +34,10 @@ class Lake:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Lake:
         """Read each inventory from ``<folder>/<name>.parquet``."""
-        return cls(*(spark.read.schema(ddl).parquet(f"{folder}/{name}.parquet") for name, ddl in INVENTORY_SCHEMAS.items()))
+        inventories = {
+            name: spark.read.schema(ddl).parquet(f"{folder}/{name}.parquet") for name, ddl in INVENTORY_SCHEMAS.items()
+        }
+        return cls(**inventories)
 
     def current_snapshot_ids(self) -> DataFrame:
         """Each ``snapshot_id`` that some table names as current, once, with ``is_current`` true."""

@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.storage import qualified
 
-_ENTRY_SCHEMA = "name string, is_folder boolean, size_bytes bigint, modified_us bigint"
+_ENTRY = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
 
 
 def list_folder(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:
@@ -44,10 +45,9 @@ def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 
     def expand(batches):
         file_system, base = fs.FileSystem.from_uri(address)
-        schema = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
         for batch in batches:
             known = batch.to_pylist()
-            yield pa.RecordBatch.from_pylist([entry for entry in known if not entry["is_folder"]], schema)
+            yield pa.RecordBatch.from_pylist([entry for entry in known if not entry["is_folder"]], _ENTRY)
             for name in (entry["name"] for entry in known if entry["is_folder"]):
                 selector = fs.FileSelector(base + name, allow_not_found=True, recursive=recursive)
                 found = [
@@ -59,6 +59,6 @@ def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
                     }
                     for info in file_system.get_file_info(selector)
                 ]
-                yield pa.RecordBatch.from_pylist(found, schema)
+                yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
-    return entries.mapInArrow(expand, _ENTRY_SCHEMA)
+    return entries.mapInArrow(expand, from_arrow_schema(_ENTRY))

@@ -147,6 +147,11 @@ class JobSpec:
         """``timestamp_field`` if it is declared, else None."""
         return self.timestamp_field if self.timestamp_field in self.field_names else None
 
+    @property
+    def is_dated_by_stamp(self) -> bool:
+        """Whether ``event_date`` follows from the message's stamp alone, so that a range of stamps prunes dates."""
+        return self.partition_source == "kafka_timestamp"
+
     def with_fields(self, *added: Field, without: Iterable[str] = ()) -> JobSpec:
         """The next version of this spec, with fields added or removed."""
         removed = set(without)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall import storage
 from landfall.session import settings
+from landfall.storage import OwnFolder
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,16 @@ def start(
     the target for rows it has written already, so the usual batch costs the same however large the target is.
     """
     spark = stream.sparkSession
+    own_markers: list[OwnFolder] = []
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
+        # Spark has committed the previous batch before it begins this one, so that batch's marker can go.
+        while own_markers:
+            own_markers.pop().remove()
         marker = f"{checkpoint}/begun/{batch_id}"
         is_retry = storage.exists(spark, marker)
-        storage.make_folder(spark, marker)
+        if not is_retry:
+            own_markers.append(OwnFolder(spark, marker))
         handle(Batch(rows, batch_id, is_retry))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -1,8 +1,4 @@
-"""Landing streams with dedup across batches.
-
-The target table is the memory of which keys have landed. Unlike a state store it cannot disagree with the table
-after a crash or a lost checkpoint, and a hot key is reduced in every task before the shuffle.
-"""
+"""Landing streams with dedup across batches. Neither job's cost per batch grows with its table."""
 
 from __future__ import annotations
 
@@ -11,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.times import epoch_ms, instant, utc_date
-from landfall.jobs.ingest import land, set_aside
-from landfall.jobs.merge import merge_new_events
+from landfall.jobs.archive import set_aside
+from landfall.jobs.ingest import land
+from landfall.operators.decode import keyed_rows
+from landfall.operators.dedup import thin_out
+from landfall.operators.lookups import without_keys
 from landfall.sinks import Table
 from landfall.spec import JobSpec, SpecError
 from landfall.streaming.batches import Batch, cached, start
@@ -33,9 +32,19 @@ def _require_dedup_keys(spec: JobSpec) -> None:
 def dedup_forever(
     stream: DataFrame, spec: JobSpec, table: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Land each dedup key once, however much later it is resent. Every batch reads the table's key columns."""
+    """Land each dedup key once, however much later it is resent: one message of the first batch that has the key.
+
+    The keys live in Spark's state store and are never forgotten, so give a large topic the RocksDB provider. Only a
+    batch that is delivered again reads the table, to skip the keys that its earlier attempt wrote.
+    """
     _require_dedup_keys(spec)
-    return start(of_topic(stream, spec), lambda batch: merge_new_events(batch.rows, spec, table), checkpoint, every)
+    rows = keyed_rows(of_topic(stream, spec), spec)
+    table.prepare(rows.schema)
+
+    def handle(batch: Batch) -> None:
+        table.append(without_keys(batch.rows, table.read(), spec.dedup_keys) if batch.is_retry else batch.rows)
+
+    return start(thin_out(rows, spec.dedup_keys).dropDuplicates(list(spec.dedup_keys)), handle, checkpoint, every)
 
 
 def dedup_expiring(
@@ -47,7 +56,7 @@ def dedup_expiring(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Land each dedup key once within ``horizon_ms``, at a cost per batch that doesn't grow with the table.
+    """Land each dedup key once within ``horizon_ms``. The table's recent rows are the memory of what has landed.
 
     The watermark trails the stream's time by the horizon. Keys that landed with a stamp before it are forgotten, and
     messages stamped before it can no longer be judged: they go to ``too_late`` whole. Spark's own watermark would
@@ -63,7 +72,7 @@ def dedup_expiring(
         watermark_ms = int(progress.get(WATERMARK, _EARLIEST_MS))
         in_time = F.col("kafka_timestamp") >= instant(watermark_ms)
         remembered = table.read().where(in_time) if table.exists() else None
-        if remembered is not None and spec.partition_source == "kafka_timestamp":
+        if remembered is not None and spec.is_dated_by_stamp:
             remembered = remembered.where(F.col("event_date") >= utc_date(instant(watermark_ms)))
         with cached(batch.rows) as messages:
             land(messages.where(in_time), spec, table, skip_keys_of=remembered)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.jobs.ingest import checked_spec, land, set_aside
+from landfall.jobs.archive import set_aside
+from landfall.jobs.ingest import checked_spec, land
 from landfall.session import concurrently
 from landfall.sinks import Table
 from landfall.spec import JobSpec
@@ -28,7 +29,11 @@ def ingest_incremental(
     with the wider spec; the table gains the new columns.
     """
     spec = checked_spec(stream.sparkSession, spec)
-    return start(of_topic(stream, spec), lambda batch: land(batch.rows, spec, table, guarded=batch.is_retry), checkpoint, every)
+
+    def handle(batch: Batch) -> None:
+        land(batch.rows, spec, table, guarded=batch.is_retry)
+
+    return start(of_topic(stream, spec), handle, checkpoint, every)
 
 
 def fan_out_topics(

@@ -58,7 +58,9 @@ SCHEMAS = {
         processed_at=_INSTANT,
     ),
     "lake_tables": dict(table_id=_LONG, table_name=_TEXT, data_location=_TEXT, current_snapshot_id=_LONG),
-    "table_snapshots": dict(snapshot_id=_LONG, table_id=_LONG, parent_id=_LONG, committed_at=_INSTANT, commit_kind=_TEXT),
+    "table_snapshots": dict(
+        snapshot_id=_LONG, table_id=_LONG, parent_id=_LONG, committed_at=_INSTANT, commit_kind=_TEXT
+    ),
     "snapshot_files": dict(snapshot_id=_LONG, file_path=_TEXT),
     "data_files": dict(file_path=_TEXT, table_id=_LONG, event_date=pa.date32(), size_bytes=_LONG, record_count=_LONG),
     "storage_listing": dict(object_path=_TEXT, size_bytes=_LONG, modified_at=_INSTANT),
@@ -107,13 +109,21 @@ VALUES = {
     "device-readings": {
         "device_id": ["d1", "D1", "", "d2", "d3", None],
         "seq": [*range(20), "1", None],
-        "uptime_s": [5, 2**31, 1.5],
+        "uptime_s": [5, 2**31, 1.5, ""],
         "rssi": [-32768, 32768, None],
         "battery": [-128, -129, 127, 128, 255, 256],
         "temperature": [1.25, 3, "NaN", "1.5"],
         "humidity": [0.1, "wet"],
         "online": [True, False, "true", 1],
-        "measured_at": ["2024-05-15T23:30:00-02:00", "2024-05-15T23:30:00", "1500-01-01T00:00:00Z", 1715800000, -1, "x"],
+        "measured_at": [
+            "2024-05-15T23:30:00-02:00",
+            "2024-05-15T23:30:00",
+            "1500-01-01T00:00:00Z",
+            1715800000,
+            -1,
+            "x",
+            "",
+        ],
         "calibrated_on": ["2023-07-15", "2023-07-15T23:59:00", "2023-02-30", 20230715],
         "frame": ["AAEC", "", "!lost!", 5],
         "energy_kwh": [1.0625, "2.5", 10**7, ABSENT],
@@ -122,7 +132,16 @@ VALUES = {
     "Order-Events": {"order_id": ["o1"], "scan.source": [1, 2.5], "never": [None], "flag": [True, ABSENT]},
     "a/b=c %+": {"n": [1, 2**63], "mixed": [True, 1]},
 }
-BROKEN = [None, None, b"", b" \n", b"null", b"42", b"[{}]", b"{}", b'{"order_id":"a","user_id":"x","ev', b"\x00\xff\xfe", b"oops"]
+CUT_OFF = b'{"order_id":"a","user_id":"x","ev'
+BROKEN = [None, None, b"", b" \n", b"null", b"42", b"[{}]", b"{}", CUT_OFF, b"\x00\xff\xfe", b"oops"]
+# How far a stamp lies from its partition's clock, and how often.
+SHIFTS = {
+    timedelta(0): 70,
+    timedelta(microseconds=-1): 10,
+    timedelta(minutes=-25): 10,
+    timedelta(days=-3): 7,
+    timedelta(hours=2): 3,
+}
 KEYS = [None, b"", b"\xff", b"k", b"K", *[b"hot"] * 10, *(b"key%d" % number for number in range(20))]
 
 
@@ -140,8 +159,7 @@ def _topic_log(random: Random) -> list[tuple]:
         for partition in range(4 if topic == "order-events" else 2):
             offset, clock = random.choice([0, 2**20 - 40, 2**32 - 9]), MONDAY - timedelta(minutes=20)
             while clock < MONDAY + timedelta(days=7, hours=2):
-                shifts = [timedelta(0), timedelta(microseconds=-1), timedelta(minutes=-25), timedelta(days=-3), timedelta(hours=2)]
-                stamp = clock + random.choices(shifts, [70, 10, 10, 7, 3])[0]
+                stamp = clock + random.choices(list(SHIFTS), SHIFTS.values())[0]
                 if partition == 1 and random.random() < 0.01:
                     stamp = stamp.replace(year=2031 if clock.day >= 19 else 1969)
                 rows.append((offset, partition, topic, stamp, 0, random.choice(KEYS), _payload(random, topic)))
@@ -157,7 +175,8 @@ def _topic_log(random: Random) -> list[tuple]:
 def _batch_runs(random: Random) -> list[tuple]:
     rows = []
     for run_id in range(500):
-        start = MONDAY + timedelta(minutes=10 * random.randrange(1008), milliseconds=random.choice([0, 0, 60_000, 299_999]))
+        start = MONDAY + timedelta(minutes=10 * random.randrange(1008))
+        start += timedelta(milliseconds=random.choice([0, 0, 60_000, 299_999]))
         end = start + timedelta(minutes=random.choice([10, 10, 3, 0, -30, 100, 400]))
         ended = random.choice([None, end + timedelta(seconds=random.uniform(1, 9000)), end.replace(minute=0, second=0)])
         state = random.choice(["success", "success", "failed", "running"])
@@ -174,7 +193,8 @@ def _landed_orders(random: Random) -> list[tuple]:
     for _ in range(400):
         stamp = MONDAY + timedelta(hours=random.randrange(-90, 60), microseconds=random.choice([0, 999]))
         place = random.choice([0, 1, 9]), random.randrange(150)
-        processed_at = stamp + timedelta(minutes=random.choice([-5, 10, 20, 21, 5000]), microseconds=random.choice([0, 1]))
+        latency = timedelta(minutes=random.choice([-5, 10, 20, 21, 5000]), microseconds=random.choice([0, 1]))
+        processed_at = stamp + latency
         fields = (
             random.choice([*ORDER_IDS[:30], "old", "hot"]),
             random.choice([1, None]),
@@ -190,7 +210,9 @@ def _landed_orders(random: Random) -> list[tuple]:
 def _lake(random: Random) -> dict[str, list[tuple]]:
     folders = ["b/t1/data", "b/t1/data/", "b/t1/data/inner//", "b/t1/data2", "b/T1/data", "c", "b/t6", "b/t7"]
     schemes = ["s3a://", "s3://", "s3n:/", ""]
-    plain = [f"{random.choice([*folders, 'b/dropped']).rstrip('/')}/{name}{n}" for n in range(150) for name in ("f", "_t/.h")]
+    names = [f"{name}{n}" for n in range(150) for name in ("f", "_t/.h")]
+    plain = [f"{random.choice([*folders, 'b/dropped']).rstrip('/')}/{name}" for name in names]
+    stored = [*plain, "b/t6", "b/t7/"]
     paths = [random.choice(schemes) + path for path in plain[:240]] + [f"s3a://{path}" for path in plain[:10]]
     ages = [timedelta(days=days, microseconds=off) for days in (0, 1, 3, 7, 8, 14, 20) for off in (0, 1)]
     sizes = [0, 1, 5000, TARGET // 3, TARGET // 2, TARGET // 2 + 1, TARGET - 1, TARGET, 2 * TARGET]
@@ -212,7 +234,7 @@ def _lake(random: Random) -> dict[str, list[tuple]]:
         "snapshot_files": listed + listed[:30],
         "data_files": [*files.values(), ("only", 50, None, 1, 1), ("flat1", 51, None, 9, 1), ("flat2", 51, None, 9, 2)],
         "storage_listing": [
-            (random.choice(schemes) + random.choice([*plain, "b/t6", "b/t7/"]), random.choice(sizes), NIGHT - random.choice(ages))
+            (random.choice(schemes) + random.choice(stored), random.choice(sizes), NIGHT - random.choice(ages))
             for _ in range(700)
         ],
     }
@@ -228,7 +250,8 @@ def _job_specs() -> list[tuple]:
         "dedup_keys": ["event_date", "kafka_partition"],
         "timestamp_field": "ordered_at",
     }
-    further = [by_date, by_date | {"topic": "silent"}, by_date | {"primary_key": "Event_Type"}, by_date | {"fields": 1}, []]
+    changes = [{}, {"topic": "silent"}, {"primary_key": "Event_Type"}, {"fields": 1}]
+    further = [*(by_date | change for change in changes), []]
     return list(enumerate([*(spec.to_json() for spec in STANDARD_SPECS), *map(json.dumps, further)]))
 
 

@@ -36,12 +36,17 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    """Rows as tuples, in an order that depends only on their values."""
-    rows = (tuple(row.values()) for row in records(result))
+def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Rows as tuples of ``columns``, or of all, sorted with nulls first."""
+    rows = (tuple(row[name] for name in columns or row) for row in records(result))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def values(result: DataFrame | pa.Table, column: str) -> list:
+    """One column, sorted with nulls first."""
+    return [value for (value,) in tuples(result, column)]
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
@@ -52,10 +57,14 @@ def _comparable(value):
     return value
 
 
+def _tally(result: DataFrame | pa.Table) -> Counter:
+    return Counter(tuple(map(_comparable, row.values())) for row in records(result))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns in the same order, and the same rows equally often."""
     assert actual.schema.names == expected.schema.names
-    left, right = (Counter(tuple(map(_comparable, row.values())) for row in records(side)) for side in (actual, expected))
+    left, right = _tally(actual), _tally(expected)
     surplus, lacking = left - right, right - left
     assert not surplus and not lacking, (
         f"{surplus.total()} rows too many, such as {list(surplus)[:3]}; {lacking.total()} lacking: {list(lacking)[:3]}"
