@@ -131,11 +131,10 @@ def land(
     rows = decode(messages.withColumns(carried), spec, processed_at=processed_at, keep=[*keep, *carried])
     columns = [*spec.columns, *keep]
 
-    is_first_run = not table.exists()
-    if is_first_run and skip_empty(messages) is None:
+    if not table.exists() and skip_empty(messages) is None:
         logger.info("%s: no messages, so %s is not created", spec.app_name, table.name)
         return RunReport()
-    table.prepare(rows.drop(*carried).schema)
+    is_first_run = table.prepare(rows.drop(*carried).schema)
 
     survivors = _tallied_survivors(rows, spec, skip_keys_of)
     if guarded and not is_first_run:

@@ -35,7 +35,7 @@ def upsert_latest(
     ``outcome_as`` names a column for what the merge did with each row it saw: 'inserted', 'updated' or 'kept'.
     """
     rows, touched = changes.withColumn("__stored", F.lit(False)), None
-    is_new = not table.exists()
+    is_new = table.prepare((changes if outcome_as is None else changes.withColumn(outcome_as, F.lit(""))).schema)
     if not is_new:
         current = table.read()
         if table.partition_by:
@@ -49,7 +49,6 @@ def upsert_latest(
         merged = merged.withColumn(outcome_as, outcome)
     merged = merged.drop("__stored", "__known")
 
-    table.prepare(merged.schema)
     if is_new:
         table.append(merged)
     elif touched is None:

@@ -26,33 +26,40 @@ def exact_percentiles(
     root of the values' range. ``value`` is a whole number and never null. ``counts`` names conditions whose rows are
     counted per group along the way. ``rows`` is read twice, so it should be stored.
     """
-    bucketed = rows.withColumn("bucket", floor_to(F.col(value), bucket_width))
-    group = Window.partitionBy(*groups)
-    histogram = (
-        bucketed.groupBy(*groups, "bucket")
-        .agg(F.count("*").alias("n"), *(F.count_if(condition).alias(name) for name, condition in counts.items()))
-        .withColumns(
-            {
-                "before": F.sum("n").over(group.orderBy("bucket")) - F.col("n"),
-                "total": F.sum("n").over(group),
-                **{name: F.sum(name).over(group) for name in counts},
-            }
-        )
-    )
-    targets = (
-        histogram.withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("rank", F.expr("(total * percent + 99) div 100 - before"))
-        .where(F.col("rank").between(1, F.col("n")))
-        .select(*(F.col(name).alias(f"target_{name}") for name in (*groups, "bucket")), "percent", "rank", *counts)
-    )
-    in_target = [F.col(name).eqNullSafe(F.col(f"target_{name}")) for name in (*groups, "bucket")]
+    bucketed = rows.withColumn("__bucket", floor_to(F.col(value), bucket_width))
+    targets = _target_buckets(bucketed, groups, sorted(set(percents.values())), counts)
+    in_target = [F.col(name).eqNullSafe(F.col(f"__target_{name}")) for name in (*groups, "__bucket")]
+    found = (F.min(F.when(F.col("__percent") == p, F.col(value))).alias(name) for name, p in percents.items())
     return (
-        bucketed.select(*groups, "bucket", value)
+        bucketed.select(*groups, "__bucket", value)
         .join(broadcast_if_small(targets), in_target)
-        .groupBy(*groups, *counts, "percent", "rank", value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("reached", F.sum("n").over(Window.partitionBy(*groups, "percent").orderBy(value)))
-        .where(F.col("reached") >= F.col("rank"))
+        .groupBy(*groups, *counts, "__percent", "__rank", value)
+        .agg(F.count("*").alias("__n"))
+        .withColumn("__reached", F.sum("__n").over(Window.partitionBy(*groups, "__percent").orderBy(value)))
+        .where("__reached >= __rank")
         .groupBy(*groups, *counts)
-        .agg(*(F.min(F.when(F.col("percent") == p, F.col(value))).alias(name) for name, p in percents.items()))
+        .agg(*found)
+    )
+
+
+def _target_buckets(
+    bucketed: DataFrame, groups: Sequence[str], percents: list[int], counts: Mapping[str, Column]
+) -> DataFrame:
+    """Per group and percent, the bucket that holds the wanted value and that value's rank within the bucket."""
+    group = Window.partitionBy(*groups)
+    histogram = bucketed.groupBy(*groups, "__bucket").agg(
+        F.count("*").alias("__n"), *(F.count_if(condition).alias(name) for name, condition in counts.items())
+    )
+    sums = {
+        "__before": F.sum("__n").over(group.orderBy("__bucket")) - F.col("__n"),
+        "__total": F.sum("__n").over(group),
+        **{name: F.sum(name).over(group) for name in counts},
+    }
+    return (
+        histogram.withColumns(sums)
+        .withColumn("__percent", F.explode(F.lit(percents)))
+        .withColumn("__rank", F.expr("(__total * __percent + 99) div 100 - __before"))
+        .where("__rank >= 1 AND __rank <= __n")
+        .select(*groups, "__bucket", "__percent", "__rank", *counts)
+        .withColumnsRenamed({name: f"__target_{name}" for name in (*groups, "__bucket")})
     )

@@ -140,7 +140,7 @@ def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_written"), F.count_distinct(F.struct("event_date")).alias("n_dates"))
     )
     schema = "spec_id long, outcome string, table_created boolean, n_read long, n_null_key long, n_duplicate long"
-    nothing = F.when(F.col("outcome") == "empty", 0)
+    nothing = F.when(F.col("outcome") != "rejected", 0)
     return (
         config_frame(spark, runs, schema)
         .join(tables, "spec_id", "left")

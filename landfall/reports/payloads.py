@@ -19,11 +19,12 @@ from landfall.functions.payloads import (
 from landfall.functions.times import utc_date
 from landfall.messages import PARTITION, PLACE
 from landfall.operators.decode import as_timestamp
+from landfall.operators.dedup import keep_latest
 from landfall.operators.lookups import at_places
 from landfall.scratch import stored
 from landfall.session import config_frame, settings
 from landfall.sources.archive import as_archived
-from landfall.spec import JobSpec
+from landfall.spec import ADDED_COLUMNS, JobSpec
 
 # A topic with more names than this uses data as names, and no spec could declare them.
 MAX_DRAFT_FIELDS = 10_000
@@ -158,7 +159,13 @@ def _value_type(_name: Column, value: Column) -> Column:
 
 
 def draft_specs(fields: DataFrame, namespace: str = "raw") -> DataFrame:
-    """From ``infer_fields``, a ``job_config`` per topic; null for a topic with more than ``MAX_DRAFT_FIELDS`` names."""
+    """From ``infer_fields``, a ``job_config`` per topic; null for a topic with more than ``MAX_DRAFT_FIELDS`` names.
+
+    A draft is a valid spec: of names that differ only in case it has the most used, and none that landing adds.
+    """
+    column_name = F.lower("field_name")
+    spellings = fields.where(~column_name.isin(*ADDED_COLUMNS)).withColumn("column_name", column_name)
+    fields = keep_latest(spellings, ["topic", "column_name"], order=["n_values", "field_name"])
     field = F.struct(F.col("field_name").alias("name"), F.col("field_type").alias("type"), "nullable")
     fits = F.col("n_fields") <= MAX_DRAFT_FIELDS
     config = F.struct(

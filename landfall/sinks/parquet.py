@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +42,7 @@ class ParquetTable(Table):
     def _format_clause(self) -> str:
         return "USING parquet OPTIONS (compression 'snappy')"
 
-    def _create(self, schema: T.StructType) -> None:
+    def _create(self, schema: T.StructType) -> bool:
         """A location that holds partitions already is adopted, unless only a lost catalog knew which files are live."""
         is_adopted = self.location is not None and storage.exists(self.spark, self.location)
         if is_adopted and storage.exists(self.spark, f"{self.location}/{_REWRITES}"):
@@ -52,6 +53,7 @@ class ParquetTable(Table):
         super()._create(schema)
         if is_adopted and self.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name)
+        return not is_adopted
 
     def _insert(self, rows: DataFrame) -> None:
         rows.write.insertInto(self.sql_name)
@@ -119,7 +121,9 @@ class ParquetTable(Table):
         for partition in set(partitions) - set(folders):
             folders[partition] = staged / f"empty-{len(folders)}"
             storage.make_folder(self.spark, folders[partition])
-        self._publish(staged, folders)
+        for partition, path in folders.items():
+            self._point_at(partition, path)
+            self._note_live(partition, staged, path)
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
         staged = OwnFolder(self.spark, f"{self.root()}/{_REWRITES}/{uuid.uuid4().hex}")
@@ -128,19 +132,15 @@ class ParquetTable(Table):
             writer.parquet(staged.path, compression="snappy")
         return staged
 
-    def _publish(self, staged: OwnFolder, folders: Mapping[Partition, str]) -> None:
-        additions = (f"{self._clause(partition)} LOCATION {sql_literal(path)}" for partition, path in folders.items())
-        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(additions)}")
-        for partition, path in folders.items():
-            self._point_at(partition, path)
-            self._note_live(partition, staged, path)
-
     def _point_at(self, partition: Partition, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name} {self._clause(partition)} SET LOCATION {sql_literal(path)}")
-
-    def _clause(self, partition: Partition) -> str:
         values = (f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(self.partition_by, partition))
-        return f"PARTITION ({', '.join(values)})"
+        clause = f"PARTITION ({', '.join(values)})"
+        try:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} {clause} SET LOCATION {sql_literal(path)}")
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_NOT_FOUND":
+                raise
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD {clause} LOCATION {sql_literal(path)}")
 
     def _note_live(self, partition: Partition, staged: OwnFolder, path: str) -> None:
         """Record that ``path`` is now live, and that what this handle wrote for the partition before no longer is."""

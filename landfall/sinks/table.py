@@ -64,17 +64,17 @@ class Table(ABC):
         return " ".join(clauses)
 
     def ensure(self, schema: T.StructType) -> bool:
-        """Create the table, and its namespace, if absent; an existing table is left alone. True if it was created."""
+        """Create the table and its namespace if absent, else leave it alone. True if it is new and has no rows yet."""
         if self.exists():
             return False
+        return self._create(schema)
+
+    def _create(self, schema: T.StructType) -> bool:
         namespace = ".".join(map(quoted, self.name.split(".")[:-1]))
         if namespace:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        self._create(schema)
-        return True
-
-    def _create(self, schema: T.StructType) -> None:
         self.spark.sql(self.create_statement(schema))
+        return True
 
     def evolve(self, schema: T.StructType) -> list[str]:
         """Add the columns of ``schema`` that the table lacks, without rewriting a file, and return their names."""
@@ -83,10 +83,12 @@ class Table(ABC):
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(new)})")
         return [field.name for field in new]
 
-    def prepare(self, schema: T.StructType) -> None:
-        """Make the table ready for rows of ``schema``, by creating or evolving it."""
-        if not self.ensure(schema):
+    def prepare(self, schema: T.StructType) -> bool:
+        """Make the table ready for rows of ``schema``, by creating or evolving it. Returns what ``ensure`` does."""
+        is_new = self.ensure(schema)
+        if not is_new:
             self.evolve(schema)
+        return is_new
 
     def _new_columns(self, schema: T.StructType, defined: T.StructType) -> list[T.StructField]:
         types = {field.name.lower(): field.dataType.simpleString() for field in defined}

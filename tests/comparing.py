@@ -69,3 +69,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not lacking, (
         f"{surplus.total()} rows too many, such as {list(surplus)[:3]}; {lacking.total()} lacking: {list(lacking)[:3]}"
     )
+
+
+def assert_agrees_with_sql(result: pa.Table, folder: str, statement: str) -> None:
+    """Compare the columns that ``statement`` states."""
+    expected = run_sql(folder, statement)
+    assert_same_rows(result.select(expected.column_names), expected)

@@ -19,9 +19,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -32,24 +34,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory) -> str:
-    return awkward_week.write(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory) -> str:
-    return awkward_week.write(tmp_path_factory.mktemp("empty"), empty=True)
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Three dataset folders: a realistic sample, an awkward one, and one whose tables are empty."""
+    return {
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "awkward": awkward_week.write(tmp_path_factory.mktemp("awkward")),
+        "empty": awkward_week.write(tmp_path_factory.mktemp("empty"), empty=True),
+    }
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request) -> str:
-    """Each of the two dataset folders."""
-    return request.getfixturevalue(f"{request.param}_folder")
+def folder(request, folders) -> str:
+    """Each of the two dataset folders that have rows."""
+    return folders[request.param]
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,15 +18,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The result for each selected test of this module. Small queries leave most cores idle, so four run at a time."""
+
+    def run(name: str, dataset: str):
+        return QUERIES[name](spark.newSession(), folders[dataset]).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_states(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+def test_query_returns_what_its_sql_states(results, folders, name, dataset):
+    assert_same_rows(results[name, dataset].result(), run_sql(folders[dataset], STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in STATEMENTS:
-        assert_same_rows(result, run_sql(empty_folder, STATEMENTS[name]))
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_query_without_sql_returns_nothing_for_empty_tables(results, name, dataset):
+    assert results[name, dataset].result().num_rows == 0
