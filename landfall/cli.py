@@ -242,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
 
     command = add("query", _query, _output_arguments)
-    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     command.add_argument("--data", required=True, help="the dataset folder")
     return parser

@@ -13,12 +13,13 @@ from landfall.sinks import Table
 from landfall.spec import LINEAGE, JobSpec
 
 
-def merge_new_events(messages: DataFrame, spec: JobSpec, table: Table, *, keep: Sequence[str] = ()) -> RunReport:
+def merge_new_events(messages: DataFrame, spec: JobSpec, table: Table, *, processed_at: int | None = None) -> RunReport:
     """Land only the events whose dedup key no row of the table has, on any date; the others count as skipped.
 
     Only the table's key columns are read, and its rows are left as they are. Merging again inserts nothing.
     """
-    return land(messages, spec, table, keep=keep, skip_keys_of=table.read() if table.exists() else None)
+    known = table.read() if table.exists() else None
+    return land(messages, spec, table, processed_at=processed_at, skip_keys_of=known)
 
 
 def upsert_latest(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.times import instant, now_ms
 from landfall.jobs import backfill, ingest, merge, rewrite
 from landfall.messages import PLACE
 from landfall.operators.decode import keyed_rows
@@ -22,9 +23,10 @@ FALLBACK_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss'Z'", "y
 def merge_new_events(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the week's events that the order table doesn't hold yet, and return all its rows."""
     data = Dataset(spark, folder)
-    table = data.order_table()
-    merge.merge_new_events(data.order_messages().withColumn("is_new", F.lit(True)), ORDER_SPEC, table, keep=["is_new"])
-    return data.read_back(table, ORDER_SPEC, is_new="boolean").fillna(False)
+    table, merged_ms = data.order_table(), now_ms()
+    merge.merge_new_events(data.order_messages(), ORDER_SPEC, table, processed_at=merged_ms)
+    is_new = F.col("processed_at") == instant(merged_ms)
+    return table.read().select(*landed_columns(ORDER_SPEC), is_new.alias("is_new"))
 
 
 MERGE_NEW_EVENTS_SQL = f"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from landfall.functions.times import DAY_MS, epoch_ms
 from landfall.messages import PLACE
 from landfall.operators.decode import decode
 from landfall.operators.dedup import keep_earliest
-from landfall.operators.log_time import with_window
 from landfall.queries.dataset import (
     ACTIVITY_SPEC,
     NEW_ORDER_FIELDS,
@@ -38,20 +38,33 @@ from landfall.sources import ArchivedLog
 from landfall.spec import LINEAGE
 from landfall.streaming import changes, dedup, ingest, monitors
 
-ARRIVAL_CUTS_MS = (epoch_ms("2024-05-15"), epoch_ms("2024-05-17"))
+# The log arrives in three parts: before Wednesday, before Friday, and the rest.
+WEDNESDAY_MS, FRIDAY_MS = epoch_ms("2024-05-15"), epoch_ms("2024-05-17")
 
 
-def _arrivals(data: Dataset, messages: DataFrame, by: str = "kafka_timestamp") -> Iterator[tuple[DataFrame, str]]:
-    """The stream and the job's checkpoint folder, after each of three arrivals."""
-    for stream in ArchivedLog(data.spark, data.scratch / "inbox").replay(messages, ARRIVAL_CUTS_MS, by):
+def _replay(data: Dataset, arrivals: Iterable[DataFrame]) -> Iterator[tuple[DataFrame, str]]:
+    """The stream and the job's checkpoint folder, after each arrival."""
+    for stream in ArchivedLog(data.spark, data.scratch / "inbox").replay(arrivals):
         yield stream, data.scratch / "checkpoint"
 
 
+def _replay_by_stamp(data: Dataset, messages: DataFrame) -> Iterator[tuple[DataFrame, str]]:
+    """Messages arrive by their own stamps, and so not in the order of their offsets."""
+    early, late = F.col("kafka_timestamp") < instant(WEDNESDAY_MS), F.col("kafka_timestamp") >= instant(FRIDAY_MS)
+    return _replay(data, map(messages.where, (early, ~early & ~late, late)))
+
+
+def _replay_by_offset(data: Dataset, topic: str) -> Iterator[tuple[DataFrame, str]]:
+    """Messages arrive as they lie in the log, and so some with stamps that are long past."""
+    periods = pairwise([None, WEDNESDAY_MS, FRIDAY_MS, None])
+    return _replay(data, (data.log.read(topic, start_ms, end_ms) for start_ms, end_ms in periods))
+
+
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Land the orders batch by batch; return each event's earliest row, its copies, and the rows of its key."""
     data = Dataset(spark, folder)
     table = data.new_table("orders")
-    for stream, checkpoint in _arrivals(data, data.order_messages()):
+    for stream, checkpoint in _replay_by_stamp(data, data.order_messages()):
         ingest.ingest_incremental(stream, ORDER_SPEC, table, checkpoint).awaitTermination()
     messages = keep_earliest(data.read_back(table, ORDER_SPEC), PLACE, n_copies=F.count("*"))
     return keep_earliest(messages, ORDER_SPEC.dedup_keys, n_key_rows=F.sum("n_copies"))
@@ -65,7 +78,7 @@ def stream_ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     routes = [(spec.without_dedup(), data.new_table("landed")) for spec in STANDARD_SPECS]
     unrouted = data.new_table("unrouted")
-    for stream, checkpoint in _arrivals(data, data.log.read()):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read()):
         ingest.fan_out_topics(stream, routes, unrouted, checkpoint).awaitTermination()
     outputs = [unrouted.read().select("topic", "event_date", F.lit(False).alias("routed"), *LINEAGE)] + [
         table.read().select(F.lit(spec.topic), "event_date", F.lit(True), *LINEAGE)
@@ -106,7 +119,7 @@ def stream_spec_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     table = data.new_table("orders")
     old = ORDER_SPEC.without_dedup()
     specs = (old, old, old.with_fields(*NEW_ORDER_FIELDS))
-    for (stream, checkpoint), spec in zip(_arrivals(data, data.order_messages()), specs, strict=True):
+    for (stream, checkpoint), spec in zip(_replay_by_stamp(data, data.order_messages()), specs, strict=True):
         ingest.ingest_incremental(stream, spec, table, checkpoint).awaitTermination()
     return data.read_back(table, ORDER_SPEC, **{field.name: field.type for field in NEW_ORDER_FIELDS})
 
@@ -123,7 +136,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the activity topic so that each event id lands once, across batches and restarts."""
     data = Dataset(spark, folder)
     table = data.new_table("activity")
-    for stream, checkpoint in _arrivals(data, data.log.read(ACTIVITY_SPEC.topic)):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read(ACTIVITY_SPEC.topic)):
         dedup.dedup_forever(stream, ACTIVITY_SPEC, table, checkpoint).awaitTermination()
     return data.read_back(table, ACTIVITY_SPEC)
 
@@ -140,7 +153,7 @@ def stream_dedup_expiring(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     table, too_late = data.new_table("orders"), data.new_table("too_late")
-    for stream, checkpoint in _arrivals(data, with_window(data.order_messages()), by="window_start"):
+    for stream, checkpoint in _replay_by_offset(data, ORDER_SPEC.topic):
         dedup.dedup_expiring(stream, ORDER_SPEC, table, too_late, DAY_MS, checkpoint).awaitTermination()
     columns = [*ORDER_SPEC.dedup_keys, *LINEAGE]
     late = decode(too_late.read(), ORDER_SPEC.narrowed(*ORDER_SPEC.dedup_keys)).select(*columns, F.lit("too_late"))
@@ -151,7 +164,7 @@ def stream_apply_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of profiles in step with their change topic, and return the live ones."""
     data = Dataset(spark, folder)
     table = data.new_table("profiles", partition_by=[changes.KEY_BUCKET])
-    for stream, checkpoint in _arrivals(data, data.log.read(PROFILE_SPEC.topic)):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read(PROFILE_SPEC.topic)):
         changes.apply_changes(stream, PROFILE_SPEC, table, "profile_key", checkpoint).awaitTermination()
     return changes.live_rows(table)
 
@@ -168,7 +181,7 @@ def stream_window_health(spark: SparkSession, folder: str) -> DataFrame:
     """Running ten-minute counts of messages, bytes and bad payloads per topic."""
     data = Dataset(spark, folder)
     table = data.new_table("window_health")
-    for stream, checkpoint in _arrivals(data, data.log.read().drop("msg_key")):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read().drop("msg_key")):
         monitors.window_health(stream, table, checkpoint).awaitTermination()
     return table.read().drop("event_date")
 
@@ -186,7 +199,7 @@ def stream_bad_payload_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's unreadable messages, grouped into incidents while they stream in."""
     data = Dataset(spark, folder)
     table = data.new_table("incidents", partition_by=())
-    for stream, checkpoint in _arrivals(data, data.log.read().drop("msg_key")):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read().drop("msg_key")):
         monitors.bad_payload_incidents(stream, table, checkpoint).awaitTermination()
     return table.read()
 
@@ -211,7 +224,7 @@ def stream_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition, how far the stream has come, how many offsets are missing, and up to where it is complete."""
     data = Dataset(spark, folder)
     table, edges = data.new_table("progress", partition_by=()), data.new_table("edges", partition_by=())
-    for stream, checkpoint in _arrivals(data, data.log.read().select("topic", *LINEAGE)):
+    for stream, checkpoint in _replay_by_stamp(data, data.log.read().select("topic", *LINEAGE)):
         monitors.offset_progress(stream, table, edges, checkpoint).awaitTermination()
     return table.read()
 

@@ -1,7 +1,7 @@
 """Snappy Parquet tables in the session's catalog.
 
-Content is never overwritten in place. New files are written to a fresh folder and counted, and then the catalog is
-pointed at them, one partition at a time. A stop at any moment leaves each partition wholly old or wholly new.
+Content is never overwritten in place. New files are written to a fresh folder, and then the catalog is pointed at
+them, one partition at a time. A stop at any moment leaves each partition wholly old or wholly new.
 Read these tables through the catalog rather than by path, and let one job write to a table at a time.
 """
 
@@ -24,6 +24,9 @@ from landfall.storage import OwnFolder
 
 _REWRITES = "_rewrites"
 
+# How Spark spells null in the name of a partition's folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 # True for one row of each file, so that files are counted without grouping all rows by their paths.
 _OPENS_FILE = "_metadata.row_index = 0"
 
@@ -33,6 +36,8 @@ class RowCountMismatch(RuntimeError):
 
 
 class ParquetTable(Table):
+    """A table that needs nothing but Spark. The handle remembers which folders it created, and deletes no others."""
+
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
         self._own_root: OwnFolder | None = None
@@ -60,6 +65,8 @@ class ParquetTable(Table):
 
     def root(self) -> str:
         """The folder below which all of the table's files lie."""
+        if self._own_root is not None:
+            return self._own_root.path
         details = dict(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").drop("comment").collect())
         return re.sub(f"/{_REWRITES}/[0-9a-f]+$", "", details["Location"])
 
@@ -105,19 +112,9 @@ class ParquetTable(Table):
     ) -> None:
         """``replace_partitions`` for rows laid out in tasks. Nothing goes live unless ``expected_rows`` holds."""
         staged = self._stage(rows)
-        written = (
-            self.spark.read.schema(rows.schema)
-            .parquet(staged.path)
-            .groupBy(*map(quoted, self.partition_by), F.expr(f"IF({_OPENS_FILE}, _metadata.file_path, NULL) AS file"))
-            .count()
-            .groupBy(self.partition_key())
-            .agg(F.sum("count").alias("n_rows"), F.min("file").alias("some_file"))
-            .collect()
-        )
-        counts = {tuple(row.partition): row.n_rows for row in written}
-        if expected_rows is not None and counts != expected_rows:
-            raise RowCountMismatch(f"{self.name}: rewrote {counts} rows, expected {expected_rows}")
-        folders = {tuple(row.partition): unquote(row.some_file).rpartition("/")[0] for row in written}
+        if expected_rows is not None:
+            self._verify(self.spark.read.schema(rows.schema).parquet(staged.path), expected_rows)
+        folders = self._partition_folders(staged)
         for partition in set(partitions) - set(folders):
             folders[partition] = staged / f"empty-{len(folders)}"
             storage.make_folder(self.spark, folders[partition])
@@ -132,6 +129,19 @@ class ParquetTable(Table):
             writer.parquet(staged.path, compression="snappy")
         return staged
 
+    def _verify(self, written: DataFrame, expected_rows: Mapping[Partition, int]) -> None:
+        counted = written.groupBy(*map(quoted, self.partition_by)).count().select(self.partition_key(), "count")
+        counts = {tuple(partition): n_rows for partition, n_rows in counted.collect()}
+        if counts != expected_rows:
+            raise RowCountMismatch(f"{self.name}: rewrote {counts} rows, expected {expected_rows}")
+
+    def _partition_folders(self, staged: OwnFolder) -> dict[Partition, str]:
+        folders = {}
+        for path in storage.matching(self.spark, staged.path, "/".join("*=*" for _ in self.partition_by)):
+            texts = (part.partition("=")[2] for part in path.split("/")[-len(self.partition_by) :])
+            folders[tuple(None if text == _NULL_FOLDER else unquote(text) for text in texts)] = path
+        return folders
+
     def _point_at(self, partition: Partition, path: str) -> None:
         values = (f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(self.partition_by, partition))
         clause = f"PARTITION ({', '.join(values)})"

@@ -17,6 +17,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 # Shuffled rows take more room than the same rows in Parquet, so a writing task gets more than a file's worth.
 SHUFFLE_BYTES_PER_FILE_BYTE = 1.5
+MIN_TASK_BYTES = 4 * 2**10
 
 # Enough shuffle partitions that two large dates rarely share one, which would halve the size of their files.
 MIN_WRITE_PARTITIONS = 256
@@ -136,9 +137,13 @@ class Table(ABC):
 
     def _sized_tasks(self, spark: SparkSession) -> AbstractContextManager:
         task_bytes = int(self.target_file_bytes * SHUFFLE_BYTES_PER_FILE_BYTE)
-        return settings(
-            spark, {"spark.sql.adaptive.enabled": True, "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
-        )
+        sizing = {
+            "spark.sql.adaptive.enabled": True,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+            # Opening a file costs the same however small it is, so even tiny dates are worth writing side by side.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(MIN_TASK_BYTES, task_bytes),
+        }
+        return settings(spark, sizing)
 
     def partition_key(self) -> Column:
         """Each row's ``Partition``, as an array."""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import instant
 from landfall.operators.log_time import slice_window
 
 ARCHIVE_SCHEMA = (
@@ -45,18 +44,11 @@ class ArchivedLog:
     def append(self, messages: DataFrame) -> None:
         as_archived(messages).write.mode("append").parquet(self.path)
 
-    def replay(self, messages: DataFrame, cuts_ms: Sequence[int], by: str = "kafka_timestamp") -> Iterator[DataFrame]:
-        """Let stored ``messages`` arrive here period by period, yielding the stream after each arrival.
-
-        This runs a streaming job over history. The cuts apply to the time in ``by``; the outer periods are open.
-        """
-        waiting = messages
-        for cut in sorted(cuts_ms):
-            self.append(waiting.where(F.col(by) < instant(cut)))
+    def replay(self, arrivals: Iterable[DataFrame]) -> Iterator[DataFrame]:
+        """Let stored messages arrive here part by part, yielding the stream after each, to run a job over history."""
+        for messages in arrivals:
+            self.append(messages)
             yield self.stream()
-            waiting = messages.where(F.col(by) >= instant(cut))
-        self.append(waiting)
-        yield self.stream()
 
 
 def _as_messages(archived: DataFrame, topic: str | None) -> DataFrame:

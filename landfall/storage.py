@@ -5,6 +5,8 @@ The library deletes only through ``OwnFolder``, and so only what it has created
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below ``folder`` that match a glob ``pattern``."""
+    file_system, hadoop_path = _locate(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path)]
+
+
 class OwnFolder:
     """A folder that did not exist until this object created it."""
 
