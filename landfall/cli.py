@@ -22,7 +22,7 @@ from landfall.plans.orphans import find_leftovers
 from landfall.queries import all_queries
 from landfall.sinks import TARGET_FILE_BYTES, IcebergTable, ParquetTable, Table
 from landfall.sinks.iceberg import ORPHAN_GRACE_MS, SNAPSHOT_MAX_AGE_MS, catalog_settings
-from landfall.sources import open_source, read_topic
+from landfall.sources import ArchivedLog, KafkaLog, MessageSource
 from landfall.sources.lake import Lake
 from landfall.sources.specs import read_job_configs
 from landfall.spec import JobSpec, SpecError
@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The arguments, with the topic, table, catalog and format filled in from one another."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.spec is not None:
@@ -64,9 +65,18 @@ def session_settings(args: argparse.Namespace) -> dict[str, str]:
     return {"spark.sql.catalogImplementation": "hive", "spark.hadoop.hive.metastore.uris": args.hms_uri}
 
 
+def message_source(spark: SparkSession, args: argparse.Namespace) -> MessageSource:
+    """The brokers or the archive that the arguments name."""
+    if args.archive is not None:
+        return ArchivedLog(spark, args.archive)
+    return KafkaLog(spark, args.kafka_servers, dict(args.kafka_option))
+
+
 def _table(spark: SparkSession, args: argparse.Namespace, name: str | None = None) -> Table:
-    table_type = TABLE_FORMATS[args.format]
-    return table_type(spark, name or args.table, args.location, target_file_bytes=args.target_file_bytes)
+    name = name or args.table
+    if args.catalog is not None and name.count(".") == 1:
+        name = f"{args.catalog}.{name}"
+    return TABLE_FORMATS[args.format](spark, name, args.location, target_file_bytes=args.target_file_bytes)
 
 
 def _print(report: RunReport) -> None:
@@ -82,15 +92,15 @@ def _show_or_write(result: DataFrame, output: str | None) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land one time range of a topic."""
-    table = _table(spark, args)
-    _print(ingest_window(spark, args.source, args.spec, args.start_ms, args.end_ms, table=table, guarded=args.guarded))
+    source, table = message_source(spark, args), _table(spark, args)
+    _print(ingest_window(spark, source, args.spec, args.start_ms, args.end_ms, table=table, guarded=args.guarded))
 
 
 def _land_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land one time range under every spec of a table of specs."""
     outcomes = ingest_topics(
         spark,
-        args.source,
+        message_source(spark, args),
         read_job_configs(spark, args.job_specs),
         args.start_ms,
         args.end_ms,
@@ -105,24 +115,25 @@ def _land_topics(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a long range as its consecutive runs would have."""
     windows = args.start_ms, args.end_ms, args.window_minutes * MINUTE_MS
-    _print(backfill_windows(spark, args.source, args.spec, _table(spark, args), *windows, guarded=args.guarded))
+    source, table = message_source(spark, args), _table(spark, args)
+    _print(backfill_windows(spark, source, args.spec, table, *windows, guarded=args.guarded))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land every offset above the table's highest in its partition."""
-    resumed = resume_from_table(read_topic(spark, args.source, args.spec.topic), args.spec, _table(spark, args))
+    resumed = resume_from_table(message_source(spark, args).read(args.spec.topic), args.spec, _table(spark, args))
     _show_or_write(resumed.positions, args.output)
     _print(resumed.report)
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace some dates of a table by what the log holds for them."""
-    reload_dates(read_topic(spark, args.source, args.spec.topic), args.spec, _table(spark, args), args.dates)
+    reload_dates(message_source(spark, args).read(args.spec.topic), args.spec, _table(spark, args), args.dates)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what has arrived since the last start, once or at an interval."""
-    stream = open_source(spark, args.source).stream(args.spec.topic)
+    stream = message_source(spark, args).stream(args.spec.topic)
     ingest_incremental(stream, args.spec, _table(spark, args), args.checkpoint, args.every).awaitTermination()
 
 
@@ -165,8 +176,11 @@ def _days_in_ms(argument: str) -> int:
 
 def _source_arguments(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka-servers", dest="source", type="kafka://{}".format, help="host:port,host:port")
-    source.add_argument("--archive", dest="source", help="the path of an archived log")
+    source.add_argument("--kafka-servers", help="host:port,host:port")
+    source.add_argument("--archive", help="the path of an archived log")
+    command.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for the connector"
+    )
 
 
 def _spec_arguments(command: argparse.ArgumentParser) -> None:

@@ -18,14 +18,17 @@ def single_bit(position: Column) -> Column:
 
 
 def word_of(number: Column) -> Column:
+    """The index of the word that holds ``number``."""
     return F.shiftright(number, _WORD_SHIFT)
 
 
 def bit_of(number: Column) -> Column:
+    """The bit that stands for ``number`` within its word."""
     return single_bit(number.bitwiseAND(WORD_BITS - 1))
 
 
 def without_lowest(bits: Column) -> Column:
+    """``bits`` with the lowest set bit cleared."""
     return bits.bitwiseAND(bits - 1)
 
 

@@ -56,6 +56,7 @@ def steps_ms(start_ms: int, end_ms: int, width_ms: int) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """The date of ``timestamp`` in UTC; a cast would use the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 

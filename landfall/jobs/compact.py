@@ -24,6 +24,8 @@ _MAX_PASSES = 4
 
 @dataclass(frozen=True)
 class PartitionSize:
+    """What one partition's live files amount to."""
+
     partition: Partition
     n_rows: int
     n_files: int

@@ -76,7 +76,7 @@ def ingest_window(
 
 
 def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:
-    """Parse a spec if it is text, and let Spark judge its timestamp pattern."""
+    """Parse a spec if it is text, and let Spark check its timestamp pattern."""
     if isinstance(spec, str):
         spec = JobSpec.from_json(spec)
     if spec.parsed_field is not None and spec.timestamp_format != DEFAULT_TIMESTAMP_FORMAT:
@@ -148,6 +148,8 @@ def land(
 
     report = RunReport(**{name: count or 0 for name, count in observation.get.items()})
     logger.info("%s: landed in %s: %s", spec.app_name, table.name, report)
+    if report.n_null_key:
+        logger.warning("%s: dropped %d messages without %s", spec.app_name, report.n_null_key, spec.primary_key)
     return report
 
 

@@ -49,6 +49,23 @@ def land_with_quarantine(
     if not report.n_read:
         return report
     landed = rows_in_span(table.read(), messages, spec.is_dated_by_stamp)
+    dropped = _with_reasons(without_places(messages, landed), spec).where(F.col("reason").isin(*reasons))
+    if "duplicate" not in reasons:
+        set_aside(dropped.drop("__key"), quarantine, guarded=not is_first_run)
+        return report
+    with temporarily_stored(dropped) as dropped:
+        kept = F.when(F.col("reason") == "duplicate", F.col("earliest"))
+        entries = (
+            with_earliest_of_key(dropped, landed.select(_dedup_key(spec), *LINEAGE), "__key")
+            .withColumns({"kept_partition": kept["kafka_partition"], "kept_offset": kept["kafka_offset"]})
+            .drop("__key", "earliest")
+        )
+        set_aside(entries, quarantine, guarded=not is_first_run)
+    return report
+
+
+def _with_reasons(dropped: DataFrame, spec: JobSpec) -> DataFrame:
+    """Messages that didn't land, each with the reason and its dedup key."""
     payload = F.col("msg_value")
     reason = (
         F.when(payload.isNull(), "tombstone")
@@ -56,21 +73,8 @@ def land_with_quarantine(
         .when(lacks_key(spec.primary_key), "null_key")
         .otherwise("duplicate")
     )
-    dropped = decode(without_places(messages, landed), spec.narrowed(*spec.key_columns), keep=_ORIGINAL)
-    with temporarily_stored(dropped.select(*LINEAGE, *_ORIGINAL, reason.alias("reason"), _dedup_key(spec))) as dropped:
-        wanted = dropped.where(F.col("reason").isin(*reasons))
-        originals = landed if "duplicate" in reasons else landed.limit(0)
-        kept = F.when(F.col("reason") == "duplicate", F.col("earliest"))
-        entries = with_earliest_of_key(wanted, originals.select(_dedup_key(spec), *LINEAGE), "__key").select(
-            F.lit(spec.topic).alias("topic"),
-            *LINEAGE,
-            *_ORIGINAL,
-            "reason",
-            kept["kafka_partition"].alias("kept_partition"),
-            kept["kafka_offset"].alias("kept_offset"),
-        )
-        set_aside(entries, quarantine, guarded=not is_first_run)
-    return report
+    rows = decode(dropped, spec.narrowed(*spec.key_columns), keep=_ORIGINAL)
+    return rows.select(F.lit(spec.topic).alias("topic"), *LINEAGE, *_ORIGINAL, reason.alias("reason"), _dedup_key(spec))
 
 
 def redrive_quarantine(spec: JobSpec, table: Table, quarantine: Table, key_aliases: Sequence[str]) -> DataFrame:

@@ -85,6 +85,7 @@ def lacks_key(key: str | None) -> Column:
 
 
 def drop_null_key(rows: DataFrame, key: str | None) -> DataFrame:
+    """The rows whose primary key isn't null. Without a key the step is skipped."""
     return rows.where(~lacks_key(key))
 
 

@@ -15,7 +15,7 @@ from landfall.functions.times import WINDOW_MS, bucket_ms, within_calendar
 from landfall.messages import PARTITION
 from landfall.operators.decode import with_computed_once
 from landfall.operators.offset_ranges import within_offsets
-from landfall.scratch import broadcast_if_small, measured_lookup
+from landfall.scratch import measured_lookup
 
 # Partitions are cut into blocks of 2 ** bits offsets: large ones for lookups, smaller ones where rows are sorted.
 LOOKUP_BLOCK_BITS = 20
@@ -25,6 +25,7 @@ BLOCK = (*PARTITION, "block")
 
 
 def with_block(messages: DataFrame, bits: int) -> DataFrame:
+    """Add ``block``: the number of the run of ``2 ** bits`` offsets that holds the message."""
     return messages.withColumn("block", F.shiftright("kafka_offset", bits))
 
 
@@ -113,17 +114,18 @@ def with_log_time(messages: DataFrame) -> DataFrame:
     This shuffles and sorts the messages by block, so select few columns, or use ``with_window`` where it suffices.
     """
     # Inverting the offset makes the greatest struct the one with the newest stamp and, among those, the lowest offset.
-    newest = F.max(F.struct("kafka_timestamp", F.bitwise_not("kafka_offset").alias("inverted_offset")))
-    blocked = with_block(messages, SORT_BLOCK_BITS)
+    own = F.struct("kafka_timestamp", F.bitwise_not("kafka_offset").alias("inverted_offset"))
+    blocked = with_block(messages, SORT_BLOCK_BITS).withColumn("newest", own)
+    # What the earlier blocks have reached enters each block as a row without an offset, which sorts first.
     carries = (
         blocked.groupBy(F.xxhash64(*BLOCK), *BLOCK)
-        .agg(newest.alias("newest"))
-        .select(*BLOCK, _over_earlier_blocks(F.max("newest")).alias("carried"))
+        .agg(F.max("newest").alias("newest"))
+        .select(*BLOCK, _over_earlier_blocks(F.max("newest")).alias("newest"))
     )
     return (
-        blocked.withColumn("newest", newest.over(along_block().rowsBetween(Window.unboundedPreceding, 0)))
-        .join(broadcast_if_small(carries), list(BLOCK))
-        .withColumn("newest", F.greatest("newest", "carried"))
+        blocked.unionByName(carries, allowMissingColumns=True)
+        .withColumn("newest", F.max("newest").over(along_block().rowsBetween(Window.unboundedPreceding, 0)))
+        .where("kafka_offset IS NOT NULL")
         .select(
             *messages.columns,
             F.col("newest.kafka_timestamp").alias("log_time"),

@@ -16,6 +16,12 @@ from landfall.spec import LINEAGE
 _ONE_TOPIC = ("kafka_partition",)
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows``, less those that match none of ``wanted`` if a broadcast can tell. This only spares later work."""
+    wanted, figures = measured_lookup(wanted)
+    return rows.join(wanted, wanted.columns, "left_semi") if figures["is_small"] else rows
+
+
 def rows_in_span(landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool = True) -> DataFrame:
     """The ``landed`` rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table."""
     spans = messages.groupBy("kafka_partition").agg(
@@ -73,6 +79,7 @@ def with_earliest_of_key(rows: DataFrame, others: DataFrame, key: str, salts: in
     key_hash = F.xxhash64(key).alias("__key_hash")
     salted = rows.select("*", key_hash, F.pmod(F.xxhash64("kafka_offset"), F.lit(salts)).alias("__salt"))
     asked = salted.select("__key_hash", key, "__salt").distinct()
-    earliest = others.groupBy(key_hash, key).agg(F.min(F.struct(*LINEAGE)).alias("earliest"))
+    rivals = prefiltered(others.select(key_hash, key, *LINEAGE), rows.select(key_hash).distinct())
+    earliest = rivals.groupBy("__key_hash", key).agg(F.min(F.struct(*LINEAGE)).alias("earliest"))
     answers = asked.join(earliest, ["__key_hash", key])
     return select_named(salted.join(answers, asked.columns, "left"), [*rows.columns, "earliest"])

@@ -21,7 +21,7 @@ from landfall.sources.lake import Lake
 
 @dataclass(frozen=True)
 class MaintenancePlan:
-    """Four written lists, each with a ``table_id``. All judge the inventories as they were given."""
+    """Four written lists, each with a ``table_id``. All go by the inventories as they were given."""
 
     files_to_compact: DataFrame
     snapshots_to_expire: DataFrame
@@ -30,6 +30,7 @@ class MaintenancePlan:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> MaintenancePlan:
+        """The plan that ``plan_maintenance`` wrote to ``folder``."""
         return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
 
     def summary(self, lake: Lake) -> DataFrame:

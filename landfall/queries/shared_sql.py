@@ -14,6 +14,7 @@ def millis(instant: str) -> str:
 
 
 def plain(path: str) -> str:
+    """A path without its scheme."""
     return f"regexp_replace({path}, '^[A-Za-z][A-Za-z0-9+.-]*:/+', '')"
 
 
@@ -34,6 +35,7 @@ ACTIVITY_COLUMNS = f"event_id, user_id, action, occurred_at, props, {EARLIEST},
 
 
 def first_per(keys: str, order: str = EARLIEST) -> str:
+    """A clause that keeps the first row of each key."""
     return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"
 
 
@@ -44,6 +46,7 @@ def order_run(condition: str = "true", per: str = "") -> str:
 
 
 def logged_between(start: str, end: str) -> str:
+    """The condition under which a run with these bounds reads a message."""
     return f"log_time >= TIMESTAMP '{start}' AND log_time < TIMESTAMP '{end}'"
 
 

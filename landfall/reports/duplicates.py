@@ -11,7 +11,8 @@ from landfall.functions.names import column, quoted
 from landfall.functions.times import WINDOW_MS
 from landfall.operators.decode import keyed_rows
 from landfall.operators.log_time import with_window
-from landfall.scratch import broadcast_if_small, stored
+from landfall.operators.lookups import prefiltered
+from landfall.scratch import stored
 from landfall.session import config_frame
 from landfall.spec import JobSpec
 
@@ -36,7 +37,7 @@ def duplicate_key_report(messages: DataFrame, spec: JobSpec, width_ms: int = WIN
     )
     repeated = rows.groupBy("key_hash").count().where("count > 1").select("key_hash")
     return (
-        rows.join(broadcast_if_small(repeated), "key_hash", "left_semi")
+        prefiltered(rows, repeated)
         .groupBy("key")
         .agg(
             F.count("*").alias("n_messages"),

@@ -36,7 +36,7 @@ _UNREADABLE, _MISSING, _UNFIT, _FILLED = range(4)
 def field_quality(messages: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
     """Per topic, ``message_date`` and declared field: messages unreadable, without it, with an unfit value, or fine.
 
-    Give one spec per topic. All are judged in one scan, and messages are counted by the states of all their fields
+    Give one spec per topic. All are applied in one scan, and messages are counted by the states of all their fields
     before those are taken apart.
     """
     topic = F.col("topic")
@@ -66,13 +66,13 @@ def _field_states(payload: Column, spec: JobSpec) -> Column:
             found.append(F.nvl2(value, F.lit(_FILLED), F.nvl2(sent[field.name], F.lit(_UNFIT), F.lit(_MISSING))))
         return F.array(*found)
 
-    def judge(reading: Column) -> Column:
+    def classify(reading: Column) -> Column:
         # Any value fits as text, so a second reading tells unfit from absent. Few payloads need it.
         as_text = readings(payload, [replace(field, type="string") for field in spec.fields])
         reread = F.get(F.transform(as_text, lambda sent: states(reading, sent)), 0)
         return F.when(has_unfit_value(reading), reread).otherwise(states(reading, reading))
 
-    return F.get(F.transform(readings(payload, spec.fields), judge), 0)
+    return F.get(F.transform(readings(payload, spec.fields), classify), 0)
 
 
 def schema_drift(messages: DataFrame, specs: Mapping[int, JobSpec]) -> DataFrame:

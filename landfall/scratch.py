@@ -83,10 +83,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def measured_lookup(lookup: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``broadcast_if_small`` that also returns ``aggregates`` over the lookup."""
-    kept, figures = checkpointed(lookup, total_bytes=F.expr(f"sum({_row_bytes(lookup.schema)})"), **aggregates)
-    fits = (figures["total_bytes"] or 0) <= BROADCAST_LIMIT_BYTES
-    return (F.broadcast(kept) if fits else kept.hint("merge")), figures
+    """``broadcast_if_small`` that also returns ``aggregates`` over the lookup, and whether it ``is_small``."""
+    is_small = F.expr(f"coalesce(sum({_row_bytes(lookup.schema)}), 0) <= {BROADCAST_LIMIT_BYTES}")
+    kept, figures = checkpointed(lookup, is_small=is_small, **aggregates)
+    return (F.broadcast(kept) if figures["is_small"] else kept.hint("merge")), figures
 
 
 def _row_bytes(schema: T.StructType, prefix: str = "") -> str:

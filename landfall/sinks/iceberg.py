@@ -64,6 +64,7 @@ class IcebergTable(Table):
         """Nothing to do: replaced files belong to older snapshots until those expire."""
 
     def compaction_statement(self) -> str:
+        """The call that merges small files into files of the target size."""
         return self._call("rewrite_data_files", f"options => map('target-file-size-bytes', '{self.target_file_bytes}')")
 
     def cleanup_statements(

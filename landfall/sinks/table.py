@@ -57,6 +57,7 @@ class Table(ABC):
         return self.spark.table(self.sql_name)
 
     def create_statement(self, schema: T.StructType) -> str:
+        """The statement that ``ensure`` runs for a table that is absent."""
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({_column_list(schema.fields)})", self._format_clause()]
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
@@ -170,6 +171,7 @@ class Table(ABC):
         self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
 
     def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog, where jobs note what they need to know after a restart."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
 
     def set_properties(self, values: Mapping[str, object]) -> None:

@@ -42,6 +42,7 @@ class ArchivedLog:
         return _as_messages(reader.parquet(self.path), topic)
 
     def append(self, messages: DataFrame) -> None:
+        """Add messages to the archive's folder as new files."""
         as_archived(messages).write.mode("append").parquet(self.path)
 
     def replay(self, arrivals: Iterable[DataFrame]) -> Iterator[DataFrame]:

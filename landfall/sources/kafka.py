@@ -47,10 +47,14 @@ class KafkaLog:
         return options | dict(self.extra_options)
 
     def read(self, topic: str | None = None, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
-        """The messages of one topic, or of all, whose log time is in [start_ms, end_ms)."""
+        """The messages of one topic, or of all, whose log time is in [start_ms, end_ms).
+
+        Offsets are resolved anew for every pass. Give jobs that make several, such as backfills, an end in the past.
+        """
         return from_connector(self.spark.read.format("kafka").options(**self.options(topic, start_ms, end_ms)).load())
 
     def stream(self, topic: str | None = None) -> DataFrame:
+        """One topic, or all, as a stream that a new checkpoint starts at the earliest offsets."""
         return from_connector(self.spark.readStream.format("kafka").options(**self.options(topic)).load())
 
 

@@ -126,6 +126,7 @@ class JobSpec:
         return spec
 
     def to_json(self) -> str:
+        """The text that ``from_json`` reads."""
         return json.dumps({key: value for key, value in asdict(self).items() if value is not None})
 
     @property
@@ -158,6 +159,7 @@ class JobSpec:
         return replace(self, fields=(*(field for field in self.fields if field.name not in removed), *added))
 
     def without_dedup(self) -> JobSpec:
+        """This spec with every duplicate landing."""
         return replace(self, dedup_keys=())
 
     def narrowed(self, *columns: str) -> JobSpec:

@@ -52,6 +52,7 @@ class OwnFolder:
         return f"{self.path}/{name}"
 
     def holds(self, path: str) -> bool:
+        """Whether ``path`` is this folder or lies below it."""
         return f"{qualified(self._spark, path)}/".startswith(f"{self.path}/")
 
     def remove(self, part: str | None = None) -> None:

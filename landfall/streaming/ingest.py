@@ -17,6 +17,7 @@ from landfall.streaming.batches import Batch, cached, start
 
 
 def of_topic(messages: DataFrame, spec: JobSpec) -> DataFrame:
+    """The messages of the spec's topic."""
     return messages.where(F.col("topic") == spec.topic)
 
 

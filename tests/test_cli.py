@@ -5,11 +5,11 @@ import shlex
 
 import pytest
 
-from landfall.cli import main, parse_arguments, session_settings
+from landfall.cli import main, message_source, parse_arguments, session_settings
 from landfall.queries.dataset import MAINTENANCE_MS
 from landfall.queries.monitoring import OFFSET_GAPS_SQL
 from landfall.queries.upkeep import DAILY_MAINTENANCE_SQL
-from landfall.sources import ArchivedLog
+from landfall.sources import ArchivedLog, KafkaLog
 from tests.building import SPEC, Message, day, files_by_date, log_of, ms
 from tests.comparing import assert_same_rows, run_sql, values
 
@@ -24,7 +24,8 @@ def test_a_table_is_landed_resumed_compacted_and_reloaded(spark, tmp_path, new_t
     table = new_table()
     ArchivedLog(spark, f"{tmp_path}/log").append(log_of(spark, *(Message(n, 5 * n, {"id": "a"}) for n in range(8))))
     (tmp_path / "spec.json").write_text(SPEC.to_json())
-    job = f"--archive {tmp_path}/log --job-config @{tmp_path}/spec.json --table {table.name} --location {table.location}"
+    target = f"--table {table.name} --location {table.location}"
+    job = f"--archive {tmp_path}/log --job-config @{tmp_path}/spec.json {target}"
 
     run(f"land {job} --start-ts-ms {ms(0)} --end-ts-ms {ms(10)}")
     counts = json.loads(capsys.readouterr().out)
@@ -37,6 +38,22 @@ def test_a_table_is_landed_resumed_compacted_and_reloaded(spark, tmp_path, new_t
     assert values(table.read(), "kafka_offset") == [0]
 
 
+def test_a_stream_is_landed_and_its_table_has_no_leftovers(spark, tmp_path, new_table):
+    table = new_table()
+    ArchivedLog(spark, f"{tmp_path}/log").append(log_of(spark, Message(0, 0, {"id": "a"})))
+    run(f"stream --archive {tmp_path}/log {CONFIG} --table {table.name} --checkpoint {tmp_path}/checkpoint")
+    run(f"plan-cleanup --table {table.name} --grace-days 0 --output {tmp_path}/leftovers")
+    assert values(table.read(), "id") == ["a"] and spark.read.parquet(f"{tmp_path}/leftovers").isEmpty()
+
+
+def test_all_configured_topics_are_landed_in_the_tables_they_name(spark, folders, capsys):
+    inputs = f"--archive {folders['awkward']}/topic_log.parquet --job-specs {folders['awkward']}/job_specs.parquet"
+    run(f"land-topics {inputs} --start-ts-ms {ms(0)} --end-ts-ms {ms(600)}")
+    outcomes = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert outcomes[0]["n_written"] == spark.table("raw.order_events").count() > 0
+    assert outcomes[-1]["outcome"] == "rejected" and outcomes[-1]["reason"]
+
+
 def test_plans_and_queries_are_written(spark, folders, tmp_path):
     data = folders["awkward"]
     run(f"plan-maintenance --inventories {data} --output {tmp_path}/plan --now-ts-ms {MAINTENANCE_MS}")
@@ -45,17 +62,24 @@ def test_plans_and_queries_are_written(spark, folders, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/gaps"), run_sql(data, OFFSET_GAPS_SQL))
 
 
-def test_a_table_in_a_named_catalog_is_an_iceberg_table():
+def test_a_table_in_a_named_catalog_is_an_iceberg_table(spark):
     args = parse_arguments(
         shlex.split(
-            f"land --kafka-servers one:9092 --topic orders --table lake.raw.orders --hms-uri thrift://meta:9083 {CONFIG} "
-            "--start-ts-ms 1 --end-ts-ms 2"
+            "land --kafka-servers one:9092 --topic orders --table lake.raw.orders --hms-uri thrift://meta:9083 "
+            f"{CONFIG} --start-ts-ms 1 --end-ts-ms 2 --kafka-option minPartitions 9"
         )
     )
-    assert (args.source, args.spec.topic, args.format) == ("kafka://one:9092", "orders", "iceberg")
+    assert (args.spec.topic, args.format) == ("orders", "iceberg")
+    assert message_source(spark, args) == KafkaLog(spark, "one:9092", {"minPartitions": "9"})
     assert session_settings(args)["spark.sql.catalog.lake.uri"] == "thrift://meta:9083"
 
 
+def test_cleaning_up_an_iceberg_table_is_only_printed(spark, capsys):
+    run("plan-cleanup --catalog lake --table raw.orders")
+    statements = capsys.readouterr().out.splitlines()
+    assert len(statements) == 2 and all("'`lake`.`raw`.`orders`'" in statement for statement in statements)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -62,7 +62,8 @@ def test_each_message_is_in_the_table_or_in_the_quarantine_even_after_a_stop(spa
     for _ in range(2):
         land_with_quarantine(messages, SPEC, table, quarantine)
     assert values(table.read(), "kafka_offset") == [1]
-    assert tuples(quarantine.read(), "kafka_offset", "reason", "kept_partition", "kept_offset", "msg_key", "msg_value") == [
+    columns = "kafka_offset", "reason", "kept_partition", "kept_offset", "msg_key", "msg_value"
+    assert tuples(quarantine.read(), *columns) == [
         (0, "duplicate", 1, 1, None, b'{"id": "a"}'),
         (2, "tombstone", None, None, b"\xff", None),
         (3, "unreadable", None, None, None, b"\x00cut"),

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from landfall import RunReport, SpecError, backfill_windows, ingest_topics, ingest_window, land
+from landfall import RunReport, SpecError, backfill_windows, compact_files, ingest_topics, ingest_window, land
 from landfall.functions.times import MINUTE_MS
 from landfall.jobs.archive import archive_raw_messages
 from landfall.jobs.backfill import recover_missed_windows, reload_dates, resume_from_table
@@ -43,7 +43,8 @@ def test_a_run_lands_the_earliest_of_each_key_and_counts_the_rest(spark, archive
     table = new_table()
     report = ingest_window(spark, archive.path, SPEC.to_json(), ms(0), ms(2 * DAY), table=table)
     assert report == RunReport(n_read=7, n_null_key=3, n_duplicate=2, n_written=2)
-    assert tuples(table.read(), "id", "n", "kafka_offset", "event_date") == [("a", 2, 1, day(0)), ("b", None, 6, day(1))]
+    landed = tuples(table.read(), "id", "n", "kafka_offset", "event_date")
+    assert landed == [("a", 2, 1, day(0)), ("b", None, 6, day(1))]
     assert len(set(values(table.read(), "processed_at"))) == 1
 
 
@@ -65,6 +66,18 @@ def test_added_columns_can_be_keys_and_partition_source(spark, archive, new_tabl
     assert tuples(table.read(), "kafka_offset", "event_date") == [(1, day(9))]
 
 
+def test_a_spec_without_fields_lands_lineage(archive, new_table):
+    assert land(archive.read(), replace(SPEC, fields=(), primary_key=None, dedup_keys=()), new_table()).n_written == 7
+
+
+def test_milliseconds_taken_for_seconds_give_a_far_date_that_can_be_compacted(spark, new_table):
+    spec, table = replace(SPEC.with_fields(Field("at", "timestamp")), partition_source="at"), new_table()
+    for offset in range(2):
+        land(log_of(spark, Message(offset, 0, {"id": "a", "at": 1716000000000})), spec, table)
+    assert compact_files(table) == [("+56347-11-17",)]
+    assert tuples(table.partition_sizes().select("n_rows", "n_files")) == [(2, 1)]
+
+
 def test_an_empty_range_creates_no_table_but_a_range_of_bad_messages_does(spark, archive, new_table):
     table = new_table()
     assert ingest_window(spark, archive, SPEC, ms(20), ms(30), table=table) == RunReport()
@@ -144,7 +157,10 @@ def test_a_backfill_equals_its_separate_runs(spark, tmp_path, new_table):
 
 def test_a_recovery_survives_a_stop_and_a_second_one_adds_nothing(spark, archive, new_table):
     ended = START + timedelta(days=2)
-    history = [(1, "events", ms(0), ms(10), 1, "success", START, ended), (2, "events", 0, 2**62, 1, "failed", START, None)]
+    history = [
+        (1, "events", ms(0), ms(10), 1, "success", START, ended),
+        (2, "events", 0, 2**62, 1, "failed", START, None),
+    ]
     table, ledger = new_table(), new_table(partition_by=())
     arguments = archive.read(), config_frame(spark, history, RUN_SCHEMA), SPEC, table, ledger
     assert recover_missed_windows(*arguments, until_ms=ms(DAY + 5)) == RunReport()

@@ -7,7 +7,6 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from contextlib import suppress
-from datetime import datetime
 
 import pytest
 

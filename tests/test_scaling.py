@@ -59,7 +59,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["recover_missed_windows", "ingest_with_quarantine", "daily_maintenance", "landing_latency", "missing_files"]
+    "name",
+    ["recover_missed_windows", "ingest_with_quarantine", "daily_maintenance", "landing_latency", "missing_files"],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, folders, monkeypatch, name):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)

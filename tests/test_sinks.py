@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from landfall.functions.times import epoch_ms
-from landfall.session import config_frame
+from landfall.session import config_frame, settings
 from landfall.sinks import IcebergTable, ParquetTable, RowCountMismatch, SchemaConflict
 from landfall.storage import OwnFolder
 from tests.building import day, files_by_date, stopping_after
@@ -33,6 +33,15 @@ def test_a_table_is_created_once_as_snappy_parquet_by_date(spark, new_table):
     assert pq.read_metadata(local(path)).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_file_counts_once_however_many_tasks_read_it(spark, new_table):
+    table = new_table()
+    with settings(spark, {"parquet.block.size": 8192, "spark.sql.files.maxPartitionBytes": 32768}):
+        table.append_evolving(spark.range(5_000).selectExpr("DATE '2024-05-13' AS event_date", "md5(string(id)) AS id"))
+        (path,) = map(local, values(table.files(), "file_path"))
+        assert pq.read_metadata(path).num_row_groups > 5
+        assert tuples(table.partition_sizes()) == [(day(0), 5_000, 1, path.stat().st_size, path.stat().st_size)]
+
+
 def test_a_table_without_a_location_is_created_with_its_namespace(spark):
     table = ParquetTable(spark, "fresh_namespace.events")
     table.append_evolving(dated(spark, (day(0), "a")))

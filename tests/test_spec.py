@@ -34,7 +34,9 @@ def test_type_names_are_trimmed_and_lower_cased(name, data_type):
     assert Field("x", name).data_type == data_type
 
 
-@pytest.mark.parametrize("name", ["bigint", "decimal", "decimal(10)", "decimal(39,0)", "decimal(2,3)", "array<int>", ""])
+@pytest.mark.parametrize(
+    "name", ["bigint", "decimal", "decimal(10)", "decimal(39,0)", "decimal(2,3)", "array<int>", ""]
+)
 def test_other_type_names_are_refused(name):
     with pytest.raises(SpecError, match="has type"):
         spec_with(fields=[{"name": "id", "type": name}])

@@ -126,10 +126,11 @@ def test_a_stale_plan_spares_what_has_come_into_use_since(spark, folders, tmp_pa
     plan_maintenance(lake, f"{tmp_path}/plan", MAINTENANCE_MS)
     plan = MaintenancePlan.read(spark, f"{tmp_path}/plan")
     assert not plan.freed_files.isEmpty() and not plan.orphans.isEmpty()
+    committed = plan.orphans.select(F.lit(-1), F.concat(F.lit("s3://"), "plain_path"))
     changed = replace(
         lake,
         lake_tables=plan.snapshots_to_expire.selectExpr("table_id", "snapshot_id AS current_snapshot_id"),
-        snapshot_files=lake.snapshot_files.union(plan.orphans.select(F.lit(-1), F.concat(F.lit("s3://"), "plain_path"))),
+        snapshot_files=lake.snapshot_files.union(committed),
     )
     remaining, deletions = apply_cleanup(changed, plan, f"{tmp_path}/applied")
     assert deletions.isEmpty()
