@@ -20,6 +20,8 @@ SEGMENT = ("topic", "segment_ms")
 
 # No timestamp lies this far from 1970, so bounds beyond it can be pulled in without changing what they cover.
 _BEYOND_TIME_MS = 10**16
+
+# Runs meet segments by the start of a day. A very long run uses a value instead at which no day starts.
 _LONG_RUN_MS = 100 * DAY_MS
 _ANY_DAY = 1
 

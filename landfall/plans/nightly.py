@@ -35,19 +35,16 @@ class MaintenancePlan:
 
     def summary(self, lake: Lake) -> DataFrame:
         """One row per table with the number and size of what each list holds for it."""
-        lists = [
-            (self.files_to_compact, "n_compact_files", "compact_bytes"),
-            (self.snapshots_to_expire, "n_expired_snapshots", None),
-            (self.freed_files.dropna(subset="size_bytes"), "n_freed_files", "freed_bytes"),
-            (self.orphans, "n_orphans", "orphan_bytes"),
+        known_freed = self.freed_files.where("size_bytes IS NOT NULL")
+        entries = [
+            self.files_to_compact.selectExpr("table_id", "1 AS n_compact_files", "size_bytes AS compact_bytes"),
+            self.snapshots_to_expire.selectExpr("table_id", "1 AS n_expired_snapshots"),
+            known_freed.selectExpr("table_id", "1 AS n_freed_files", "size_bytes AS freed_bytes"),
+            self.orphans.selectExpr("table_id", "1 AS n_orphans", "size_bytes AS orphan_bytes"),
         ]
-        entries, totals = [], []
-        for listed, count_name, bytes_name in lists:
-            amounts = {count_name: "1", bytes_name: "size_bytes"} if bytes_name else {count_name: "1"}
-            entries.append(listed.selectExpr("table_id", *(f"{value} AS {name}" for name, value in amounts.items())))
-            totals += [F.sum(name).alias(name) for name in amounts]
-        per_table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).groupBy("table_id")
-        return lake.lake_tables.select("table_id").join(per_table.agg(*totals), "table_id", "left").fillna(0)
+        amounts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        totals = amounts.groupBy("table_id").agg(*(F.sum(name).alias(name) for name in amounts.columns[1:]))
+        return lake.lake_tables.select("table_id").join(totals, "table_id", "left").fillna(0)
 
 
 def plan_maintenance(

@@ -36,7 +36,7 @@ from landfall.queries.shared_sql import (
 )
 from landfall.sources import ArchivedLog
 from landfall.spec import LINEAGE
-from landfall.streaming import changes, dedup, ingest, monitors
+from landfall.streaming import batches, changes, dedup, ingest, monitors
 
 # The log arrives in three parts: before Wednesday, before Friday, and the rest.
 WEDNESDAY_MS, FRIDAY_MS = epoch_ms("2024-05-15"), epoch_ms("2024-05-17")
@@ -137,7 +137,8 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.new_table("activity")
     for stream, checkpoint in _replay_by_stamp(data, data.log.read(ACTIVITY_SPEC.topic)):
-        dedup.dedup_forever(stream, ACTIVITY_SPEC, table, checkpoint).awaitTermination()
+        with batches.state_per_core(stream):
+            dedup.dedup_forever(stream, ACTIVITY_SPEC, table, checkpoint).awaitTermination()
     return data.read_back(table, ACTIVITY_SPEC)
 
 

@@ -152,6 +152,7 @@ def infer_fields(messages: DataFrame) -> DataFrame:
 
 def _value_type(_name: Column, value: Column) -> Column:
     """The spec type that one JSON value needs, told by the start of its variant type; null for JSON null."""
+    # BOOLEAN, BIGINT, DECIMAL (a fraction, or a whole number beyond 64 bits), DOUBLE and VOID; all else needs text.
     types = {"BOO": "boolean", "BIG": "long", "DEC": "double", "DOU": "double", "VOI": None}
     branches = (F.lit(text) for branch in types.items() for text in branch)
     start = F.left(F.schema_of_variant(value), F.lit(3))

@@ -39,9 +39,14 @@ def list_folder(spark: SparkSession, folder: str, spread_levels: int = 1) -> Dat
     )
 
 
+def arrow_address(path: str) -> str:
+    """A qualified Hadoop path as Arrow's file systems, which tasks use, spell it."""
+    return re.sub("^s3[an]:", "s3:", path.removeprefix("file:"))
+
+
 def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder among ``entries`` by its content. Names are relative to ``root``."""
-    address = re.sub("^s3[an]:", "s3:", root.removeprefix("file:"))
+    address = arrow_address(root)
 
     def expand(batches):
         file_system, base = fs.FileSystem.from_uri(address)

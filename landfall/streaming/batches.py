@@ -54,8 +54,8 @@ def start(
 
 
 @contextmanager
-def small_state(stream: DataFrame) -> Iterator[None]:
-    """For starting a query whose state is aggregates: every state partition costs a file per batch, so use few."""
+def state_per_core(stream: DataFrame) -> Iterator[None]:
+    """For starting a query with at most one state partition per core, since each costs a file in every batch."""
     spark = stream.sparkSession
     width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(spark.sparkContext.defaultParallelism, 8))
     with settings(spark, {"spark.sql.shuffle.partitions": width}):

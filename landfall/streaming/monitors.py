@@ -13,7 +13,7 @@ from landfall.jobs.merge import upsert_latest
 from landfall.messages import PARTITION
 from landfall.session import settings
 from landfall.sinks import Table
-from landfall.streaming.batches import Batch, cached, small_state, start
+from landfall.streaming.batches import Batch, cached, start, state_per_core
 
 
 def window_health(
@@ -37,7 +37,7 @@ def window_health(
             upsert_latest(table, changed, ["topic", "window_start"], order=["n_messages"])
         table.delete_replaced()
 
-    with small_state(stream):
+    with state_per_core(stream):
         return start(counts, handle, checkpoint, every, output_mode="update")
 
 
@@ -65,7 +65,7 @@ def bad_payload_incidents(
         _publish(batch.rows, table)
 
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-    with small_state(stream), settings(stream.sparkSession, merge_early):
+    with state_per_core(stream), settings(stream.sparkSession, merge_early):
         return start(incidents, handle, checkpoint, every, output_mode="complete")
 
 
