@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import DAY_MS, epoch_ms
+from landfall.functions.times import DAY_MS, epoch_ms, instant
 from landfall.messages import PLACE
 from landfall.operators.decode import decode
 from landfall.operators.dedup import keep_earliest
