@@ -53,6 +53,9 @@ def slice_window(messages: DataFrame, start_ms: int | None, end_ms: int | None)
     ranges = stamped.groupBy(*PARTITION).agg(
         F.min("kafka_offset").alias("from_offset"), F.expr(until).alias("until_offset")
     )
+    if end_ms is not None:
+        # This follows from the offsets, but it also lets the scan skip later files that mix several partitions.
+        messages = messages.where(f"NOT {_stamped_from(end_ms)}")
     return within_offsets(messages, ranges)
 
 

@@ -1,6 +1,7 @@
 """Reading one range of offsets per partition, in such a way that the scan skips the files outside the ranges.
 
 A join alone would read a whole archive to find ten minutes of it, because only literals are pushed down to a scan.
+The skipping goes by each file's least and greatest values, so it works best if files hold one partition each.
 """
 
 from __future__ import annotations

@@ -35,10 +35,10 @@ def test_cleaning_parses_once_and_reduces_before_its_one_shuffle(data):
     assert not any(re.search("Python|Arrow|Window", step) for step in steps)
 
 
-def test_a_runs_offsets_and_topic_reach_the_scan(data):
+def test_a_runs_topic_end_and_offsets_reach_the_scan(data):
     plan = plan_of(data.log.read(ORDER_SPEC.topic, ms(3 * DAY), ms(3 * DAY + 10)))
     (pushed,) = re.findall("PushedFilters: .*", plan)
-    assert "EqualTo(topic,order-events)" in pushed
+    assert "EqualTo(topic,order-events)" in pushed and "LessThan(msg_timestamp" in pushed
     assert "GreaterThanOrEqual(msg_offset" in pushed and "LessThanOrEqual(msg_offset" in pushed
 
 
