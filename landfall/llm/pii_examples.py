@@ -25,7 +25,7 @@ _STORIES = (
             "{Naming}: {Initial}. {Last}", "{Naming},\n{First} {Last}", "{First} {Last} {speech}",
             "{first}.{last}@{word}.example", "{last}@{word}.example",
         ),
-        ("{Last}", "{word}. {Last}", "{word}, {Last}", "({Last})", "{LAST}", "{Last}'s"),
+        ("{Last}", "{word}. {Last}", "{word}. {Thing} {Last}", "({Last})", "{LAST}", "{Last}'s"),
     ),
     (
         ("{Account}: {user}", "{account} {user}", "{account}={user}", "@{user}", "{user}@{word}.example"),
@@ -36,7 +36,8 @@ _STORIES = (
         (
             "{Word} {Thing}", "{Word} {Other} {Thing}", "{Word}-{Thing}", "{word}: {Thing}", "{Thing} {speech}",
             "{naming}. {Thing}", "{account}. {Thing}", "{account}, {Thing}", "{speech} {Thing}", "{speech}. {Thing}",
-            "{common} {Thing}", "{Letter} {Thing}", "{WORD} {THING}", "{Thing} {Thing} {Thing}",
+            "{common} {Thing}", "{Letter} {Thing}", "{WORD} {THING}", "{Thing} {Thing} {Thing}", "({Word}) ({Thing})",
+            "({WORD}) ({THING}) ({LETTER})",
         ),
         ("{Thing}", "{word}. {Thing}", "{Word} {Thing}", "{THING}"),
     ),
@@ -44,7 +45,7 @@ _STORIES = (
         (
             "{title} {word}", "{title}. {word}", "{naming} {word}", "{naming}: {word}", "{naming}, {word}",
             "{Naming} {Common},", "{account} {word}", "{account}: {number}", "{word} {speech}", "{Common} {speech}",
-            "{common}@{word}.example", "{word}: {code}", "{word}={code}",
+            "{common}@{word}.example", "{word}: {code}", "({code}) ({COMMON}) ({Common})",
         ),
         ("{code}", "{number}", "({code})"),
     ),

@@ -130,7 +130,7 @@ class Featurizer:
         is_marked = (shape != _PLAIN) & (shape != _NUMBER) | in_mailbox | (gap == _AT)
         skips, share = _skip_edges(tokens, is_marked & is_free & (tokens.end - tokens.start > 2))
 
-        is_attached = tokens.is_attached
+        is_attached = tokens.is_attached & ~in_mailbox
         head, after = _name_runs(is_free & ((shape == _CAPITALISED) | (shape == _INITIAL)), is_attached)
         can_be_cued = is_free & (after - head <= _MAX_NAME_WORDS)
         cue_before, gap_before = cue[head - 1], gap[head]

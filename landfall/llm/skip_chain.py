@@ -16,6 +16,9 @@ from landfall.llm.fitting import Weights, softmax
 _MAX_SWEEPS = 20
 _SETTLED = 0.02
 
+# An edge carries no more evidence than its weight, and a skip edge must carry a whole cue to the other mentions.
+_FIRST_SKIP_WEIGHT = 12
+
 
 class Edges(NamedTuple):
     """Two rows of nodes, and the factor by which each edge scales its weight."""
@@ -39,7 +42,7 @@ class SkipChainCrf:
         self.weights: Weights = {
             "features": np.zeros((n_labels, n_features), np.float32),
             "chain": np.zeros(1, np.float32),
-            "skip": np.zeros(1, np.float32),
+            "skip": np.full(1, _FIRST_SKIP_WEIGHT, np.float32),
         }
 
     def marginals(self, graph: Graph) -> np.ndarray:
