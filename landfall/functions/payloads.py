@@ -5,16 +5,20 @@ A payload is *readable* if it is one complete JSON object. Single quotes and tex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from landfall.spec import Field, payload_schema
+from landfall.functions.conversions import fitting_value, parsed_type
+from landfall.functions.names import quoted, sql_literal
+from landfall.spec import Field
 
 # The parser fills this extra field whenever a payload is broken or one of its values doesn't fit.
 _FLAW = "__landfall_flaw"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _FLAW, "timeZone": "UTC", "maxStringLen": str(2**31 - 1)}
+_SENT = "__landfall_sent"
 
 
 def is_readable(payload: Column) -> Column:
@@ -31,21 +35,46 @@ def payload_kind(payload: Column) -> Column:
 def readings(payload: Column, fields: Sequence[Field]) -> Column:
     """An array with one struct of the declared fields if the payload is readable, and with none if it isn't.
 
-    Absent and unfit values are null. The parser reports an unfit value and a syntax error alike, and may keep fields
-    it read before the error, so the few payloads that it flags are checked a second time.
+    Absent and unfit values are null. The parser reports an unfit value and a syntax error alike, and may keep values
+    it read before either, so the few payloads in doubt are read a second time, with every field as text.
     """
-    parsed = F.from_json(payload.cast("string"), payload_schema(fields).add(_FLAW, "string"), _JSON_OPTIONS)
-    return F.filter(F.array(parsed), lambda found: found.isNotNull() & (found[_FLAW].isNull() | is_readable(payload)))
+    types = {field.name: field.data_type for field in fields}
+    floats = [name for name, declared in types.items() if isinstance(declared, (T.FloatType, T.DoubleType))]
 
+    def with_texts(typed: Column) -> Column:
+        in_doubt = typed[_FLAW].isNotNull()
+        for name in floats:
+            in_doubt |= F.abs(typed[name]) == float("inf")
+        texts = F.when(in_doubt, _parse(payload, dict.fromkeys(types, T.StringType())))
+        return F.struct(typed.alias("typed"), texts.alias("texts"))
 
-def has_unfit_value(reading: Column) -> Column:
-    """Whether some value in one of ``readings`` was nulled for not fitting its type."""
-    return reading[_FLAW].isNotNull()
+    values, sent = [], []
+    for name, declared in types.items():
+        parsed, text = f"one.typed.{quoted(name)}", f"one.texts.{quoted(name)}"
+        values.append(f"{sql_literal(name)}, {fitting_value(declared, parsed, text)}")
+        is_json_null = f"is_variant_null({parsed})" if parsed_type(declared) == T.VariantType() else "false"
+        sent.append(f"{text} IS NOT NULL OR {parsed} IS NOT NULL AND NOT {is_json_null}")
+    values.append(f"'{_SENT}', array({', '.join(sent)})")
+
+    first = _parse(payload, {name: parsed_type(declared) for name, declared in types.items()})
+    is_whole = F.expr(f"one -> one.typed IS NOT NULL AND one.texts.{_FLAW} IS NULL")
+    readable = F.call_function("filter", F.transform(F.array(first), with_texts), is_whole)
+    return F.call_function("transform", readable, F.expr(f"one -> named_struct({', '.join(values)})"))
+
+
+def _parse(payload: Column, types: Mapping[str, T.DataType]) -> Column:
+    schema = T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+    return F.from_json(payload.cast("string"), schema.add(_FLAW, "string"), _JSON_OPTIONS)
+
+
+def was_sent(reading: Column, index: int) -> Column:
+    """Whether one of ``readings`` had a value other than JSON null, fit or not, in the field at ``index``."""
+    return reading[_SENT][index]
 
 
 def declared_only(reading: Column, fields: Sequence[Field]) -> Column:
-    """One of ``readings`` without the parser's extra field."""
-    return reading.dropFields(_FLAW) if fields else F.when(reading.isNotNull(), F.struct())
+    """One of ``readings`` with nothing but the declared fields."""
+    return reading.dropFields(_SENT) if fields else F.when(reading.isNotNull(), F.struct())
 
 
 def field_value(payload: Column, field: Field) -> Column:

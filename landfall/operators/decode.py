@@ -60,7 +60,10 @@ def parse_timestamp(rows: DataFrame, field: str | None, pattern: str = DEFAULT_T
 
 
 def derive_event_date(rows: DataFrame, source: str = "kafka_timestamp") -> DataFrame:
-    """Set ``event_date`` to the UTC date of ``source``, which holds times, dates or ISO text. Null stays null."""
+    """Set ``event_date`` to the UTC date of ``source``, which holds times, dates or ISO text. Null stays null.
+
+    A number names no date by itself, so it gives null. Declare a field of epoch seconds as a timestamp.
+    """
     data_type = rows.schema[source].dataType if source in rows.columns else None
     if isinstance(data_type, T.TimestampType):
         event_date = utc_date(column(source))

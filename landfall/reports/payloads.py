@@ -3,32 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.payloads import (
-    has_unfit_value,
-    loose_name,
-    payload_kind,
-    readings,
-    top_level_names,
-    top_level_values,
-)
+from landfall.functions.payloads import loose_name, payload_kind, readings, top_level_names, top_level_values, was_sent
 from landfall.functions.times import utc_date
 from landfall.messages import PARTITION, PLACE
 from landfall.operators.decode import as_timestamp
 from landfall.operators.dedup import keep_latest
 from landfall.operators.lookups import at_places
-from landfall.scratch import stored
+from landfall.scratch import broadcast_if_small, stored
 from landfall.session import config_frame, settings
 from landfall.sources.archive import as_archived
 from landfall.spec import ADDED_COLUMNS, JobSpec
 
-# A topic with more names than this uses data as names, and no spec could declare them.
-MAX_DRAFT_FIELDS = 10_000
-
 # What became of one field of one message.
 _UNREADABLE, _MISSING, _UNFIT, _FILLED = range(4)
 
@@ -57,22 +46,16 @@ def field_quality(messages: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
 def _field_states(payload: Column, spec: JobSpec) -> Column:
     """An array with the state of each declared field; null if the payload is unreadable."""
 
-    def states(reading: Column, sent: Column) -> Column:
+    def states(reading: Column) -> Column:
         found = []
-        for field in spec.fields:
+        for index, field in enumerate(spec.fields):
             value = reading[field.name]
             if field.name == spec.parsed_field:
                 value = as_timestamp(value, field.data_type, spec.timestamp_format)
-            found.append(F.nvl2(value, F.lit(_FILLED), F.nvl2(sent[field.name], F.lit(_UNFIT), F.lit(_MISSING))))
+            found.append(F.when(value.isNotNull(), _FILLED).when(was_sent(reading, index), _UNFIT).otherwise(_MISSING))
         return F.array(*found)
 
-    def classify(reading: Column) -> Column:
-        # Any value fits as text, so a second reading tells unfit from absent. Few payloads need it.
-        as_text = readings(payload, [replace(field, type="string") for field in spec.fields])
-        reread = F.get(F.transform(as_text, lambda sent: states(reading, sent)), 0)
-        return F.when(has_unfit_value(reading), reread).otherwise(states(reading, reading))
-
-    return F.get(F.transform(readings(payload, spec.fields), classify), 0)
+    return F.get(F.transform(readings(payload, spec.fields), states), 0)
 
 
 def schema_drift(messages: DataFrame, specs: Mapping[int, JobSpec]) -> DataFrame:
@@ -159,32 +142,37 @@ def _value_type(_name: Column, value: Column) -> Column:
     return F.transform(F.array(start), lambda once: F.call_function("decode", once, *branches, F.lit("string")))[0]
 
 
-def draft_specs(fields: DataFrame, namespace: str = "raw") -> DataFrame:
-    """From ``infer_fields``, a ``job_config`` per topic; null for a topic with more than ``MAX_DRAFT_FIELDS`` names.
+def draft_specs(fields: DataFrame, namespace: str = "raw", part_fields: int = 100_000) -> DataFrame:
+    """From ``infer_fields``, each topic's ``job_config`` in the order of ``part``, about ``part_fields`` to a part.
 
-    A draft is a valid spec: of names that differ only in case it has the most used, and none that landing adds.
+    A draft is a valid spec: of names that differ only in case it has the most used, and none that landing adds. Only a
+    topic that uses data as names needs a second part.
     """
     column_name = F.lower("field_name")
     spellings = fields.where(~column_name.isin(*ADDED_COLUMNS)).withColumn("column_name", column_name)
     fields = keep_latest(spellings, ["topic", "column_name"], order=["n_values", "field_name"])
+    n_parts = broadcast_if_small(fields.groupBy("topic").agg(F.ceil(F.count("*") / part_fields).alias("n_parts")))
     field = F.struct(F.col("field_name").alias("name"), F.col("field_type").alias("type"), "nullable")
-    fits = F.col("n_fields") <= MAX_DRAFT_FIELDS
-    config = F.struct(
+    parts = (
+        fields.join(n_parts, "topic")
+        .groupBy("topic", F.pmod(F.xxhash64("field_name"), "n_parts").alias("part"))
+        .agg(F.btrim(F.to_json(F.sort_array(F.collect_list(field))), F.lit("[]")).alias("fields"))
+    )
+    header = F.struct(
         F.concat(F.lit("land-"), "topic").alias("app_name"),
         "topic",
         F.concat(F.lit(f"{namespace}."), F.regexp_replace(F.lower("topic"), r"\W", "_")).alias("table"),
-        F.sort_array(F.collect_list(F.when(fits, field))).alias("fields"),
-    )
-    return (
-        fields.join(fields.groupBy("topic").agg(F.count("*").alias("n_fields")), "topic")
-        .groupBy("topic", "n_fields")
-        .agg(F.when(fits, F.to_json(config)).alias("job_config"))
     )
+    is_first, is_last = (F.col("part") == end("part").over(Window.partitionBy("topic")) for end in (F.min, F.max))
+    opening = F.when(is_first, F.concat(F.rtrim(F.to_json(header), F.lit("}")), F.lit(',"fields":['))).otherwise(",")
+    text = F.concat(opening, "fields", F.when(is_last, "]}").otherwise(""))
+    return parts.select("topic", "part", text.alias("job_config"))
 
 
-def write_draft_specs(fields: DataFrame, folder: str) -> None:
-    """Write each topic's draft spec as JSON text to ``<folder>/topic=<topic>``."""
-    draft_specs(fields).select("topic", "job_config").dropna().write.partitionBy("topic").text(folder)
+def write_draft_specs(fields: DataFrame, folder: str, **options) -> None:
+    """Write each topic's draft spec to ``<folder>/topic=<topic>``, whose files in name order are its JSON text."""
+    ordered = draft_specs(fields, **options).orderBy("topic", "part")
+    ordered.drop("part").write.partitionBy("topic").text(folder)
 
 
 def sample_messages(messages: DataFrame, path: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:

@@ -25,10 +25,11 @@ def stage_counts(
 
     Every scheduled window in [start_ms, end_ms) has a row, and so has any other window that holds a message.
     """
-    rows = decode(with_window(messages, width_ms, start_ms), spec.narrowed(*spec.key_columns), keep=["window_start"])
+    windowed = with_window(messages, width_ms, start_ms).withColumnRenamed("window_start", "__window")
+    rows = decode(windowed, spec.narrowed(*spec.key_columns), keep=["__window"])
     keyless = lacks_key(spec.primary_key)
     event = F.when(~keyless, F.struct(*map(quoted, spec.dedup_keys or PLACE)))
-    counts = rows.groupBy("window_start").agg(
+    counts = rows.groupBy(F.col("__window").alias("window_start")).agg(
         F.count("*").alias("n_read"),
         F.count_if(keyless).alias("n_null_key"),
         F.count_distinct(event).alias("n_written"),

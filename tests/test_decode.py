@@ -10,6 +10,7 @@ import pytest
 
 from landfall.jobs.ingest import clean
 from landfall.operators.decode import decode, payload_text
+from landfall.reports.payloads import field_quality
 from landfall.session import settings
 from landfall.spec import Field, JobSpec
 from tests.building import SPEC, Message, day, log_of
@@ -28,12 +29,28 @@ FITS = {
     "timestamp": {
         '"2024-05-18T02:40:00+09:00"': datetime(2024, 5, 17, 17, 40),
         '"2024-05-18T02:40:00"': datetime(2024, 5, 18, 2, 40),
+        '"2024-05-18T02:40Z"': datetime(2024, 5, 18, 2, 40),
+        '"2024-05-18 02:40:00.25-0130"': datetime(2024, 5, 18, 4, 10, 0, 250_000),
+        '"2024-05-18"': datetime(2024, 5, 18),
         "1716000000": datetime(2024, 5, 18, 2, 40),
         '"soon"': None,
     },
     "date": {'"2024-05-18T23:59:00"': date(2024, 5, 18), '"2024-02-30"': None, "20240518": None},
     "binary": {'"AAEC"': b"\x00\x01\x02", '"!"': None},
     "decimal(4,2)": {"1.005": Decimal("1.01"), '"-1.005"': Decimal("-1.01"), "99.995": None, '"free"': None},
+    "decimal(30,2)": {"1234567890123456789012.345": Decimal("1234567890123456789012.35"), '"1e3"': 1000, "15e-1": 1.5},
+}
+
+# Values that Spark's parser would turn into something that was never sent. The last of a repeated name counts.
+FALSE_FRIENDS = {
+    "decimal(10,3)": ['"12,5"', '"1,000"', '1, "x": "free"'],
+    "timestamp": ['"12:30:00"', "1716000000000000", '"1716000000"', '"2024"', '"2024-05"'],
+    "date": ['"7"', '"20240513"', '"2024"', '"2024-05-13", "x": 5'],
+    "double": ['"Infinity"', '"-INF"', '1.5, "x": "warm"'],
+    "float": ['"+Infinity"'],
+    "long": ['1, "x": "x"', '1, "x": 1.0'],
+    "boolean": ['true, "x": 1'],
+    "binary": ['"AAEC", "x": "!"'],
 }
 
 
@@ -52,6 +69,22 @@ def test_an_unfit_value_nulls_only_its_field(spark, type_name, ansi):
         assert decoded(spark, spec, payloads, "x", "id") == [(value, "a") for value in FITS[type_name].values()]
 
 
+@pytest.mark.parametrize("type_name", FITS)
+def test_a_value_lands_alike_beside_an_unfit_one(spark, type_name):
+    spec = replace(SPEC, fields=(Field("x", type_name), Field("id", "long")))
+    payloads = [f'{{"id": "unfit", "x": {text}}}'.encode() for text in FITS[type_name]]
+    assert decoded(spark, spec, payloads, "x") == [(value,) for value in FITS[type_name].values()]
+
+
+@pytest.mark.parametrize("type_name", FALSE_FRIENDS)
+def test_a_value_that_only_a_lenient_parser_accepts_is_null_and_counts_as_unfit(spark, type_name):
+    spec = replace(SPEC, fields=(Field("x", type_name), Field("id", "string")))
+    payloads = [f'{{"x": {text}, "id": "a"}}'.encode() for text in [*FALSE_FRIENDS[type_name], "null"]]
+    assert decoded(spark, spec, payloads, "x", "id") == [(None, "a")] * len(payloads)
+    quality = field_quality(log_of(spark, *(Message(0, 0, payload) for payload in payloads)), [spec])
+    assert tuples(quality.where("field_name = 'x'"), "n_unfit", "n_missing") == [(len(payloads) - 1, 1)]
+
+
 def test_only_one_complete_object_is_readable(spark):
     outcomes = {
         b'{"id":"a","n":1,"other":2}': ("a", 1),

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY_MS, instant
 from landfall.queries.dataset import WEEK_END_MS, Dataset
-from landfall.reports import payloads, traffic, triage
+from landfall.reports import payloads, runs, traffic, triage
 from landfall.scratch import stored
 from landfall.sources import ArchivedLog
-from landfall.spec import JobSpec
-from tests.building import SPEC, Message, log_of
+from landfall.spec import Field, JobSpec
+from tests.building import SPEC, Message, log_of, ms
 from tests.comparing import assert_same_rows, tuples, values
 
 
@@ -86,3 +88,19 @@ def test_the_forecast_does_not_look_at_its_own_day(spark, folders):
     messages, sunday_ms = Dataset(spark, folders["sample"]).log.read(), WEEK_END_MS - DAY_MS
     blind = traffic.forecast_volume(messages.where(F.col("kafka_timestamp") < instant(sunday_ms)), sunday_ms)
     assert_same_rows(blind.drop("actual"), traffic.forecast_volume(messages, sunday_ms).drop("actual"))
+
+
+@pytest.mark.parametrize("options", [{}, {"part_fields": 700}])
+def test_a_topic_with_very_many_names_gets_a_complete_draft(spark, tmp_path, options):
+    fields = spark.range(10_001).selectExpr(
+        "'wide' AS topic", "'[f' || id AS field_name", "'long' AS field_type", "true AS nullable", "1 AS n_values"
+    )
+    payloads.write_draft_specs(fields, f"{tmp_path}/drafts", **options)
+    text = "".join(path.read_text() for path in sorted((tmp_path / "drafts/topic=wide").glob("part-*")))
+    assert set(JobSpec.from_json(text).field_names) == {f"[f{number}" for number in range(10_001)}
+
+
+def test_a_key_may_be_named_like_the_window(spark):
+    spec = replace(SPEC, fields=(Field("window_start", "long"),), primary_key=None, dedup_keys=("window_start",))
+    counts = runs.stage_counts(numbered(spark, [{"window_start": 1}] * 2), spec, ms(0), ms(10))
+    assert tuples(counts, "n_read", "n_written") == [(2, 1)]
