@@ -2,75 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from landfall.scratch import checkpointed, measured_lookup
 
-# A history of up to this many snapshots is walked in one task; a longer one is traced by joins.
-TASK_SNAPSHOTS = 100_000
+from landfall.scratch import checkpointed
 
-_RESULT = pa.schema(
-    {"snapshot_id": pa.int64(), "table_id": pa.int64(), "steps_back": pa.int32(), "fork_id": pa.int64()}
-)
 _NODE = ["table_id", "snapshot_id"]
 
 
-def snapshot_ancestry(tables: DataFrame, snapshots: DataFrame, task_snapshots: int = TASK_SNAPSHOTS) -> DataFrame:
+def snapshot_ancestry(tables: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Place each snapshot relative to its table's line, which leads back from the current snapshot.
 
     On the line, ``steps_back`` is the distance from the current snapshot. Off it, ``fork_id`` is the nearest
     ancestor on the line, if any. A walk stays within its table and ends at a null, unknown or visited id.
-    """
-    nodes = snapshots.join(tables.select("table_id", "current_snapshot_id"), "table_id", "left").select(
-        *_NODE, "parent_id", F.col("snapshot_id").eqNullSafe(F.col("current_snapshot_id")).alias("is_current")
-    )
-    long_histories = snapshots.groupBy("table_id").count().where(F.col("count") > task_snapshots)
-    long_histories, figures = measured_lookup(long_histories, n_tables=F.count("*"))
-    if not figures["n_tables"]:
-        return _walk_in_tasks(nodes)
-    walked = _walk_in_tasks(nodes.join(long_histories, "table_id", "left_anti"))
-    return walked.unionByName(_trace_by_doubling(nodes.join(long_histories, "table_id", "left_semi")))
-
-
-def _walk_in_tasks(nodes: DataFrame) -> DataFrame:
-    """Tasks hold one history at a time. The walk is nested, so that executors need not import this package."""
 
-    def place(history: list[tuple]) -> Iterator[tuple]:
-        parent = {snapshot_id: parent_id for _, snapshot_id, parent_id, _ in history}
-        steps, forks = {}, {}
-        node = next((snapshot_id for _, snapshot_id, _, is_current in history if is_current), None)
-        while node in parent and node not in steps:
-            steps[node] = len(steps)
-            node = parent[node]
-        for table_id, snapshot_id, _, _ in history:
-            branch, node = set(), snapshot_id
-            while node in parent and node not in steps and node not in forks and node not in branch:
-                branch.add(node)
-                node = parent[node]
-            forks.update(dict.fromkeys(branch, node if node in steps else forks.get(node)))
-            yield snapshot_id, table_id, steps.get(snapshot_id), forks.get(snapshot_id)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        placed = (row for _, history in groupby(rows, key=itemgetter(0)) for row in place(list(history)))
-        while chunk := list(islice(placed, 10_000)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_RESULT)
-
-    return nodes.repartition("table_id").sortWithinPartitions("table_id").mapInArrow(walk, from_arrow_schema(_RESULT))
-
-
-def _trace_by_doubling(nodes: DataFrame) -> DataFrame:
-    """Pointer jumping: each pass doubles the distance covered, so a million steps take twenty passes."""
+    Pointers jump twice as far in each pass, so a history of a million steps takes twenty passes, and every join is on
+    a single snapshot, so no task holds a table's history.
+    """
+    current = tables.selectExpr("table_id", "current_snapshot_id AS snapshot_id", "true AS is_current")
+    nodes = snapshots.select(*_NODE, "parent_id").join(current, _NODE, "left")
     line = _line_by_doubling(nodes)
     forks = _forks_by_doubling(nodes.join(line, _NODE, "left_anti"), line)
-    return line.unionByName(forks, allowMissingColumns=True)
+    return line.select("snapshot_id", "table_id", "steps_back").unionByName(forks, allowMissingColumns=True)
 
 
 def _follow(pointers: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:

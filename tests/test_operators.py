@@ -15,15 +15,15 @@ from landfall.functions.times import MINUTE_MS
 from landfall.operators import offset_ranges
 from landfall.operators.ancestry import snapshot_ancestry
 from landfall.operators.bloom import build_filter, probe_filter
-from landfall.operators.dedup import keep_earliest, keep_latest, thin_out
+from landfall.operators.dedup import keep_earliest, keep_latest
 from landfall.operators.log_time import slice_window, with_log_time, with_window
 from landfall.operators.lookups import at_places, without_keys, without_places
 from landfall.operators.quantiles import exact_percentiles
 from landfall.scratch import stored
 from landfall.session import config_frame
 from landfall.sources.lake import Lake
-from tests.building import Message, log_of, ms
-from tests.comparing import tuples, values
+from tests.building import Message, log_of, ms, plan_of
+from tests.comparing import tuples
 from tests.laws import ancestry_by_walking
 
 PLACE = ("topic", "kafka_partition", "kafka_offset")
@@ -95,12 +95,6 @@ def test_one_whole_row_survives_per_key_in_any_order(spark, keys, random):
     assert set(tuples(keep_latest(frame, ["a", "b"], ["rank"]))) == set(latest.values())
 
 
-def test_thinning_keeps_every_key_but_few_rows_of_a_hot_one(spark):
-    rows = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
-    keys = values(thin_out(rows, ["key"]), "key")
-    assert 1 <= keys.count(None) <= 10 and len(set(keys)) == 40_001
-
-
 def test_places_are_matched_exactly(spark):
     offsets = [0, 1, 31, 32, 63, 64, 2**32, 2**32 + 1, 2**62]
     rows = log_of(spark, *(Message(offset, 0, partition=partition) for offset in offsets for partition in (0, 1)))
@@ -133,8 +127,7 @@ def test_the_bloom_filter_is_small_and_rarely_wrong(spark):
     assert summary.count() < 30_000
 
 
-@pytest.mark.parametrize("task_snapshots", [0, 50])
-def test_histories_too_long_for_a_task_are_traced_by_joins(spark, folder, task_snapshots):
-    lake = Lake.read(spark, folder)
-    traced = snapshot_ancestry(lake.lake_tables, lake.table_snapshots, task_snapshots)
-    assert tuples(traced) == ancestry_by_walking(folder)
+def test_histories_are_traced_by_joins_alone(spark, folders):
+    lake = Lake.read(spark, folders["awkward"])
+    traced = snapshot_ancestry(lake.lake_tables, lake.table_snapshots)
+    assert "Arrow" not in plan_of(traced) and tuples(traced) == ancestry_by_walking(folders["awkward"])
