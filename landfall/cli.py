@@ -6,21 +6,24 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.times import DAY_MS, MINUTE_MS, WINDOW_MS, now_ms
+from landfall.functions.times import DAY_MS, MINUTE_MS, WINDOW_MS, epoch_ms, now_ms
 from landfall.jobs.backfill import backfill_windows, reload_dates, resume_from_table
 from landfall.jobs.compact import compact_files
 from landfall.jobs.ingest import RunReport, ingest_window
+from landfall.jobs.maintenance import run_nightly_maintenance
+from landfall.jobs.repair import repair_from_log
 from landfall.jobs.topics import ingest_topics
+from landfall.operators.offset_ranges import last_landed_offsets
 from landfall.plans.nightly import plan_maintenance
 from landfall.plans.orphans import find_leftovers
 from landfall.queries import all_queries
-from landfall.sinks import TARGET_FILE_BYTES, IcebergTable, ParquetTable, Table
+from landfall.sinks import SESSION_CATALOG, TARGET_FILE_BYTES, IcebergTable, ParquetTable, Table, open_table
 from landfall.sinks.iceberg import ORPHAN_GRACE_MS, SNAPSHOT_MAX_AGE_MS, catalog_settings
 from landfall.sources import ArchivedLog, KafkaLog, MessageSource
 from landfall.sources.lake import Lake
@@ -49,8 +52,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         args.table = args.table or args.spec.table
     if args.catalog is None and args.table is not None and args.table.count(".") >= 2:
         args.catalog = args.table.partition(".")[0]
-    if args.format is None:
-        args.format = "parquet" if args.catalog in (None, "spark_catalog") else "iceberg"
+    if args.format is None and args.hms_uri and args.catalog not in (None, SESSION_CATALOG):
+        args.format = "iceberg"
     if args.format == "iceberg" and args.hms_uri and not args.catalog:
         parser.error("an Iceberg metastore needs --catalog, or a table named catalog.namespace.table")
     return args
@@ -68,7 +71,7 @@ def session_settings(args: argparse.Namespace) -> dict[str, str]:
 def message_source(spark: SparkSession, args: argparse.Namespace) -> MessageSource:
     """The brokers or the archive that the arguments name."""
     if args.archive is not None:
-        return ArchivedLog(spark, args.archive)
+        return ArchivedLog(spark, args.archive, args.archive_index)
     return KafkaLog(spark, args.kafka_servers, dict(args.kafka_option))
 
 
@@ -76,11 +79,12 @@ def _table(spark: SparkSession, args: argparse.Namespace, name: str | None = Non
     name = name or args.table
     if args.catalog is not None and name.count(".") == 1:
         name = f"{args.catalog}.{name}"
-    return TABLE_FORMATS[args.format](spark, name, args.location, target_file_bytes=args.target_file_bytes)
+    handle = TABLE_FORMATS.get(args.format, open_table)
+    return handle(spark, name, location=args.location, target_file_bytes=args.target_file_bytes)
 
 
 def _print(report: RunReport) -> None:
-    print(json.dumps(asdict(report)))
+    print(json.dumps(report.counts()))
 
 
 def _show_or_write(result: DataFrame, output: str | None) -> None:
@@ -108,7 +112,7 @@ def _land_topics(spark: SparkSession, args: argparse.Namespace) -> None:
         guarded=args.guarded,
     )
     for spec_id, result in outcomes.items():
-        details = asdict(result.report) if result.report else {"reason": result.reason}
+        details = result.report.counts() if result.report else {"reason": result.reason}
         print(json.dumps({"spec_id": spec_id, "outcome": result.outcome, **details}))
 
 
@@ -121,14 +125,27 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land every offset above the table's highest in its partition."""
-    resumed = resume_from_table(message_source(spark, args).read(args.spec.topic), args.spec, _table(spark, args))
+    source, table = message_source(spark, args), _table(spark, args)
+    if isinstance(source, KafkaLog) and table.exists():
+        source = source.after(args.spec.topic, dict(last_landed_offsets(table.read()).collect()), args.partitions)
+    resumed = resume_from_table(source.read(args.spec.topic), args.spec, table)
     _show_or_write(resumed.positions, args.output)
     _print(resumed.report)
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace some dates of a table by what the log holds for them."""
-    reload_dates(message_source(spark, args).read(args.spec.topic), args.spec, _table(spark, args), args.dates)
+    start_ms = epoch_ms(min(args.dates)) if args.spec.is_dated_by_stamp else None
+    messages = message_source(spark, args).read(args.spec.topic, start_ms)
+    reload_dates(messages, args.spec, _table(spark, args), args.dates)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore a table's altered rows and insert its missed events from the log."""
+    table = _table(spark, args)
+    journal = open_table(spark, f"{table.name}_repair_journal", partition_by=())
+    repair = repair_from_log(message_source(spark, args).read(args.spec.topic), args.spec, table, journal)
+    print(json.dumps({name: getattr(repair, name) for name in ("n_inserted", "n_corrected", "n_deleted")}))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +156,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table's small files."""
-    compact_files(_table(spark, args))
+    table = _table(spark, args)
+    compact_files(table)
+    table.delete_replaced()
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of Parquet tables by a written plan, and list the files that are due for removal."""
+    tables = [ParquetTable(spark, name) for name in args.tables]
+    limits = args.target_file_bytes, args.snapshot_age_ms, args.grace_ms
+    run_nightly_maintenance(tables, args.output, args.now_ms, *limits)
 
 
 def _plan_cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +174,7 @@ def _plan_cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
     if isinstance(table, IcebergTable):
         print(*table.cleanup_statements(args.now_ms, args.snapshot_age_ms, args.grace_ms), sep=";\n", end=";\n")
     else:
-        _show_or_write(find_leftovers(table, args.now_ms, args.grace_ms), args.output)
+        _show_or_write(find_leftovers(table, args.now_ms, args.grace_ms, args.snapshot_age_ms), args.output)
 
 
 def _plan_maintenance(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,6 +204,7 @@ def _source_arguments(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka-servers", help="host:port,host:port")
     source.add_argument("--archive", help="the path of an archived log")
+    command.add_argument("--archive-index", help="a shared folder in which runs note which files hold which offsets")
     command.add_argument(
         "--kafka-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for the connector"
     )
@@ -197,7 +224,7 @@ def _range_arguments(command: argparse.ArgumentParser) -> None:
 
 
 def _catalog_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--format", choices=TABLE_FORMATS, help="by default iceberg if a catalog is named")
+    command.add_argument("--format", choices=TABLE_FORMATS, help="by default that of the table's catalog")
     command.add_argument("--hms-uri", help="a Hive metastore, if the deployment configures no catalog")
     command.add_argument("--catalog", help="that metastore's name as an Iceberg catalog; by default the table's")
     command.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
@@ -238,7 +265,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add("backfill", _backfill, *landing, _range_arguments)
     command.add_argument("--window-minutes", type=int, default=WINDOW_MS // MINUTE_MS)
 
-    add("resume", _resume, *landing, _output_arguments)
+    command = add("resume", _resume, *landing, _output_arguments)
+    command.add_argument("--partitions", type=int, default=0, help="of a live topic, if the table lacks the highest")
+
+    add("repair", _repair, *landing)
 
     command = add("reload", _reload, *landing)
     command.add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
@@ -250,6 +280,10 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, _table_arguments, _catalog_arguments)
     add("plan-cleanup", _plan_cleanup, _table_arguments, _catalog_arguments, _age_arguments, _output_arguments)
 
+    command = add("maintain", _maintain, _catalog_arguments, _age_arguments)
+    command.add_argument("--tables", nargs="+", required=True)
+    command.add_argument("--output", required=True, help="a new folder for the plans and lists")
+
     command = add("plan-maintenance", _plan_maintenance, _age_arguments)
     command.add_argument("--inventories", required=True, help="the folder of the lake's five inventories")
     command.add_argument("--output", required=True, help="a new folder for the lists")

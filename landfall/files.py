@@ -1,4 +1,4 @@
-"""Listing a real folder in Spark tasks.
+"""Listing and copying files in Spark tasks.
 
 Spark's own file sources skip hidden, temporary and empty files, which is just what failed writes leave behind.
 """
@@ -6,6 +6,7 @@ Spark's own file sources skip hidden, temporary and empty files, which is just w
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,11 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landfall.storage import qualified
+from landfall.session import config_frame
+from landfall.storage import literal_path, qualified
 
 _ENTRY = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
 
 
+def data_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of the files that Spark would read in ``folders``. None of them is opened."""
+    if not folders:
+        return config_frame(spark, [], "file_path string, size_bytes long")
+    listing = spark.read.format("binaryFile").load(list(map(literal_path, folders)))
+    return listing.selectExpr("path AS file_path", "length AS size_bytes")
+
+
+def copy_files(files: DataFrame, folder: str, depth: int) -> None:
+    """Copy each ``file_path`` byte for byte below ``folder``, into existing subfolders named as its last ``depth``.
+
+    All must be in one store, which may copy on its own side. A task that is retried writes the same copies again.
+    """
+    address = arrow_address(folder)
+
+    def copy(batches):
+        file_system, base = fs.FileSystem.from_uri(address)
+        store = folder.removesuffix(base)
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                file_system.copy_file(path.removeprefix(store), "/".join([base, *path.split("/")[-depth - 1 :]]))
+            yield batch
+
+    paths = files.select("file_path").repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    paths.mapInArrow(copy, paths.schema).write.format("noop").mode("append").save()
+
+
 def list_folder(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:
     """Every file below ``folder``, as ``object_path``, ``size_bytes`` and ``modified_at``.
 

@@ -19,3 +19,12 @@ def plain_folder(location: Column | str) -> Column:
 def depth(path: Column | str) -> Column:
     """The number of slash-separated parts of a path."""
     return F.array_size(F.split(path, "/"))
+
+
+def from_uri(uri: Column | str) -> Column:
+    """The path that a scan's ``_metadata`` gives as a URI. Decoding it as a form would turn a plus into a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def parent_folder(path: Column | str) -> Column:
+    return F.regexp_replace(path, "/[^/]*$", "")

@@ -16,10 +16,10 @@ from landfall.messages import PARTITION
 from landfall.operators.decode import keyed_rows
 from landfall.operators.dedup import dedup_by_keys
 from landfall.operators.log_time import with_window
-from landfall.operators.offset_ranges import last_landed_offsets, within_offsets
+from landfall.operators.offset_ranges import OffsetRanges, last_landed_offsets
 from landfall.operators.runs import SEGMENT, RunSegments, succeeded
 from landfall.scratch import broadcast_if_small, checkpointed
-from landfall.sinks import Table
+from landfall.sinks import Table, open_table
 from landfall.sources import MessageSource, read_topic
 from landfall.spec import JobSpec
 
@@ -30,7 +30,7 @@ def backfill_windows(
     spark: SparkSession,
     source: MessageSource | str,
     spec: JobSpec | str,
-    table: Table,
+    table: Table | str,
     start_ms: int | None,
     end_ms: int | None,
     width_ms: int = WINDOW_MS,
@@ -48,7 +48,7 @@ def backfill_windows(
     spec = checked_spec(spark, spec)
     windowed = with_window(read_topic(spark, source, spec.topic, start_ms, end_ms), width_ms, start_ms or 0)
     keep = ["window_start"] if store_window else []
-    return land(windowed, spec, table, run=F.col("window_start"), keep=keep, guarded=guarded)
+    return land(windowed, spec, open_table(spark, table), run=F.col("window_start"), keep=keep, guarded=guarded)
 
 
 def rebuild_from_run_history(
@@ -109,7 +109,11 @@ class Resumption:
 def resume_from_table(
     messages: DataFrame, spec: JobSpec, table: Table, *, processed_at: int | None = None
 ) -> Resumption:
-    """Land every offset above the table's highest in its partition, needing no saved state but the table itself."""
+    """Land every offset above the table's highest in its partition, needing no saved state but the table itself.
+
+    This trusts that all below those offsets has landed. If an append to a Parquet table may have stopped between its
+    dates, first repeat that run as a guarded one.
+    """
     landed = table.read() if table.exists() else messages.limit(0)
     positions, figures = checkpointed(
         messages.groupBy(*PARTITION)
@@ -120,7 +124,7 @@ def resume_from_table(
     )
     logger.info("%s: resuming %d partitions from %s", spec.app_name, figures["n_partitions"], table.name)
     ranges = positions.selectExpr(*PARTITION, "start_offset AS from_offset", "bigint(NULL) AS until_offset")
-    return Resumption(land(within_offsets(messages, ranges), spec, table, processed_at=processed_at), positions)
+    return Resumption(land(OffsetRanges(ranges).select(messages), spec, table, processed_at=processed_at), positions)
 
 
 def reload_dates(messages: DataFrame, spec: JobSpec, table: Table, dates: Collection[date]) -> None:

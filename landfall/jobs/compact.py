@@ -1,109 +1,122 @@
-"""Bringing a table's files to their target size."""
+"""Bringing a table's files to their target size. Sizes come from a listing, and only files that are off are read."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Collection
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.names import quoted, select_named, sql_literal
+from landfall.plans.compaction import group_small_files
 from landfall.session import config_frame
-from landfall.sinks import IcebergTable, ParquetTable, Table
+from landfall.sinks import IcebergTable, ParquetTable
 from landfall.sinks.table import Partition
 
 logger = logging.getLogger(__name__)
 
 MAX_FILE_TO_TARGET = 1.5
 
-# Rewritten rows may compress much better or worse than before, so a partition can need more than one pass.
-_MAX_PASSES = 4
 
+class FileSizeError(RuntimeError):
+    """All rows are written, but in files that cannot be brought to the target size, as when one row exceeds it."""
 
-@dataclass(frozen=True)
-class PartitionSize:
-    """What one partition's live files amount to."""
 
-    partition: Partition
-    n_rows: int
-    n_files: int
-    total_bytes: int
-    max_file_bytes: int
+def compact_files(table: ParquetTable | IcebergTable) -> list[Partition]:
+    """Merge each partition's small files, by ``plan_merges``, until no two would fit the table's target together.
 
-    def files_needed(self, target_bytes: int) -> int:
-        return min(-(-self.total_bytes // target_bytes), self.n_rows)
-
-
-def compact_files(table: Table) -> list[Partition]:
-    """Merge each partition's small files into files of about the table's target size, changing no row.
-
-    A partition is rewritten only if that at least halves its number of files, so a few late rows don't make a large
-    date pay for a rewrite. Returns the rewritten partitions of a Parquet table; Iceberg runs its own procedure.
+    No row changes. Returns the rewritten partitions of a Parquet table; Iceberg runs its own procedure.
     """
     if isinstance(table, IcebergTable):
         table.spark.sql(table.compaction_statement())
         return []
-    return _resize(table, lambda size: size.n_files >= 2 * size.files_needed(table.target_file_bytes))
+    # Merged files may turn out small enough to merge again. Each pass leaves fewer files, so this ends.
+    rewritten = unsettled = _with_mergeable_files(table, None)
+    while unsettled and rewrite_files(table, plan_merges(table, table.files(unsettled), table.target_file_bytes)):
+        unsettled = _with_mergeable_files(table, unsettled)
+    logger.info("%s: merged small files in %d partitions", table.name, len(rewritten))
+    return rewritten
 
 
-def write_sized_files(rows: DataFrame, table: ParquetTable) -> None:
-    """Append ``rows`` with a guarantee on file sizes: none far above the target, and on average at least half of it.
+def plan_merges(table: ParquetTable, files: DataFrame, target_bytes: int) -> DataFrame:
+    """A plan for ``rewrite_files`` that makes one file of each group of small ones among the table's ``files``."""
+    keyed = files.select(table.partition_key(), "file_path", "size_bytes")
+    return group_small_files(keyed, target_bytes).withColumn("n_parts", F.lit(1))
 
-    An append sizes files by an estimate of how well rows compress. Here the files are measured afterwards, and the
-    partitions for which the estimate was too far off are rewritten by their true size.
-    """
-    target = table.target_file_bytes
 
-    def is_off_target(size: PartitionSize) -> bool:
-        return size.max_file_bytes > MAX_FILE_TO_TARGET * target or size.n_files > 1 + 2 * size.total_bytes // target
+def _with_mergeable_files(table: ParquetTable, partitions: Collection[Partition] | None) -> list[Partition]:
+    """The partitions whose two smallest files fit the target together."""
+    files = table.files(partitions).where(F.col("size_bytes") < table.target_file_bytes)
+    rank = F.row_number().over(Window.partitionBy("partition").orderBy("size_bytes"))
+    smallest = files.withColumn("partition", table.partition_key()).withColumn("rank", rank).where("rank <= 2")
+    return _partitions_with(smallest, f"count(*) = 2 AND sum(size_bytes) <= {table.target_file_bytes}")
 
-    table.append_evolving(rows)
-    _resize(table, is_off_target)
 
+def _partitions_with(files: DataFrame, condition: str) -> list[Partition]:
+    found = files.groupBy("partition").agg(F.expr(condition).alias("holds")).where("holds")
+    return [tuple(row.partition) for row in found.collect()]
 
-def _resize(table: ParquetTable, is_off_target: Callable[[PartitionSize], bool]) -> list[Partition]:
-    rewritten, unsettled = [], None
-    for _ in range(_MAX_PASSES):
-        sizes = [size for size in _measure(table, unsettled) if is_off_target(size)]
-        if sizes:
-            _rewrite(table, sizes)
-        rewritten += [size.partition for size in sizes]
-        unsettled = [size.partition for size in sizes if size.files_needed(table.target_file_bytes) > 1]
+
+def write_sized_files(rows: DataFrame, table: ParquetTable, max_passes: int = 12) -> None:
+    """Append ``rows`` so that in their partitions no file is far above the target, and the mean is at least half of it.
+
+    An append sizes files by an estimate of how well rows compress. Here the files are measured afterwards; those that
+    are too large are split, and if there are too many the small ones are merged. Rewritten rows may compress otherwise,
+    so this goes on until a measurement finds nothing amiss, and raises ``FileSizeError`` after ``max_passes``.
+    """
+    table.prepare(rows.schema)
+    written = Observation()
+    table.append_clustered(table.cluster(rows).observe(written, F.collect_set(table.partition_key()).alias("touched")))
+    unsettled, target = list(map(tuple, written.get["touched"])), table.target_file_bytes
+    is_too_large = f"size_bytes > {MAX_FILE_TO_TARGET * target}"
+    for n_passes in count():
+        files = table.files(unsettled).withColumn("partition", table.partition_key())
+        unsettled = _partitions_with(files, f"any({is_too_large}) OR count(*) > 1 + 2 * sum(size_bytes) DIV {target}")
         if not unsettled:
-            break
-    logger.info("%s: resized the files of %d partitions", table.name, len(set(rewritten)))
-    return list(dict.fromkeys(rewritten))
-
-
-def _measure(table: ParquetTable, partitions: Collection[Partition] | None) -> list[PartitionSize]:
-    sizes = table.partition_sizes()
-    if partitions is not None:
-        sizes = sizes.where(table.in_partitions(partitions))
-    figures = sizes.select(table.partition_key(), "n_rows", "n_files", "total_bytes", "max_file_bytes")
-    return [PartitionSize(tuple(partition), *numbers) for partition, *numbers in figures.collect()]
-
-
-def _rewrite(table: ParquetTable, sizes: Sequence[PartitionSize]) -> None:
-    """Deal each partition's rows evenly to as many tasks as it needs files, all partitions in one job."""
-    n_files = [size.files_needed(table.target_file_bytes) for size in sizes]
-    tasks = config_frame(
-        table.spark,
-        list(zip((list(size.partition) for size in sizes), accumulate(n_files, initial=0), n_files)),
-        "__partition array<string>, __first_task int, __n_tasks int",
-    )
-    n_rows = {size.partition: size.n_rows for size in sizes}
+            return
+        if n_passes == max_passes:
+            raise FileSizeError(f"{table.name}: the files of {unsettled} are still far from {target} bytes")
+        splits = files.where(is_too_large).withColumn("n_parts", F.ceil(F.col("size_bytes") / target).cast("int"))
+        merges = plan_merges(table, files.where(table.in_partitions(unsettled)), target)
+        rewrite_files(table, merges.unionByName(splits, allowMissingColumns=True))
+
+
+def rewrite_files(table: ParquetTable, plan: DataFrame, at_ms: int | None = None) -> list[Partition]:
+    """Rewrite each group of the ``plan`` as ``n_parts`` files, and return the partitions in which that changed any.
+
+    A file without a ``group_no`` is a group by itself. Rows keep their order. A partition's other files are neither
+    read nor shuffled, and nothing goes live before the rows are counted. The names of the files to rewrite pass through
+    the calling process, as those of any scan do.
+    """
+    group = F.coalesce(F.col("group_no").cast("string"), "file_path")
+    grouped = plan.groupBy("partition", "n_parts", group).agg(F.collect_list("file_path").alias("paths"))
+    groups = grouped.where("size(paths) > 1 OR n_parts > 1").collect()
+    if not groups:
+        return []
+    *first_tasks, n_tasks = accumulate((group.n_parts for group in groups), initial=0)
+    sources = [
+        (group.partition, path, path.rpartition("/")[2], first_task, group.n_parts)
+        for group, first_task in zip(groups, first_tasks)
+        for path in group.paths
+    ]
+    tasks = config_frame(table.spark, sources, "__of array<string>, __path string, __name string, __first int, __n int")
+    partitions = list({tuple(group.partition) for group in groups})
+    present = table.read().where(table.in_partitions(partitions))
+
     # A row's position in its file, unlike its values, differs between copies and is the same when a task is retried.
-    position = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
+    origin = {"__time": "file_modification_time", "__name": "file_name", "__position": "row_index"}
     rows = (
-        table.read()
-        .where(table.in_partitions(n_rows))
-        .withColumn("__position", position)
-        .join(tasks, table.partition_key() == F.col("__partition"))
-        .withColumn("__task", (F.col("__first_task") + F.pmod("__position", "__n_tasks")).cast("int"))
-        .drop("__position", *tasks.columns)
-        .repartitionById(sum(n_files), "__task")
-        .drop("__task")
+        present.where(f"_metadata.file_name IN ({', '.join({sql_literal(source[2]) for source in sources})})")
+        .withColumns({"__of": table.partition_key(), **{name: F.col("_metadata")[of] for name, of in origin.items()}})
+        .join(tasks, ["__of", "__name"])
+        .select(*map(quoted, present.columns), *origin, F.expr("int(__first + __position % __n) AS __task"))
+        .repartitionById(n_tasks, "__task")
+        .sortWithinPartitions(*map(quoted, table.partition_by), *origin)
     )
-    table.replace_clustered(rows, n_rows, expected_rows=n_rows)
+    kept = None
+    if len(present.inputFiles()) > len(sources):
+        kept = table.files(partitions).join(tasks, F.col("file_path") == F.col("__path"), "left_anti")
+    table.replace_clustered(select_named(rows, present.columns), partitions, table.row_counts(present), kept, at_ms)
+    return partitions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,8 +15,9 @@ from landfall.functions.times import now_ms, parse_utc
 from landfall.operators.decode import decode, keyed_rows, stamp_processed_at
 from landfall.operators.dedup import dedup_by_keys, keep_earliest
 from landfall.operators.lookups import flag_places, rows_in_span
-from landfall.sinks import ParquetTable, Table
-from landfall.sources import MessageSource, read_topic
+from landfall.reports.offsets import OffsetLosses
+from landfall.sinks import Table, open_table
+from landfall.sources import KafkaLog, MessageSource, open_source
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
@@ -37,13 +38,22 @@ _COUNTS = {
 
 @dataclass(frozen=True)
 class RunReport:
-    """What became of a run's messages: n_read = n_null_key + n_duplicate + n_skipped + n_written."""
+    """What became of a run's messages: n_read = n_null_key + n_duplicate + n_skipped + n_written.
+
+    ``losses`` tells which offsets a run over an archive found missing. On live brokers the connector logs that itself.
+    """
 
     n_read: int = 0
     n_null_key: int = 0
     n_duplicate: int = 0
     n_skipped: int = 0
     n_written: int = 0
+    losses: OffsetLosses | None = field(default=None, compare=False, repr=False)
+
+    def counts(self) -> dict[str, int]:
+        """The counts by name, with ``n_lost`` if it is known."""
+        lost = {} if self.losses is None else {"n_lost": self.losses.n_lost}
+        return {name: getattr(self, name) for name in _COUNTS} | lost
 
 
 def ingest_window(
@@ -58,21 +68,26 @@ def ingest_window(
     guarded: bool = False,
     processed_at: int | None = None,
 ) -> RunReport:
-    """One run: land the messages of a topic whose log time is in [start_ms, end_ms).
+    """One run: land the messages of a topic whose log time is in [start_ms, end_ms). Lost offsets only warn.
 
     Args:
         source: live brokers or an archived log; see ``open_source``.
         spec: a job spec or its JSON text. It is checked before anything is read.
         start_ms, end_ms: epoch milliseconds; None leaves that end open.
-        topic, table: override the spec's. A table given by name is a Parquet table.
+        topic, table: override the spec's. A table's name decides its format; see ``open_table``.
         guarded: skip messages that the table holds already, which makes the run safe to repeat.
         processed_at: pins the run's processing time, in epoch milliseconds.
     """
     spec = checked_spec(spark, spec)
-    if not isinstance(table, Table):
-        table = ParquetTable(spark, table or spec.table)
-    messages = read_topic(spark, source, topic or spec.topic, start_ms, end_ms)
-    return land(messages, spec, table, guarded=guarded, processed_at=processed_at)
+    source, topic, table = open_source(spark, source), topic or spec.topic, open_table(spark, table or spec.table)
+    if isinstance(source, KafkaLog):
+        return land(source.read(topic, start_ms, end_ms), spec, table, guarded=guarded, processed_at=processed_at)
+    messages, ranges = source.read_with_ranges(topic, start_ms, end_ms)
+    losses = OffsetLosses(messages, ranges)
+    if losses.n_lost:
+        logger.warning("%s: reading past %d lost offsets of %s", spec.app_name, losses.n_lost, topic)
+    report = land(messages, spec, table, guarded=guarded, processed_at=processed_at, is_empty=not losses.n_read)
+    return replace(report, losses=losses)
 
 
 def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:
@@ -107,11 +122,12 @@ def land(
     processed_at: int | Column | None = None,
     guarded: bool = False,
     skip_keys_of: DataFrame | None = None,
+    is_empty: bool | None = None,
 ) -> RunReport:
     """Append what ``clean`` gives to ``table``, which is created or gains columns as needed.
 
-    Without messages no table is created. Payloads are parsed once: the counts ride along with the rows and are
-    summed in the writing stage, where a lost executor cannot make a task count twice.
+    Without messages no table is created or changed. Payloads are parsed once: the counts ride along with the rows and
+    are summed in the writing stage, where a lost executor cannot make a task count twice.
 
     Args:
         run: a value of each message that tells runs apart, when one call stands for many. Dedup doesn't cross runs.
@@ -119,9 +135,16 @@ def land(
         processed_at: epoch milliseconds, or a value of each message that is the same within a run. By default, now.
         guarded: skip surviving messages whose partition and offset the table holds. Their duplicates stay dropped.
         skip_keys_of: skip surviving messages whose dedup key one of these rows has.
+        is_empty: whether there are no messages, if the caller knows already.
     """
     if skip_keys_of is not None and (guarded or run is not None or not spec.dedup_keys):
         raise ValueError("skipping known keys is for a single, unguarded run of a spec with dedup_keys")
+    if is_empty is None:
+        is_empty = skip_empty(messages) is None
+    if is_empty:
+        logger.info("%s: no messages, so %s is left alone", spec.app_name, table.name)
+        return RunReport()
+
     carried = {} if run is None else {_RUN: run}
     if isinstance(processed_at, Column):
         carried[_RUN_TIME] = processed_at
@@ -131,9 +154,6 @@ def land(
     rows = decode(messages.withColumns(carried), spec, processed_at=processed_at, keep=[*keep, *carried])
     columns = [*spec.columns, *keep]
 
-    if not table.exists() and skip_empty(messages) is None:
-        logger.info("%s: no messages, so %s is not created", spec.app_name, table.name)
-        return RunReport()
     is_first_run = table.prepare(rows.drop(*carried).schema)
 
     survivors = _tallied_survivors(rows, spec, skip_keys_of)

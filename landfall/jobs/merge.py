@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landfall.jobs.ingest import RunReport, land
 from landfall.operators.dedup import keep_latest
@@ -22,37 +21,15 @@ def merge_new_events(messages: DataFrame, spec: JobSpec, table: Table, *, proces
     return land(messages, spec, table, processed_at=processed_at, skip_keys_of=known)
 
 
-def upsert_latest(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = LINEAGE,
-    outcome_as: str | None = None,
-) -> None:
-    """Keep one row per key in ``table``: a change replaces the stored row only if it is strictly later by ``order``.
+def upsert_partitions(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = LINEAGE) -> None:
+    """Keep the greatest row by ``order`` per key, rewriting the partitions that ``changes`` touch.
 
-    So changes may come late, in any order or twice. An unpartitioned table is replaced in one step. A partitioned
-    one must be partitioned by a function of the key, and only the partitions that ``changes`` touch are rewritten.
-    ``outcome_as`` names a column for what the merge did with each row it saw: 'inserted', 'updated' or 'kept'.
+    This suits keys that decide their partition and changes that touch few partitions, such as counts per time window,
+    and leaves a table that anyone can read as it is. For changes to scattered keys use ``KeyedState``.
     """
-    rows, touched = changes.withColumn("__stored", F.lit(False)), None
-    is_new = table.prepare((changes if outcome_as is None else changes.withColumn(outcome_as, F.lit(""))).schema)
-    if not is_new:
-        current = table.read()
-        if table.partition_by:
-            touched = table.partitions_of(changes)
-            current = current.where(table.in_partitions(touched))
-        rows = rows.unionByName(current.withColumn("__stored", F.lit(True)), allowMissingColumns=True)
-
-    merged = keep_latest(rows, keys, [*order, "__stored"], **{"__known": F.max("__stored")})
-    if outcome_as is not None:
-        outcome = F.when(F.col("__stored"), "kept").when(F.col("__known"), "updated").otherwise("inserted")
-        merged = merged.withColumn(outcome_as, outcome)
-    merged = merged.drop("__stored", "__known")
-
-    if is_new:
-        table.append(merged)
-    elif touched is None:
-        table.replace_all(merged)
-    else:
-        table.replace_partitions(merged, touched)
+    if table.prepare(changes.schema):
+        table.append(keep_latest(changes, keys, order))
+        return
+    touched = table.partitions_of(changes)
+    versions = changes.unionByName(table.read().where(table.in_partitions(touched)), allowMissingColumns=True)
+    table.replace_partitions(keep_latest(versions, keys, order), touched)

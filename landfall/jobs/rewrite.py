@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.names import column
+from landfall.functions.names import column, name_list, quoted, select_named
 from landfall.functions.times import parse_utc
 from landfall.messages import PLACE
 from landfall.operators.decode import decode_json, derive_event_date
@@ -19,18 +19,43 @@ from landfall.sinks import RowCountMismatch, Table
 from landfall.sinks.table import Partition
 from landfall.spec import LINEAGE, Field, JobSpec, SpecError
 
+_FIRST_LANDED = (*LINEAGE, "processed_at")
+
 
 def dedup_table(table: Table, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key over all partitions: the earliest message, as it was first landed.
 
-    Returns the surviving rows that had duplicates, with ``n_removed``. A partition is replaced by all its survivors
-    at once, so a stop midway only leaves some duplicates for the next pass.
+    Only the key and lineage columns are shuffled to find the keys with duplicates and the partitions that lose rows.
+    Returns those columns of the survivors of such keys, with ``n_removed``. A partition is replaced by all its
+    survivors at once, so a stop midway only leaves some duplicates for the next pass.
     """
-    rows = table.read()
-    survivors = stored(keep_earliest(rows, keys, [*LINEAGE, "processed_at"], **{"__removed": F.count("*") - 1}))
-    losing = rows.groupBy(*table.partition_by).count().subtract(survivors.groupBy(*table.partition_by).count())
-    table.replace_partitions(survivors.drop("__removed"), table.partitions_of(losing))
-    return survivors.where("__removed > 0").withColumnRenamed("__removed", "n_removed")
+    rows, keys = table.read(), list(dict.fromkeys(keys))
+    contested = stored(contested_keys(rows, keys, table.partition_by))
+    losing = table.partitions_of(contested.select(F.inline("__losing")))
+    winners = contested.drop("__losing")
+    if losing:
+        key, version = f"struct({name_list(keys)}) AS __key", f"struct({name_list(_FIRST_LANDED)})"
+        lookup = broadcast_if_small(winners.selectExpr(key, f"{version} AS __winner"))
+        judged = rows.where(table.in_partitions(losing)).selectExpr("*", key).join(lookup, "__key", "left")
+        alone = select_named(judged.where("__winner IS NULL"), rows.columns)
+        copies = select_named(judged.where(f"__winner = {version}"), rows.columns)
+        table.replace_partitions(alone.union(keep_earliest(copies, keys, _FIRST_LANDED)), losing)
+    return winners
+
+
+def contested_keys(rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Per key with several rows: the lineage of its first, ``n_removed``, and the partitions that hold the others."""
+    order = [name for name in _FIRST_LANDED if name not in keys]
+    holdings = rows.groupBy(*map(quoted, keys), F.struct(*map(quoted, partition_by)).alias("__partition")).agg(
+        F.min(F.struct(*order)).alias("__first"), F.count("*").alias("__n")
+    )
+    per_key = holdings.groupBy(*map(quoted, keys)).agg(
+        F.sort_array(F.collect_list(F.struct("__first", "__partition", "__n"))).alias("__holdings"),
+        (F.sum("__n") - 1).alias("n_removed"),
+    )
+    losing = "filter(__holdings, (own, i) -> i > 0 OR own.__n > 1).__partition AS __losing"
+    firsts = (f"__holdings[0].__first.{name} AS {name}" for name in order)
+    return per_key.where("n_removed > 0").selectExpr(*map(quoted, keys), *firsts, "n_removed", losing)
 
 
 def undo_runs(table: Table, runs: DataFrame) -> list[Partition]:

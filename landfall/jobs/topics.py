@@ -9,10 +9,10 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from landfall.jobs.ingest import RunReport, checked_spec, land
+from landfall.jobs.ingest import RunReport, checked_spec, ingest_window
 from landfall.session import concurrently
-from landfall.sinks import ParquetTable, SchemaConflict, Table
-from landfall.sources import MessageSource, read_topic
+from landfall.sinks import SchemaConflict, Table, open_table
+from landfall.sources import MessageSource
 from landfall.spec import JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
@@ -42,13 +42,13 @@ def ingest_topics(
 
     Args:
         configs: specs or their JSON text, under ids of the caller's choice. The outcomes have the same ids.
-        table_for: gives a spec's target; by default that is the Parquet table which the spec names.
+        table_for: gives a spec's target; by default that is the table which the spec names.
     """
     outcomes, runs, taken = {}, {}, set()
     for config_id, config in configs.items():
         try:
             spec = checked_spec(spark, config)
-            table = table_for(spec) if table_for else ParquetTable(spark, spec.table)
+            table = table_for(spec) if table_for else open_table(spark, spec.table)
             if table.name.lower() in taken:
                 raise SpecError(f"table {table.name} is the target of an earlier spec")
         except SpecError as error:
@@ -60,7 +60,7 @@ def ingest_topics(
     def run(config_id: Hashable) -> TopicOutcome:
         spec, table = runs[config_id]
         try:
-            report = land(read_topic(spark, source, spec.topic, start_ms, end_ms), spec, table, guarded=guarded)
+            report = ingest_window(spark, source, spec, start_ms, end_ms, table=table, guarded=guarded)
         except SchemaConflict as error:
             return _rejected(config_id, error)
         return TopicOutcome("landed" if report.n_read else "empty", report, table)

@@ -14,7 +14,7 @@ from landfall.functions.names import select_named
 from landfall.functions.times import WINDOW_MS, bucket_ms, within_calendar
 from landfall.messages import PARTITION
 from landfall.operators.decode import with_computed_once
-from landfall.operators.offset_ranges import within_offsets
+from landfall.operators.offset_ranges import OffsetRanges
 from landfall.scratch import measured_lookup
 
 # Partitions are cut into blocks of 2 ** bits offsets: large ones for lookups, smaller ones where rows are sorted.
@@ -44,22 +44,30 @@ def slice_window(messages: DataFrame, start_ms: int | None, end_ms: int | None)
     Each partition is read from its first offset stamped at or after the start until before its first offset
     stamped at or after the end, whatever stamps lie between.
     """
+    return window_with_ranges(messages, start_ms, end_ms)[0]
+
+
+def window_with_ranges(
+    messages: DataFrame, start_ms: int | None, end_ms: int | None
+) -> tuple[DataFrame, OffsetRanges | None]:
+    """``slice_window``, and the offset ranges that it resolved unless both bounds are open."""
     if start_ms is None and end_ms is None:
-        return messages
+        return messages, None
     stamped = messages
     if start_ms is not None:
-        stamped = messages.where(_stamped_from(start_ms))
-    until = "bigint(NULL)" if end_ms is None else f"min(kafka_offset) FILTER (WHERE {_stamped_from(end_ms)})"
+        stamped = messages.where(stamped_from(start_ms))
+    until = "bigint(NULL)" if end_ms is None else f"min(kafka_offset) FILTER (WHERE {stamped_from(end_ms)})"
     ranges = stamped.groupBy(*PARTITION).agg(
         F.min("kafka_offset").alias("from_offset"), F.expr(until).alias("until_offset")
     )
     if end_ms is not None:
         # This follows from the offsets, but it also lets the scan skip later files that mix several partitions.
-        messages = messages.where(f"NOT {_stamped_from(end_ms)}")
-    return within_offsets(messages, ranges)
+        messages = messages.where(f"NOT {stamped_from(end_ms)}")
+    resolved = OffsetRanges(ranges)
+    return resolved.select(messages), resolved
 
 
-def _stamped_from(ms: int) -> str:
+def stamped_from(ms: int) -> str:
     return f"kafka_timestamp >= timestamp_millis({within_calendar(ms)})"
 
 

@@ -22,6 +22,12 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi") if figures["is_small"] else rows
 
 
+def near_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``prefiltered`` by a hash of ``keys``: at least the rows whose key, nulls equal, ``others`` has."""
+    key_hash = f"xxhash64({name_list(keys)}) AS __key_hash"
+    return prefiltered(rows.selectExpr("*", key_hash), others.selectExpr(key_hash).distinct()).drop("__key_hash")
+
+
 def rows_in_span(landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool = True) -> DataFrame:
     """The ``landed`` rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table."""
     spans = messages.groupBy("kafka_partition").agg(

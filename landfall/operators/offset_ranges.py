@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.names import sql_literal
+from landfall.messages import PARTITION
 from landfall.scratch import broadcast_if_small
 from landfall.session import config_frame
 
@@ -31,25 +32,37 @@ def last_landed_offsets(rows: DataFrame) -> DataFrame:
     return rows.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_landed"))
 
 
-def within_offsets(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The messages that lie in their partition's range; a partition without a range gives none.
+class OffsetRanges:
+    """One range per ``topic`` and ``kafka_partition``, from ``from_offset`` until before ``until_offset``.
 
-    ``ranges`` has one row per ``topic`` and ``kafka_partition``, with ``from_offset`` and the exclusive
-    ``until_offset``. A null bound is open.
+    A null bound is open. The ranges are computed once, here.
     """
-    closed = ranges.selectExpr(
-        "topic AS range_topic",
-        "kafka_partition AS range_partition",
-        f"coalesce(from_offset, {_LOWEST_OFFSET}L) AS range_low",
-        f"coalesce(until_offset - 1, {_HIGHEST_OFFSET}L) AS range_high",
-    )
-    listed = closed.take(MAX_LISTED_RANGES + 1)
-    if len(listed) > MAX_LISTED_RANGES:
-        return _matching(messages, broadcast_if_small(closed))
-    nearby = messages.where(_scan_condition(listed))
-    if len(listed) <= SCAN_CLAUSES:
-        return nearby
-    return _matching(nearby, F.broadcast(config_frame(messages.sparkSession, listed, closed.schema.toDDL())))
+
+    def __init__(self, ranges: DataFrame):
+        closed = ranges.selectExpr(
+            "topic AS range_topic",
+            "kafka_partition AS range_partition",
+            f"coalesce(from_offset, {_LOWEST_OFFSET}L) AS range_low",
+            f"coalesce(until_offset - 1, {_HIGHEST_OFFSET}L) AS range_high",
+        )
+        listed = closed.take(MAX_LISTED_RANGES + 1)
+        self._listed = listed if len(listed) <= MAX_LISTED_RANGES else None
+        if self._listed is None:
+            self._closed = broadcast_if_small(closed)
+        else:
+            self._closed = F.broadcast(config_frame(ranges.sparkSession, listed, closed.schema.toDDL()))
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        """The messages that lie in their partition's range; a partition without a range gives none."""
+        if self._listed is None:
+            return _matching(messages, self._closed)
+        nearby = messages.where(_scan_condition(self._listed))
+        return nearby if len(self._listed) <= SCAN_CLAUSES else _matching(nearby, self._closed)
+
+    def ends(self) -> DataFrame:
+        """The ``until_offset`` of each partition whose range has one."""
+        bounded = self._closed.where(F.col("range_high") < _HIGHEST_OFFSET)
+        return bounded.selectExpr("range_topic", "range_partition", "range_high + 1").toDF(*PARTITION, "until_offset")
 
 
 def _scan_condition(ranges: Sequence[Row]) -> str:

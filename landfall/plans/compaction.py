@@ -1,4 +1,4 @@
-"""Which of a lake's files to merge, and with which others."""
+"""Which files to merge, and with which others. Plans for a lake and the compaction of a table share this rule."""
 
 from __future__ import annotations
 
@@ -12,46 +12,52 @@ from landfall.sources.lake import Lake
 
 SHARD_FILES = 2_000
 
-_PARTITION = ("table_id", "event_date")
+
+def plan_compaction(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, shard_files: int = SHARD_FILES) -> DataFrame:
+    """``group_small_files`` for the live files of each table and date of a lake."""
+    groups = group_small_files(_live_files(lake), target_bytes, shard_files)
+    return groups.select("partition.*", "file_path", "size_bytes", "group_no")
 
 
-def compaction_candidates(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """The live files below the target whose table and date have at least two such files, counted in ``n_small``."""
+def _live_files(lake: Lake) -> DataFrame:
     current = lake.lake_tables.select("table_id", F.col("current_snapshot_id").alias("snapshot_id"))
-    live = lake.snapshot_files.join(current, "snapshot_id").select("table_id", "file_path").distinct()
-    sizes = lake.data_files.where(F.col("size_bytes") < target_bytes).select("file_path", "event_date", "size_bytes")
-    small = stored(live.join(sizes, "file_path"))
-    crowded = small.groupBy(*(F.col(name).alias(f"of_{name}") for name in _PARTITION)).count().where("count >= 2")
-    same_partition = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in _PARTITION]
-    return small.join(broadcast_if_small(crowded), same_partition).select(
-        *_PARTITION, "file_path", "size_bytes", F.col("count").alias("n_small")
-    )
+    live = lake.snapshot_files.join(broadcast_if_small(current), "snapshot_id").select("table_id", "file_path")
+    sized = live.distinct().join(lake.data_files.select("file_path", "event_date", "size_bytes"), "file_path")
+    return sized.select(F.struct("table_id", "event_date").alias("partition"), "file_path", "size_bytes")
 
 
-def plan_compaction(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, shard_files: int = SHARD_FILES) -> DataFrame:
-    """Give each candidate a ``group_no``: a group fits the target, and no two of a table and date would together.
+def _small_files(files: DataFrame, target_bytes: int) -> DataFrame:
+    small = stored(files.where(F.col("size_bytes") < target_bytes))
+    crowded = small.groupBy("partition").agg(F.count("*").alias("n_small")).where("n_small >= 2")
+    return small.join(broadcast_if_small(crowded), "partition")
+
+
+def group_small_files(files: DataFrame, target_bytes: int, shard_files: int = SHARD_FILES) -> DataFrame:
+    """Give a ``group_no`` to each ``file_path`` whose ``size_bytes`` and another's in its ``partition`` are too small.
+
+    A group fits the target, and no two of a partition would together.
 
     A crowded date is packed in shards of about ``shard_files``. Packing from large to small leaves at most one
     group per shard that is half full or less. These are packed once more, which leaves one such group per date, and
     it joins the next lightest if it can.
     """
     n_shards = F.ceil(F.col("n_small") / shard_files)
-    files = compaction_candidates(lake, target_bytes).withColumnRenamed("file_path", "id")
+    files = _small_files(files, target_bytes).withColumnRenamed("file_path", "id")
     bundles = stored(_pack(files, F.pmod(F.xxhash64("id"), n_shards), target_bytes))
 
     size = F.col("size_bytes")
     on_its_own = F.when(size * 2 > target_bytes, F.col("id"))
-    heaviest_first = Window.partitionBy(*_PARTITION).orderBy(size.desc(), "id")
+    heaviest_first = Window.partitionBy("partition").orderBy(size.desc(), "id")
     joins_previous = F.when(size + F.lag(size).over(heaviest_first) <= target_bytes, 1).otherwise(0)
     numbers = (
         _pack(bundles, on_its_own, target_bytes)
         .withColumn("group_no", F.row_number().over(heaviest_first) - joins_previous)
-        .select("table_id", F.explode("members.id").alias("id"), "group_no")
+        .select("partition", F.explode("members.id").alias("id"), "group_no")
     )
     return (
-        bundles.join(numbers, ["table_id", "id"])
-        .select(*_PARTITION, F.inline("members"), "group_no")
-        .select(*_PARTITION, F.col("id").alias("file_path"), "size_bytes", "group_no")
+        bundles.join(numbers, ["partition", "id"])
+        .select("partition", F.inline("members"), "group_no")
+        .select("partition", F.col("id").alias("file_path"), "size_bytes", "group_no")
     )
 
 
@@ -59,10 +65,10 @@ def _pack(items: DataFrame, shard: Column, target_bytes: int) -> DataFrame:
     """Pack the items of each partition and shard. A group is again an item, named after its first of ``members``."""
     largest_first = F.sort_array(F.collect_list(F.struct("size_bytes", "id")), asc=False)
     return (
-        items.groupBy(*_PARTITION, shard.alias("shard"))
+        items.groupBy("partition", shard.alias("shard"))
         .agg(largest_first.alias("items"))
         .select(
-            *_PARTITION,
+            "partition",
             F.inline(
                 F.transform(
                     next_fit(F.col("items.size_bytes"), F.lit(target_bytes)),

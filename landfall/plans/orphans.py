@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.paths import depth, plain_folder, plain_path
+from landfall.files import list_folder
+from landfall.functions.paths import depth, parent_folder, plain_folder, plain_path
 from landfall.functions.times import instant
 from landfall.scratch import measured_lookup
 from landfall.sinks import ParquetTable
 from landfall.sinks.iceberg import ORPHAN_GRACE_MS
+from landfall.sinks.ledger import LEDGER
 from landfall.sources.lake import Lake, stored_objects
-from landfall.sources.listing import list_folder
 
 
 def orphan_files(lake: Lake, now_ms: int, grace_ms: int = ORPHAN_GRACE_MS) -> DataFrame:
@@ -37,20 +38,27 @@ def orphan_files(lake: Lake, now_ms: int, grace_ms: int = ORPHAN_GRACE_MS) -> Da
 
 
 def find_leftovers(
-    table: ParquetTable, now_ms: int, grace_ms: int = ORPHAN_GRACE_MS, committed: DataFrame | None = None
+    table: ParquetTable, now_ms: int, grace_ms: int = ORPHAN_GRACE_MS, retention_ms: int = 0
 ) -> DataFrame:
-    """List a table's real folder, hidden and empty files included, and return those that are safe to delete.
+    """List a table's real folder, hidden and empty files included, and return those past the grace period to delete.
 
-    ``committed`` gives each ``file_path`` to spare. By default these are the files that the table reads, but a
-    Parquet table reads any data file in a partition's folder, so only a list recorded after the last good write
-    exposes a stray one. This is always a dry run: deleting is left to the owner of the storage.
+    These are the files that the table doesn't read, except those replaced less than ``retention_ms`` ago, and the
+    files that it does read although no completed write made them (``is_stray``). A stray file usually repeats rows.
+    But another program may have added it on purpose, or a guarded retry may have relied on it, so repeat that run
+    after deleting one. This is always a dry run: deleting is left to the owner of the storage.
     """
-    committed = table.files() if committed is None else committed
+    ledger, live = table.ledger(), table.files().select("file_path")
+    strays = ledger.uncommitted(live)
+    is_listed = _with_its_checksum("object_path") == plain_path("file_path")
+    is_retained = plain_path(parent_folder("object_path")) == plain_path("folder")
     listing = list_folder(table.spark, table.root(), spread_levels=len(table.partition_by))
     return (
         listing.where(F.col("modified_at") < instant(now_ms - grace_ms))
-        .where(~F.col("object_path").rlike(r"/\.?_SUCCESS(\.crc)?$"))
-        .join(committed.select("file_path"), _with_its_checksum("object_path") == plain_path("file_path"), "left_anti")
+        .where(~F.col("object_path").rlike(rf"/{LEDGER}/[^/]+/[^/]+$|/\.?_SUCCESS(\.crc)?$"))
+        .join(live.subtract(strays), is_listed, "left_anti")
+        .join(ledger.replaced_since(now_ms - retention_ms), is_retained, "left_anti")
+        .join(strays, is_listed, "left")
+        .select(*listing.columns, F.col("file_path").isNotNull().alias("is_stray"))
     )
 
 

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import instant, now_ms
-from landfall.jobs import backfill, ingest, merge, rewrite
+from landfall.functions.times import epoch_ms, instant, now_ms
+from landfall.jobs import backfill, erasure, ingest, merge, repair, rewrite
+from landfall.jobs.state import KeyedState
+from landfall.jobs.totals import RunningTotals
 from landfall.messages import PLACE
 from landfall.operators.decode import keyed_rows
-from landfall.queries.dataset import ORDER_SPEC, Dataset, landed_columns
-from landfall.queries.shared_sql import EARLIEST, LATEST, OLD_ORDERS, ORDER_COLUMNS, ORDERS, first_per, order_run
+from landfall.operators.dedup import keep_latest
+from landfall.queries.dataset import ACTIVITY_SPEC, ORDER_SPEC, PROFILE_SPEC, Dataset, landed_columns
+from landfall.queries.shared_sql import (
+    ALL_TOPICS,
+    DAMAGED_WEEK,
+    EARLIEST,
+    LATEST,
+    OLD_ORDERS,
+    ORDER_COLUMNS,
+    ORDERS,
+    first_per,
+    order_run,
+)
 from landfall.reports import landed
+from landfall.scratch import stored
+from landfall.session import concurrently
 from landfall.spec import LINEAGE
 
 # The other ways in which producers spell the time of an order.
@@ -41,10 +57,11 @@ ANTI JOIN old_orders o ON o.order_id = n.order_id AND o.event_type IS NOT DISTIN
 def upsert_order_state(spark: SparkSession, folder: str) -> DataFrame:
     """Build the latest state of each order from the order table, then merge the week's messages into it."""
     data = Dataset(spark, folder)
-    state = data.new_table("order_state", partition_by=())
-    merge.upsert_latest(state, data.landed_orders(), ["order_id"], order=[*LINEAGE, "processed_at"])
-    merge.upsert_latest(state, keyed_rows(data.order_messages(), ORDER_SPEC), ["order_id"], outcome_as="outcome")
-    return data.read_back(state, ORDER_SPEC, outcome="string")
+    state = KeyedState(data.new_table("order_state", partition_by=()), ["order_id"])
+    known = keep_latest(data.landed_orders(), state.keys, [*LINEAGE, "processed_at"])
+    state.append(known.withColumn("outcome", F.lit("kept")))
+    state.merge(keyed_rows(data.order_messages(), ORDER_SPEC), outcome_as="outcome")
+    return state.read().select(*landed_columns(ORDER_SPEC), "outcome")
 
 
 UPSERT_ORDER_STATE_SQL = f"""
@@ -147,3 +164,90 @@ WITH {OLD_ORDERS}
 SELECT * REPLACE (CAST(ordered_at AS DATE) AS event_date), event_date AS old_event_date
 FROM (SELECT {ORDER_COLUMNS}, processed_at FROM old_orders)
 """
+
+
+def repair_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Heal the week's damaged order table from the log, and return its rows with what the repair did to each."""
+    data, identity = Dataset(spark, folder), [*PLACE, "processed_at"]
+    table, journal = data.new_table("orders"), data.new_table("journal", partition_by=())
+    table.append_evolving(data.landed_week())
+    changes = repair.repair_from_log(data.order_messages(), ORDER_SPEC, table, journal).changes
+    rows = table.read().join(changes.distinct(), identity, "left")
+    return rows.select(*landed_columns(ORDER_SPEC), F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+
+
+REPAIR_FROM_LOG_SQL = f"""
+WITH {ORDERS}, {DAMAGED_WEEK},
+landed AS (SELECT {ORDER_COLUMNS} FROM week), sent AS (SELECT {ORDER_COLUMNS} FROM order_rows)
+SELECT landed.*, 'kept' AS outcome FROM landed ANTI JOIN sent USING (kafka_partition, kafka_offset)
+UNION ALL
+SELECT sent.*, if(sent IS DISTINCT FROM landed, 'corrected', 'kept')
+FROM landed JOIN sent USING (kafka_partition, kafka_offset) WHERE sent.order_id IS NOT NULL
+UNION ALL
+SELECT {ORDER_COLUMNS}, 'inserted' FROM {order_run()} missed
+ANTI JOIN (FROM sent SEMI JOIN landed USING (kafka_partition, kafka_offset)) known
+    ON known.order_id = missed.order_id AND known.event_type IS NOT DISTINCT FROM missed.event_type
+"""
+
+
+def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the users whose profile was deleted from the order and activity tables, and count the effect per date."""
+    data = Dataset(spark, folder)
+    tables = {"orders": data.order_table(), "activity": data.new_table("activity")}
+    ingest.ingest_window(spark, data.log, ACTIVITY_SPEC, None, None, table=tables["activity"])
+    keys = stored(erasure.deleted_keys(data.log.read(PROFILE_SPEC.topic)))
+
+    def erase(name: str) -> DataFrame:
+        erased = erasure.erase_users(tables[name], keys).erased
+        rows = tables[name].read().groupBy("event_date")
+        left = rows.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+        return erased.unionByName(left, allowMissingColumns=True).select(F.lit(name).alias("table_name"), "*")
+
+    counts = reduce(DataFrame.union, concurrently(spark, erase, [name for name in tables if tables[name].exists()]))
+    totals = (F.sum(name).alias(name) for name in counts.columns[2:])
+    return counts.fillna(0).groupBy("table_name", "event_date").agg(*totals)
+
+
+ERASE_DELETED_USERS_SQL = f"""
+WITH {ALL_TOPICS},
+deleted AS (
+    SELECT msg_key FROM profile_rows WHERE msg_value IS NULL OR doc IS NOT NULL
+    {first_per("msg_key", LATEST)} AND msg_value IS NULL
+),
+landed AS (
+    SELECT 'orders' AS table_name, event_date, user_id FROM landed_orders
+    UNION ALL
+    (SELECT 'activity', event_date, user_id FROM activity_rows WHERE event_id IS NOT NULL {first_per("event_id")})
+)
+SELECT table_name, event_date, count(msg_key) AS n_erased, count(DISTINCT msg_key) AS n_users_erased,
+       count(*) - n_erased AS n_rows, count(DISTINCT user_id) FILTER (msg_key IS NULL) AS n_users
+FROM landed LEFT JOIN deleted ON msg_key = encode(CAST(user_id AS VARCHAR)) GROUP BY table_name, event_date
+"""
+
+
+def refresh_user_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the week's order table in three parts, and keep each user's events and amount current after each."""
+    data = Dataset(spark, folder)
+    table, summary = data.new_table("orders"), data.new_table("user_totals", partition_by=())
+    totals = RunningTotals(table, summary, ORDER_SPEC.dedup_keys, by="user_id", amount="amount")
+    second, third = (F.col("processed_at") >= instant(epoch_ms(day)) for day in ("2024-05-15", "2024-05-18"))
+    for number, load in enumerate((~second, second & ~third, third), start=1):
+        table.append_evolving(data.landed_week().where(load))
+        totals.refresh(number)
+    return totals.read()
+
+
+REFRESH_USER_TOTALS_SQL = f"""
+WITH {DAMAGED_WEEK},
+refreshes(number, until) AS (VALUES (1, TIMESTAMP '2024-05-15'), (2, '2024-05-18'), (3, 'infinity')),
+totals AS (
+    SELECT number, user_id, count(*) AS n_events, CAST(sum(amount) AS DECIMAL(22, 2)) AS amount_sum
+    FROM (FROM week JOIN refreshes ON processed_at < until
+          {first_per("number, order_id, event_type", f"{EARLIEST}, processed_at")})
+    GROUP BY ALL
+),
+changes AS (FROM totals EXCEPT SELECT * REPLACE (number + 1 AS number) FROM totals)
+SELECT user_id, n_events, amount_sum,
+       (SELECT max(number) FROM changes WHERE changes.user_id IS NOT DISTINCT FROM totals.user_id) AS changed_in
+FROM totals WHERE number = 3
+"""

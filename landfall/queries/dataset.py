@@ -115,6 +115,9 @@ class Dataset:
     def landed_orders(self) -> DataFrame:
         return self.spark.read.schema(LANDED_ORDER_SCHEMA).parquet(f"{self.folder}/landed_orders.parquet")
 
+    def landed_week(self) -> DataFrame:
+        return self.spark.read.schema(LANDED_ORDER_SCHEMA).parquet(f"{self.folder}/landed_week.parquet")
+
     def job_configs(self) -> dict[int, str]:
         return read_job_configs(self.spark, f"{self.folder}/job_specs.parquet")
 

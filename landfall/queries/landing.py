@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import WINDOW_MS, epoch_ms
+from landfall.functions.names import sql_literal
+from landfall.functions.times import WINDOW_MS, epoch_ms, instant
 from landfall.jobs import archive, backfill, ingest, topics
 from landfall.queries.dataset import (
     ACTIVITY_SPEC,
@@ -34,6 +38,7 @@ from landfall.queries.shared_sql import (
     order_run,
 )
 from landfall.session import config_frame
+from landfall.sinks import SESSION_CATALOG, open_table
 from landfall.spec import LINEAGE, JobSpec
 
 
@@ -59,9 +64,9 @@ WITH {ORDERS} SELECT {ORDER_COLUMNS} FROM {order_run(logged_between("2024-05-13
 def ingest_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Three consecutive ten-minute runs, each appending to the existing order table without looking at its rows."""
     data = Dataset(spark, folder)
-    table = data.order_table()
+    table, log = data.order_table(), replace(data.log, index=data.scratch / "archive_index")
     for start_ms in range(epoch_ms("2024-05-18 02:30"), epoch_ms("2024-05-18 03:00"), WINDOW_MS):
-        ingest.ingest_window(spark, data.log, ORDER_SPEC, start_ms, start_ms + WINDOW_MS, table=table)
+        ingest.ingest_window(spark, log, ORDER_SPEC, start_ms, start_ms + WINDOW_MS, table=table)
     return data.read_back(table, ORDER_SPEC)
 
 
@@ -73,6 +78,63 @@ SELECT {ORDER_COLUMNS} FROM {order_run(logged_between("2024-05-18 02:30:00", "20
 """
 
 
+def ingest_with_loss_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the week's orders in three runs, and show per run and partition the offsets that it found missing."""
+    data = Dataset(spark, folder)
+    table, runs = data.new_table("orders"), []
+    bounds = pairwise(epoch_ms(f"2024-05-{day}") for day in (13, 15, 18, 20))
+    for run_no, (start_ms, end_ms) in enumerate(bounds, start=1):
+        report = ingest.ingest_window(spark, data.log, ORDER_SPEC, start_ms, end_ms, table=table, processed_at=end_ms)
+        losses = report.losses.by_partition().drop("topic")
+        runs.append(losses.select(instant(end_ms).alias("processed_at"), F.lit(run_no).alias("run_no"), "*"))
+    ranges, of_run = reduce(DataFrame.union, runs), ["processed_at", "kafka_partition"]
+    written = (table.read() if table.exists() else ranges).groupBy(of_run).count()
+    n_written = F.coalesce("count", F.lit(0)).alias("n_written")
+    return ranges.join(written, of_run, "left").select(*ranges.columns[1:], n_written)
+
+
+INGEST_WITH_LOSS_WARNINGS_SQL = f"""
+WITH {ORDERS},
+steps AS (
+    SELECT *, CAST(1 + (log_time >= '2024-05-15')::INT + (log_time >= '2024-05-18')::INT AS INTEGER) AS run_no,
+           lead(kafka_offset, 1, kafka_offset + 1) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS next
+    FROM order_rows
+),
+reads AS (
+    SELECT *, order_id IS NOT NULL
+              AND row_number() OVER (PARTITION BY run_no, order_id, event_type ORDER BY {EARLIEST}) = 1 AS lands
+    FROM steps WHERE {logged_between("2024-05-13 00:00:00", "2024-05-20 00:00:00")}
+)
+SELECT run_no, kafka_partition, min(kafka_offset) AS from_offset, max(next) AS until_offset, count(*) AS n_read,
+       CAST(sum(next - kafka_offset - 1) AS BIGINT) AS n_lost, count(*) FILTER (next > kafka_offset + 1) AS n_gaps,
+       min(kafka_offset + 1) FILTER (next > kafka_offset + 1) AS first_lost, count(*) FILTER (lands) AS n_written
+FROM reads GROUP BY run_no, kafka_partition
+"""
+
+
+def ingest_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the orders by three entry points in turn, all in the one table that the spec's three-part name denotes.
+
+    The catalog is Spark's own, so the table is Parquet; with an Iceberg catalog's name, the same calls give Iceberg.
+    """
+    data, namespace = Dataset(spark, folder), f"{SESSION_CATALOG}.raw_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {sql_literal(data.scratch / 'raw')}")
+    spec = replace(ORDER_SPEC, table=f"{namespace}.order_events")
+    wednesday, friday = epoch_ms("2024-05-15"), epoch_ms("2024-05-17")
+    ingest.ingest_window(spark, data.log, spec.to_json(), None, wednesday)
+    topics.ingest_topics(spark, data.log, {"orders": spec.to_json()}, wednesday, friday)
+    backfill.backfill_windows(spark, data.log, spec, spec.table, friday, None)
+    return data.read_back(open_table(spark, spec.table), spec)
+
+
+INGEST_CATALOG_TABLE_SQL = f"""
+WITH {ORDERS}
+SELECT {ORDER_COLUMNS} FROM {order_run("log_time < '2024-05-17'", per="log_time < '2024-05-15'")}
+UNION ALL
+SELECT {ORDER_COLUMNS} FROM {order_run("log_time >= '2024-05-17'", per="window_start")}
+"""
+
+
 def ingest_minimal_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Land the profile topic under a spec with only fields: every message lands, bad ones and tombstones too."""
     return _land_in_new_table(Dataset(spark, folder), PROFILE_SPEC)

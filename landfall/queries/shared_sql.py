@@ -133,6 +133,8 @@ old_orders AS (
     FROM landed_orders
 )"""
 
+DAMAGED_WEEK = OLD_ORDERS.replace("old_orders", "week").replace("landed_orders", "landed_week")
+
 RUN_COVERS = "r.topic = m.topic AND m.log_ms >= r.start_ts_ms AND m.log_ms < r.end_ts_ms"
 
 OBJECTS = f"""

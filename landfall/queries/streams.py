@@ -36,7 +36,7 @@ from landfall.queries.shared_sql import (
 )
 from landfall.sources import ArchivedLog
 from landfall.spec import LINEAGE
-from landfall.streaming import batches, changes, dedup, ingest, monitors
+from landfall.streaming import changes, dedup, ingest, monitors
 
 # The log arrives in three parts: before Wednesday, before Friday, and the rest.
 WEDNESDAY_MS, FRIDAY_MS = epoch_ms("2024-05-15"), epoch_ms("2024-05-17")
@@ -137,8 +137,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = data.new_table("activity")
     for stream, checkpoint in _replay_by_stamp(data, data.log.read(ACTIVITY_SPEC.topic)):
-        with batches.state_per_core(stream):
-            dedup.dedup_forever(stream, ACTIVITY_SPEC, table, checkpoint).awaitTermination()
+        dedup.dedup_forever(stream, ACTIVITY_SPEC, table, checkpoint).awaitTermination()
     return data.read_back(table, ACTIVITY_SPEC)
 
 
@@ -164,10 +163,10 @@ def stream_dedup_expiring(spark: SparkSession, folder: str) -> DataFrame:
 def stream_apply_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of profiles in step with their change topic, and return the live ones."""
     data = Dataset(spark, folder)
-    table = data.new_table("profiles", partition_by=[changes.KEY_BUCKET])
+    table = data.new_table("profiles", partition_by=())
     for stream, checkpoint in _replay_by_stamp(data, data.log.read(PROFILE_SPEC.topic)):
         changes.apply_changes(stream, PROFILE_SPEC, table, "profile_key", checkpoint).awaitTermination()
-    return changes.live_rows(table)
+    return changes.live_rows(table, "profile_key")
 
 
 STREAM_APPLY_PROFILE_CHANGES_SQL = f"""

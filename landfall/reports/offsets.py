@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.times import WINDOW_MS, bucket_ms
 from landfall.messages import PARTITION
 from landfall.operators.log_time import BLOCK, SORT_BLOCK_BITS, along_block, with_block, with_log_time, with_window
-from landfall.operators.offset_ranges import last_landed_offsets
+from landfall.operators.offset_ranges import OffsetRanges, last_landed_offsets
 from landfall.scratch import broadcast_if_small
 
 
@@ -47,6 +47,41 @@ def _end_of_block(extreme, extreme_by) -> Column:
     return F.struct(extreme("kafka_offset").alias("kafka_offset"), stamp.alias("kafka_timestamp"))
 
 
+class OffsetLosses:
+    """The offsets without a message in what one run reads: ``n_lost`` in all, beside the ``n_read`` with one.
+
+    A partition's range reaches up to the first message of the next run, so a gap between two runs is the earlier's.
+    """
+
+    def __init__(self, messages: DataFrame, ranges: OffsetRanges | None):
+        self._messages = messages
+        spans = messages.groupBy(*PARTITION).agg(
+            F.min("kafka_offset").alias("from_offset"),
+            (F.max("kafka_offset") + 1).alias("after_last"),
+            F.count("*").alias("n_read"),
+        )
+        until = F.col("after_last")
+        if ranges is not None:
+            spans, until = spans.join(ranges.ends(), list(PARTITION), "left"), F.coalesce("until_offset", until)
+        n_lost = until - F.col("from_offset") - F.col("n_read")
+        self._spans = spans.withColumns({"until_offset": until, "n_lost": n_lost})
+        self.n_read, self.n_lost = (total or 0 for total in self._spans.agg(F.sum("n_read"), F.sum("n_lost")).first())
+
+    def by_partition(self) -> DataFrame:
+        """Each partition's range, ``n_read``, ``n_lost``, their ``n_gaps`` unbroken ranges, and the ``first_lost``."""
+        inner = offset_gaps(self._messages).groupBy(*PARTITION)
+        gaps = inner.agg(F.count("*").alias("n_inner"), F.min("first_missing").alias("first_inner"))
+        return self._spans.join(gaps, list(PARTITION), "left").selectExpr(
+            *PARTITION,
+            "from_offset",
+            "until_offset",
+            "n_read",
+            "n_lost",
+            "coalesce(n_inner, 0) + IF(until_offset > after_last, 1, 0) AS n_gaps",
+            "coalesce(first_inner, IF(until_offset > after_last, after_last, NULL)) AS first_lost",
+        )
+
+
 def window_offset_ranges(messages: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
     """The offsets [from_offset, until_offset) that each window covers in each partition; the ranges adjoin.
 

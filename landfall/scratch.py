@@ -98,6 +98,8 @@ def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
             sizes.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
             sizes.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
+            sizes.append(f"coalesce(16L * array_size({name}) + octet_length(array_join({name}, '')), 0)")
         elif isinstance(data_type, T.StructType):
             sizes.append(_row_bytes(data_type, f"{name}."))
         elif not isinstance(data_type, T.AtomicType):

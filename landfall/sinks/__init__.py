@@ -1,7 +1,39 @@
-"""Where rows go: partitioned catalog tables in plain Parquet or in Iceberg."""
+"""Where rows go: partitioned catalog tables in plain Parquet, in Iceberg, or in another catalog's own format."""
 
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from landfall.sinks.catalog import CatalogTable
 from landfall.sinks.iceberg import IcebergTable
 from landfall.sinks.parquet import ParquetTable, RowCountMismatch
 from landfall.sinks.table import TARGET_FILE_BYTES, SchemaConflict, Table
 
-__all__ = ["TARGET_FILE_BYTES", "IcebergTable", "ParquetTable", "RowCountMismatch", "SchemaConflict", "Table"]
+__all__ = [
+    "SESSION_CATALOG",
+    "TARGET_FILE_BYTES",
+    "CatalogTable",
+    "IcebergTable",
+    "ParquetTable",
+    "RowCountMismatch",
+    "SchemaConflict",
+    "Table",
+    "open_table",
+]
+
+SESSION_CATALOG = "spark_catalog"
+
+
+def open_table(spark: SparkSession, table: Table | str, **options) -> Table:
+    """A handle on the table that a name denotes, in the format of its catalog. Every entry point goes through here.
+
+    The catalog is the first of three parts, or else the session's current one. Spark's own holds Parquet tables. Any
+    other is taken for Iceberg, unless the session configures it with another implementation.
+    """
+    if isinstance(table, Table):
+        return table
+    catalog = table.partition(".")[0] if table.count(".") >= 2 else spark.catalog.currentCatalog()
+    if catalog.lower() == SESSION_CATALOG:
+        return ParquetTable(spark, table, **options)
+    is_iceberg = "iceberg" in spark.conf.get(f"spark.sql.catalog.{catalog}", "iceberg").lower()
+    return (IcebergTable if is_iceberg else CatalogTable)(spark, table, **options)

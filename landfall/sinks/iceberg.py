@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timezone
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions.names import column, quoted, sql_literal
+from landfall.functions.names import quoted, sql_literal
 from landfall.functions.times import DAY_MS
-from landfall.sinks.table import Partition, Table, property_list
+from landfall.sinks.catalog import CatalogTable
+from landfall.sinks.table import property_list
 
 SNAPSHOT_MAX_AGE_MS = 7 * DAY_MS
 ORPHAN_GRACE_MS = 3 * DAY_MS
@@ -28,7 +25,7 @@ def catalog_settings(catalog: str, metastore_uri: str) -> dict[str, str]:
     }
 
 
-class IcebergTable(Table):
+class IcebergTable(CatalogTable):
     """A table named ``catalog.namespace.table``. Each append or replacement is one atomic snapshot."""
 
     def _format_clause(self) -> str:
@@ -44,25 +41,6 @@ class IcebergTable(Table):
     def _insert(self, rows: DataFrame) -> None:
         rows.writeTo(self.sql_name).option("distribution-mode", "none").append()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        if partitions:
-            chosen = reduce(or_, (self._equals(rows, partition) for partition in partitions))
-            self._aligned(rows.where(chosen)).writeTo(self.sql_name).overwrite(chosen)
-
-    def _equals(self, rows: DataFrame, partition: Partition) -> Column:
-        """An overwrite takes only plain comparisons with literals of the column's type."""
-        tests = (
-            column(name).isNull() if value is None else column(name) == F.lit(value).cast(rows.schema[name].dataType)
-            for name, value in zip(self.partition_by, partition)
-        )
-        return reduce(and_, tests)
-
-    def replace_all(self, rows: DataFrame) -> None:
-        self._aligned(rows).writeTo(self.sql_name).overwrite(F.lit(True))
-
-    def delete_replaced(self) -> None:
-        """Nothing to do: replaced files belong to older snapshots until those expire."""
-
     def compaction_statement(self) -> str:
         """The call that merges small files into files of the target size."""
         return self._call("rewrite_data_files", f"options => map('target-file-size-bytes', '{self.target_file_bytes}')")

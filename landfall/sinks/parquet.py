@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -18,18 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall import storage
+from landfall.files import copy_files, data_files
 from landfall.functions.names import quoted, sql_literal
+from landfall.functions.paths import parent_folder
+from landfall.functions.times import now_ms
+from landfall.session import config_frame
+from landfall.sinks.ledger import Ledger
 from landfall.sinks.table import Partition, Table
 from landfall.storage import OwnFolder
 
 _REWRITES = "_rewrites"
+_FILE_PREFIX = "mapreduce.output.basename"
+_FILE_FIGURES = ("count(*) AS n_files", "sum(size_bytes) AS total_bytes", "max(size_bytes) AS max_file_bytes")
 
 # How Spark spells null in the name of a partition's folder.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# True for one row of each file, so that files are counted without grouping all rows by their paths.
-_OPENS_FILE = "_metadata.row_index = 0"
-
 
 class RowCountMismatch(RuntimeError):
     """Rewritten files don't hold the expected number of rows, so they were not published."""
@@ -41,8 +46,8 @@ class ParquetTable(Table):
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
         self._own_root: OwnFolder | None = None
-        self._own_live: dict[Partition, tuple[OwnFolder, str]] = {}
-        self._own_replaced: list[tuple[OwnFolder, str]] = []
+        self._own_staged: dict[str, OwnFolder] = {}
+        self._own_replaced: dict[str, tuple[OwnFolder, int]] = {}
 
     def _format_clause(self) -> str:
         return "USING parquet OPTIONS (compression 'snappy')"
@@ -61,7 +66,21 @@ class ParquetTable(Table):
         return not is_adopted
 
     def _insert(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self.sql_name)
+        with self._recorded_write() as prefix:
+            statement = f"INSERT INTO {self.sql_name} WITH ('{_FILE_PREFIX}' = '{prefix}') TABLE {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows)
+
+    @contextmanager
+    def _recorded_write(self) -> Iterator[str]:
+        """Gives the start of a write's file names, and records it afterwards. Files older than the record count too."""
+        ledger, prefix = self.ledger(), f"part-{uuid.uuid4()}"
+        if not ledger.exists():
+            ledger.note_committed(unquote(uri.rpartition("/")[2]) for uri in self.read().inputFiles())
+        yield prefix
+        ledger.note_committed([prefix])
+
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, self.root())
 
     def root(self) -> str:
         """The folder below which all of the table's files lie."""
@@ -70,81 +89,102 @@ class ParquetTable(Table):
         details = dict(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").drop("comment").collect())
         return re.sub(f"/{_REWRITES}/[0-9a-f]+$", "", details["Location"])
 
-    def files(self) -> DataFrame:
-        """The live files that hold rows: the partition columns, ``file_path`` and ``size_bytes``."""
-        return self.read().where(_OPENS_FILE).selectExpr(
-            *map(quoted, self.partition_by),
-            # The scan gives URIs. Decoding them as a form would turn a plus sign into a space.
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-            "_metadata.file_size AS size_bytes",
-        )
-
-    def partition_sizes(self, **totals: Column) -> DataFrame:
-        """Per partition: ``n_rows``, ``n_files``, ``total_bytes``, ``max_file_bytes`` and the aggregates in ``totals``.
+    def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The live files of some partitions or all, from a listing of their folders.
 
-        Without ``totals``, only the files' footers are read.
+        Returns the partition columns, ``file_path`` and ``size_bytes``.
         """
-        return (
-            self.read()
-            .groupBy(*map(quoted, self.partition_by))
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr(f"count_if({_OPENS_FILE}) AS n_files"),
-                F.expr(f"sum(IF({_OPENS_FILE}, _metadata.file_size, 0)) AS total_bytes"),
-                F.expr("max(_metadata.file_size) AS max_file_bytes"),
-                *(total.alias(name) for name, total in totals.items()),
-            )
-        )
+        folders, defined = self._live_folders(partitions), self.spark.table(self.sql_name).schema
+        entries = [(path, list(partition)) for partition, path in folders.items()]
+        places = config_frame(self.spark, entries, "folder string, texts array<string>")
+        fields = (defined[name] for name in self.partition_by)
+        values = (F.get("texts", number).cast(field.dataType).alias(field.name) for number, field in enumerate(fields))
+        listing = data_files(self.spark, folders.values()).withColumn("folder", parent_folder("file_path"))
+        return listing.join(places, "folder").select(*values, "file_path", "size_bytes")
+
+    def partition_sizes(self, **totals: Column) -> DataFrame:
+        """Per partition: ``n_rows``, ``n_files``, ``total_bytes``, ``max_file_bytes`` and the given aggregates."""
+        keys = list(map(quoted, self.partition_by))
+        named = (total.alias(name) for name, total in totals.items())
+        contents = self.read().groupBy(*keys).agg(F.count("*").alias("n_rows"), *named)
+        sizes = self.files().groupBy(self.partition_key()).agg(*map(F.expr, _FILE_FIGURES))
+        both = contents.withColumn("partition", self.partition_key()).join(sizes, "partition")
+        return both.select(*keys, "n_rows", *sizes.columns[1:], *totals)
+
+    def row_counts(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` fall in each partition. Of files, this reads only the footers."""
+        counted = rows.groupBy(*map(quoted, self.partition_by)).count().select(self.partition_key(), "count")
+        return {tuple(partition): n_rows for partition, n_rows in counted.collect()}
 
     def replace_all(self, rows: DataFrame) -> None:
         if self.partition_by:
             raise ValueError(f"{self.name} is partitioned; use replace_partitions")
-        staged = self._stage(self.cluster(rows))
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_literal(staged.path)}")
-        self._note_live((), staged, staged.path)
+        self.replace_clustered(self.cluster(rows), [()])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         if partitions:
             self.replace_clustered(self.cluster(rows.where(self.in_partitions(partitions))), partitions)
 
     def replace_clustered(
-        self, rows: DataFrame, partitions: Collection[Partition], expected_rows: Mapping[Partition, int] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        expected_rows: Mapping[Partition, int] | None = None,
+        kept_files: DataFrame | None = None,
+        at_ms: int | None = None,
     ) -> None:
-        """``replace_partitions`` for rows laid out in tasks. Nothing goes live unless ``expected_rows`` holds."""
-        staged = self._stage(rows)
+        """``replace_partitions`` for rows laid out in tasks. Nothing goes live unless ``expected_rows`` holds.
+
+        Args:
+            kept_files: live files of those partitions that stay beside ``rows``, byte for byte.
+            at_ms: the time from which the retention of the replaced files counts; by default now.
+        """
+        staged, replaced = self._stage(rows), self._live_folders(partitions)
+        folders = {partition: "/".join([staged.path, *self._folder_names(partition)]) for partition in partitions}
+        for path in folders.values():
+            storage.make_folder(self.spark, path)
+        if kept_files is not None:
+            copy_files(kept_files, staged.path, len(self.partition_by))
         if expected_rows is not None:
-            self._verify(self.spark.read.schema(rows.schema).parquet(staged.path), expected_rows)
-        folders = self._partition_folders(staged)
-        for partition in set(partitions) - set(folders):
-            folders[partition] = staged / f"empty-{len(folders)}"
-            storage.make_folder(self.spark, folders[partition])
+            counts = self.row_counts(self.spark.read.schema(rows.schema).parquet(storage.literal_path(staged.path)))
+            if counts != expected_rows:
+                raise RowCountMismatch(f"{self.name}: rewrote {counts} rows, expected {expected_rows}")
+
+        at_ms = now_ms() if at_ms is None else at_ms
+        self.ledger().note_replaced(replaced.values(), at_ms)
         for partition, path in folders.items():
+            if partition in replaced:
+                self._note_replaced(replaced[partition], at_ms)
             self._point_at(partition, path)
-            self._note_live(partition, staged, path)
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
         staged = OwnFolder(self.spark, f"{self.root()}/{_REWRITES}/{uuid.uuid4().hex}")
-        with self._sized_tasks(rows.sparkSession):
+        self._own_staged[staged.path] = staged
+        with self._sized_tasks(rows.sparkSession), self._recorded_write() as prefix:
             writer = self._aligned(rows).write.mode("append").partitionBy(list(self.partition_by))
-            writer.parquet(staged.path, compression="snappy")
+            writer.option(_FILE_PREFIX, prefix).parquet(staged.path, compression="snappy")
         return staged
 
-    def _verify(self, written: DataFrame, expected_rows: Mapping[Partition, int]) -> None:
-        counted = written.groupBy(*map(quoted, self.partition_by)).count().select(self.partition_key(), "count")
-        counts = {tuple(partition): n_rows for partition, n_rows in counted.collect()}
-        if counts != expected_rows:
-            raise RowCountMismatch(f"{self.name}: rewrote {counts} rows, expected {expected_rows}")
+    def _folder_names(self, partition: Partition) -> list[str]:
+        spelling = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        return list(map(spelling, self.partition_by, partition))
+
+    def _live_folders(self, partitions: Collection[Partition] | None = None) -> dict[Partition, str]:
+        """The folder of each of ``partitions``, or of each of the table's, that holds a file."""
+        rows = self.read() if partitions is None else self.read().where(self.in_partitions(partitions))
+        uris = {uri.rpartition("/")[0] for uri in rows.inputFiles()}
+        paths = (unquote(uri).replace(":///", ":/", 1) for uri in uris)
+        return {self._partition_in(path): path for path in paths}
 
-    def _partition_folders(self, staged: OwnFolder) -> dict[Partition, str]:
-        folders = {}
-        for path in storage.matching(self.spark, staged.path, "/".join("*=*" for _ in self.partition_by)):
-            texts = (part.partition("=")[2] for part in path.split("/")[-len(self.partition_by) :])
-            folders[tuple(None if text == _NULL_FOLDER else unquote(text) for text in texts)] = path
-        return folders
+    def _partition_in(self, folder: str) -> Partition:
+        texts = re.search("".join(["/[^/=]+=([^/]*)"] * len(self.partition_by)) + "$", folder)
+        if texts is None:
+            raise ValueError(f"{self.name}: the folder {folder} is not named after its partition")
+        return tuple(None if text == _NULL_FOLDER else unquote(text) for text in texts.groups())
 
     def _point_at(self, partition: Partition, path: str) -> None:
         values = (f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(self.partition_by, partition))
-        clause = f"PARTITION ({', '.join(values)})"
+        clause = f"PARTITION ({', '.join(values)})" if partition else ""
         try:
             self.spark.sql(f"ALTER TABLE {self.sql_name} {clause} SET LOCATION {sql_literal(path)}")
         except AnalysisException as error:
@@ -152,19 +192,17 @@ class ParquetTable(Table):
                 raise
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD {clause} LOCATION {sql_literal(path)}")
 
-    def _note_live(self, partition: Partition, staged: OwnFolder, path: str) -> None:
-        """Record that ``path`` is now live, and that what this handle wrote for the partition before no longer is."""
-        if partition in self._own_live:
-            self._own_replaced.append(self._own_live[partition])
-        elif partition and self._own_root is not None:
-            self._own_replaced.append((self._own_root, self._own_root.path + path.removeprefix(staged.path)))
-        self._own_live[partition] = (staged, path)
+    def _note_replaced(self, path: str, at_ms: int) -> None:
+        """Remember a folder that is about to be replaced, if this handle created it."""
+        owner = self._own_staged.get(path.rsplit("/", len(self.partition_by))[0], self._own_root)
+        if owner is not None and owner.holds(path) and path != self.root():
+            self._own_replaced[path] = owner, at_ms
 
-    def delete_replaced(self) -> None:
-        """Delete the folders that this handle both created and later replaced.
+    def delete_replaced(self, until_ms: int | None = None) -> None:
+        """Delete the folders that this handle both created and later replaced: all, or those replaced by ``until_ms``.
 
         Replaced files from earlier applications stay where they are; ``find_leftovers`` lists them.
         """
-        while self._own_replaced:
-            owner, path = self._own_replaced.pop()
-            owner.remove(path)
+        due = [path for path, (_, at_ms) in self._own_replaced.items() if until_ms is None or at_ms <= until_ms]
+        for path in set(due).difference(self._live_folders().values() if due else ()):
+            self._own_replaced.pop(path)[0].remove(path)

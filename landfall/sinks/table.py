@@ -148,11 +148,12 @@ class Table(ABC):
 
     def partition_key(self) -> Column:
         """Each row's ``Partition``, as an array."""
-        return F.array(*(column(name).cast("string") for name in self.partition_by)).alias("partition")
+        texts = F.array(*(column(name).cast("string") for name in self.partition_by))
+        return texts.cast("array<string>").alias("partition")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in: no more than the catalog itself has to list."""
-        found = rows.select(*self.partition_by).distinct().select(self.partition_key()).collect()
+        found = rows.select(*map(quoted, self.partition_by)).distinct().select(self.partition_key()).collect()
         return [tuple(row.partition) for row in found]
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.log_time import slice_window
+from landfall.files import data_files
+from landfall.operators.log_time import window_with_ranges
+from landfall.operators.offset_ranges import OffsetRanges
+from landfall.sources.archive_index import files_of_run, refreshed_index
+from landfall.storage import literal_path
 
 ARCHIVE_SCHEMA = (
     "msg_offset bigint, msg_partition int, topic string, msg_timestamp timestamp, timestamp_type int, "
@@ -24,15 +28,34 @@ def as_archived(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArchivedLog:
-    """A Parquet file or folder of messages of any topics, which reads like the live log."""
+    """A Parquet file or folder of messages of any topics, which reads like the live log.
+
+    Give a large archive an ``index``, a shared folder of its own that is extended as files arrive. A run then opens
+    only the files near its range.
+    """
 
     spark: SparkSession
     path: str
+    index: str | None = None
 
     def read(self, topic: str | None = None, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """The messages of one topic, or of all, whose log time is in [start_ms, end_ms)."""
+        return self.read_with_ranges(topic, start_ms, end_ms)[0]
+
+    def read_with_ranges(
+        self, topic: str | None, start_ms: int | None, end_ms: int | None
+    ) -> tuple[DataFrame, OffsetRanges | None]:
+        """``read``, and the offset ranges that its bounds stand for unless both are open."""
         archived = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)
-        return slice_window(_as_messages(archived, topic), start_ms, end_ms)
+        if self.index is not None and (start_ms, end_ms) != (None, None) and len(archived.inputFiles()) > 1:
+            entries = refreshed_index(self.index, data_files(self.spark, [self.path]), self._read_files)
+            paths = files_of_run(_as_messages(entries, topic), start_ms, end_ms)
+            archived = self._read_files(paths) if paths else archived.limit(0)
+        return window_with_ranges(_as_messages(archived, topic), start_ms, end_ms)
+
+    def _read_files(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.path)
+        return _as_messages(reader.parquet(*map(literal_path, paths)), None)
 
     def stream(self, topic: str | None = None, max_batch_bytes: int | None = None) -> DataFrame:
         """The files of the archive's folder as a stream, including those that arrive later."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ _MESSAGE_NAMES = {
     "timestampType": "timestamp_type",
 }
 
+# How the connector spells a partition's first retained offset.
+_EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -53,6 +57,17 @@ class KafkaLog:
         """
         return from_connector(self.spark.read.format("kafka").options(**self.options(topic, start_ms, end_ms)).load())
 
+    def after(self, topic: str, last_offsets: Mapping[int, int], n_partitions: int = 0) -> KafkaLog:
+        """This cluster with ``topic`` starting after each partition's ``last_offsets``, or else at its beginning.
+
+        The connector takes no filter from Spark, and fails unless it is told of every partition. So give
+        ``n_partitions`` if the topic has any beyond the highest in ``last_offsets``.
+        """
+        partitions = range(max(n_partitions, max(last_offsets, default=-1) + 1))
+        starts = {number: last_offsets[number] + 1 if number in last_offsets else _EARLIEST for number in partitions}
+        options = {"startingOffsets": json.dumps({topic: starts})} if starts else {}
+        return replace(self, extra_options=options | dict(self.extra_options))
+
     def stream(self, topic: str | None = None) -> DataFrame:
         """One topic, or all, as a stream that a new checkpoint starts at the earliest offsets."""
         return from_connector(self.spark.readStream.format("kafka").options(**self.options(topic)).load())

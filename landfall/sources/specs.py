@@ -11,16 +11,11 @@ from landfall.spec import JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
 
-# Each spec becomes a Spark job of its own, so a longer list is a mistake and not a workload.
-MAX_SPECS = 10_000
-
 
 def read_job_configs(spark: SparkSession, path: str) -> dict[int, str]:
     """The JSON text of each ``spec_id`` in a Parquet table with the columns ``spec_id`` and ``job_config``."""
-    rows = spark.read.schema("spec_id bigint, job_config string").parquet(path).take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"{path} lists more than {MAX_SPECS} jobs; split them over several applications")
-    return dict(sorted(rows))
+    rows = spark.read.schema("spec_id bigint, job_config string").parquet(path)
+    return dict(sorted(rows.toLocalIterator()))
 
 
 def valid_specs(configs: Mapping[int, str]) -> dict[int, JobSpec]:

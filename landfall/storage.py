@@ -6,6 +6,7 @@ The library deletes only through ``OwnFolder``, and so only what it has created
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +32,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def literal_path(path: str) -> str:
+    """``path`` for a reader that would otherwise take some of its characters as a glob."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths below ``folder`` that match a glob ``pattern``."""
-    file_system, hadoop_path = _locate(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + f"/{pattern}")
+    file_system, hadoop_path = _locate(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path)]
 
 

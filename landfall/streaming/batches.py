@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import storage
-from landfall.session import settings
 from landfall.storage import OwnFolder
 
 
@@ -53,15 +52,6 @@ def start(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def state_per_core(stream: DataFrame) -> Iterator[None]:
-    """For starting a query with at most one state partition per core, since each costs a file in every batch."""
-    spark = stream.sparkSession
-    width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(spark.sparkContext.defaultParallelism, 8))
-    with settings(spark, {"spark.sql.shuffle.partitions": width}):
-        yield
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch for several readers. Blocks lost with an executor are computed again."""

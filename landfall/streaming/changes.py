@@ -6,58 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.jobs.merge import upsert_latest
+from landfall.jobs.state import KeyedState
 from landfall.operators.decode import decode_json
 from landfall.sinks import Table
 from landfall.spec import LINEAGE, JobSpec
-from landfall.streaming.batches import Batch, cached, start
+from landfall.streaming.batches import Batch, start
 from landfall.streaming.ingest import of_topic
 
-KEY_BUCKET = "key_bucket"
-N_BUCKETS = "landfall.changes.buckets"
-
 
 def apply_changes(
-    stream: DataFrame,
-    spec: JobSpec,
-    table: Table,
-    key_as: str,
-    checkpoint: str,
-    every: str | None = None,
-    n_buckets: int = 8,
+    stream: DataFrame, spec: JobSpec, table: Table, key_as: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each message key's latest payload into ``table``, and delete the key on a tombstone.
+    """Upsert each message key's latest payload into the unpartitioned ``table``, and delete the key on a tombstone.
 
-    Messages without a UTF-8 key and unreadable payloads are ignored. A deleted key keeps a row with ``is_deleted``,
-    so that an older message cannot revive it; read the table through ``live_rows``. The table must be partitioned by
-    ``KEY_BUCKET``. A batch rewrites only the buckets it touches, so choose enough of them for the table's final size.
+    Messages without a UTF-8 key and unreadable payloads are ignored. A batch writes one row per key that it changes
+    (see ``KeyedState``). A deleted key keeps a row with ``is_deleted``, so that an older message cannot revive it.
+    Read the table through ``live_rows``.
     """
-    if table.exists() and int(table.properties().get(N_BUCKETS, n_buckets)) != n_buckets:
-        raise ValueError(f"{table.name} was created with {table.properties()[N_BUCKETS]} buckets")
     key = F.try_validate_utf8(F.col("msg_key").cast("string"))
     is_deleted = F.col("msg_value").isNull()
     changes = (
         decode_json(of_topic(stream, spec).where(key.isNotNull()), spec.fields)
         .where(is_deleted | F.col("payload").isNotNull())
-        .select(
-            key.alias(key_as),
-            "payload.*",
-            *LINEAGE,
-            is_deleted.alias("is_deleted"),
-            F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int").alias(KEY_BUCKET),
-        )
+        .select(key.alias(key_as), "payload.*", *LINEAGE, is_deleted.alias("is_deleted"))
     )
     table.prepare(changes.schema)
-    table.set_properties({N_BUCKETS: n_buckets})
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            upsert_latest(table, rows, [key_as])
-        table.delete_replaced()
+        KeyedState(table, [key_as]).append(batch.rows)
 
     return start(changes, handle, checkpoint, every)
 
 
-def live_rows(table: Table) -> DataFrame:
-    """The keys of a change table that are not deleted."""
-    return table.read().where(~F.col("is_deleted")).drop("is_deleted", KEY_BUCKET)
+def live_rows(table: Table, key_as: str) -> DataFrame:
+    """The latest row of each key of a change table that is not deleted."""
+    return KeyedState(table, [key_as]).read().where(~F.col("is_deleted")).drop("is_deleted")

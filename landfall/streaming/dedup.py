@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+from statistics import median_low
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.times import epoch_ms, instant, utc_date
+from landfall.functions.times import epoch_ms, instant, now_ms, utc_date
 from landfall.jobs.archive import set_aside
 from landfall.jobs.ingest import land
+from landfall.messages import PLACE
 from landfall.operators.decode import keyed_rows
-from landfall.operators.dedup import thin_out
 from landfall.operators.lookups import without_keys
+from landfall.session import settings
 from landfall.sinks import Table
 from landfall.spec import JobSpec, SpecError
 from landfall.streaming.batches import Batch, cached, start
 from landfall.streaming.ingest import of_topic
 
 # Table properties of an expiring dedup, which are set together once a batch is complete.
-WATERMARK = "landfall.dedup.watermark-ms"
+RECENT_STAMPS = "landfall.dedup.recent-stamps-ms"
 LAST_BATCH = "landfall.dedup.last-batch"
 
 _EARLIEST_MS = epoch_ms("0001-01-02")
+_MIN_STAMPS, _MAX_STAMPS = 3, 63
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SALTS = 1024
 
 
 def _require_dedup_keys(spec: JobSpec) -> None:
@@ -29,13 +39,21 @@ def _require_dedup_keys(spec: JobSpec) -> None:
         raise SpecError(f"{spec.app_name} has no dedup_keys")
 
 
+def first_of_each_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream's ``dropDuplicates``, which shuffles every row as it is, after a salted one that spreads hot keys."""
+    keys = list(dict.fromkeys(keys))
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*PLACE), _SALTS))
+    return salted.dropDuplicates([*keys, "__salt"]).drop("__salt").dropDuplicates(keys)
+
+
 def dedup_forever(
     stream: DataFrame, spec: JobSpec, table: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Land each dedup key once, however much later it is resent: one message of the first batch that has the key.
 
-    The keys live in Spark's state store and are never forgotten, so give a large topic the RocksDB provider. Only a
-    batch that is delivered again reads the table, to skip the keys that its earlier attempt wrote.
+    The keys are never forgotten. They live in as many state partitions as the session has shuffle partitions at the
+    first start, and in RocksDB unless it names another store. Only a batch that is delivered again reads the table, to
+    skip the keys that its earlier attempt wrote.
     """
     _require_dedup_keys(spec)
     rows = keyed_rows(of_topic(stream, spec), spec)
@@ -44,7 +62,9 @@ def dedup_forever(
     def handle(batch: Batch) -> None:
         table.append(without_keys(batch.rows, table.read(), spec.dedup_keys) if batch.is_retry else batch.rows)
 
-    return start(thin_out(rows, spec.dedup_keys).dropDuplicates(list(spec.dedup_keys)), handle, checkpoint, every)
+    spark = stream.sparkSession
+    with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        return start(first_of_each_key(rows, spec.dedup_keys), handle, checkpoint, every)
 
 
 def dedup_expiring(
@@ -60,8 +80,9 @@ def dedup_expiring(
 
     The watermark trails the stream's time by the horizon. Keys that landed with a stamp before it are forgotten, and
     messages stamped before it can no longer be judged: they go to ``too_late`` whole. Spark's own watermark would
-    drop them unseen, and one producer with a wrong clock could push it ahead. Here the stream's time is the median
-    over the partitions of their newest stamps.
+    drop them unseen, and one message with a wrong clock would push it ahead for good. Here the stream's time is the
+    median stamp of the last few dozen messages over all batches, and never later than now. A batch is judged by the
+    earlier of the times before and after it, so the watermark also comes back once healthy clocks are the majority.
     """
     _require_dedup_keys(spec)
 
@@ -69,17 +90,29 @@ def dedup_expiring(
         progress = table.properties() if table.exists() else {}
         if batch.is_retry and progress.get(LAST_BATCH) == str(batch.id):
             return
-        watermark_ms = int(progress.get(WATERMARK, _EARLIEST_MS))
-        in_time = F.col("kafka_timestamp") >= instant(watermark_ms)
-        remembered = table.read().where(in_time) if table.exists() else None
-        if remembered is not None and spec.is_dated_by_stamp:
-            remembered = remembered.where(F.col("event_date") >= utc_date(instant(watermark_ms)))
         with cached(batch.rows) as messages:
+            earlier = json.loads(progress.get(RECENT_STAMPS, "[]"))
+            recent = [*_last_stamps(messages), *earlier][:_MAX_STAMPS]
+            watermark = instant(max(min(map(_stream_time, (earlier, recent))) - horizon_ms, _EARLIEST_MS))
+            in_time = F.col("kafka_timestamp") >= watermark
+            remembered = table.read().where(in_time) if table.exists() else None
+            if remembered is not None and spec.is_dated_by_stamp:
+                remembered = remembered.where(F.col("event_date") >= utc_date(watermark))
             land(messages.where(in_time), spec, table, skip_keys_of=remembered)
             set_aside(messages.where(~in_time), too_late, guarded=batch.is_retry)
-            newest = messages.groupBy("kafka_partition").agg(F.max(F.unix_millis("kafka_timestamp")).alias("ms"))
-            (now_ms,) = newest.agg(F.percentile_approx("ms", 0.5)).first()
-        if now_ms is not None and table.exists():
-            table.set_properties({WATERMARK: max(watermark_ms, now_ms - horizon_ms), LAST_BATCH: batch.id})
+        if table.exists():
+            table.set_properties({RECENT_STAMPS: json.dumps(recent), LAST_BATCH: batch.id})
 
     return start(of_topic(stream, spec), handle, checkpoint, every)
+
+
+def _last_stamps(messages: DataFrame) -> list[int]:
+    """The stamps of the messages nearest the ends of their partitions, the nearest first."""
+    from_end = F.row_number().over(Window.partitionBy("kafka_partition").orderBy(F.desc("kafka_offset")))
+    ranked = messages.select(F.unix_millis("kafka_timestamp").alias("ms"), from_end.alias("rank"), *PLACE)
+    last = ranked.where(F.col("rank") <= _MAX_STAMPS).orderBy("rank", F.xxhash64(*PLACE))
+    return [row.ms for row in last.take(_MAX_STAMPS)]
+
+
+def _stream_time(stamps: Sequence[int]) -> int:
+    return min(median_low(stamps), now_ms()) if len(stamps) >= _MIN_STAMPS else _EARLIEST_MS

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.bits import bit_of, highest_number, lowest_number, without_lowest, word_of
 from landfall.functions.payloads import is_readable, payload_bytes
 from landfall.functions.times import WINDOW_MS, bucket_ms, utc_date
-from landfall.jobs.merge import upsert_latest
+from landfall.jobs.merge import upsert_partitions
 from landfall.messages import PARTITION
 from landfall.session import settings
 from landfall.sinks import Table
-from landfall.streaming.batches import Batch, cached, start, state_per_core
+from landfall.streaming.batches import Batch, cached, start
 
 
 def window_health(
@@ -34,11 +34,10 @@ def window_health(
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows.withColumn("event_date", utc_date("window_start"))) as changed:
-            upsert_latest(table, changed, ["topic", "window_start"], order=["n_messages"])
+            upsert_partitions(table, changed, ["topic", "window_start"], order=["n_messages"])
         table.delete_replaced()
 
-    with state_per_core(stream):
-        return start(counts, handle, checkpoint, every, output_mode="update")
+    return start(counts, handle, checkpoint, every, output_mode="update")
 
 
 def bad_payload_incidents(
@@ -65,7 +64,7 @@ def bad_payload_incidents(
         _publish(batch.rows, table)
 
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-    with state_per_core(stream), settings(stream.sparkSession, merge_early):
+    with settings(stream.sparkSession, merge_early):
         return start(incidents, handle, checkpoint, every, output_mode="complete")
 
 

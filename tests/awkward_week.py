@@ -65,6 +65,7 @@ SCHEMAS = {
     "data_files": dict(file_path=_TEXT, table_id=_LONG, event_date=pa.date32(), size_bytes=_LONG, record_count=_LONG),
     "storage_listing": dict(object_path=_TEXT, size_bytes=_LONG, modified_at=_INSTANT),
 }
+SCHEMAS["landed_week"] = SCHEMAS["landed_orders"]
 
 ORDER_IDS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", *(f"o{number}" for number in range(60))]
 EVENT_TYPES = ["paid", "PAID", "", None]
@@ -207,6 +208,14 @@ def _landed_orders(random: Random) -> list[tuple]:
     return [*rows.values(), *list(rows.values())[:50]]
 
 
+def _landed_week(random: Random, log: list[tuple]) -> list[tuple]:
+    """Rows with arbitrary values, most of them at the place of some order message."""
+    places = [(partition, offset) for offset, partition, topic, *_ in log if topic == "order-events"]
+    rows = _landed_orders(random)
+    moves = dict(zip(sorted({row[7:9] for row in rows if row[7] != 9}), random.sample(places, len(places))))
+    return [(*row[:7], *moves.get(row[7:9], row[7:9]), *row[9:]) for row in rows]
+
+
 def _lake(random: Random) -> dict[str, list[tuple]]:
     folders = ["b/t1/data", "b/t1/data/", "b/t1/data/inner//", "b/t1/data2", "b/T1/data", "c", "b/t6", "b/t7"]
     schemes = ["s3a://", "s3://", "s3n:/", ""]
@@ -264,6 +273,7 @@ def write(folder: Path, seed: int = 0, empty: bool = False) -> str:
         "landed_orders": _landed_orders(random),
         **_lake(random),
     }
+    tables["landed_week"] = _landed_week(Random(seed + 1), tables["topic_log"])
     for name, rows in tables.items():
         random.shuffle(rows)
         records = [] if empty else [dict(zip(SCHEMAS[name], row, strict=True)) for row in rows]

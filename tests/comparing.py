@@ -15,6 +15,7 @@ TABLES = (
     "job_specs",
     "batch_runs",
     "landed_orders",
+    "landed_week",
     "lake_tables",
     "table_snapshots",
     "snapshot_files",

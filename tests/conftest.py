@@ -33,14 +33,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Folders(dict):
+    def __missing__(self, name: str):
+        pytest.skip(f"the {name} dataset needs TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Three dataset folders: a realistic sample, an awkward one, and one whose tables are empty."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": awkward_week.write(tmp_path_factory.mktemp("awkward")),
-        "empty": awkward_week.write(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    found = Folders(
+        awkward=awkward_week.write(tmp_path_factory.mktemp("awkward")),
+        empty=awkward_week.write(tmp_path_factory.mktemp("empty"), empty=True),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        found["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return found
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -2,18 +2,24 @@ from __future__ import annotations
 
 import json
 import shlex
+from dataclasses import replace
 
 import pytest
 
+from landfall import RunReport, ingest_topics
 from landfall.cli import main, message_source, parse_arguments, session_settings
+from landfall.jobs import ingest
 from landfall.queries.dataset import MAINTENANCE_MS
 from landfall.queries.monitoring import OFFSET_GAPS_SQL
 from landfall.queries.upkeep import DAILY_MAINTENANCE_SQL
+from landfall.session import config_frame, settings
+from landfall.sinks import CatalogTable, IcebergTable
 from landfall.sources import ArchivedLog, KafkaLog
 from tests.building import SPEC, Message, day, files_by_date, log_of, ms
 from tests.comparing import assert_same_rows, run_sql, values
 
 CONFIG = f"--job-config {shlex.quote(SPEC.to_json())}"
+ICEBERG = "org.apache.iceberg.spark.SparkCatalog"
 
 
 def run(line: str) -> None:
@@ -29,13 +35,36 @@ def test_a_table_is_landed_resumed_compacted_and_reloaded(spark, tmp_path, new_t
 
     run(f"land {job} --start-ts-ms {ms(0)} --end-ts-ms {ms(10)}")
     counts = json.loads(capsys.readouterr().out)
-    assert counts == {"n_read": 2, "n_null_key": 0, "n_duplicate": 1, "n_skipped": 0, "n_written": 1}
+    assert counts == {"n_read": 2, "n_null_key": 0, "n_duplicate": 1, "n_skipped": 0, "n_written": 1, "n_lost": 0}
     run(f"backfill {job} --start-ts-ms {ms(0)} --end-ts-ms {ms(30)} --guarded")
     run(f"resume {job}")
     run(f"compact --table {table.name}")
     assert values(table.read(), "kafka_offset") == [0, 2, 4, 5] and len(files_by_date(table)[day(0)]) == 1
     run(f"reload {job} --dates {day(0)}")
     assert values(table.read(), "kafka_offset") == [0]
+    run(f"repair {job}")
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"n_inserted": 0, "n_corrected": 0, "n_deleted": 0}
+    run(f"maintain --tables {table.name} --output {tmp_path}/night")
+    assert spark.read.parquet(f"{tmp_path}/night/{table.name}/files").count() == 1
+
+
+@pytest.mark.parametrize("implementation, kind", [(ICEBERG, IcebergTable), ("some.other.Catalog", CatalogTable)])
+def test_a_three_part_name_gives_one_kind_of_table_from_every_entry_point(spark, tmp_path, implementation, kind):
+    def note_table(messages, spec, table, **options) -> RunReport:
+        kinds.append(type(table))
+        return RunReport()
+
+    spec, kinds = replace(SPEC, table="lake.raw.events"), []
+    ArchivedLog(spark, f"{tmp_path}/log").append(log_of(spark, Message(0, 0, {"id": "a"})))
+    config_frame(spark, [(1, spec.to_json())], "spec_id long, job_config string").write.parquet(f"{tmp_path}/specs")
+    source = f"--archive {tmp_path}/log --start-ts-ms {ms(0)} --end-ts-ms {ms(10)}"
+    with settings(spark, {"spark.sql.catalog.lake": implementation}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest, "land", note_table)
+        ingest.ingest_window(spark, f"{tmp_path}/log", spec, None, None)
+        ingest_topics(spark, f"{tmp_path}/log", {1: spec}, None, None)
+        run(f"land {source} --job-config {shlex.quote(spec.to_json())}")
+        run(f"land-topics {source} --job-specs {tmp_path}/specs")
+    assert kinds == [kind] * 4
 
 
 def test_a_stream_is_landed_and_its_table_has_no_leftovers(spark, tmp_path, new_table):

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from landfall import RunReport, land
-from landfall.jobs.merge import merge_new_events, upsert_latest
+from landfall.jobs.erasure import deleted_keys, erase_users
+from landfall.jobs.merge import merge_new_events
 from landfall.jobs.quarantine import land_with_quarantine, redrive_quarantine
+from landfall.jobs.repair import repair_from_log
 from landfall.jobs.rewrite import dedup_table, repair_null_timestamps, repartition_table, undo_runs
+from landfall.jobs.state import KeyedState
+from landfall.jobs.totals import RunningTotals
 from landfall.operators.decode import keyed_rows
 from landfall.sinks import ParquetTable, RowCountMismatch
 from landfall.spec import Field
@@ -31,16 +37,33 @@ def test_merging_inserts_only_unknown_keys_and_only_once(spark, new_table):
 
 
 def test_an_upsert_never_goes_back_in_time_and_survives_a_stop(spark, new_table):
-    state = new_table(partition_by=())
+    state = KeyedState(new_table(partition_by=()), ["id"])
     known = log_of(spark, Message(0, 10, {"id": "a", "n": 1}), Message(1, 10, {"id": "b", "n": 1}))
-    upsert_latest(state, keyed_rows(known, SPEC), ["id"])
+    state.append(keyed_rows(known, SPEC))
     sent = log_of(spark, Message(2, 9, {"id": "a", "n": 2}), Message(3, 10, {"id": "b"}), Message(4, 0, {"id": ""}))
-    with stopping_after(state, "_stage"):
-        upsert_latest(state, keyed_rows(sent, SPEC), ["id"])
+    with stopping_after(state.table, "prepare"):
+        state.merge(keyed_rows(sent, SPEC), "outcome")
     assert tuples(state.read(), "id", "n") == [("a", 1), ("b", 1)]
-    for outcomes in (["inserted", "kept", "updated"], ["kept"] * 3):
-        upsert_latest(state, keyed_rows(sent, SPEC), ["id"], outcome_as="outcome")
-        assert tuples(state.read(), "id", "n", "outcome") == list(zip(["", "a", "b"], [None, 1, None], outcomes))
+    with stopping_after(state.table, "_insert"):
+        state.merge(keyed_rows(sent, SPEC), "outcome")
+    assert state.merge(keyed_rows(sent, SPEC), "outcome") == 0
+    with stopping_after(state.table, "_stage"):
+        state.fold()
+    expected = [("", None, "inserted"), ("a", 1, None), ("b", None, "updated")]
+    assert tuples(state.read(), "id", "n", "outcome") == expected
+
+
+def test_an_upsert_writes_only_its_changes_until_the_table_has_doubled(spark, new_table):
+    def versions(n_keys: int, version: int):
+        return spark.range(n_keys).selectExpr("id", f"{version} AS version")
+
+    state = KeyedState(new_table(partition_by=()), ["id"], ["version"])
+    state.append(versions(5000, 1))
+    files = set(values(state.table.files(), "file_path"))
+    assert (state.append(versions(40, 2)), state.merge(versions(40, 3), "outcome")) == (40, 40)
+    assert state.table.read().count() == 5080 and files < set(values(state.table.files(), "file_path"))
+    state.append(versions(5000, 2))
+    assert tuples(state.table.read().groupBy("version").count()) == [(2, 4960), (3, 40)]
 
 
 MIXED = (
@@ -126,3 +149,60 @@ def test_a_migration_that_loses_rows_is_not_published(spark, new_table, monkeypa
     with pytest.raises(RowCountMismatch):
         repartition_table(rows, target, "at")
     assert not target.exists()
+
+
+@pytest.mark.parametrize("n_switches", [None, 1, 2])
+def test_a_repair_from_the_log_moves_rows_between_dates_without_losing_or_doubling_any(spark, new_table, n_switches):
+    table, journal = new_table(), new_table(partition_by=())
+    right, misdated = Message(0, 0, {"id": "a"}), Message(1, 2 * DAY, {"id": "b", "n": 7})
+    stand_in, lost = Message(2, DAY, {"id": "stand-in"}), Message(9, DAY, {"id": "lost"})
+    land(log_of(spark, right, misdated, misdated, stand_in, lost), SPEC.without_dedup(), table, processed_at=ms(1))
+    untouched = files_by_date(table)[day(0)]
+    resent = [Message(offset, DAY, {"id": key}) for offset, key in ((3, "a"), (4, "missed"), (5, "missed"))]
+    messages = log_of(spark, right, Message(1, DAY, {"id": "b"}), Message(2, DAY, {}), *resent)
+
+    if n_switches:
+        with stopping_after(table, "_point_at", n_switches):
+            repair_from_log(messages, SPEC, table, journal)
+        assert values(table.read(), "id").count("b") >= 2
+    repair = repair_from_log(messages, SPEC, table, journal)
+    assert (repair.n_inserted, repair.n_corrected, repair.n_deleted) == ((0, 0, 0) if n_switches else (1, 2, 1))
+    expected = [("a", None, day(0)), *((key, None, day(1)) for key in ("b", "b", "lost", "missed"))]
+    assert tuples(table.read(), "id", "n", "event_date") == expected and files_by_date(table)[day(0)] == untouched
+    assert set(values(table.read().where("id = 'b'"), "processed_at")) == {datetime(2024, 5, 13, 0, 1)}
+
+
+def test_an_erasure_leaves_no_file_with_a_deleted_user_even_after_a_stop(spark, new_table):
+    profiles = [(b"1", None), (b"1", b"{cut"), (b"2", None), (b"2", {}), (b"03", None), (None, None)]
+    keys = deleted_keys(log_of(spark, *(Message(n, n, payload, key=key) for n, (key, payload) in enumerate(profiles))))
+    table, users = new_table(), [(0, 2), (1, 1), (1, 3), (1, None), (2, 1)]
+    sent = (Message(n, date * DAY, {"id": n, "n": user}) for n, (date, user) in enumerate(users))
+    land(log_of(spark, *sent), SPEC, table)
+    untouched = files_by_date(table)[day(0)]
+    with stopping_after(table, "_point_at"):
+        erase_users(table, keys, "n")
+    erasure = erase_users(table, keys, "n")
+    assert values(erasure.erased, "n_erased") == [1] and values(table.read(), "n") == [None, 2, 3]
+    stored = Path(table.root().removeprefix("file:")).rglob("*.parquet")
+    assert {user for path in stored for user in pq.ParquetFile(path).read()["n"].to_pylist()} == {None, 2, 3}
+    assert files_by_date(table)[day(0)] == untouched and erase_users(table, keys, "n").erased.isEmpty()
+
+    later = erase_users(ParquetTable(spark, table.name), spark.sql("SELECT binary('2') AS msg_key"), "n")
+    assert untouched < set(values(later.leftovers, "object_path"))
+
+
+def test_totals_follow_displaced_events_and_count_nothing_twice(spark, new_table):
+    totals = RunningTotals(new_table(), new_table(partition_by=()), ["id"], by="user", amount="n")
+
+    def load(number: int, *sent: tuple) -> None:
+        messages = (Message(10 * number + n, minute, payload) for n, (minute, payload) in enumerate(sent))
+        land(log_of(spark, *messages), SPEC.with_fields(Field("user", "string")), totals.source, processed_at=number)
+
+    load(1, (5, {"id": "a", "user": "x", "n": 3}), (5, {"id": "b", "user": "x"}), (5, {"id": "c", "user": "y", "n": 1}))
+    totals.refresh(1)
+    load(2, (1, {"id": "a", "n": -4}), (9, {"id": "c", "user": "z", "n": 8}))
+    with stopping_after(totals.summary, "_insert"):
+        totals.refresh(2)
+    load(3, (1, {"id": "d", "user": "w", "n": 2}))
+    assert (totals.refresh(3), totals.refresh(4)) == (1, 0)
+    assert tuples(totals.read()) == [(None, 1, -4, 2), ("w", 1, 2, 3), ("x", 1, None, 2), ("y", 1, 1, 1)]

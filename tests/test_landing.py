@@ -188,3 +188,20 @@ def test_reloading_replaces_and_empties_only_the_chosen_dates(spark, new_table):
         reload_dates(messages, SPEC, table, [day(1), day(2)])
         assert values(table.read(), "event_date") == [day(0), day(1)]
     assert files_by_date(table)[day(0)] == untouched
+
+
+def test_an_empty_run_leaves_an_existing_table_untouched(spark, archive, new_table):
+    table, wider = new_table(), SPEC.with_fields(Field("extra", "int"))
+    land(archive.read(), SPEC, table)
+    assert ingest_window(spark, archive, wider, ms(100), ms(110), table=table) == RunReport()
+    assert land(archive.read("silent"), wider, table) == RunReport()
+    assert "extra" not in table.read().columns
+
+
+def test_a_gap_between_two_runs_is_reported_once_by_the_earlier(spark, archive, new_table, caplog):
+    table, figures = new_table(), ("from_offset", "until_offset", "n_read", "n_lost", "n_gaps", "first_lost")
+    earlier = ingest_window(spark, archive, SPEC, ms(0), ms(7), table=table)
+    later = ingest_window(spark, archive, SPEC, ms(7), None, table=table)
+    assert tuples(earlier.losses.by_partition(), *figures) == [(0, 4, 3, 1, 1, 3)]
+    assert tuples(later.losses.by_partition(), *figures) == [(4, 8, 4, 0, 0, None)]
+    assert caplog.text.count("lost offsets") == 1

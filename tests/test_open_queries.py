@@ -12,7 +12,7 @@ import pytest
 
 from landfall.queries import landing, monitoring, profiling, steps, streams, upkeep
 from landfall.queries.dataset import STANDARD_SPECS
-from landfall.queries.shared_sql import ORDERS
+from landfall.queries.shared_sql import ORDERS, order_run
 from landfall.sinks import TARGET_FILE_BYTES
 from landfall.spec import JobSpec, SpecError
 from tests.comparing import assert_agrees_with_sql, records, run_sql, tuples, values
@@ -43,12 +43,12 @@ def test_only_specs_of_silent_topics_are_skipped(spark, folder):
 
 def test_every_spec_is_rejected_empty_or_landed_in_full(spark, folder):
     statements = (
-        f"WITH {ORDERS} SELECT DISTINCT order_id, event_type FROM order_rows WHERE order_id IS NOT NULL",
+        f"WITH {ORDERS} FROM {order_run()}",
         landing.INGEST_BY_EVENT_TIME_SQL,
         landing.INGEST_ALL_TYPES_SQL,
         landing.INGEST_MINIMAL_SPEC_SQL,
     )
-    n_rows = {spec.app_name: run_sql(folder, sql).num_rows for spec, sql in zip(STANDARD_SPECS, statements)}
+    dates = {spec.app_name: run_sql(folder, sql)["event_date"] for spec, sql in zip(STANDARD_SPECS, statements)}
     sizes, specs = topic_sizes(folder), specs_of(folder)
     report = {row.pop("spec_id"): row for row in records(landing.ingest_topics(spark, folder))}
     assert report.keys() == specs.keys()
@@ -61,8 +61,22 @@ def test_every_spec_is_rejected_empty_or_landed_in_full(spark, folder):
         else:
             assert (row["outcome"], row["table_created"]) == ("landed", True)
             assert sizes[spec.topic] == row["n_read"] == row["n_null_key"] + row["n_duplicate"] + row["n_written"]
-            assert row["n_written"] == n_rows.pop(spec.app_name, row["n_written"])
-    assert not n_rows
+            if (own := dates.pop(spec.app_name, None)) is not None:
+                assert (row["n_written"], row["n_dates"]) == (len(own), len(own.unique()))
+    assert not dates
+
+
+def test_the_awkward_specs_have_the_outcomes_they_were_made_for(spark, folders):
+    timed = "SELECT DISTINCT event_date, kafka_partition FROM order_rows WHERE ordered_at IS NOT NULL"
+    dates = values(run_sql(folders["awkward"], f"WITH {ORDERS} {timed}"), "event_date")
+    report = tuples(landing.ingest_topics(spark, folders["awkward"]), "spec_id", "outcome", "n_written", "n_dates")
+    assert report[len(STANDARD_SPECS) :] == [
+        (4, "landed", len(dates), len(set(dates))),
+        (5, "empty", 0, 0),
+        (6, "landed", 0, 0),
+        (7, "rejected", None, None),
+        (8, "rejected", None, None),
+    ]
 
 
 def test_the_written_log_has_all_rows_in_few_files(spark, folder):

@@ -34,7 +34,8 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 def test_query_returns_what_its_sql_states(results, folders, name, dataset):
-    assert_same_rows(results[name, dataset].result(), run_sql(folders[dataset], STATEMENTS[name]))
+    expected = run_sql(folders[dataset], STATEMENTS[name])
+    assert_same_rows(results[name, dataset].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

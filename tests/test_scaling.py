@@ -9,6 +9,7 @@ import pytest
 
 from landfall import scratch
 from landfall.jobs.ingest import clean
+from landfall.jobs.rewrite import contested_keys
 from landfall.operators.log_time import with_window
 from landfall.queries.dataset import ORDER_SPEC, Dataset
 from landfall.reports import offsets
@@ -30,11 +31,17 @@ def operators(plan: str) -> list[str]:
 def test_cleaning_parses_once_and_reduces_before_its_one_shuffle(data):
     plan = plan_of(clean(data.order_messages(), ORDER_SPEC))
     steps = operators(plan)
-    assert plan.count("from_json(StructField(order_id") == 1
+    # The second reading, of all fields as text, is only for payloads that the first one flags.
+    assert re.findall(r"(THEN )?from_json\(StructField\(order_id", plan) == ["", "THEN "]
     assert steps.count("Exchange") == 1 and steps[steps.index("Exchange") - 1].endswith("Aggregate")
     assert not any(re.search("Python|Arrow|Window", step) for step in steps)
 
 
+def test_a_tables_duplicates_are_found_from_key_and_lineage_columns(data):
+    plan = plan_of(contested_keys(data.landed_orders(), ORDER_SPEC.dedup_keys, ["event_date"]))
+    assert "kafka_offset" in plan and not re.search("user_id|amount|status|ordered_at", plan)
+
+
 def test_a_runs_topic_end_and_offsets_reach_the_scan(data):
     plan = plan_of(data.log.read(ORDER_SPEC.topic, ms(3 * DAY), ms(3 * DAY + 10)))
     (pushed,) = re.findall("PushedFilters: .*", plan)

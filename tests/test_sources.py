@@ -1,14 +1,15 @@
 from __future__ import annotations
 
+import json
 import os
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
+from landfall.files import list_folder
 from landfall.jobs.ingest import clean
 from landfall.sources import ArchivedLog, KafkaLog, open_source, read_topic, specs
 from landfall.sources.kafka import from_connector
-from landfall.sources.listing import list_folder
 from tests.building import SPEC, Message, log_of, ms
 from tests.comparing import assert_same_rows, tuples, values
 
@@ -60,7 +61,35 @@ def test_a_listing_has_hidden_empty_and_temporary_files(spark, tmp_path):
     assert tuples(listing) == sorted((f"file:{tmp_path / name}", len(content), 1000) for name, content in files.items())
 
 
-def test_an_endless_list_of_specs_is_refused_rather_than_cut(spark, folders, monkeypatch):
-    monkeypatch.setattr(specs, "MAX_SPECS", 3)
-    with pytest.raises(ValueError, match="more than 3 jobs"):
-        specs.read_job_configs(spark, f"{folders['awkward']}/job_specs.parquet")
+def test_any_number_of_specs_is_read(spark, tmp_path):
+    spark.range(10_001).selectExpr("id AS spec_id", "'{}' AS job_config").write.parquet(f"{tmp_path}/specs")
+    assert list(specs.read_job_configs(spark, f"{tmp_path}/specs")) == list(range(10_001))
+
+
+def test_a_live_read_can_start_after_known_offsets(spark):
+    options = KafkaLog(spark, "one:9092").after("events", {0: 41, 2: 2**40}, n_partitions=4).options("events")
+    assert json.loads(options["startingOffsets"]) == {"events": {"0": 42, "1": -2, "2": 2**40 + 1, "3": -2}}
+    assert KafkaLog(spark, "one:9092").after("events", {}).options("events")["startingOffsets"] == "earliest"
+
+
+def test_a_short_run_opens_only_nearby_files_of_an_indexed_archive_and_loses_no_late_message(spark, tmp_path):
+    def arrive(hour: int) -> set[str]:
+        """An hour in one file: partitions with far apart offsets, and every tenth message two days late."""
+        minutes = range(60 * hour, 60 * hour + 60)
+        sent = [Message(10**n + m, m - 2880 * (m % 10 == 5), partition=n) for m in minutes for n in (1, 2, 6)]
+        before = set(folder.glob("*.parquet"))
+        plain.append(log_of(spark, *sent).coalesce(1))
+        return {path.name for path in set(folder.glob("*.parquet")) - before}
+
+    folder = tmp_path / "log"
+    plain, indexed = ArchivedLog(spark, str(folder)), ArchivedLog(spark, str(folder), f"{tmp_path}/index")
+    hours = [arrive(hour) for hour in range(5)]
+    for bounds in ((ms(115), ms(125)), (None, ms(60)), (ms(290), None), (ms(900), ms(910))):
+        assert_same_rows(indexed.read("events", *bounds), plain.read("events", *bounds))
+
+    hours.append(arrive(5))
+    for name in hours[0] | hours[1] | hours[4]:
+        (folder / name).write_bytes(b"damaged on purpose, so that opening it fails")
+    for hour in (2, 5):
+        run = indexed.read("events", ms(60 * hour + 20), ms(60 * hour + 30))
+        assert {Path(path).name for path in run.inputFiles()} == hours[hour] and run.count() == 30

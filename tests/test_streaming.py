@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from landfall.functions.times import HOUR_MS
+from landfall.session import settings
 from landfall.sources import ArchivedLog
 from landfall.spec import Field
 from landfall.streaming import changes, dedup, ingest, monitors
@@ -113,6 +114,27 @@ def test_keys_are_remembered_across_restarts_and_retries(topic, new_table):
     assert values(table.read(), "kafka_offset") in ([0, 3, 6], [0, 4, 6])
 
 
+def test_dedup_keeps_the_callers_width_and_thins_a_hot_key_without_python(spark, topic, new_table, capsys):
+    topic.send(*(Message(offset, 0, {"id": "hot"}) for offset in range(20_000)))
+    with settings(spark, {"spark.sql.shuffle.partitions": 11}):
+        query = dedup.dedup_forever(topic.stream(), SPEC, new_table(), topic.checkpoint)
+    query.awaitTermination()
+    by_key, salted = query.lastProgress.stateOperators
+    assert (by_key.numShufflePartitions, by_key.numRowsTotal) == (11, 1) and 500 < salted.numRowsTotal <= 1024
+    query.explain()
+    assert "Arrow" not in capsys.readouterr().out and any(name.startswith("rocksdb") for name in by_key.customMetrics)
+
+
+@pytest.mark.parametrize("n_before", [0, 5])
+def test_one_wrong_clock_alone_in_its_batch_diverts_no_later_message(topic, new_table, n_before):
+    table, too_late = new_table(), new_table()
+    batches = [[Message(n, n, {"id": n}) for n in range(n_before)], [Message(10, 900 * DAY, {"id": "wrong clock"})]]
+    for batch in filter(None, [*batches, [Message(11, 11, {"id": "punctual"})]]):
+        topic.send(*batch)
+        dedup.dedup_expiring(topic.stream(), SPEC, table, too_late, HOUR_MS, topic.checkpoint).awaitTermination()
+    assert values(table.read(), "kafka_offset") == [*range(n_before), 10, 11] and too_late.read().isEmpty()
+
+
 def test_expiring_dedup_forgets_old_keys_and_keeps_late_messages(topic, new_table):
     table, too_late = new_table(), new_table()
 
@@ -136,10 +158,10 @@ def test_expiring_dedup_forgets_old_keys_and_keeps_late_messages(topic, new_tabl
 
 
 def test_an_older_change_neither_overwrites_nor_revives_a_key(topic, new_table):
-    table = new_table(partition_by=[changes.KEY_BUCKET])
+    table = new_table(partition_by=())
 
-    def run(**options):
-        changes.apply_changes(topic.stream(), SPEC, table, "key", topic.checkpoint, **options).awaitTermination()
+    def run():
+        changes.apply_changes(topic.stream(), SPEC, table, "key", topic.checkpoint).awaitTermination()
 
     topic.send(Message(0, 5, {"n": 1}, key=b"kept"), Message(1, 5, None, key=b"gone"), Message(2, 5, {"n": 1}, key=b""))
     run()
@@ -150,12 +172,10 @@ def test_an_older_change_neither_overwrites_nor_revives_a_key(topic, new_table):
         Message(6, 6, {}, key=b""),
         Message(7, 6, {"n": 2}, key=b"\xff"),
     )
-    with stopping_after(table, "_point_at"):
+    with stopping_after(table, "_insert"):
         run()
     run()
-    assert tuples(changes.live_rows(table), "key", "n") == [("", None), ("kept", 1)]
-    with pytest.raises(ValueError, match="buckets"):
-        run(n_buckets=3)
+    assert tuples(changes.live_rows(table, "key"), "key", "n") == [("", None), ("kept", 1)]
 
 
 def test_window_counts_take_late_messages_and_count_nothing_twice(topic, new_table):

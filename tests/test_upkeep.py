@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY_MS, now_ms
-from landfall.jobs.compact import compact_files, write_sized_files
+from landfall.jobs.compact import FileSizeError, compact_files, write_sized_files
+from landfall.jobs.maintenance import clean_up, run_nightly_maintenance
 from landfall.plans.compaction import plan_compaction
 from landfall.plans.expiry import expire_snapshots
 from landfall.plans.nightly import MaintenancePlan, apply_cleanup, plan_maintenance
@@ -56,6 +59,59 @@ def test_a_large_date_of_identical_rows_is_compacted_into_several_files(spark, n
     assert compact_files(table) == []
 
 
+def local_files(table) -> list[Path]:
+    return [Path(path.removeprefix("file:")) for path in values(table.files(), "file_path")]
+
+
+def append_files(table, n_files: int, n_rows: int) -> None:
+    rows = table.spark.range(n_files * n_rows, numPartitions=n_files)
+    rows = rows.selectExpr("DATE '2024-05-13' AS event_date", "id", "sha2(string(id), 256) AS text")
+    table.ensure(rows.schema)
+    table.append_clustered(rows)
+
+
+def test_only_small_files_are_read_and_merged_and_full_ones_keep_their_bytes(new_table, monkeypatch):
+    table, rewritten = new_table(target_file_bytes=50_000), Observation()
+    append_files(table, 10, 1000)
+    full = {path.name: path.read_bytes() for path in local_files(table)}
+    append_files(table, 10, 3)
+    stage = table._stage
+    monkeypatch.setattr(table, "_stage", lambda rows: stage(rows.observe(rewritten, F.count("*").alias("n"))))
+    assert compact_files(table) == [("2024-05-13",)] and rewritten.get["n"] == 30
+    after = {path.name: path.read_bytes() for path in local_files(table)}
+    assert len(after) == 11 and full.items() < after.items() and table.read().count() == 10_030
+
+
+def test_sized_writing_leaves_other_dates_alone_and_fails_loudly_on_a_row_beyond_the_target(spark, new_table):
+    table = new_table(target_file_bytes=10_000)
+    append_files(table, 3, 1)
+    untouched = files_by_date(table)[day(0)]
+    huge = "array_join(transform(sequence(1, 1000), n -> sha2(string(n), 256)), '') AS text"
+    with pytest.raises(FileSizeError):
+        write_sized_files(spark.sql(f"SELECT DATE '2024-05-14' AS event_date, {huge}"), table, max_passes=1)
+    assert files_by_date(table)[day(0)] == untouched and table.read().count() == 4
+
+
+def test_a_night_follows_its_plan_and_keeps_replaced_files_for_their_retention(new_table, tmp_path):
+    table, tonight = new_table(), now_ms()
+    append_files(table, 5, 100)
+    replaced = local_files(table)
+    target = 5 * max(path.stat().st_size for path in replaced) // 2
+    upkeep = run_nightly_maintenance([table], f"{tmp_path}/night", tonight, target)[table.name]
+    assert values(upkeep.plan, "group_no") == [1, 1, 2, 2, 3] and len(local_files(table)) == 3
+    assert clean_up(table, tonight + 6 * DAY_MS).isEmpty() and all(path.exists() for path in replaced)
+    assert clean_up(table, tonight + 8 * DAY_MS).isEmpty() and not any(path.exists() for path in replaced)
+    assert values(table.read(), "id") == list(range(500))
+
+
+def test_a_stray_data_file_is_listed_and_not_merged_into_committed_ones(new_table, tmp_path):
+    table = new_table()
+    append_files(table, 2, 5)
+    stray = shutil.copy(local_files(table)[0], local_files(table)[0].with_name("part-copy.parquet"))
+    upkeep = run_nightly_maintenance([table], f"{tmp_path}/night", now_ms() + 4 * DAY_MS)[table.name]
+    assert tuples(upkeep.orphans, "object_path", "is_stray") == [(f"file:{stray}", True)] and upkeep.plan.isEmpty()
+
+
 def test_a_stopped_compaction_loses_nothing_and_a_restart_finishes(spark, new_table):
     table, rows = new_table(), uneven_dates(spark, 300)
     again = rows.where("event_date IS DISTINCT FROM DATE '2024-05-14'")
