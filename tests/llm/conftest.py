@@ -1,13 +1,9 @@
 from __future__ import annotations
 
-import os
-
 import pytest
 
 
-@pytest.fixture(scope="session")
-def sample_folder() -> str:
+@pytest.fixture
+def sample_folder(folders) -> str:
     """A dataset folder with a realistic corpus."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return folders["sample"]
