@@ -1,7 +1,12 @@
-"""From raw documents to a training mix in five stages, each of which works on all that the one before it kept."""
+"""From raw documents to a training mix in five stages, each of which works on all that the one before it kept.
+
+    spark-submit corpus_pipeline.py DATASET_FOLDER OUTPUT_FOLDER
+"""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    dataset_folder, output_folder = sys.argv[1:]
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), dataset_folder).write.parquet(output_folder)
