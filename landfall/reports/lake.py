@@ -34,7 +34,7 @@ def missing_files(lake: Lake) -> DataFrame:
     )
     return (
         lake.snapshot_files.join(problems, "file_path")
-        .join(lake.current_snapshot_ids(), "snapshot_id", "left")
+        .join(broadcast_if_small(lake.current_snapshot_ids()), "snapshot_id", "left")
         .groupBy(*problems.columns)
         .agg(F.count_distinct("snapshot_id").alias("n_snapshots"), (F.count("is_current") > 0).alias("is_current"))
     )
@@ -58,7 +58,7 @@ def snapshot_changes(lake: Lake) -> DataFrame:
     )
     parents_files = listed.withColumnRenamed("snapshot_id", "parent_id")
     shared = (
-        listed.join(snapshots.select("snapshot_id", "parent_id"), "snapshot_id")
+        listed.join(broadcast_if_small(snapshots.select("snapshot_id", "parent_id")), "snapshot_id")
         .join(parents_files, ["path_hash", "parent_id", "file_path"], "left_semi")
         .groupBy("snapshot_id")
         .agg(F.count("*").alias("n_shared"))
@@ -99,7 +99,7 @@ def retention_tradeoff(lake: Lake, now_ms: int, periods_days: Sequence[int] = (0
         .dropna()
     )
     files = (
-        lake.snapshot_files.join(kept, "snapshot_id")
+        lake.snapshot_files.join(broadcast_if_small(kept), "snapshot_id")
         .groupBy("table_id", "file_path")
         .agg(F.min("shortest").alias("shortest"))
         .join(lake.data_files.select("file_path", "size_bytes"), "file_path", "left")

@@ -204,5 +204,7 @@ class ParquetTable(Table):
         Replaced files from earlier applications stay where they are; ``find_leftovers`` lists them.
         """
         due = [path for path, (_, at_ms) in self._own_replaced.items() if until_ms is None or at_ms <= until_ms]
-        for path in set(due).difference(self._live_folders().values() if due else ()):
+        # After a stop just before its switch, a folder that was noted as replaced is still live.
+        live = self._live_folders(set(map(self._partition_in, due))) if due else {}
+        for path in set(due) - set(live.values()):
             self._own_replaced.pop(path)[0].remove(path)
