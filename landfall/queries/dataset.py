@@ -140,13 +140,10 @@ class Dataset:
         return table
 
     def read_back(self, table: ParquetTable, spec: JobSpec, **further_types: str) -> DataFrame:
-        """A table's landed columns and the further ones named. A run without messages leaves no table: no rows."""
-        if table.exists():
-            rows = table.read()
-        else:
-            nulls = {name: F.lit(None).cast(data_type) for name, data_type in further_types.items()}
-            rows = decode(self.log.read().limit(0), spec).withColumns(nulls)
-        return rows.select(*landed_columns(spec), *further_types)
+        """A table's landed columns and the further ones named. A run without messages adds no table or column."""
+        rows = table.read() if table.exists() else decode(self.log.read().limit(0), spec)
+        nulls = {name: F.lit(None).cast(kind) for name, kind in further_types.items() if name not in rows.columns}
+        return rows.withColumns(nulls).select(*landed_columns(spec), *further_types)
 
 
 def landed_columns(spec: JobSpec) -> list[str]:
