@@ -9,6 +9,7 @@ and every step is a pure function of its rows, so a lost task is simply run agai
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import run_starts
+from landfall.llm.batches import Texts, offsets_of, run_starts
 from landfall.llm.columns import text_or_empty
 from landfall.scratch import stored
 from landfall.session import settings
@@ -91,3 +92,24 @@ def unpack(parcels: pa.Table, field: str) -> pa.Array:
 def senders_of(parcels: pa.Table, field: str) -> np.ndarray:
     """The sender of each entry of ``unpack``."""
     return np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels[field]).to_numpy())
+
+
+def compressed(parcels: pa.Table, field: str) -> pa.Table:
+    """``parcels`` with each one's byte strings as one Zstandard ``frame``, and only their lengths left in ``field``.
+
+    Short, unrelated pieces of text hardly shrink under the shuffle's own codec, which only removes repeats.
+    """
+    lists, codec = parcels[field].combine_chunks(), pa.Codec("zstd", 1)
+    strings = Texts.of(lists.flatten())
+    bounds = strings.offsets[lists.offsets.to_numpy()]
+    frames = [codec.compress(strings.data[start:end], asbytes=True) for start, end in pairwise(bounds)]
+    lengths = pa.ListArray.from_arrays(lists.offsets, strings.lengths.astype(np.int32))
+    return parcels.drop_columns(field).append_column(field, lengths).append_column("frame", pa.array(frames, "binary"))
+
+
+def unpack_compressed(parcels: pa.Table, field: str) -> pa.Array:
+    """``unpack`` for the field of ``compressed`` parcels."""
+    offsets = offsets_of(unpack(parcels, field).to_numpy())
+    sizes = np.diff(offsets[offsets_of(pc.list_value_length(parcels[field]).to_numpy())])
+    data = b"".join(map(pa.Codec("zstd").decompress, parcels["frame"].to_pylist(), sizes))
+    return Texts(np.frombuffer(data, np.uint8), offsets).to_arrow()

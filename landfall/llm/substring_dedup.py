@@ -30,6 +30,7 @@ from landfall.llm.blocks import (
     PARCEL,
     address_of,
     by_address,
+    compressed,
     documents_of,
     in_blocks,
     pack,
@@ -38,12 +39,13 @@ from landfall.llm.blocks import (
     shard_of,
     stored_without_shuffles,
     unpack,
+    unpack_compressed,
 )
 from landfall.llm.suffix_array import shares_prefix, suffix_array
 
 _COUNTS = f"{PARCEL}, anchor array<long>, n_variants array<int>"
 _REPEATED = f"{PARCEL}, anchor array<long>, is_crowded array<boolean>, n_bytes long"
-_OFFERS = f"{PARCEL}, number array<int>, content array<binary>, first_doc array<long>"
+_OFFERS = f"{PARCEL}, number array<int>, first_doc array<long>, content array<int>, frame binary"
 _FINDINGS = f"{PARCEL}, number array<int>, n_windows array<int>, first_doc array<long>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -153,12 +155,12 @@ def _offer(block: pa.Table, repeated: pa.Table, length: int, n_shards: int) -> p
     shards[single_windows] = shard_of(contents.take(single_windows), n_shards)
     first_doc = _least_by(number, doc_ids.fill_null(_NO_ID).to_numpy()[row], len(contents))
     numbers = np.arange(len(contents), dtype=np.int32)
-    return pack(address_of(block), shards, number=numbers, content=contents, first_doc=first_doc)
+    return compressed(pack(address_of(block), shards, number=numbers, first_doc=first_doc, content=contents), "content")
 
 
 def _answer(offers: pa.Table, length: int) -> pa.Table:
     """Describe each offered piece, from its start, as runs of windows with the same first document."""
-    contents, (content_of,) = encode_together([unpack(offers, "content")])
+    contents, (content_of,) = encode_together([unpack_compressed(offers, "content")])
     pool = Texts.of(contents)
     owner = _least_by(content_of, unpack(offers, "first_doc").to_numpy(), len(contents))
     piece_of, offset = spread(pool.lengths - length + 1)
