@@ -22,7 +22,7 @@ def depth(path: Column | str) -> Column:
 
 
 def from_uri(uri: Column | str) -> Column:
-    """The path that a scan's ``_metadata`` gives as a URI. Decoding it as a form would turn a plus into a space."""
+    """A path or name without its percent escapes. Decoding it as a form would turn a plus sign into a space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 

@@ -15,7 +15,7 @@ from landfall.functions.times import now_ms, parse_utc
 from landfall.operators.decode import decode, keyed_rows, stamp_processed_at
 from landfall.operators.dedup import dedup_by_keys, keep_earliest
 from landfall.operators.lookups import flag_places, rows_in_span
-from landfall.reports.offsets import OffsetLosses
+from landfall.reports.offsets import OffsetLosses, count_offsets
 from landfall.sinks import Table, open_table
 from landfall.sources import KafkaLog, MessageSource, open_source
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, JobSpec, SpecError
@@ -83,11 +83,11 @@ def ingest_window(
     if isinstance(source, KafkaLog):
         return land(source.read(topic, start_ms, end_ms), spec, table, guarded=guarded, processed_at=processed_at)
     messages, ranges = source.read_with_ranges(topic, start_ms, end_ms)
-    losses = OffsetLosses(messages, ranges)
-    if losses.n_lost:
-        logger.warning("%s: reading past %d lost offsets of %s", spec.app_name, losses.n_lost, topic)
-    report = land(messages, spec, table, guarded=guarded, processed_at=processed_at, is_empty=not losses.n_read)
-    return replace(report, losses=losses)
+    n_offsets = count_offsets(messages, ranges)
+    report = land(messages, spec, table, guarded=guarded, processed_at=processed_at, is_empty=not n_offsets)
+    if n_lost := n_offsets - report.n_read:
+        logger.warning("%s: read past %d lost offsets of %s", spec.app_name, n_lost, topic)
+    return replace(report, losses=OffsetLosses(n_lost, messages, ranges))
 
 
 def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:

@@ -59,6 +59,13 @@ class OffsetRanges:
         nearby = messages.where(_scan_condition(self._listed))
         return nearby if len(self._listed) <= SCAN_CLAUSES else _matching(nearby, self._closed)
 
+    @property
+    def n_offsets(self) -> int | None:
+        """How many offsets the ranges span, if that is known without reading more."""
+        if self._listed is None or any(entry.range_high == _HIGHEST_OFFSET for entry in self._listed):
+            return None
+        return sum(max(entry.range_high - entry.range_low + 1, 0) for entry in self._listed)
+
     def ends(self) -> DataFrame:
         """The ``until_offset`` of each partition whose range has one."""
         bounded = self._closed.where(F.col("range_high") < _HIGHEST_OFFSET)

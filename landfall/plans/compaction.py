@@ -13,21 +13,27 @@ from landfall.sources.lake import Lake
 SHARD_FILES = 2_000
 
 
+def compaction_candidates(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The live files below the target whose table and date have at least two such files."""
+    return _with_company(_small_live_files(lake, target_bytes)).select("partition.*", "file_path", "size_bytes")
+
+
 def plan_compaction(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, shard_files: int = SHARD_FILES) -> DataFrame:
-    """``group_small_files`` for the live files of each table and date of a lake."""
-    groups = group_small_files(_live_files(lake), target_bytes, shard_files)
+    """The ``compaction_candidates``, each with its ``group_no`` within its table and date."""
+    groups = group_small_files(_small_live_files(lake, target_bytes), target_bytes, shard_files)
     return groups.select("partition.*", "file_path", "size_bytes", "group_no")
 
 
-def _live_files(lake: Lake) -> DataFrame:
+def _small_live_files(lake: Lake, target_bytes: int) -> DataFrame:
     current = lake.lake_tables.select("table_id", F.col("current_snapshot_id").alias("snapshot_id"))
     live = lake.snapshot_files.join(broadcast_if_small(current), "snapshot_id").select("table_id", "file_path")
-    sized = live.distinct().join(lake.data_files.select("file_path", "event_date", "size_bytes"), "file_path")
-    return sized.select(F.struct("table_id", "event_date").alias("partition"), "file_path", "size_bytes")
+    sizes = lake.data_files.where(F.col("size_bytes") < target_bytes).select("file_path", "event_date", "size_bytes")
+    partition = F.struct("table_id", "event_date").alias("partition")
+    return stored(live.distinct().join(sizes, "file_path").select(partition, "file_path", "size_bytes"))
 
 
-def _small_files(files: DataFrame, target_bytes: int) -> DataFrame:
-    small = stored(files.where(F.col("size_bytes") < target_bytes))
+def _with_company(small: DataFrame) -> DataFrame:
+    """The files that are not alone in their ``partition``, with their number there as ``n_small``."""
     crowded = small.groupBy("partition").agg(F.count("*").alias("n_small")).where("n_small >= 2")
     return small.join(broadcast_if_small(crowded), "partition")
 
@@ -42,7 +48,7 @@ def group_small_files(files: DataFrame, target_bytes: int, shard_files: int = SH
     it joins the next lightest if it can.
     """
     n_shards = F.ceil(F.col("n_small") / shard_files)
-    files = _small_files(files, target_bytes).withColumnRenamed("file_path", "id")
+    files = _with_company(files.where(F.col("size_bytes") < target_bytes)).withColumnRenamed("file_path", "id")
     bundles = stored(_pack(files, F.pmod(F.xxhash64("id"), n_shards), target_bytes))
 
     size = F.col("size_bytes")

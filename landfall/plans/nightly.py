@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.paths import plain_path
-from landfall.plans.compaction import plan_compaction
+from landfall.plans.compaction import compaction_candidates
 from landfall.plans.expiry import plan_expiry, write_remaining
 from landfall.plans.orphans import orphan_files
 from landfall.scratch import write_and_read
@@ -61,7 +61,7 @@ def plan_maintenance(
         return {name: write_and_read(rows, f"{folder}/{name}") for name, rows in lists.items()}
 
     def compaction() -> dict[str, DataFrame]:
-        return write(files_to_compact=plan_compaction(lake, target_bytes))
+        return write(files_to_compact=compaction_candidates(lake, target_bytes))
 
     def expiry() -> dict[str, DataFrame]:
         plan = plan_expiry(lake, now_ms, max_age_ms)

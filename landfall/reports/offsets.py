@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,36 +49,47 @@ def _end_of_block(extreme, extreme_by) -> Column:
     return F.struct(extreme("kafka_offset").alias("kafka_offset"), stamp.alias("kafka_timestamp"))
 
 
-class OffsetLosses:
-    """The offsets without a message in what one run reads: ``n_lost`` in all, beside the ``n_read`` with one.
+def run_spans(messages: DataFrame, ranges: OffsetRanges | None) -> DataFrame:
+    """Per partition of a run's ``messages``: ``n_read`` of the offsets from ``from_offset`` until ``until_offset``.
 
-    A partition's range reaches up to the first message of the next run, so a gap between two runs is the earlier's.
+    A span reaches up to the first message of the next run, so a gap between two runs belongs to the earlier.
     """
+    spans = messages.groupBy(*PARTITION).agg(
+        F.min("kafka_offset").alias("from_offset"),
+        (F.max("kafka_offset") + 1).alias("after_last"),
+        F.count("*").alias("n_read"),
+    )
+    if ranges is None:
+        return spans.withColumn("until_offset", F.col("after_last"))
+    bounded = spans.join(ranges.ends(), list(PARTITION), "left")
+    return bounded.withColumn("until_offset", F.coalesce("until_offset", "after_last"))
 
-    def __init__(self, messages: DataFrame, ranges: OffsetRanges | None):
-        self._messages = messages
-        spans = messages.groupBy(*PARTITION).agg(
-            F.min("kafka_offset").alias("from_offset"),
-            (F.max("kafka_offset") + 1).alias("after_last"),
-            F.count("*").alias("n_read"),
-        )
-        until = F.col("after_last")
-        if ranges is not None:
-            spans, until = spans.join(ranges.ends(), list(PARTITION), "left"), F.coalesce("until_offset", until)
-        n_lost = until - F.col("from_offset") - F.col("n_read")
-        self._spans = spans.withColumns({"until_offset": until, "n_lost": n_lost})
-        self.n_read, self.n_lost = (total or 0 for total in self._spans.agg(F.sum("n_read"), F.sum("n_lost")).first())
+
+def count_offsets(messages: DataFrame, ranges: OffsetRanges | None) -> int:
+    """The total length of ``run_spans``. Only open ends need a look at the offsets of the messages."""
+    if ranges is not None and ranges.n_offsets is not None:
+        return ranges.n_offsets
+    return run_spans(messages, ranges).agg(F.expr("sum(until_offset - from_offset)")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class OffsetLosses:
+    """The offsets without a message in the spans of one run, ``n_lost`` in all."""
+
+    n_lost: int
+    messages: DataFrame
+    ranges: OffsetRanges | None
 
     def by_partition(self) -> DataFrame:
-        """Each partition's range, ``n_read``, ``n_lost``, their ``n_gaps`` unbroken ranges, and the ``first_lost``."""
-        inner = offset_gaps(self._messages).groupBy(*PARTITION)
+        """Each partition's span, ``n_read``, ``n_lost``, their ``n_gaps`` unbroken ranges, and the ``first_lost``."""
+        inner = offset_gaps(self.messages).groupBy(*PARTITION)
         gaps = inner.agg(F.count("*").alias("n_inner"), F.min("first_missing").alias("first_inner"))
-        return self._spans.join(gaps, list(PARTITION), "left").selectExpr(
+        return run_spans(self.messages, self.ranges).join(gaps, list(PARTITION), "left").selectExpr(
             *PARTITION,
             "from_offset",
             "until_offset",
             "n_read",
-            "n_lost",
+            "until_offset - from_offset - n_read AS n_lost",
             "coalesce(n_inner, 0) + IF(until_offset > after_last, 1, 0) AS n_gaps",
             "coalesce(first_inner, IF(until_offset > after_last, after_last, NULL)) AS first_lost",
         )

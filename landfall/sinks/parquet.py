@@ -21,9 +21,8 @@ from pyspark.sql import types as T
 from landfall import storage
 from landfall.files import copy_files, data_files
 from landfall.functions.names import quoted, sql_literal
-from landfall.functions.paths import parent_folder
+from landfall.functions.paths import from_uri
 from landfall.functions.times import now_ms
-from landfall.session import config_frame
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.table import Partition, Table
 from landfall.storage import OwnFolder
@@ -94,13 +93,11 @@ class ParquetTable(Table):
 
         Returns the partition columns, ``file_path`` and ``size_bytes``.
         """
-        folders, defined = self._live_folders(partitions), self.spark.table(self.sql_name).schema
-        entries = [(path, list(partition)) for partition, path in folders.items()]
-        places = config_frame(self.spark, entries, "folder string, texts array<string>")
-        fields = (defined[name] for name in self.partition_by)
-        values = (F.get("texts", number).cast(field.dataType).alias(field.name) for number, field in enumerate(fields))
-        listing = data_files(self.spark, folders.values()).withColumn("folder", parent_folder("file_path"))
-        return listing.join(places, "folder").select(*values, "file_path", "size_bytes")
+        defined, values = self.spark.table(self.sql_name).schema, []
+        for level, name in enumerate(self.partition_by, start=-len(self.partition_by) - 1):
+            text = F.expr(f"nullif(substring_index(split_part(file_path, '/', {level}), '=', -1), '{_NULL_FOLDER}')")
+            values.append(from_uri(text).cast(defined[name].dataType).alias(name))
+        return data_files(self.spark, self._live_folders(partitions).values()).select(*values, "*")
 
     def partition_sizes(self, **totals: Column) -> DataFrame:
         """Per partition: ``n_rows``, ``n_files``, ``total_bytes``, ``max_file_bytes`` and the given aggregates."""
@@ -166,8 +163,8 @@ class ParquetTable(Table):
         return staged
 
     def _folder_names(self, partition: Partition) -> list[str]:
-        spelling = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-        return list(map(spelling, self.partition_by, partition))
+        spelling = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return list(map(spelling.getPartitionPathString, self.partition_by, partition))
 
     def _live_folders(self, partitions: Collection[Partition] | None = None) -> dict[Partition, str]:
         """The folder of each of ``partitions``, or of each of the table's, that holds a file."""

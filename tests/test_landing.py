@@ -152,7 +152,7 @@ def test_a_backfill_equals_its_separate_runs(spark, tmp_path, new_table):
     total = backfill_windows(spark, log, SPEC, at_once, ms(3), ms(24), 7 * MINUTE_MS)
     reports = [ingest_window(spark, log, SPEC, ms(start), ms(start + 7), table=one_by_one) for start in (3, 10, 17)]
     assert_same_rows(at_once.read().drop("processed_at"), one_by_one.read().drop("processed_at"))
-    assert vars(total) == {name: sum(vars(report)[name] for report in reports) for name in vars(total)}
+    assert total.counts() == {name: sum(report.counts()[name] for report in reports) for name in total.counts()}
 
 
 def test_a_recovery_survives_a_stop_and_a_second_one_adds_nothing(spark, archive, new_table):
