@@ -20,27 +20,39 @@ from landfall.scratch import stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not mostly in one of the languages labelled in ``docs``."""
+    """Drop the texts that are null, have no letter, or are not mostly in one of the languages labelled in ``docs``.
+
+    Each row is judged by its whole text alone, so a null ``lang`` or a repeated row is no reason to go.
+    """
     return keep_identified(docs, train_language_identifier(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, that with the least id, of each group of repeated rows, copies and near copies.
+
+    A null id comes last, and all texts that are null or have no words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its whole text alone, so null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays."""
+    """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays, and null stays null."""
     return redact_pii(docs, train_pii_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mix, and set each drawn document's ``n_tokens``, ``topic`` and ``probability``."""
+    """Draw the standard mix, and set each drawn document's ``n_tokens``, ``topic`` and ``probability``.
+
+    A null source or language is a category of its own, a null text has no tokens, and rows with one id share a draw.
+    """
     return mix(with_tokens_and_topic(docs), MIX_TARGETS, MIX_BUDGET_SHARE).where("sampled").drop("sampled")
 
 
