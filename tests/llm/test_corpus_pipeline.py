@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from landfall.scratch import stored
 from landfall.session import config_frame
-from tests.llm.corpus import dicts, documents, prose, with_clashes
+from tests.comparing import values
+from tests.llm.corpus import ODD_TEXTS, dicts, documents, prose, with_clashes
 
 COLUMNS = "lang string, source string, n_chars long"
 QUESTION = prose(500, 12)
@@ -55,6 +56,26 @@ def test_each_stage_takes_out_its_cases_and_keeps_the_rest(spark, tmp_path):
     assert gone["mixing"][1] > 0 and all(0 < row["probability"] <= 1 for row in results["mixing"].values())
 
 
+@pytest.mark.parametrize(
+    "stage, kept_ids",
+    [
+        (corpus_pipeline.language_id, [None, 3, 4, 7, 7]),
+        (corpus_pipeline.near_dedup, [None, 0, 3, 4, 5, 7]),
+        (corpus_pipeline.decontamination, [None, 0, 1, 2, 3, 4, 5, 7, 7]),
+        (corpus_pipeline.pii, [None, 0, 1, 2, 3, 4, 5, 7, 7]),
+    ],
+)
+def test_each_filter_takes_odd_rows_as_its_own_input(spark, tmp_path, stage, kept_ids):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, prose(1, 20_000))]]
+    folder = write_folder(spark, tmp_path, [*rows, *[(7, prose(2, 30), "north", "web", 0)] * 2])
+    assert values(stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder), "doc_id") == kept_ids
+
+
+def test_the_mix_of_texts_without_words_is_empty(spark):
+    docs = documents(spark, [(None, text, None, None, None) for text in ODD_TEXTS[:3]], COLUMNS)
+    assert corpus_pipeline.mixing(spark, docs, "").isEmpty()
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).isEmpty()
 
