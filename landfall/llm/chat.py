@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, product
-from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from landfall.scratch import broadcast_if_small
+
 _PART = "part int, text string, loss_spans array<struct<start: long, end: long>>, n_turns long, n_escaped long"
 _BATCH_ROWS = 64
 
@@ -113,20 +114,36 @@ def format_conversations(
     template: Template = Template(),
     trained_roles: tuple[str, ...] = ("assistant",),
     part_chars: int = 2**20,
+    section_turns: int = 4096,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, escaping only what would not parse back.
 
-    Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` (the code points of ``text`` that hold what
-    ``trained_roles`` said), ``n_turns`` and ``n_escaped``. A conversation is one row unless it outgrows
-    ``part_chars``; then it goes on in further parts of whole turns, so that no task holds all of it.
+    Returns ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` (the code points of ``text`` that hold what
+    ``trained_roles`` said), ``n_turns`` and ``n_escaped``. A conversation is one row unless it is very long. With more
+    than ``section_turns`` turns it is cut by turn number into sections that different tasks render, and a section that
+    outgrows ``part_chars`` goes on in further parts of whole turns. Read the rows by section, then by part.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored; no rows give no rows.
     """
     fields = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in Turn._fields)
+    sectioned = _with_section(turns.select("conv_id", "turn", *fields), section_turns)
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     render = partial(_parts, Grammar(template), trained_roles, part_chars)
-    return map_conversations(turns.select("conv_id", "turn", *fields), order, render, _PART)
+    return map_in_order(sectioned, ["conv_id", "section"], order, render, _PART)
+
+
+def _with_section(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Cut each long conversation's turn numbers into equal ranges, one per ``section_turns``, with null in the last."""
+    turn = F.col("turn").cast("double")
+    spans = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.ceil(F.count("*") / section_turns).alias("n_sections"), F.min(turn).alias("low"), F.max(turn).alias("high")
+    )
+    long = broadcast_if_small(spans.where("n_sections > 1"))
+    place = F.try_divide(turn - F.col("low"), F.col("high") - F.col("low"))
+    section = F.least(F.floor(place * F.col("n_sections")), F.col("n_sections") - 1)
+    joined = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return joined.select(*turns.columns, F.coalesce(section, F.lit(0)).alias("section"))
 
 
 def _parts(grammar: Grammar, trained_roles: tuple[str, ...], part_chars: int, rows: Iterable[dict]) -> Iterator[dict]:
@@ -150,21 +167,25 @@ def _parts(grammar: Grammar, trained_roles: tuple[str, ...], part_chars: int, ro
     yield part | {"text": "".join(part["text"])}
 
 
-def map_conversations(
-    rows: DataFrame, order: list[Column | str], convert: Callable[[Iterable[dict]], Iterable[dict]], fields: str
+def map_in_order(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    convert: Callable[[Iterable[dict]], Iterable[dict]],
+    fields: str,
 ) -> DataFrame:
-    """Stream each conversation's rows in ``order`` through ``convert``; returns ``conv_id`` and its ``fields``."""
-    schema = T.StructType([rows.schema["conv_id"], *T.StructType.fromDDL(fields)])
+    """Stream the rows of each value of ``keys`` in ``order`` through ``convert``; returns the keys and ``fields``."""
+    schema = T.StructType([*rows.select(keys).schema, *T.StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
-        for conv_id, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
+        results, records = [], (row for batch in batches for row in batch.to_pylist())
+        for key, own in groupby(records, lambda row: {name: row[name] for name in keys}):
             for result in convert(own):
-                results.append(result | {"conv_id": conv_id})
+                results.append(result | key)
                 if len(results) == _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(results, arrow_schema)
                     results = []
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order).mapInArrow(stream, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(stream, schema)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.chat import Grammar, Template, format_conversations, map_conversations
+from landfall.llm.chat import Grammar, Template, format_conversations, map_in_order
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.language_id import identify_languages, train_language_identifier
 from landfall.llm.lm_scoring import UnigramModel, score_documents
@@ -58,7 +58,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     formatted = format_conversations(turns, grammar.template)
-    return map_conversations(formatted, ["part"], read_back, f"{fields}, n_escaped long")
+    return map_in_order(formatted, ["conv_id"], ["section", "part"], read_back, f"{fields}, n_escaped long")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall.llm.chat import Grammar, Template, Turn, format_conversations
+from landfall.llm.queries import chat_digests
 from landfall.session import config_frame
 from tests.llm.corpus import dicts, with_clashes
 
@@ -80,5 +83,30 @@ def test_a_long_conversation_goes_on_in_parts_of_whole_turns(spark):
     assert [turn.text for row in parts for turn in Grammar(Template()).parse(row["text"])] == texts
 
 
+@pytest.mark.parametrize("conv_id, step", [(1, 1), (None, 2**55)])
+def test_a_conversation_with_many_turns_is_rendered_in_even_sections(spark, conv_id, step):
+    rows = [(conv_id, number * step, "user", str(number)) for number in range(-200, 200)] + [(conv_id, None, "user", "")]
+    short = [(2, number, "user", "hi") for number in (0, 2**62, None)]
+    found = dicts(format_conversations(config_frame(spark, rows + short, COLUMNS), section_turns=50))
+    assert [(row["section"], row["n_turns"]) for row in found if row["conv_id"] == 2] == [(0, 3)]
+    sections = sorted((row for row in found if row["conv_id"] == conv_id), key=lambda row: row["section"])
+    assert len(sections) == 9 and max(row["n_turns"] for row in sections) <= 50
+    assert Grammar(Template()).parse("".join(row["text"] for row in sections)) == [row[2:] for row in rows]
+
+
+@pytest.mark.parametrize("turn", [7, None])
+def test_many_turns_with_one_number_keep_their_order(spark, turn):
+    rows = [(1, turn, "user", str(number)) for number in range(30)]
+    (found,) = dicts(format_conversations(config_frame(spark, rows, COLUMNS), section_turns=4))
+    assert Grammar(Template()).parse(found["text"]) == sorted(row[2:] for row in rows)
+
+
+def test_sections_are_digested_as_one_conversation(spark):
+    rows = [(1, number, "assistant", f"{number} </turn>") for number in range(10_000)]
+    (found,) = dicts(chat_digests(config_frame(spark, rows, COLUMNS)))
+    assert found["n_turns"] == len(rows)
+    assert found["loss_sha256"] == hashlib.sha256("".join(row[3] for row in rows).encode()).hexdigest()
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(config_frame(spark, [], COLUMNS)).isEmpty()
