@@ -198,10 +198,10 @@ FROM messages GROUP BY 1, 2
 def stream_bad_payload_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's unreadable messages, grouped into incidents while they stream in."""
     data = Dataset(spark, folder)
-    table = data.new_table("incidents", partition_by=())
+    table, bursts = data.new_table("incidents"), data.new_table("bursts")
     for stream, checkpoint in _replay_by_stamp(data, data.log.read().drop("msg_key")):
-        monitors.bad_payload_incidents(stream, table, checkpoint).awaitTermination()
-    return table.read()
+        monitors.bad_payload_incidents(stream, table, bursts, checkpoint).awaitTermination()
+    return table.read().drop("event_date")
 
 
 STREAM_BAD_PAYLOAD_INCIDENTS_SQL = f"""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.bits import bit_of, highest_number, lowest_number, without_lowest, word_of
 from landfall.functions.payloads import is_readable, payload_bytes
-from landfall.functions.times import WINDOW_MS, bucket_ms, utc_date
+from landfall.functions.times import DAY_MS, WINDOW_MS, bucket_ms, utc_date
 from landfall.jobs.merge import upsert_partitions
 from landfall.messages import PARTITION
-from landfall.session import settings
 from landfall.sinks import Table
 from landfall.streaming.batches import Batch, cached, start
 
@@ -41,31 +42,69 @@ def window_health(
 
 
 def bad_payload_incidents(
-    stream: DataFrame, table: Table, checkpoint: str, every: str | None = None, gap_ms: int = WINDOW_MS
+    stream: DataFrame, table: Table, bursts: Table, checkpoint: str, every: str | None = None, gap_ms: int = WINDOW_MS
 ) -> StreamingQuery:
-    """Keep in the unpartitioned ``table`` each run of a partition's unreadable messages at most ``gap_ms`` apart.
+    """Keep in ``table`` each run of a partition's unreadable messages at most ``gap_ms`` apart, dated by its start.
 
-    A late message may extend or join incidents. Tasks merge their own messages into incidents before the shuffle,
-    so a broken producer's flood doesn't reach a single task.
+    A late message may extend or join incidents. The stream counts *bursts*, the bad messages in fixed windows as wide
+    as the gap, so tasks reduce a broken producer's flood before the shuffle. A batch stores the bursts that it changed
+    and rewrites only the dates on which their incidents start. Both tables are partitioned by ``event_date`` and belong
+    to this checkpoint.
     """
     payload = F.col("msg_value")
-    incidents = (
+    counts = (
         stream.where(payload.isNotNull() & ~is_readable(payload))
-        .groupBy(*PARTITION, F.session_window("kafka_timestamp", f"{gap_ms} milliseconds"))
+        .groupBy(*PARTITION, bucket_ms("kafka_timestamp", gap_ms).alias("window_ms"))
         .agg(
             F.min("kafka_timestamp").alias("started_at"),
             F.max("kafka_timestamp").alias("ended_at"),
             F.count("*").alias("n_messages"),
         )
-        .drop("session_window")
+        .withColumn("event_date", utc_date(F.timestamp_millis("window_ms")))
     )
 
     def handle(batch: Batch) -> None:
-        _publish(batch.rows, table)
+        with cached(batch.rows) as changed:
+            upsert_partitions(bursts, changed, [*PARTITION, "window_ms"], order=["n_messages"])
+            table.ensure(changed.drop("window_ms").schema)
+            dates = table.partitions_of(_affected_dates(table.read(), changed, gap_ms))
+        if dates:
+            # An incident that began on an earlier date shows in a burst at most two gaps before this one.
+            first_date = F.array_min(F.lit([date for (date,) in dates]).cast("array<date>"))
+            recent = bursts.read().where(F.col("event_date") >= first_date - math.ceil(2 * gap_ms / DAY_MS))
+            table.replace_partitions(_incidents(recent, gap_ms), dates)
+        bursts.delete_replaced()
+        table.delete_replaced()
+
+    return start(counts, handle, checkpoint, every, output_mode="update")
+
+
+def _affected_dates(incidents: DataFrame, changed: DataFrame, gap_ms: int) -> DataFrame:
+    """An incident that changes starts in a changed burst, or where a stored one near such a burst does."""
+    started, ended, gap_us = F.unix_micros("started_at"), F.unix_micros("ended_at"), 1000 * gap_ms
+    reach = changed.groupBy(*PARTITION, utc_date("started_at").alias("burst_date")).agg(
+        (F.min(started) - gap_us).alias("first"), (F.max(ended) + gap_us).alias("last")
+    )
+    near = incidents.join(reach, list(PARTITION)).where((ended >= F.col("first")) & (started <= F.col("last")))
+    return near.select("event_date").union(reach.select("burst_date"))
+
 
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-    with settings(stream.sparkSession, merge_early):
-        return start(incidents, handle, checkpoint, every, output_mode="complete")
+def _incidents(bursts: DataFrame, gap_ms: int) -> DataFrame:
+    """Chain the bursts that are at most the gap apart. A partition has one per window, however many its messages."""
+    in_order = Window.partitionBy(*PARTITION).orderBy("window_ms")
+    pause_us = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    return (
+        bursts.withColumn("opens", pause_us > 1000 * gap_ms)
+        .withColumn("incident", F.count_if("opens").over(in_order))
+        .groupBy(*PARTITION, "incident")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_messages").alias("n_messages"),
+        )
+        .drop("incident")
+        .withColumn("event_date", utc_date("started_at"))
+    )
 
 
 def offset_progress(

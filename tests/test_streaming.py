@@ -197,15 +197,34 @@ def test_window_counts_take_late_messages_and_count_nothing_twice(topic, new_tab
 
 
 def test_a_late_bad_message_joins_two_incidents(topic, new_table):
-    table = new_table(partition_by=())
+    table, bursts = new_table(), new_table()
     topic.send(Message(0, 0, b""), Message(1, 20, b"?"), Message(2, 30.001, b"?"), Message(3, 25, {}), Message(4, 25))
-    monitors.bad_payload_incidents(topic.stream(), table, topic.checkpoint).awaitTermination()
+    monitors.bad_payload_incidents(topic.stream(), table, bursts, topic.checkpoint).awaitTermination()
     assert values(table.read(), "n_messages") == [1, 1, 1]
     topic.send(Message(5, 10, b"?"))
-    monitors.bad_payload_incidents(topic.stream(), table, topic.checkpoint).awaitTermination()
+    monitors.bad_payload_incidents(topic.stream(), table, bursts, topic.checkpoint).awaitTermination()
     assert values(table.read(), "n_messages") == [1, 3]
 
 
+def test_incidents_join_across_midnight_and_a_stop_while_other_dates_keep_their_files(topic, new_table):
+    table, bursts = new_table(), new_table()
+
+    def run():
+        monitors.bad_payload_incidents(topic.stream(), table, bursts, topic.checkpoint).awaitTermination()
+
+    overnight = [Message(n, minute, b"?", partition=1) for n, minute in enumerate([2 * DAY - 1, 2 * DAY + 1])]
+    topic.send(*overnight, *(Message(n, minute, b"?") for n, minute in enumerate([3 * DAY - 8, 3 * DAY + 8, 5 * DAY])))
+    run()
+    before = files_by_date(table)
+    topic.send(Message(3, 3 * DAY + 1, b"?"))
+    with stopping_after(table, "_point_at"):
+        run()
+    run()
+    assert tuples(table.read(), "event_date", "n_messages") == [(day(1), 2), (day(2), 3), (day(5), 1)]
+    after = files_by_date(table)
+    assert (after[day(1)], after[day(5)]) == (before[day(1)], before[day(5)])
+
+
 def test_a_later_batch_fills_a_hole_in_the_offsets(topic, new_table):
     table, edges = new_table(partition_by=()), new_table(partition_by=())
     figures = "first_offset", "last_offset", "n_messages", "n_missing", "n_gaps", "complete_until"
