@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import PySparkException
@@ -80,14 +80,28 @@ def ingest_window(
     """
     spec = checked_spec(spark, spec)
     source, topic, table = open_source(spark, source), topic or spec.topic, open_table(spark, table or spec.table)
-    if isinstance(source, KafkaLog):
-        return land(source.read(topic, start_ms, end_ms), spec, table, guarded=guarded, processed_at=processed_at)
-    messages, ranges = source.read_with_ranges(topic, start_ms, end_ms)
-    n_offsets = count_offsets(messages, ranges)
-    report = land(messages, spec, table, guarded=guarded, processed_at=processed_at, is_empty=not n_offsets)
-    if n_lost := n_offsets - report.n_read:
-        logger.warning("%s: read past %d lost offsets of %s", spec.app_name, n_lost, topic)
-    return replace(report, losses=OffsetLosses(n_lost, messages, ranges))
+    run_range = RunRange(source, [topic], start_ms, end_ms)
+    return run_range.land(topic, spec, table, guarded=guarded, processed_at=processed_at)
+
+
+class RunRange:
+    """The same time range of several ``topics``. In an archive, the offsets of all of them are resolved together."""
+
+    def __init__(self, source: MessageSource, topics: Collection[str], start_ms: int | None, end_ms: int | None):
+        self._source, self._bounds = source, (start_ms, end_ms)
+        self._window = None if isinstance(source, KafkaLog) else source.window(topics, start_ms, end_ms)
+        self._n_offsets = self._window and count_offsets(self._window.messages, self._window.ranges)
+
+    def land(self, topic: str, spec: JobSpec, table: Table, **options) -> RunReport:
+        """One run over one of the topics, with the ``options`` of the function ``land``."""
+        if self._window is None:
+            return land(self._source.read(topic, *self._bounds), spec, table, **options)
+        window, n_offsets = self._window.of_topic(topic), self._n_offsets[topic]
+        messages = window.messages
+        report = land(messages, spec, table, is_empty=not n_offsets, **options)
+        if n_lost := n_offsets - report.n_read:
+            logger.warning("%s: read past %d lost offsets of %s", spec.app_name, n_lost, topic)
+        return replace(report, losses=OffsetLosses(n_lost, messages, window.ranges))
 
 
 def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:

@@ -9,10 +9,10 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from landfall.jobs.ingest import RunReport, checked_spec, ingest_window
+from landfall.jobs.ingest import RunRange, RunReport, checked_spec
 from landfall.session import concurrently
 from landfall.sinks import SchemaConflict, Table, open_table
-from landfall.sources import MessageSource
+from landfall.sources import MessageSource, open_source
 from landfall.spec import JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
@@ -40,6 +40,8 @@ def ingest_topics(
 ) -> dict[Hashable, TopicOutcome]:
     """One run for each of several specs, side by side, each into its own table. A rejected spec stops no other.
 
+    An archive's offsets are read once for all specs, so a spec whose topic is silent starts no Spark job.
+
     Args:
         configs: specs or their JSON text, under ids of the caller's choice. The outcomes have the same ids.
         table_for: gives a spec's target; by default that is the table which the spec names.
@@ -57,10 +59,12 @@ def ingest_topics(
             taken.add(table.name.lower())
             runs[config_id] = spec, table
 
+    run_range = RunRange(open_source(spark, source), {spec.topic for spec, _ in runs.values()}, start_ms, end_ms)
+
     def run(config_id: Hashable) -> TopicOutcome:
         spec, table = runs[config_id]
         try:
-            report = ingest_window(spark, source, spec, start_ms, end_ms, table=table, guarded=guarded)
+            report = run_range.land(spec.topic, spec, table, guarded=guarded)
         except SchemaConflict as error:
             return _rejected(config_id, error)
         return TopicOutcome("landed" if report.n_read else "empty", report, table)

@@ -7,6 +7,8 @@ operators here reduce the log to a small lookup first and leave the messages whe
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,15 +46,29 @@ def slice_window(messages: DataFrame, start_ms: int | None, end_ms: int | None)
     Each partition is read from its first offset stamped at or after the start until before its first offset
     stamped at or after the end, whatever stamps lie between.
     """
-    return window_with_ranges(messages, start_ms, end_ms)[0]
+    return resolve_window(messages, start_ms, end_ms).messages
+
+
+@dataclass(frozen=True)
+class LogWindow:
+    """The offset ``ranges`` of a ``log`` that a time range stands for; None if both its bounds are open."""
+
+    log: DataFrame
+    ranges: OffsetRanges | None
+
+    @property
+    def messages(self) -> DataFrame:
+        return self.log if self.ranges is None else self.ranges.select(self.log)
+
+    def of_topic(self, topic: str) -> LogWindow:
+        """One topic's part, whose scan skips as much as if it had been resolved alone."""
+        return LogWindow(self.log.where(F.col("topic") == topic), self.ranges and self.ranges.of_topic(topic))
 
 
-def window_with_ranges(
-    messages: DataFrame, start_ms: int | None, end_ms: int | None
-) -> tuple[DataFrame, OffsetRanges | None]:
-    """``slice_window``, and the offset ranges that it resolved unless both bounds are open."""
+def resolve_window(messages: DataFrame, start_ms: int | None, end_ms: int | None) -> LogWindow:
+    """The window of ``slice_window``. One pass over stamps and offsets resolves it for all topics."""
     if start_ms is None and end_ms is None:
-        return messages, None
+        return LogWindow(messages, None)
     stamped = messages
     if start_ms is not None:
         stamped = messages.where(stamped_from(start_ms))
@@ -63,8 +79,7 @@ def window_with_ranges(
     if end_ms is not None:
         # This follows from the offsets, but it also lets the scan skip later files that mix several partitions.
         messages = messages.where(f"NOT {stamped_from(end_ms)}")
-    resolved = OffsetRanges(ranges)
-    return resolved.select(messages), resolved
+    return LogWindow(messages, OffsetRanges(ranges))
 
 
 def stamped_from(ms: int) -> str:

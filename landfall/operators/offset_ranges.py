@@ -7,7 +7,9 @@ The skipping goes by each file's least and greatest values, so it works best if
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from copy import copy
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -45,12 +47,21 @@ class OffsetRanges:
             f"coalesce(from_offset, {_LOWEST_OFFSET}L) AS range_low",
             f"coalesce(until_offset - 1, {_HIGHEST_OFFSET}L) AS range_high",
         )
-        listed = closed.take(MAX_LISTED_RANGES + 1)
-        self._listed = listed if len(listed) <= MAX_LISTED_RANGES else None
+        self._listed = _listed_if_few(closed)
         if self._listed is None:
             self._closed = broadcast_if_small(closed)
         else:
-            self._closed = F.broadcast(config_frame(ranges.sparkSession, listed, closed.schema.toDDL()))
+            self._closed = F.broadcast(config_frame(ranges.sparkSession, self._listed, closed.schema.toDDL()))
+
+    def of_topic(self, topic: str) -> OffsetRanges:
+        """The ranges of one topic, without another look at the log."""
+        own = copy(self)
+        own._closed = self._closed.where(F.col("range_topic") == topic)
+        if self._listed is None:
+            own._listed = _listed_if_few(own._closed)
+        else:
+            own._listed = [entry for entry in self._listed if entry.range_topic == topic]
+        return own
 
     def select(self, messages: DataFrame) -> DataFrame:
         """The messages that lie in their partition's range; a partition without a range gives none."""
@@ -60,11 +71,14 @@ class OffsetRanges:
         return nearby if len(self._listed) <= SCAN_CLAUSES else _matching(nearby, self._closed)
 
     @property
-    def n_offsets(self) -> int | None:
-        """How many offsets the ranges span, if that is known without reading more."""
+    def n_offsets(self) -> Counter[str] | None:
+        """How many offsets the ranges of each topic span, if that is known without reading more."""
         if self._listed is None or any(entry.range_high == _HIGHEST_OFFSET for entry in self._listed):
             return None
-        return sum(max(entry.range_high - entry.range_low + 1, 0) for entry in self._listed)
+        totals = Counter()
+        for entry in self._listed:
+            totals[entry.range_topic] += max(entry.range_high - entry.range_low + 1, 0)
+        return totals
 
     def ends(self) -> DataFrame:
         """The ``until_offset`` of each partition whose range has one."""
@@ -72,6 +86,11 @@ class OffsetRanges:
         return bounded.selectExpr("range_topic", "range_partition", "range_high + 1").toDF(*PARTITION, "until_offset")
 
 
+def _listed_if_few(closed: DataFrame) -> list[Row] | None:
+    listed = closed.take(MAX_LISTED_RANGES + 1)
+    return listed if len(listed) <= MAX_LISTED_RANGES else None
+
+
 def _scan_condition(ranges: Sequence[Row]) -> str:
     """A condition that holds in all ranges. It is exact if each gets a clause; otherwise neighbours share one."""
     if not ranges:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,11 +66,12 @@ def run_spans(messages: DataFrame, ranges: OffsetRanges | None) -> DataFrame:
     return bounded.withColumn("until_offset", F.coalesce("until_offset", "after_last"))
 
 
-def count_offsets(messages: DataFrame, ranges: OffsetRanges | None) -> int:
-    """The total length of ``run_spans``. Only open ends need a look at the offsets of the messages."""
-    if ranges is not None and ranges.n_offsets is not None:
-        return ranges.n_offsets
-    return run_spans(messages, ranges).agg(F.expr("sum(until_offset - from_offset)")).first()[0] or 0
+def count_offsets(messages: DataFrame, ranges: OffsetRanges | None) -> Counter[str]:
+    """The total length of each topic's ``run_spans``. Only open ends need a look at the offsets of the messages."""
+    if ranges is not None and (known := ranges.n_offsets) is not None:
+        return known
+    totals = run_spans(messages, ranges).groupBy("topic").agg(F.expr("sum(until_offset - from_offset)"))
+    return Counter(dict(totals.collect()))
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.files import data_files
-from landfall.operators.log_time import window_with_ranges
+from landfall.operators.log_time import LogWindow, resolve_window
 from landfall.operators.offset_ranges import OffsetRanges
 from landfall.sources.archive_index import files_of_run, refreshed_index
 from landfall.storage import literal_path
@@ -40,18 +40,16 @@ class ArchivedLog:
 
     def read(self, topic: str | None = None, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """The messages of one topic, or of all, whose log time is in [start_ms, end_ms)."""
-        return self.read_with_ranges(topic, start_ms, end_ms)[0]
+        return self.window(None if topic is None else [topic], start_ms, end_ms).messages
 
-    def read_with_ranges(
-        self, topic: str | None, start_ms: int | None, end_ms: int | None
-    ) -> tuple[DataFrame, OffsetRanges | None]:
-        """``read``, and the offset ranges that its bounds stand for unless both are open."""
+    def window(self, topics: Collection[str] | None, start_ms: int | None, end_ms: int | None) -> LogWindow:
+        """``read`` for several topics at once, with the offset ranges that the bounds stand for."""
         archived = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)
         if self.index is not None and (start_ms, end_ms) != (None, None) and len(archived.inputFiles()) > 1:
             entries = refreshed_index(self.index, data_files(self.spark, [self.path]), self._read_files)
-            paths = files_of_run(_as_messages(entries, topic), start_ms, end_ms)
+            paths = files_of_run(_as_messages(entries, topics), start_ms, end_ms)
             archived = self._read_files(paths) if paths else archived.limit(0)
-        return window_with_ranges(_as_messages(archived, topic), start_ms, end_ms)
+        return resolve_window(_as_messages(archived, topics), start_ms, end_ms)
 
     def _read_files(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.path)
@@ -62,7 +60,7 @@ class ArchivedLog:
         reader = self.spark.readStream.schema(ARCHIVE_SCHEMA)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return _as_messages(reader.parquet(self.path), topic)
+        return _as_messages(reader.parquet(self.path), None if topic is None else [topic])
 
     def append(self, messages: DataFrame) -> None:
         """Add messages to the archive's folder as new files."""
@@ -75,6 +73,6 @@ class ArchivedLog:
             yield self.stream()
 
 
-def _as_messages(archived: DataFrame, topic: str | None) -> DataFrame:
+def _as_messages(archived: DataFrame, topics: Collection[str] | None) -> DataFrame:
     messages = archived.withColumnsRenamed(_MESSAGE_NAMES)
-    return messages if topic is None else messages.where(F.col("topic") == topic)
+    return messages if topics is None else messages.where(F.col("topic").isin(sorted(topics)))

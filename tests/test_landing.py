@@ -205,3 +205,32 @@ def test_a_gap_between_two_runs_is_reported_once_by_the_earlier(spark, archive,
     assert tuples(earlier.losses.by_partition(), *figures) == [(0, 4, 3, 1, 1, 3)]
     assert tuples(later.losses.by_partition(), *figures) == [(4, 8, 4, 0, 0, None)]
     assert caplog.text.count("lost offsets") == 1
+
+
+@pytest.mark.parametrize("bounds", [(None, None), (ms(0), None), (ms(0), ms(10))])
+def test_silent_topics_add_no_pass_over_the_archive(spark, tmp_path, new_table, bounds):
+    archive, context = ArchivedLog(spark, str(tmp_path / "log")), spark.sparkContext
+    archive.append(log_of(spark, Message(0, 0, {"id": "a"})))
+
+    def n_jobs(n_specs: int) -> int:
+        specs, group = {n: replace(SPEC, topic=f"silent-{n}") for n in range(n_specs)}, f"{tmp_path}/{n_specs}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        outcomes = ingest_topics(spark, archive, specs, *bounds, table_for=lambda _: new_table())
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert {outcome.outcome for outcome in outcomes.values()} == {"empty"}
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < n_jobs(6) == n_jobs(1)
+
+
+@pytest.mark.parametrize("most_listed", [0, 1, 100])
+def test_topics_landed_together_keep_their_own_ranges_and_losses(spark, tmp_path, new_table, monkeypatch, most_listed):
+    monkeypatch.setattr("landfall.operators.offset_ranges.MAX_LISTED_RANGES", most_listed)
+    sent = {"one": [(0, -1), (1, 0), (2, -5), (3, 10)], "other": [(0, 1), (3, 2), (5, 10), (6, 3)]}
+    archive = ArchivedLog(spark, str(tmp_path / "log"))
+    archive.append(log_of(spark, *(Message(n, at, {"id": n}, topic=name) for name in sent for n, at in sent[name])))
+    specs = {name: replace(SPEC, topic=name) for name in sent}
+    outcomes = ingest_topics(spark, archive, specs, ms(0), ms(10), table_for=lambda _: new_table()).values()
+    assert [values(outcome.table.read(), "kafka_offset") for outcome in outcomes] == [[1, 2], [0, 3]]
+    assert [outcome.report.losses.n_lost for outcome in outcomes] == [0, 3]
