@@ -18,7 +18,7 @@ from landfall.llm.batches import per_text
 from landfall.llm.columns import text_or_empty
 from landfall.llm.fitting import minimize, sample_excerpts
 from landfall.llm.pii_examples import Example, planted_examples
-from landfall.llm.pii_features import N_FEATURES, Featurizer
+from landfall.llm.pii_features import N_FEATURES, Featurizer, ranges_of
 from landfall.llm.pii_patterns import Span, pattern_spans
 from landfall.llm.skip_chain import SkipChainCrf
 
@@ -36,14 +36,14 @@ class PiiTagger:
     @classmethod
     def fit(cls, examples: Sequence[Example], steps: int = 50) -> PiiTagger:
         """Train on texts with their spans of ``TAGGED_KINDS``."""
-        featurizer, field = Featurizer(), SkipChainCrf(len(TAGGED_KINDS) + 1, N_FEATURES)
         texts = [text for text, _ in examples]
+        featurizer, field = Featurizer(texts), SkipChainCrf(len(TAGGED_KINDS) + 1, N_FEATURES)
         tokens = featurizer.tokenize(texts)
         graph = featurizer.graph(texts, tokens, list(map(pattern_spans, texts)))
         labels = np.zeros(graph.n_nodes, np.int64)
         for label, kind in enumerate(TAGGED_KINDS, start=1):
             of_kind = [[span for span in spans if span.kind == kind] for _, spans in examples]
-            labels[tokens.within(_ranges(of_kind))] = label
+            labels[tokens.within(ranges_of(of_kind))] = label
         minimize(field.weights, lambda: field.gradients(graph, labels), steps, rate=0.6)
         return cls(featurizer, field)
 
@@ -51,7 +51,7 @@ class PiiTagger:
         """The spans of each text by kind, the patterns' first, and then by start."""
         found, tokens = list(map(pattern_spans, texts)), self.featurizer.tokenize(texts)
         marginals = self.field.marginals(self.featurizer.graph(texts, tokens, found))
-        is_new, is_attached = ~tokens.within(_ranges(found)), tokens.is_attached
+        is_new, is_attached = ~tokens.within(ranges_of(found)), tokens.is_attached
         for kind, probability in zip(TAGGED_KINDS, marginals[1:]):
             is_tagged = (probability > 0.5) & is_new
             goes_on = is_tagged & np.roll(is_tagged, 1) & is_attached
@@ -61,10 +61,6 @@ class PiiTagger:
         return found
 
 
-def _ranges(spans_by_text: Sequence[Sequence[Span]]) -> list[tuple[int, int, int]]:
-    return [(number, span.start, span.end) for number, spans in enumerate(spans_by_text) for span in spans]
-
-
 def train_pii_tagger(docs: DataFrame, n_examples: int = 400, seed: int = 0) -> PiiTagger:
     """Fit on made-up mentions planted in excerpts of a bounded sample, at most ``n_examples`` documents.
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from landfall.llm.batches import GOLDEN, offsets_of, run_starts, words_at
-from landfall.llm.pii_patterns import Span
+from landfall.llm.pii_patterns import Span, pattern_spans
 from landfall.llm.skip_chain import Edges, Graph
 
 # Words and pairs of words, by what they suggest about their neighbours. "common" ones are never a name themselves.
@@ -80,7 +82,9 @@ class Tokens(NamedTuple):
 
 
 class Featurizer:
-    def __init__(self) -> None:
+    """Finds tokens and their features. Words that two of ``known_texts`` write in lower case count as ordinary."""
+
+    def __init__(self, known_texts: Sequence[str]) -> None:
         characters = list(map(chr, range(_N_CHARACTERS)))
         self._classes = np.array(list(map(_class_of, characters)), np.uint8)
         self._folded = np.array([ord(unicodedata.normalize("NFD", c.lower())[0]) % 251 for c in characters], np.uint8)
@@ -90,6 +94,9 @@ class Featurizer:
         is_pair = phrases.text[last - 1] == phrases.text[last]
         self._phrase_keys = np.where(is_pair, _pair_keys(phrases.key)[last], phrases.key[last])
         self._phrase_cues = np.array([*(_CUE[name] for name, own in LEXICON.items() for _ in own), 0], np.int8)
+        known = self.tokenize(known_texts)
+        uses = _plain_uses(known, list(map(pattern_spans, known_texts)), np.ones(len(known.key), bool))
+        self._ordinary = {key for key, n_texts in Counter(key for _, key in uses).items() if n_texts > 1}
 
     def tokenize(self, texts: Sequence[str]) -> Tokens:
         codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
@@ -116,7 +123,8 @@ class Featurizer:
         """The random field over ``tokens``, given the ``patterns`` found in each text.
 
         The mentions of a word share out the evidence of its shape and its neighbours, while each cue counts in full.
-        So one cue decides for all mentions however many there are, and repetition alone makes nothing a name.
+        So one cue decides for all mentions however many there are, and repetition alone makes nothing a name. A mailbox
+        is no cue for an ordinary word, or ``die.post@`` would make a name of every "Die".
         """
         shape, gap, cue = tokens.shape, tokens.gap, self._cues(tokens)
         mailboxes = [
@@ -127,7 +135,8 @@ class Featurizer:
         ]
         is_free = cue == 0
         in_mailbox = tokens.within(mailboxes) & is_free
-        is_marked = (shape != _PLAIN) & (shape != _NUMBER) | in_mailbox | (gap == _AT)
+        names_mailbox = self._unless_ordinary(in_mailbox, tokens, patterns)
+        is_marked = (shape != _PLAIN) & (shape != _NUMBER) | names_mailbox | (gap == _AT)
         skips, share = _skip_edges(tokens, is_marked & is_free & (tokens.end - tokens.start > 2))
 
         is_attached = tokens.is_attached & ~in_mailbox
@@ -145,13 +154,21 @@ class Featurizer:
             entries("shape", share, shape, is_free),
             entries("cue before", can_be_cued & (cue_before > 0) & (gap_before > 0), shape, cue_before, gap_before),
             entries("speech after", can_be_cued & is_speaker, shape, after - head > 1),
-            entries("mailbox", in_mailbox, shape),
+            entries("mailbox", names_mailbox, shape),
             entries("at sign", is_free & (gap == _AT), shape),
         ]
         later = np.flatnonzero(is_attached)
         chain = Edges(np.stack([later - 1, later]), np.minimum(share[later - 1], share[later]))
         return Graph(len(shape), *map(np.concatenate, zip(*features)), {"skip": skips, "chain": chain})
 
+    def _unless_ordinary(self, chosen: np.ndarray, tokens: Tokens, patterns: Sequence[Sequence[Span]]) -> np.ndarray:
+        """The ``chosen`` tokens, less the ordinary words and those that their own text uses in lower case."""
+        uses = _plain_uses(tokens, patterns, np.asarray(pc.is_in(tokens.key, pa.array(tokens.key[chosen]))))
+        words = zip(tokens.text[chosen].tolist(), tokens.key[chosen].tolist())
+        kept = chosen.copy()
+        kept[chosen] = [key not in self._ordinary and (text, key) not in uses for text, key in words]
+        return kept
+
     def _cues(self, tokens: Tokens) -> np.ndarray:
         """The lexicon class of the phrase that ends in each token, or 0."""
         single, pair = (
@@ -161,6 +178,17 @@ class Featurizer:
         return np.where((pair > 0) & (tokens.gap != _OTHER_GAP), pair, single)
 
 
+def _plain_uses(tokens: Tokens, patterns: Sequence[Sequence[Span]], among: np.ndarray) -> set[tuple[int, int]]:
+    """Text and key of the lower-case words ``among`` the tokens that are no part of an address or a handle."""
+    is_plain = among & (tokens.shape == _PLAIN) & (tokens.gap == _SPACE) & ~tokens.within(ranges_of(patterns))
+    return set(zip(tokens.text[is_plain].tolist(), tokens.key[is_plain].tolist()))
+
+
+def ranges_of(spans_by_text: Sequence[Sequence[Span]]) -> list[tuple[int, int, int]]:
+    """The spans of several texts as ``Tokens.within`` takes them."""
+    return [(number, span.start, span.end) for number, spans in enumerate(spans_by_text) for span in spans]
+
+
 def _class_of(character: str) -> int:
     if character.isdigit() or character == "_":
         return _DIGIT

@@ -99,6 +99,24 @@ def test_mailboxes_and_accounts_are_cues_and_look_alikes_are_not(tagger):
     ]
 
 
+def test_a_mailbox_makes_no_name_of_a_word_that_its_text_uses_in_lower_case(tagger):
+    assert finds(
+        tagger,
+        "Schreib an die.34@mail.example, wenn die Post fehlt. Die Antwort kommt.",
+        "Ask moreau@moreau.example, since Moreau knows.",
+        "A rose from Mrs. Rose, rose@mail.example.",
+    ) == [
+        [("email", "die.34@mail.example")],
+        [("email", "moreau@moreau.example"), ("person", "Moreau")],
+        [("email", "rose@mail.example"), ("person", "Rose")],
+    ]
+
+
+def test_a_mailbox_makes_no_name_of_a_word_that_is_ordinary_in_the_corpus(tagger):
+    ((word, _),) = Counter(word for seed in range(400) for word in prose(seed, 8).split() if word[2:]).most_common(1)
+    assert finds(tagger, f"{word.capitalize()} is at {word}@mail.example") == [[("email", f"{word}@mail.example")]]
+
+
 def test_held_out_examples_are_tagged_accurately(tagger):
     examples = planted_examples([prose(seed, 30, "east").capitalize() for seed in range(200)], 200, seed=1)
 
