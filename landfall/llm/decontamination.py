@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.columns import document_key, unused_name
-from landfall.llm.positional_index import indexed_words, positional_index
+from landfall.llm.positional_index import PositionalIndex, indexed_words, positional_index
 from landfall.scratch import broadcast_if_small, stored
 
 
@@ -22,6 +22,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     judged by itself, whether its id is null or repeated. A repeated item counts once, and one with a null id hits words
     but is not listed. Other columns are ignored. No documents give no rows, and no items give no hits.
     """
+    with positional_index(docs, benchmark.select(F.explode(indexed_words()).alias("word"))) as index:
+        return contamination_in(index, benchmark, window, slop)
+
+
+def contamination_in(index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
+    """``find_contamination`` for the documents of an ``index``, so that a new benchmark needs none of their texts."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select("item_id", indexed_words().alias("words")).where(F.size("words") > 0)
@@ -30,9 +36,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     phrases = stored(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     owners = broadcast_if_small(windows.join(phrases, "words").select("phrase_id", "item_id"))
 
-    with positional_index(docs, items.select(F.explode("words").alias("word"))) as index:
-        matches, documents = stored(index.search(phrases, slop)), stored(index.documents)
-
+    matches, documents = stored(index.search(phrases, slop)), stored(index.documents)
     covered = matches.withColumn("position", F.explode(F.sequence("start", F.col("end") - 1)))
     words = covered.groupBy("row", "position").agg((F.min("gap") == 0).alias("is_exact"))
     hits = words.groupBy("row").agg(F.count_if("is_exact").alias("n_hit"), F.count("*").alias("n_near_hit"))

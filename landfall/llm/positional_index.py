@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.columns import all_matches, ascii_lower, document_key, text_or_empty
 from landfall.scratch import broadcast_if_small, stored, temporarily_stored
 from landfall.session import config_frame
+from landfall.storage import literal_path
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,15 +31,15 @@ def indexed_words() -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``vocabulary`` numbers each ``word`` as a ``term``; ``postings`` give each term's ``row`` and ``position``."""
+    """``postings`` give each ``term``'s ``row`` and ``position``. A term is a word, or its ``vocabulary`` number."""
 
-    vocabulary: DataFrame
+    vocabulary: DataFrame | None
     postings: DataFrame
 
     @property
     def documents(self) -> DataFrame:
         """``row``, ``document`` (see ``document_key``) and ``n_words`` of each indexed row."""
-        ends = self.postings.where(F.col("term") == _END_TERM)
+        ends = self.postings.where(F.col("term") == (_END_WORD if self.vocabulary is None else _END_TERM))
         return ends.select("row", "document", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -65,9 +66,12 @@ class PositionalIndex:
 
     def _slots(self, phrases: DataFrame) -> DataFrame:
         """Each word of each phrase: its ``term``, ``offset``, ``rarity`` (1 is rarest) and ``step`` from the rarest."""
-        frequencies = self.postings.groupBy("term").count()
-        terms = broadcast_if_small(frequencies.join(self.vocabulary, "term"))
         words = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
+        vocabulary, postings = self.vocabulary, self.postings
+        if vocabulary is None:
+            vocabulary = broadcast_if_small(words.selectExpr("word", "word AS term").distinct())
+            postings = postings.join(vocabulary, "term", "left_semi")
+        terms = broadcast_if_small(postings.groupBy("term").count().join(vocabulary, "term"))
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.col("count").asc_nulls_first(), "offset")
         rarity = F.row_number().over(rarest_first).alias("rarity")
         step = (F.col("offset") - F.first("offset").over(rarest_first)).alias("step")
@@ -110,16 +114,37 @@ def _reach(is_on_side: Column) -> Column:
     return F.aggregate(F.sort_array(F.collect_list(seen)), nothing, extend)
 
 
+def write_index(docs: DataFrame, folder: str) -> PositionalIndex:
+    """Store the postings of all words of ``docs`` in a new ``folder``, for searches that aren't known yet.
+
+    A corpus's vocabulary is too large to send to every task, so here each word is its own term and no token is joined.
+    Every row is indexed by itself, also with a null id or text. Other columns are ignored; no rows give an empty index.
+    """
+    _postings(_tokens(docs).withColumnRenamed("word", "term"), _END_WORD).write.parquet(folder)
+    return read_index(docs.sparkSession, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
+    """The index that ``write_index`` stored in ``folder``."""
+    return PositionalIndex(None, spark.read.parquet(literal_path(folder)))
+
+
 @contextmanager
 def positional_index(docs: DataFrame, words: DataFrame) -> Iterator[PositionalIndex]:
     """Index every occurrence in ``docs`` of each ``word`` of ``words``. The postings last as long as the block."""
     numbered = words.select("word").distinct().where(F.col("word") != _END_WORD)
     end = config_frame(docs.sparkSession, [(_END_WORD, _END_TERM)], "word string, term long")
     vocabulary = broadcast_if_small(numbered.withColumn("term", F.monotonically_increasing_id()).union(end))
+    with temporarily_stored(_postings(_tokens(docs).join(vocabulary, "word"), _END_TERM)) as kept:
+        yield PositionalIndex(vocabulary, kept)
+
 
+def _tokens(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), document_key().alias("document"), "text")
     placed = F.posexplode(F.concat(indexed_words(), F.array(F.lit(_END_WORD)))).alias("position", "word")
-    header = F.when(F.col("term") == _END_TERM, F.col("document")).alias("document")
-    postings = rows.select("row", "document", placed).join(vocabulary, "word").select("term", "row", "position", header)
-    with temporarily_stored(postings.sortWithinPartitions("term")) as kept:
-        yield PositionalIndex(vocabulary, kept)
+    return rows.select("row", "document", placed)
+
+
+def _postings(tokens: DataFrame, end_term: str | int) -> DataFrame:
+    header = F.when(F.col("term") == end_term, F.col("document")).alias("document")
+    return tokens.select("term", "row", "position", header).sortWithinPartitions("term")

@@ -85,7 +85,8 @@ def test_a_long_conversation_goes_on_in_parts_of_whole_turns(spark):
 
 @pytest.mark.parametrize("conv_id, step", [(1, 1), (None, 2**55)])
 def test_a_conversation_with_many_turns_is_rendered_in_even_sections(spark, conv_id, step):
-    rows = [(conv_id, number * step, "user", str(number)) for number in range(-200, 200)] + [(conv_id, None, "user", "")]
+    rows = [(conv_id, number * step, "user", str(number)) for number in range(-200, 200)]
+    rows.append((conv_id, None, "user", ""))
     short = [(2, number, "user", "hi") for number in (0, 2**62, None)]
     found = dicts(format_conversations(config_frame(spark, rows + short, COLUMNS), section_turns=50))
     assert [(row["section"], row["n_turns"]) for row in found if row["conv_id"] == 2] == [(0, 3)]

@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from landfall.llm import queries
-from landfall.llm.decontamination import drop_contaminated, find_contamination
-from landfall.llm.positional_index import positional_index
+from landfall.llm.decontamination import contamination_in, drop_contaminated, find_contamination
+from landfall.llm.positional_index import positional_index, read_index, write_index
 from landfall.session import config_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, dicts, documents, duckdb_result, prose, with_clashes
@@ -75,6 +75,15 @@ def test_odd_documents_and_items(spark):
     assert Counter(repr(tuple(row)) for row in found.collect()) == Counter(map(repr, expected))
 
 
+def test_a_stored_index_of_all_words_answers_a_benchmark_that_came_later(spark, tmp_path):
+    docs, benchmark = odd_corpus(spark)
+    write_index(docs, str(tmp_path / "index"))
+    later = contamination_in(read_index(spark, str(tmp_path / "index")), benchmark, window=3, slop=1)
+    direct = find_contamination(docs, benchmark, window=3, slop=1)
+    assert Counter(map(repr, later.collect())) == Counter(map(repr, direct.collect()))
+    assert write_index(docs.limit(0), str(tmp_path / "empty")).documents.isEmpty()
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs, benchmark = odd_corpus(spark)
     rows = dicts(docs)
