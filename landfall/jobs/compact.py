@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection
 from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted, select_named, sql_literal
@@ -33,9 +33,9 @@ def compact_files(table: ParquetTable | IcebergTable) -> list[Partition]:
         table.spark.sql(table.compaction_statement())
         return []
     # Merged files may turn out small enough to merge again. Each pass leaves fewer files, so this ends.
-    rewritten = unsettled = _with_mergeable_files(table, None)
-    while unsettled and rewrite_files(table, plan_merges(table, table.files(unsettled), table.target_file_bytes)):
-        unsettled = _with_mergeable_files(table, unsettled)
+    rewritten = unsettled = _merge_once(table, None)
+    while unsettled:
+        unsettled = _merge_once(table, unsettled)
     logger.info("%s: merged small files in %d partitions", table.name, len(rewritten))
     return rewritten
 
@@ -46,12 +46,8 @@ def plan_merges(table: ParquetTable, files: DataFrame, target_bytes: int) -> Dat
     return group_small_files(keyed, target_bytes).withColumn("n_parts", F.lit(1))
 
 
-def _with_mergeable_files(table: ParquetTable, partitions: Collection[Partition] | None) -> list[Partition]:
-    """The partitions whose two smallest files fit the target together."""
-    files = table.files(partitions).where(F.col("size_bytes") < table.target_file_bytes)
-    rank = F.row_number().over(Window.partitionBy("partition").orderBy("size_bytes"))
-    smallest = files.withColumn("partition", table.partition_key()).withColumn("rank", rank).where("rank <= 2")
-    return _partitions_with(smallest, f"count(*) = 2 AND sum(size_bytes) <= {table.target_file_bytes}")
+def _merge_once(table: ParquetTable, partitions: Collection[Partition] | None) -> list[Partition]:
+    return rewrite_files(table, plan_merges(table, table.files(partitions), table.target_file_bytes))
 
 
 def _partitions_with(files: DataFrame, condition: str) -> list[Partition]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.packing import next_fit
-from landfall.scratch import broadcast_if_small, stored
+from landfall.scratch import broadcast_if_small, measured_lookup, stored
 from landfall.sinks import TARGET_FILE_BYTES
 from landfall.sources.lake import Lake
 
@@ -15,7 +15,8 @@ SHARD_FILES = 2_000
 
 def compaction_candidates(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """The live files below the target whose table and date have at least two such files."""
-    return _with_company(_small_live_files(lake, target_bytes)).select("partition.*", "file_path", "size_bytes")
+    files, _ = _with_company(_small_live_files(lake, target_bytes))
+    return files.select("partition.*", "file_path", "size_bytes")
 
 
 def plan_compaction(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, shard_files: int = SHARD_FILES) -> DataFrame:
@@ -32,24 +33,28 @@ def _small_live_files(lake: Lake, target_bytes: int) -> DataFrame:
     return stored(live.distinct().join(sizes, "file_path").select(partition, "file_path", "size_bytes"))
 
 
-def _with_company(small: DataFrame) -> DataFrame:
-    """The files that are not alone in their ``partition``, with their number there as ``n_small``."""
-    crowded = small.groupBy("partition").agg(F.count("*").alias("n_small")).where("n_small >= 2")
-    return small.join(broadcast_if_small(crowded), "partition")
+def _with_company(small: DataFrame) -> tuple[DataFrame, int]:
+    """The files that share their ``partition``, with their number there as ``n_small``, and the most bytes in one."""
+    totals = small.groupBy("partition").agg(F.count("*").alias("n_small"), F.sum("size_bytes").alias("small_bytes"))
+    crowded, figures = measured_lookup(totals.where("n_small >= 2"), most_bytes=F.max("small_bytes"))
+    return small.join(crowded, "partition"), figures["most_bytes"] or 0
 
 
 def group_small_files(files: DataFrame, target_bytes: int, shard_files: int = SHARD_FILES) -> DataFrame:
     """Give a ``group_no`` to each ``file_path`` whose ``size_bytes`` and another's in its ``partition`` are too small.
 
-    A group fits the target, and no two of a partition would together.
+    A group fits the target, and no two of a partition would together. So if each partition's small files fit the
+    target all at once, there is nothing to pack.
 
     A crowded date is packed in shards of about ``shard_files``. Packing from large to small leaves at most one
     group per shard that is half full or less. These are packed once more, which leaves one such group per date, and
     it joins the next lightest if it can.
     """
-    n_shards = F.ceil(F.col("n_small") / shard_files)
-    files = _with_company(files.where(F.col("size_bytes") < target_bytes)).withColumnRenamed("file_path", "id")
-    bundles = stored(_pack(files, F.pmod(F.xxhash64("id"), n_shards), target_bytes))
+    files, most_bytes = _with_company(files.where(F.col("size_bytes") < target_bytes))
+    if most_bytes <= target_bytes:
+        return files.select("partition", "file_path", "size_bytes", F.lit(1).alias("group_no"))
+    shard = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_small") / shard_files))
+    bundles = stored(_pack(files.withColumnRenamed("file_path", "id"), shard, target_bytes))
 
     size = F.col("size_bytes")
     on_its_own = F.when(size * 2 > target_bytes, F.col("id"))

@@ -12,7 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY_MS, now_ms
-from landfall.jobs.compact import FileSizeError, compact_files, write_sized_files
+from landfall.jobs.compact import FileSizeError, compact_files, plan_merges, write_sized_files
 from landfall.jobs.maintenance import clean_up, run_nightly_maintenance
 from landfall.plans.compaction import plan_compaction
 from landfall.plans.expiry import expire_snapshots
@@ -82,6 +82,14 @@ def test_only_small_files_are_read_and_merged_and_full_ones_keep_their_bytes(new
     assert len(after) == 11 and full.items() < after.items() and table.read().count() == 10_030
 
 
+@pytest.mark.parametrize("missing_bytes, groups", [(0, [1, 1, 1]), (1, [1, 1, 2])])
+def test_small_files_form_one_group_just_if_they_all_fit_the_target(new_table, missing_bytes, groups):
+    table = new_table()
+    append_files(table, 3, 10)
+    target = sum(path.stat().st_size for path in local_files(table)) - missing_bytes
+    assert values(plan_merges(table, table.files(), target), "group_no") == groups
+
+
 def test_sized_writing_leaves_other_dates_alone_and_fails_loudly_on_a_row_beyond_the_target(spark, new_table):
     table = new_table(target_file_bytes=10_000)
     append_files(table, 3, 1)
