@@ -27,18 +27,17 @@ def parsed_type(declared: T.DataType) -> T.DataType:
 def fitting_value(declared: T.DataType, parsed: str, text: str) -> str:
     """The value of a field that was ``parsed`` as its ``parsed_type``, or null if it doesn't fit.
 
-    ``text`` is the field read as a string, and is null unless the payload gave cause for that second reading. It
-    exposes a value that the parser kept from an earlier use of the name, and a quoted "Infinity".
+    ``text`` is the field as a string. A variant always has one. For other types it is null unless the payload gave
+    cause for a second reading, which exposes a quoted "Infinity" and a value kept from an earlier use of the name.
     """
     if isinstance(declared, T.StringType):
         return parsed
     if isinstance(declared, T.DateType):
         return f"IF({_matches(parsed, f'{_DAY}([T ].*)?')}, try_cast({parsed} AS date), NULL)"
     if isinstance(declared, T.DecimalType):
-        sent = f"string({parsed})"
-        return f"IF({_matches(sent, _NUMBER)}, try_cast({sent} AS {declared.simpleString()}), NULL)"
+        return f"IF({_matches(text, _NUMBER)}, try_cast({text} AS {declared.simpleString()}), NULL)"
     if isinstance(declared, T.TimestampType):
-        return _instant(parsed)
+        return _instant(parsed, text)
     if isinstance(declared, T.BinaryType):
         reread = f"try_to_binary({text}, 'base64')"
     elif isinstance(declared, T.FractionalType):
@@ -54,9 +53,8 @@ def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE " + sql_literal(rf"\A(?:{pattern})\z")
 
 
-def _instant(parsed: str) -> str:
+def _instant(parsed: str, sent: str) -> str:
     """ISO text with an offset, ISO text in UTC, or whole epoch seconds that a timestamp can hold."""
-    sent = f"string({parsed})"
     with_seconds = f"IF(substring({sent}, 17, 1) = ':', {sent}, overlay({sent}, ':00', 17, 0))"
     micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({sent} AS timestamp_ntz))"
     return f"""CASE

@@ -40,20 +40,21 @@ def readings(payload: Column, fields: Sequence[Field]) -> Column:
     """
     types = {field.name: field.data_type for field in fields}
     floats = [name for name, declared in types.items() if isinstance(declared, (T.FloatType, T.DoubleType))]
+    variants = [name for name, declared in types.items() if parsed_type(declared) == T.VariantType()]
 
     def with_texts(typed: Column) -> Column:
         in_doubt = typed[_FLAW].isNotNull()
         for name in floats:
             in_doubt |= F.abs(typed[name]) == float("inf")
         texts = F.when(in_doubt, _parse(payload, dict.fromkeys(types, T.StringType())))
-        return F.struct(typed.alias("typed"), texts.alias("texts"))
+        spelled = F.struct(*(typed[name].cast("string").alias(name) for name in variants))
+        return F.struct(typed.alias("typed"), texts.alias("texts"), spelled.alias("spelled"))
 
     values, sent = [], []
     for name, declared in types.items():
-        parsed, text = f"one.typed.{quoted(name)}", f"one.texts.{quoted(name)}"
-        values.append(f"{sql_literal(name)}, {fitting_value(declared, parsed, text)}")
-        is_json_null = f"is_variant_null({parsed})" if parsed_type(declared) == T.VariantType() else "false"
-        sent.append(f"{text} IS NOT NULL OR {parsed} IS NOT NULL AND NOT {is_json_null}")
+        parsed, text, spelled = (f"one.{reading}.{quoted(name)}" for reading in ("typed", "texts", "spelled"))
+        values.append(f"{sql_literal(name)}, {fitting_value(declared, parsed, spelled if name in variants else text)}")
+        sent.append(f"{text} IS NOT NULL OR {spelled if name in variants else parsed} IS NOT NULL")
     values.append(f"'{_SENT}', array({', '.join(sent)})")
 
     first = _parse(payload, {name: parsed_type(declared) for name, declared in types.items()})
