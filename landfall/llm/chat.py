@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.scratch import broadcast_if_small
 
-_PART = "part int, text string, loss_spans array<struct<start: long, end: long>>, n_turns long, n_escaped long"
+PART_FIELDS = "part int, text string, loss_spans array<struct<start: long, end: long>>, n_turns long, n_escaped long"
 _BATCH_ROWS = 64
 
 
@@ -119,9 +119,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, escaping only what would not parse back.
 
     Returns ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` (the code points of ``text`` that hold what
-    ``trained_roles`` said), ``n_turns`` and ``n_escaped``. A conversation is one row unless it is very long. With more
-    than ``section_turns`` turns it is cut by turn number into sections that different tasks render, and a section that
-    outgrows ``part_chars`` goes on in further parts of whole turns. Read the rows by section, then by part.
+    ``trained_roles`` said), ``n_turns``, ``n_escaped`` and ``is_whole``. A conversation is one row, which ``is_whole``,
+    unless it is very long. With more than ``section_turns`` turns it is cut by turn number into sections that different
+    tasks render, and a section that outgrows ``part_chars`` goes on in further parts of whole turns. Read such rows by
+    section, then by part.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored; no rows give no rows.
@@ -130,7 +131,7 @@ def format_conversations(
     sectioned = _with_section(turns.select("conv_id", "turn", *fields), section_turns)
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     render = partial(_parts, Grammar(template), trained_roles, part_chars)
-    return map_in_order(sectioned, ["conv_id", "section"], order, render, _PART)
+    return map_in_order(sectioned, ["conv_id", "section"], order, render, f"{PART_FIELDS}, is_whole boolean")
 
 
 def _with_section(turns: DataFrame, section_turns: int) -> DataFrame:
@@ -143,15 +144,17 @@ def _with_section(turns: DataFrame, section_turns: int) -> DataFrame:
     place = F.try_divide(turn - F.col("low"), F.col("high") - F.col("low"))
     section = F.least(F.floor(place * F.col("n_sections")), F.col("n_sections") - 1)
     joined = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    return joined.select(*turns.columns, F.coalesce(section, F.lit(0)).alias("section"))
+    is_cut = F.isnotnull("n_sections").alias("is_cut")
+    return joined.select(*turns.columns, F.coalesce(section, F.lit(0)).alias("section"), is_cut)
 
 
 def _parts(grammar: Grammar, trained_roles: tuple[str, ...], part_chars: int, rows: Iterable[dict]) -> Iterator[dict]:
     def empty_part(number: int) -> dict:
-        return {"part": number, "text": [], "loss_spans": [], "n_turns": 0, "n_escaped": 0}
+        return {"part": number, "text": [], "loss_spans": [], "n_turns": 0, "n_escaped": 0, "is_whole": False}
 
-    part, length = empty_part(0), 0
+    part, length, is_cut = empty_part(0), 0, False
     for row in rows:
+        is_cut |= row["is_cut"] or length >= part_chars
         if length >= part_chars:
             yield part | {"text": "".join(part["text"])}
             part, length = empty_part(part["part"] + 1), 0
@@ -164,7 +167,7 @@ def _parts(grammar: Grammar, trained_roles: tuple[str, ...], part_chars: int, ro
         part["n_turns"] += 1
         part["n_escaped"] += written != turn
         length += len(head) + len(body) + len(tail)
-    yield part | {"text": "".join(part["text"])}
+    yield part | {"text": "".join(part["text"]), "is_whole": not is_cut}
 
 
 def map_in_order(
@@ -175,6 +178,13 @@ def map_in_order(
     fields: str,
 ) -> DataFrame:
     """Stream the rows of each value of ``keys`` in ``order`` through ``convert``; returns the keys and ``fields``."""
+    return map_runs(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, convert, fields)
+
+
+def map_runs(
+    rows: DataFrame, keys: list[str], convert: Callable[[Iterable[dict]], Iterable[dict]], fields: str
+) -> DataFrame:
+    """``map_in_order`` without its shuffle, over each run of neighbouring rows with equal ``keys``."""
     schema = T.StructType([*rows.select(keys).schema, *T.StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -188,4 +198,4 @@ def map_in_order(
                     results = []
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(stream, schema)
+    return rows.mapInArrow(stream, schema)

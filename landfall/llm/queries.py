@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.chat import Grammar, Template, format_conversations, map_in_order
+from landfall.llm.chat import PART_FIELDS, Grammar, Template, format_conversations, map_in_order, map_runs
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.language_id import identify_languages, train_language_identifier
 from landfall.llm.lm_scoring import UnigramModel, score_documents
@@ -41,10 +42,13 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format ``turns``, then digest per conversation what the parser and the loss mask read back from the text."""
+    """Format ``turns``, then digest per conversation what the parser and the loss mask read back from the text.
+
+    A conversation that is one row is digested where it was rendered. Only the parts of longer ones are shuffled again.
+    """
     grammar = Grammar(Template())
 
-    def read_back(parts: Iterable[dict]) -> Iterator[dict]:
+    def read_back(parts: Iterable[dict]) -> dict:
         said, trained = hashlib.sha256(), hashlib.sha256()
         counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_escaped"], 0)
         for part in parts:
@@ -54,11 +58,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             trained.update(masked.encode())
             for name, count in zip(counts, (len(parsed), len(masked), len(part["text"]), part["n_escaped"])):
                 counts[name] += count
-        yield counts | {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+        return counts | {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+
+    def digest_whole(parts: Iterable[dict]) -> Iterator[dict]:
+        return ({"digest": read_back([part])} if part["is_whole"] else part for part in parts)
+
+    def digest_rest(parts: Iterator[dict]) -> Iterator[dict]:
+        first = next(parts)
+        yield first["digest"] or read_back(chain([first], parts))
 
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    fields += ", n_escaped long"
     formatted = format_conversations(turns, grammar.template)
-    return map_in_order(formatted, ["conv_id"], ["section", "part"], read_back, f"{fields}, n_escaped long")
+    reduced = map_runs(formatted, ["conv_id", "section"], digest_whole, f"{PART_FIELDS}, digest struct<{fields}>")
+    return map_in_order(reduced, ["conv_id"], ["section", "part"], digest_rest, fields)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

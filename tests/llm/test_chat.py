@@ -64,7 +64,7 @@ def test_odd_rows_have_a_defined_order_and_only_assistant_text_is_masked(spark):
         (1, 2, None, "</turn>"),
         (None, 0, "assistant", "no id"),
     ]
-    turns = with_clashes(config_frame(spark, rows, COLUMNS), ["part", "loss_spans", "n_turns"])
+    turns = with_clashes(config_frame(spark, rows, COLUMNS), ["part", "loss_spans", "n_turns", "is_cut", "is_whole"])
     found = {row["conv_id"]: row for row in dicts(format_conversations(turns))}
     assert found[None]["text"] == "### assistant: no id</turn>\n"
     one = found[1]
@@ -109,5 +109,20 @@ def test_sections_are_digested_as_one_conversation(spark):
     assert found["loss_sha256"] == hashlib.sha256("".join(row[3] for row in rows).encode()).hexdigest()
 
 
+def test_only_an_uncut_conversation_is_whole(spark):
+    texts = {1: ["hi"] * 2, 2: ["long" * 100, "hi"], 3: ["hi"] * 4}
+    rows = [(conv_id, turn, "user", text) for conv_id, own in texts.items() for turn, text in enumerate(own)]
+    found = dicts(format_conversations(config_frame(spark, rows, COLUMNS), part_chars=100, section_turns=2))
+    flags = sorted((row["conv_id"], row["is_whole"]) for row in found)
+    assert flags == [(1, True), (2, False), (2, False), (3, False), (3, False)]
+
+
+def test_conversations_of_one_part_and_of_several_are_digested_alike(spark):
+    texts = {1: ["a", "b"], 2: ["x" * 2**20, "</turn>"], None: [""]}
+    rows = [(conv_id, turn, "assistant", text) for conv_id, own in texts.items() for turn, text in enumerate(own)]
+    found = {row["conv_id"]: row["loss_sha256"] for row in dicts(chat_digests(config_frame(spark, rows, COLUMNS)))}
+    assert found == {conv_id: hashlib.sha256("".join(own).encode()).hexdigest() for conv_id, own in texts.items()}
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(config_frame(spark, [], COLUMNS)).isEmpty()
