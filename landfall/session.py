@@ -44,6 +44,11 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                     spark.conf.set(key, original)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A session setting that is spelled as a size, such as ``16m``, in bytes."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.names import column, quoted, sql_literal
-from landfall.session import settings
+from landfall.session import settings, size_setting
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -22,6 +23,15 @@ MIN_TASK_BYTES = 4 * 2**10
 # Enough shuffle partitions that two large dates rarely share one, which would halve the size of their files.
 MIN_WRITE_PARTITIONS = 256
 
+# A scanning task holds its rows uncompressed until it has shuffled them, and a large date can be split only between the
+# outputs of such tasks. So each of them reads a fraction of a file's worth.
+SCAN_TASKS_PER_FILE = 4
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# With a file open for each of its partitions, a writing task passes rows on as they come, instead of holding them all
+# to sort them. Each open file has buffers of its own, so a task that meets this many partitions sorts the rest.
+MAX_OPEN_FILES = 16
+
 # A partition is named by its values as text, which also holds dates that Python's calendar lacks.
 Partition = tuple[str | None, ...]
 
@@ -143,6 +153,8 @@ class Table(ABC):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
             # Opening a file costs the same however small it is, so even tiny dates are worth writing side by side.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(MIN_TASK_BYTES, task_bytes),
+            "spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES,
+            _SCAN_BYTES: min(ceil(self.target_file_bytes / SCAN_TASKS_PER_FILE), size_setting(spark, _SCAN_BYTES)),
         }
         return settings(spark, sizing)
 

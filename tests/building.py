@@ -72,6 +72,12 @@ def log_of(spark: SparkSession, *messages: Message) -> DataFrame:
     )
 
 
+def in_one_file(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` read back from one Parquet file of many small row groups."""
+    rows.coalesce(1).write.option("parquet.block.size", 8192).parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def files_by_date(table: ParquetTable) -> dict[date | None, set[str]]:
     files = {}
     for event_date, path in tuples(table.files(), "event_date", "file_path"):
@@ -85,6 +91,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def insert_plans(table: ParquetTable) -> Iterator[list[str]]:
+    """Collects the plan of each append to ``table`` in the block, under the settings that the append runs with."""
+    insert, plans = table._insert, []
+
+    def explain_then_insert(rows):
+        statement = f"EXPLAIN FORMATTED INSERT INTO {table.sql_name} TABLE {{rows}}"
+        plans.append(table.spark.sql(statement, rows=rows).first().plan)
+        insert(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table, "_insert", explain_then_insert)
+        yield plans
+
+
 @contextmanager
 def stopping_after(target: object, method: str, n_calls: int = 1) -> Iterator[None]:
     """Expect the block to die, as a killed application would, right after ``method`` has run ``n_calls`` times."""

@@ -6,16 +6,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall import scratch
+from landfall.jobs.archive import archive_raw_messages
 from landfall.jobs.ingest import clean
 from landfall.jobs.rewrite import contested_keys
 from landfall.operators.log_time import with_window
 from landfall.queries.dataset import ORDER_SPEC, Dataset
 from landfall.reports import offsets
 from landfall.session import settings
-from tests.building import DAY, ms, plan_of
-from tests.comparing import assert_same_rows, run_sql
+from tests.building import DAY, Message, in_one_file, insert_plans, log_of, ms, plan_of
+from tests.comparing import assert_same_rows, run_sql, values
 from tests.test_queries import QUERIES, STATEMENTS
 
 
@@ -58,6 +60,27 @@ def test_reports_on_offsets_read_no_payload(data, report):
     assert "msg_value" not in plan_of(report(data.log.read()))
 
 
+def test_archived_messages_reach_their_files_without_a_sort(spark, new_table):
+    table = new_table(partition_by=["topic", "event_date"])
+    messages = log_of(spark, *(Message(n, n % 3 * DAY, {"n": n}, topic="ab"[n % 2]) for n in range(60)))
+    with insert_plans(table) as plans:
+        archive_raw_messages(messages, table)
+    (steps,) = map(operators, plans)
+    assert "WriteFiles" in steps and "Sort" not in steps
+    assert_same_rows(table.read().select(messages.columns), messages)
+    assert table.files().count() == 6
+
+
+@pytest.mark.parametrize("target, session_limit", [(2**16, "128m"), (2**27, "16k")])
+def test_an_archiving_task_shuffles_a_small_part_of_a_file(spark, tmp_path, new_table, target, session_limit):
+    table = new_table(partition_by=["topic", "event_date"], target_file_bytes=target)
+    messages = in_one_file(log_of(spark, *(Message(n, n, {"n": n}) for n in range(10_000))), f"{tmp_path}/log")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": session_limit}):
+        archive_raw_messages(messages.withColumn("task", F.spark_partition_id()), table)
+    shares = values(table.read().groupBy("task").count(), "count")
+    assert sum(shares) == 10_000 and max(shares) < 2_000
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 10_000)
     for text_bytes, join in ((10, "BroadcastHashJoin"), (2_000, "SortMergeJoin")):

@@ -42,6 +42,15 @@ def test_a_file_counts_once_however_many_tasks_read_it(spark, new_table):
         assert tuples(table.partition_sizes()) == [(day(0), 5_000, 1, path.stat().st_size, path.stat().st_size)]
 
 
+def test_a_task_with_more_dates_than_open_files_writes_one_file_for_each(spark, new_table):
+    table, entries = new_table(), [(day(n % 40), f"{n:03}") for n in range(200)]
+    rows = dated(spark, *entries).coalesce(1)
+    table.ensure(rows.schema)
+    table.append_clustered(rows)
+    assert tuples(table.read(), "event_date", "id") == sorted(entries)
+    assert table.files().count() == 40
+
+
 def test_a_table_without_a_location_is_created_with_its_namespace(spark):
     table = ParquetTable(spark, "fresh_namespace.events")
     table.append_evolving(dated(spark, (day(0), "a")))
