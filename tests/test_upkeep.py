@@ -20,7 +20,7 @@ from landfall.plans.nightly import MaintenancePlan, apply_cleanup, plan_maintena
 from landfall.plans.orphans import find_leftovers
 from landfall.queries.dataset import MAINTENANCE_MS
 from landfall.sources.lake import Lake
-from tests.building import day, files_by_date, stopping_after
+from tests.building import day, files_by_date, in_one_file, insert_plans, stopping_after
 from tests.comparing import assert_same_rows, records, tuples, values
 from tests.laws import assert_well_packed
 
@@ -47,6 +47,17 @@ def test_files_are_near_the_target_however_well_rows_compress(spark, new_table,
     assert table.read().select(rows.columns).exceptAll(rows).isEmpty() and table.read().count() == 120_000
 
 
+def test_a_large_date_in_one_input_file_is_sized_without_a_sort_or_a_rewrite(spark, tmp_path, new_table):
+    table = new_table(target_file_bytes=TARGET)
+    rows = in_one_file(uneven_dates(spark, 30_000), f"{tmp_path}/batch")
+    with insert_plans(table) as plans:
+        write_sized_files(rows, table, max_passes=0)
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_well_sized(table)
+    assert_same_rows(table.read().select(rows.columns), rows)
+
+
 def test_a_large_date_of_identical_rows_is_compacted_into_several_files(spark, new_table):
     table, rows = new_table(target_file_bytes=TARGET), uneven_dates(spark, 20_000)
     table.ensure(rows.schema)
