@@ -20,11 +20,13 @@ TARGET_FILE_BYTES = 128 * 2**20
 SHUFFLE_BYTES_PER_FILE_BYTE = 1.5
 MIN_TASK_BYTES = 4 * 2**10
 
-# Enough shuffle partitions that two large dates rarely share one, which would halve the size of their files.
-MIN_WRITE_PARTITIONS = 256
+# Two large dates should rarely share a shuffle partition, which would halve the size of their files. But a task passes
+# its rows straight to disk only up to this many partitions, unless the application raises Spark's limit. Beyond it, a
+# task holds all its rows uncompressed, and those are at least a row group of the input, however large that is.
+UNBUFFERED_PARTITIONS = 200
+_UNBUFFERED_LIMIT = "spark.shuffle.sort.bypassMergeThreshold"
 
-# A scanning task holds its rows uncompressed until it has shuffled them, and a large date can be split only between the
-# outputs of such tasks. So each of them reads a fraction of a file's worth.
+# A large date can be split only between the outputs of scanning tasks, so each reads a fraction of a file's worth.
 SCAN_TASKS_PER_FILE = 4
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -129,7 +131,8 @@ class Table(ABC):
         """Shuffle rows for writing: a small partition comes together in one file, a large one is split by size."""
         if not self.partition_by:
             return rows.hint("rebalance")
-        width = max(MIN_WRITE_PARTITIONS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        limit = int(self.spark.conf.get(_UNBUFFERED_LIMIT, str(UNBUFFERED_PARTITIONS)))
+        width = max(UNBUFFERED_PARTITIONS, min(limit, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
         return rows.hint("rebalance", width, *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:

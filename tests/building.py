@@ -91,6 +91,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def is_shuffled_unbuffered(rows: DataFrame) -> bool:
+    """Whether Spark writes the shuffle that ``rows`` end in straight to disk, instead of collecting it in memory."""
+    shuffle = rows._jdf.queryExecution().executedPlan().execute().dependencies().head()
+    return shuffle.shuffleHandle().getClass().getSimpleName() == "BypassMergeSortShuffleHandle"
+
+
 @contextmanager
 def insert_plans(table: ParquetTable) -> Iterator[list[str]]:
     """Collects the plan of each append to ``table`` in the block, under the settings that the append runs with."""

@@ -19,8 +19,9 @@ from landfall.plans.expiry import expire_snapshots
 from landfall.plans.nightly import MaintenancePlan, apply_cleanup, plan_maintenance
 from landfall.plans.orphans import find_leftovers
 from landfall.queries.dataset import MAINTENANCE_MS
+from landfall.session import settings
 from landfall.sources.lake import Lake
-from tests.building import day, files_by_date, in_one_file, insert_plans, stopping_after
+from tests.building import day, files_by_date, in_one_file, insert_plans, is_shuffled_unbuffered, stopping_after
 from tests.comparing import assert_same_rows, records, tuples, values
 from tests.laws import assert_well_packed
 
@@ -58,6 +59,18 @@ def test_a_large_date_in_one_input_file_is_sized_without_a_sort_or_a_rewrite(spa
     assert_same_rows(table.read().select(rows.columns), rows)
 
 
+@pytest.mark.parametrize("session_width", [8, 2000])
+def test_sized_writing_does_not_hold_a_row_group_in_memory(spark, tmp_path, new_table, session_width):
+    table = new_table(target_file_bytes=TARGET)
+    uneven_dates(spark, 30_000).coalesce(1).write.parquet(f"{tmp_path}/batch")
+    rows = spark.read.parquet(f"{tmp_path}/batch")
+    with settings(spark, {"spark.sql.shuffle.partitions": session_width}):
+        assert is_shuffled_unbuffered(table.cluster(rows))
+        write_sized_files(rows, table)
+    assert_well_sized(table)
+    assert_same_rows(table.read().select(rows.columns), rows)
+
+
 def test_a_large_date_of_identical_rows_is_compacted_into_several_files(spark, new_table):
     table, rows = new_table(target_file_bytes=TARGET), uneven_dates(spark, 20_000)
     table.ensure(rows.schema)
