@@ -14,8 +14,8 @@ from landfall.functions.names import quoted, select_named
 from landfall.functions.times import now_ms, parse_utc
 from landfall.operators.decode import decode, keyed_rows, stamp_processed_at
 from landfall.operators.dedup import dedup_by_keys, keep_earliest
-from landfall.operators.lookups import flag_places, rows_in_span
-from landfall.reports.offsets import OffsetLosses, count_offsets
+from landfall.operators.lookups import Span, flag_places, rows_in_span
+from landfall.reports.offsets import OffsetCount, OffsetLosses, count_offsets
 from landfall.sinks import Table, open_table
 from landfall.sources import KafkaLog, MessageSource, open_source
 from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, JobSpec, SpecError
@@ -85,21 +85,28 @@ def ingest_window(
 
 
 class RunRange:
-    """The same time range of several ``topics``. In an archive, the offsets of all of them are resolved together."""
+    """The same time range of several ``topics``. In an archive, the offsets of all of them are resolved together.
+
+    Where a range has an open end, the pass that counts its offsets also finds the stamps that a guard needs.
+    """
 
     def __init__(self, source: MessageSource, topics: Collection[str], start_ms: int | None, end_ms: int | None):
         self._source, self._bounds = source, (start_ms, end_ms)
         self._window = None if isinstance(source, KafkaLog) else source.window(topics, start_ms, end_ms)
-        self._n_offsets = self._window and count_offsets(self._window.messages, self._window.ranges)
+        self._counts: dict[str, OffsetCount] = {}
+        if self._window is not None:
+            measured = {} if self._window.ranges is None else {"stamp": F.unix_micros("kafka_timestamp")}
+            self._counts = count_offsets(self._window.messages, self._window.ranges, **measured)
 
     def land(self, topic: str, spec: JobSpec, table: Table, **options) -> RunReport:
         """One run over one of the topics, with the ``options`` of the function ``land``."""
         if self._window is None:
             return land(self._source.read(topic, *self._bounds), spec, table, **options)
-        window, n_offsets = self._window.of_topic(topic), self._n_offsets[topic]
+        window, count = self._window.of_topic(topic), self._counts.get(topic, OffsetCount())
         messages = window.messages
-        report = land(messages, spec, table, is_empty=not n_offsets, **options)
-        if n_lost := n_offsets - report.n_read:
+        span = Span(topic, window.ranges, *count.extremes["stamp"]) if "stamp" in count.extremes else None
+        report = land(messages, spec, table, is_empty=not count.n_offsets, span=span, **options)
+        if n_lost := count.n_offsets - report.n_read:
             logger.warning("%s: read past %d lost offsets of %s", spec.app_name, n_lost, topic)
         return replace(report, losses=OffsetLosses(n_lost, messages, window.ranges))
 
@@ -137,6 +144,7 @@ def land(
     guarded: bool = False,
     skip_keys_of: DataFrame | None = None,
     is_empty: bool | None = None,
+    span: Span | None = None,
 ) -> RunReport:
     """Append what ``clean`` gives to ``table``, which is created or gains columns as needed.
 
@@ -150,6 +158,7 @@ def land(
         guarded: skip surviving messages whose partition and offset the table holds. Their duplicates stay dropped.
         skip_keys_of: skip surviving messages whose dedup key one of these rows has.
         is_empty: whether there are no messages, if the caller knows already.
+        span: where the messages lie, if the caller knows already. It spares a guarded run a pass over them.
     """
     if skip_keys_of is not None and (guarded or run is not None or not spec.dedup_keys):
         raise ValueError("skipping known keys is for a single, unguarded run of a spec with dedup_keys")
@@ -172,7 +181,7 @@ def land(
 
     survivors = _tallied_survivors(rows, spec, skip_keys_of)
     if guarded and not is_first_run:
-        held = rows_in_span(table.read(), messages, spec.is_dated_by_stamp)
+        held = rows_in_span(table.read(), messages, spec.is_dated_by_stamp, span)
         survivors = flag_places(survivors.drop(_HELD), held, _HELD)
 
     observation = Observation()

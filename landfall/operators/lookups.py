@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from landfall.functions.bits import bit_of, word_of
 from landfall.functions.names import name_list, select_named
 from landfall.functions.times import utc_date
+from landfall.operators.offset_ranges import OffsetRanges
 from landfall.scratch import broadcast_if_small, measured_lookup
 from landfall.spec import LINEAGE
 
@@ -28,8 +30,26 @@ def near_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return prefiltered(rows.selectExpr("*", key_hash), others.selectExpr(key_hash).distinct()).drop("__key_hash")
 
 
-def rows_in_span(landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool = True) -> DataFrame:
-    """The ``landed`` rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table."""
+@dataclass(frozen=True)
+class Span:
+    """Where the messages of a run lie: in its topic's offset ``ranges``, between two stamps in epoch microseconds."""
+
+    topic: str
+    ranges: OffsetRanges
+    first_us: int | None
+    last_us: int | None
+
+
+def rows_in_span(
+    landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool = True, known: Span | None = None
+) -> DataFrame:
+    """The ``landed`` rows within the stamps and offsets of ``messages``: a guard costs by the run, not by the table.
+
+    If that span is ``known``, the messages aren't read, and the rows come back as just their topic and lineage.
+    """
+    if known is not None:
+        nearby = _stamped_between(landed, known.first_us, known.last_us, is_dated_by_stamp)
+        return known.ranges.select(nearby.select(F.lit(known.topic).alias("topic"), *LINEAGE))
     spans = messages.groupBy("kafka_partition").agg(
         F.expr("min(kafka_offset) AS __low"),
         F.expr("max(kafka_offset) AS __high"),
@@ -37,14 +57,19 @@ def rows_in_span(landed: DataFrame, messages: DataFrame, is_dated_by_stamp: bool
         F.expr("unix_micros(max(kafka_timestamp)) AS __last"),
     )
     spans, stamps = measured_lookup(spans, first=F.min("__first"), last=F.max("__last"))
-    first, last = (F.timestamp_micros(F.lit(stamps[end]).cast("long")) for end in ("first", "last"))
-    nearby = landed.where(F.col("kafka_timestamp").between(first, last))
-    if is_dated_by_stamp:
-        nearby = nearby.where(F.col("event_date").between(utc_date(first), utc_date(last)))
+    nearby = _stamped_between(landed, stamps["first"], stamps["last"], is_dated_by_stamp)
     inside = nearby.join(spans, "kafka_partition").where("kafka_offset >= __low AND kafka_offset <= __high")
     return select_named(inside, landed.columns)
 
 
+def _stamped_between(rows: DataFrame, first_us: int | None, last_us: int | None, is_dated_by_stamp: bool) -> DataFrame:
+    first, last = (F.timestamp_micros(F.lit(us).cast("long")) for us in (first_us, last_us))
+    nearby = rows.where(F.col("kafka_timestamp").between(first, last))
+    if is_dated_by_stamp:
+        nearby = nearby.where(F.col("event_date").between(utc_date(first), utc_date(last)))
+    return nearby
+
+
 def flag_places(rows: DataFrame, others: DataFrame, flag: str, within: Sequence[str] = _ONE_TOPIC) -> DataFrame:
     """Add ``flag``: whether ``others`` has the row's offset, ``within`` the same partition.
 

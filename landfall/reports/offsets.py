@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +50,17 @@ def _end_of_block(extreme, extreme_by) -> Column:
     return F.struct(extreme("kafka_offset").alias("kafka_offset"), stamp.alias("kafka_timestamp"))
 
 
-def run_spans(messages: DataFrame, ranges: OffsetRanges | None) -> DataFrame:
+def run_spans(messages: DataFrame, ranges: OffsetRanges | None, *aggregates: Column) -> DataFrame:
     """Per partition of a run's ``messages``: ``n_read`` of the offsets from ``from_offset`` until ``until_offset``.
 
     A span reaches up to the first message of the next run, so a gap between two runs belongs to the earlier.
+    Further ``aggregates`` over each partition's messages come from the same pass.
     """
     spans = messages.groupBy(*PARTITION).agg(
         F.min("kafka_offset").alias("from_offset"),
         (F.max("kafka_offset") + 1).alias("after_last"),
         F.count("*").alias("n_read"),
+        *aggregates,
     )
     if ranges is None:
         return spans.withColumn("until_offset", F.col("after_last"))
@@ -66,12 +68,26 @@ def run_spans(messages: DataFrame, ranges: OffsetRanges | None) -> DataFrame:
     return bounded.withColumn("until_offset", F.coalesce("until_offset", "after_last"))
 
 
-def count_offsets(messages: DataFrame, ranges: OffsetRanges | None) -> Counter[str]:
-    """The total length of each topic's ``run_spans``. Only open ends need a look at the offsets of the messages."""
+@dataclass(frozen=True)
+class OffsetCount:
+    """How many offsets a topic's run spans, and the least and greatest of each value that was measured on the way."""
+
+    n_offsets: int = 0
+    extremes: Mapping[str, tuple] = field(default_factory=dict)
+
+
+def count_offsets(messages: DataFrame, ranges: OffsetRanges | None, **measured: Column) -> dict[str, OffsetCount]:
+    """The total length of each topic's ``run_spans``. Only open ends need a look at the offsets of the messages.
+
+    If that look is needed, it also finds each topic's ``extremes`` of the ``measured`` values.
+    """
     if ranges is not None and (known := ranges.n_offsets) is not None:
-        return known
-    totals = run_spans(messages, ranges).groupBy("topic").agg(F.expr("sum(until_offset - from_offset)"))
-    return Counter(dict(totals.collect()))
+        return {topic: OffsetCount(n_offsets) for topic, n_offsets in known.items()}
+    per_partition = (F.array(F.min(value), F.max(value)).alias(name) for name, value in measured.items())
+    per_topic = (F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in measured)
+    spans = run_spans(messages, ranges, *per_partition)
+    totals = spans.groupBy("topic").agg(F.expr("sum(until_offset - from_offset) AS n_offsets"), *per_topic).collect()
+    return {row.topic: OffsetCount(row.n_offsets, {name: tuple(row[name]) for name in measured}) for row in totals}
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.times import MINUTE_MS, epoch_ms
 from landfall.session import config_frame
 from landfall.sinks import ParquetTable
+from landfall.sources import archive
 from landfall.spec import Field, JobSpec
 from tests.comparing import tuples
 
@@ -112,6 +114,35 @@ def insert_plans(table: ParquetTable) -> Iterator[list[str]]:
         yield plans
 
 
+class ReadCounter:
+    """Counts how often Spark reads a message from the DataFrames that it watches."""
+
+    def __init__(self, spark: SparkSession):
+        self._reads = spark.sparkContext.accumulator(0)
+
+    @property
+    def n_read(self) -> int:
+        return self._reads.value
+
+    def watch(self, messages: DataFrame) -> DataFrame:
+        reads = self._reads
+
+        def note(_topic):
+            reads.add(1)
+            return True
+
+        return messages.where(F.udf(note, "boolean").asNondeterministic()("topic"))
+
+
+@contextmanager
+def archive_reads(spark: SparkSession) -> Iterator[ReadCounter]:
+    """Watches the archives that are opened in the block. Each pass over one counts all of its messages."""
+    counter, as_messages = ReadCounter(spark), archive._as_messages
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(archive, "_as_messages", lambda archived, topics: as_messages(counter.watch(archived), topics))
+        yield counter
+
+
 @contextmanager
 def stopping_after(target: object, method: str, n_calls: int = 1) -> Iterator[None]:
     """Expect the block to die, as a killed application would, right after ``method`` has run ``n_calls`` times."""

@@ -8,6 +8,7 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall import RunReport, SpecError, backfill_windows, compact_files, ingest_topics, ingest_window, land
 from landfall.functions.times import MINUTE_MS
@@ -18,7 +19,7 @@ from landfall.operators.runs import RUN_SCHEMA
 from landfall.session import config_frame
 from landfall.sources import ArchivedLog
 from landfall.spec import Field
-from tests.building import DAY, SPEC, START, Message, day, files_by_date, log_of, ms, stopping_after
+from tests.building import DAY, SPEC, START, Message, archive_reads, day, files_by_date, log_of, ms, stopping_after
 from tests.comparing import assert_same_rows, tuples, values
 
 MESSAGES = (
@@ -110,6 +111,39 @@ def test_a_guarded_retry_completes_a_run_that_wrote_only_some_dates(archive, new
     assert values(table.read(), "kafka_offset") == [1, 6]
 
 
+@pytest.mark.parametrize("end_ms", [ms(10), ms(9 * DAY), None])
+def test_a_guarded_retry_measures_its_messages_once(spark, archive, new_table, end_ms):
+    table = new_table()
+    first = ingest_window(spark, archive, SPEC, ms(0), end_ms, table=table)
+    with archive_reads(spark) as reads:
+        retry = ingest_window(spark, archive, SPEC, ms(0), end_ms, table=table, guarded=True)
+    assert retry.counts() == first.counts() | {"n_skipped": first.n_written, "n_written": 0}
+    # One pass resolves the range, one measures its messages, and one lands them.
+    assert reads.n_read == 3 * len(MESSAGES)
+
+
+@pytest.mark.parametrize("most_listed, end_ms", [(100, ms(DAY)), (100, None), (0, ms(DAY))])
+def test_a_guard_skips_the_same_odd_messages_with_a_known_span(
+    spark, archive, new_table, monkeypatch, most_listed, end_ms
+):
+    monkeypatch.setattr("landfall.operators.offset_ranges.MAX_LISTED_RANGES", most_listed)
+    late = Message(9, -30 * DAY, {"id": "late", "topic": "sport"}, partition=1)
+    odd = log_of(spark, Message(2, 3, {"id": ""}, partition=1), late, late, Message(12, 4, {"id": "new"}, partition=1))
+    archive.append(odd)
+    for shift, name in enumerate(["kafka_timestamp", "topic"], start=1):
+        nulled = {name: F.lit(None).cast(odd.schema[name].dataType), "kafka_offset": odd.kafka_offset + 20 * shift}
+        archive.append(odd.where("kafka_offset = 2").withColumns(nulled))
+    spec, messages = SPEC.with_fields(Field("topic", "string")), archive.read(SPEC.topic, ms(0), end_ms)
+    told, measured = new_table(), new_table()
+    for table in (told, measured):
+        land(messages.where("kafka_offset != 12"), spec, table)
+    report = ingest_window(spark, archive, spec, ms(0), end_ms, table=told, guarded=True)
+    assert report == land(messages, spec, measured, guarded=True)
+    assert_same_rows(told.read().drop("processed_at"), measured.read().drop("processed_at"))
+    assert values(told.read().where("id IN ('late', 'new')"), "kafka_offset") == [9, 12]
+    assert report.losses.n_lost == sum(values(report.losses.by_partition(), "n_lost"))
+
+
 def test_a_guard_sees_the_rows_of_an_adopted_folder(archive, new_table):
     table = new_table()
     land(archive.read(), SPEC, table)

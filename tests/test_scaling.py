@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from landfall import scratch
 from landfall.jobs.archive import archive_raw_messages
-from landfall.jobs.ingest import clean
+from landfall.jobs.ingest import clean, land
 from landfall.jobs.rewrite import contested_keys
-from landfall.operators.log_time import with_window
+from landfall.operators.log_time import resolve_window, with_window
+from landfall.operators.lookups import Span, rows_in_span
 from landfall.queries.dataset import ORDER_SPEC, Dataset
 from landfall.reports import offsets
 from landfall.session import settings
-from tests.building import DAY, Message, in_one_file, insert_plans, log_of, ms, plan_of
+from tests.building import DAY, SPEC, Message, in_one_file, insert_plans, log_of, ms, plan_of
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.test_queries import QUERIES, STATEMENTS
 
@@ -51,6 +52,18 @@ def test_a_runs_topic_end_and_offsets_reach_the_scan(data):
     assert "GreaterThanOrEqual(msg_offset" in pushed and "LessThanOrEqual(msg_offset" in pushed
 
 
+def test_a_known_span_reaches_the_scan_of_the_guarded_table(spark, new_table):
+    table, messages = new_table(), log_of(spark, *(Message(n, n * DAY, {"id": n}) for n in range(3)))
+    land(messages, SPEC, table)
+    window = resolve_window(messages, ms(DAY), ms(2 * DAY))
+    span = Span(SPEC.topic, window.ranges, ms(DAY) * 1000, ms(DAY) * 1000)
+    held = rows_in_span(table.read(), window.messages, known=span)
+    plan = plan_of(held)
+    assert re.search("PartitionFilters: .*event_date.* >= .*event_date.* <= ", plan)
+    assert "GreaterThanOrEqual(kafka_offset,1)" in plan and "Join" not in plan
+    assert values(held, "kafka_offset") == [1]
+
+
 def test_messages_get_their_windows_without_a_shuffle(data):
     assert "Exchange" not in operators(plan_of(with_window(data.log.read())))
 
