Let small topics share one scan of a mixed archive

Symptom: ingest_topics scanned the payloads of the whole log once per spec, because files that mix topics cannot be skipped.
Evidence: On a log of 1,546,747 messages it read 13,894,811 rows; five of its seven payload scans kept less than a quarter of what they read.
Fix: The pass that counts offsets also sees which topics share files; where it is cheaper, one scan copies the smaller ones to a temporary folder per topic, without a sort or shuffle, and their specs land from there. Large topics and files of one topic are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 1206 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.82 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4733 -> 4747 s, shuffle 12.99 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 28.83 -> 16.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1235 -> 1292 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -18,7 +18,7 @@ from landfall.operators.lookups import Span, flag_places, rows_in_span
 from landfall.reports.offsets import OffsetCount, OffsetLosses, count_offsets
 from landfall.sinks import Table, open_table
 from landfall.sources import KafkaLog, MessageSource, open_source
-from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, JobSpec, SpecError
+from landfall.spec import DEFAULT_TIMESTAMP_FORMAT, LINEAGE, JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
 
@@ -96,19 +96,39 @@ class RunRange:
         self._counts: dict[str, OffsetCount] = {}
         if self._window is not None:
             measured = {} if self._window.ranges is None else {"stamp": F.unix_micros("kafka_timestamp")}
+            if len(topics) > 1:
+                measured["file"] = F.xxhash64("_metadata.file_path")
             self._counts = count_offsets(self._window.messages, self._window.ranges, **measured)
 
-    def land(self, topic: str, spec: JobSpec, table: Table, **options) -> RunReport:
-        """One run over one of the topics, with the ``options`` of the function ``land``."""
+    def mixed_topics(self) -> list[dict[str, int]]:
+        """The groups of topics that were seen to share the archive's files, with each topic's number of messages.
+
+        Topics in the same files have the same least and greatest hash of their paths, and topics kept apart don't.
+        """
+        groups = {}
+        for topic, count in self._counts.items():
+            if "file" in count.extremes:
+                groups.setdefault(count.extremes["file"], {})[topic] = count.n_messages
+        return [sizes for sizes in groups.values() if len(sizes) > 1]
+
+    def archived_messages(self) -> DataFrame:
+        """The messages of all the topics in an archive, with just the columns that landing reads."""
+        return self._window.messages.select("topic", *LINEAGE, "msg_value")
+
+    def land(self, topic: str, spec: JobSpec, table: Table, copy: DataFrame | None = None, **options) -> RunReport:
+        """One run over one of the topics, with the ``options`` of the function ``land``.
+
+        Given a ``copy`` of the topic's ``archived_messages``, it reads that. The report doesn't depend on the copy.
+        """
         if self._window is None:
             return land(self._source.read(topic, *self._bounds), spec, table, **options)
         window, count = self._window.of_topic(topic), self._counts.get(topic, OffsetCount())
-        messages = window.messages
+        messages = window.messages if copy is None else copy
         span = Span(topic, window.ranges, *count.extremes["stamp"]) if "stamp" in count.extremes else None
         report = land(messages, spec, table, is_empty=not count.n_offsets, span=span, **options)
         if n_lost := count.n_offsets - report.n_read:
             logger.warning("%s: read past %d lost offsets of %s", spec.app_name, n_lost, topic)
-        return replace(report, losses=OffsetLosses(n_lost, messages, window.ranges))
+        return replace(report, losses=OffsetLosses(n_lost, window.messages, window.ranges))
 
 
 def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Hashable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
+from math import ceil
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.jobs.ingest import RunRange, RunReport, checked_spec
-from landfall.session import concurrently
+from landfall.scratch import has_shared_folder, temporarily_split
+from landfall.session import concurrently, settings, size_setting
 from landfall.sinks import SchemaConflict, Table, open_table
+from landfall.sinks.table import MAX_OPEN_FILES, SCAN_TASKS_PER_FILE
 from landfall.sources import MessageSource, open_source
 from landfall.spec import JobSpec, SpecError
 
 logger = logging.getLogger(__name__)
 
+# Writing a message to Parquet costs roughly as much as reading it this many times.
+READS_PER_WRITE = 3
+
+_SCAN_BYTES, _OPEN_COST_BYTES = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+
 
 @dataclass(frozen=True)
 class TopicOutcome:
@@ -40,7 +51,8 @@ def ingest_topics(
 ) -> dict[Hashable, TopicOutcome]:
     """One run for each of several specs, side by side, each into its own table. A rejected spec stops no other.
 
-    An archive's offsets are read once for all specs, so a spec whose topic is silent starts no Spark job.
+    An archive's offsets are read once for all specs, so a spec whose topic is silent starts no Spark job. Where that
+    pass finds files that mix topics, the smaller topics land first, from a copy that one scan makes for all of them.
 
     Args:
         configs: specs or their JSON text, under ids of the caller's choice. The outcomes have the same ids.
@@ -59,20 +71,59 @@ def ingest_topics(
             taken.add(table.name.lower())
             runs[config_id] = spec, table
 
-    run_range = RunRange(open_source(spark, source), {spec.topic for spec, _ in runs.values()}, start_ms, end_ms)
+    n_specs = Counter(spec.topic for spec, _ in runs.values())
+    run_range = RunRange(open_source(spark, source), set(n_specs), start_ms, end_ms)
 
-    def run(config_id: Hashable) -> TopicOutcome:
+    def run(config_id: Hashable, copies: Mapping[str, DataFrame]) -> TopicOutcome:
         spec, table = runs[config_id]
         try:
-            report = run_range.land(spec.topic, spec, table, guarded=guarded)
+            report = run_range.land(spec.topic, spec, table, copies.get(spec.topic), guarded=guarded)
         except SchemaConflict as error:
             return _rejected(config_id, error)
         return TopicOutcome("landed" if report.n_read else "empty", report, table)
 
-    outcomes.update(zip(runs, concurrently(spark, run, runs)))
+    def run_all(topics: Collection[str], copies: Mapping[str, DataFrame]) -> None:
+        ids = [config_id for config_id, (spec, _) in runs.items() if spec.topic in topics]
+        outcomes.update(zip(ids, concurrently(spark, lambda config_id: run(config_id, copies), ids)))
+
+    groups = [group for sizes in run_range.mixed_topics() for group in _worth_copying(sizes, n_specs)]
+    if groups and not has_shared_folder(spark):
+        groups = []
+    for group in groups:
+        file_bytes = min(table.target_file_bytes for spec, table in runs.values() if spec.topic in group)
+        with _copied(run_range.archived_messages(), group, file_bytes) as copies:
+            run_all(group, copies)
+    run_all(set(n_specs).difference(*groups), {})
     return {config_id: outcomes[config_id] for config_id in configs}
 
 
+def _worth_copying(sizes: Mapping[str, int], n_specs: Mapping[str, int]) -> list[tuple[str, ...]]:
+    """Of topics that share files, the groups whose copy costs less than the messages that their specs would scan past.
+
+    A topic that fills much of the files is cheaper to read where it is.
+    """
+    n_scanned = sum(sizes.values())
+    saved = {topic: n_specs[topic] * (n_scanned - size) - READS_PER_WRITE * size for topic, size in sizes.items()}
+    groups = batched(sorted(topic for topic in saved if saved[topic] > 0), MAX_OPEN_FILES)
+    return [group for group in groups if sum(saved[topic] for topic in group) > n_scanned]
+
+
+@contextmanager
+def _copied(messages: DataFrame, topics: Sequence[str], target_file_bytes: int) -> Iterator[dict[str, DataFrame]]:
+    """A copy of each topic's messages, from which a landing task gets no more of them than from the archive.
+
+    The archive is split over tasks as for a write to a table, and each file of the copy gets a task of its own.
+    """
+    spark = messages.sparkSession
+    scan_bytes = min(ceil(target_file_bytes / SCAN_TASKS_PER_FILE), size_setting(spark, _SCAN_BYTES))
+    with (
+        settings(spark, {_SCAN_BYTES: scan_bytes}),
+        temporarily_split(messages, "topic", topics) as copies,
+        settings(spark, {_OPEN_COST_BYTES: scan_bytes}),
+    ):
+        yield copies
+
+
 def _rejected(config_id: Hashable, error: ValueError) -> TopicOutcome:
     logger.warning("spec %s is rejected: %s", config_id, error)
     return TopicOutcome("rejected", reason=str(error))

@@ -70,9 +70,10 @@ def run_spans(messages: DataFrame, ranges: OffsetRanges | None, *aggregates: Col
 
 @dataclass(frozen=True)
 class OffsetCount:
-    """How many offsets a topic's run spans, and the least and greatest of each value that was measured on the way."""
+    """How many offsets a topic's run spans. If that took a pass: its messages, and the least and greatest values."""
 
     n_offsets: int = 0
+    n_messages: int | None = None
     extremes: Mapping[str, tuple] = field(default_factory=dict)
 
 
@@ -86,8 +87,11 @@ def count_offsets(messages: DataFrame, ranges: OffsetRanges | None, **measured:
     per_partition = (F.array(F.min(value), F.max(value)).alias(name) for name, value in measured.items())
     per_topic = (F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in measured)
     spans = run_spans(messages, ranges, *per_partition)
-    totals = spans.groupBy("topic").agg(F.expr("sum(until_offset - from_offset) AS n_offsets"), *per_topic).collect()
-    return {row.topic: OffsetCount(row.n_offsets, {name: tuple(row[name]) for name in measured}) for row in totals}
+    totals = spans.groupBy("topic").agg(F.expr("sum(until_offset - from_offset)"), F.sum("n_read"), *per_topic)
+    return {
+        topic: OffsetCount(n_offsets, n_messages, dict(zip(measured, map(tuple, extremes))))
+        for topic, n_offsets, n_messages, *extremes in totals.collect()
+    }
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.names import quoted
+from landfall.session import settings
 from landfall.storage import OwnFolder
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -32,6 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session has a ``shared_folder``, for work that can also do without."""
+    try:
+        shared_folder(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new shared folder that lasts until the application ends, since lazy results may still read from it."""
     folder = _new_folder(spark)
@@ -69,6 +79,26 @@ def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def temporarily_split(rows: DataFrame, key: str, values: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
+    """A ``temporarily_stored`` copy of the rows with each of a few ``values`` of ``key``, all made in one pass."""
+    spark, values = rows.sparkSession, list(values)
+    # The copies are numbered, since not every text survives as the name of a folder.
+    numbered = rows.where(F.col(key).isin(values)).withColumn(key, F.array_position(F.lit(values), F.col(key)))
+    folder = _new_folder(spark)
+    try:
+        # With a file open for each value, no task sorts its rows. Dictionaries cost more than so brief a copy repays.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(values) + 1}):
+            numbered.write.option("parquet.enable.dictionary", False).partitionBy(key).parquet(folder / "rows")
+        copies = spark.read.schema(numbered.schema).parquet(folder / "rows")
+        yield {
+            value: copies.where(F.col(key) == number).withColumn(key, F.lit(value))
+            for number, value in enumerate(values, start=1)
+        }
+    finally:
+        folder.remove()
+
+
 def checkpointed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Cut the lineage of ``rows`` with a reliable checkpoint, computing ``aggregates`` over them on the way."""
     shared_folder(rows.sparkSession)
