Read each batch of a fan-out only once

Symptom: stream_ingest_topics read each micro-batch about twice, although the batch is cached.
Evidence: On a log of 1,546,747 messages it read 8,239,497 rows in 67 stages; four tests for an empty topic started together on every partition of the unfilled cache, and executors each built their own copy of its blocks.
Fix: The cache is filled once before the writers start, and the test for an empty topic stops at the first partition that has a message.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 892 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 40.28 -> 20.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3607 -> 3431 s, shuffle 7.05 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 198.42 -> 114.79 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1001 -> 936 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 40.75 -> 20.16 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -145,7 +145,8 @@ def checked_spec(spark: SparkSession, spec: JobSpec | str) -> JobSpec:
 
 def skip_empty(messages: DataFrame) -> DataFrame | None:
     """``messages``, or None if there are none."""
-    return None if messages.isEmpty() else messages
+    # This stops at the first partition with a message, where isEmpty starts a task on each and shuffles their answers.
+    return messages if messages.select().take(1) else None
 
 
 def clean(messages: DataFrame, spec: JobSpec) -> DataFrame:

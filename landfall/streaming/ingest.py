@@ -53,6 +53,8 @@ def fan_out_topics(
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as messages:
+            # The cache is filled first. Writers that start together would each fill it, on different executors.
+            messages.select("topic").write.format("noop").mode("append").save()
 
             def write(route: tuple[JobSpec | None, Table]) -> None:
                 spec, table = route

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall import scratch
 from landfall.jobs.archive import archive_raw_messages
-from landfall.jobs.ingest import clean, land
+from landfall.jobs.ingest import clean, land, skip_empty
 from landfall.jobs.rewrite import contested_keys
 from landfall.operators.log_time import resolve_window, with_window
 from landfall.operators.lookups import Span, rows_in_span
@@ -64,6 +64,19 @@ def test_a_known_span_reaches_the_scan_of_the_guarded_table(spark, new_table):
     assert values(held, "kafka_offset") == [1]
 
 
+def test_the_look_for_messages_ends_at_the_first_partition_that_has_one(spark):
+    context, messages = spark.sparkContext, spark.range(8, numPartitions=8).selectExpr("string(id) AS topic")
+    context.setLocalProperty("spark.jobGroup.id", "look")
+    found = skip_empty(messages)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("look"))
+    assert found is messages and [tracker.getStageInfo(stage).numTasks for stage in job.stageIds] == [1]
+    assert skip_empty(messages.where("topic = '7'")) is not None
+    assert skip_empty(messages.where("topic = '8'")) is None
+
+
 def test_messages_get_their_windows_without_a_shuffle(data):
     assert "Exchange" not in operators(plan_of(with_window(data.log.read())))
 

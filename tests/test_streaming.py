@@ -12,7 +12,7 @@ from landfall.session import settings
 from landfall.sources import ArchivedLog
 from landfall.spec import Field
 from landfall.streaming import changes, dedup, ingest, monitors
-from tests.building import DAY, SPEC, Message, day, files_by_date, log_of, stopping_after
+from tests.building import DAY, SPEC, Message, ReadCounter, day, files_by_date, log_of, stopping_after
 from tests.comparing import tuples, values
 
 
@@ -96,6 +96,37 @@ def test_a_fan_out_that_stopped_between_tables_is_finished(topic, new_table):
     assert values(unrouted.read(), "msg_value") == [b'{"id": "new"}', b'{"id": "newer"}']
 
 
+def test_a_fan_out_has_read_its_batch_once_before_the_writers_start(spark, topic, new_table, monkeypatch):
+    reads, read_at_start, concurrently = ReadCounter(spark), [], ingest.concurrently
+
+    def start_writers(*arguments):
+        read_at_start.append(reads.n_read)
+        return concurrently(*arguments)
+
+    monkeypatch.setattr(ingest, "concurrently", start_writers)
+    for name in ("events", "other", "new"):
+        topic.send(Message(0, 0, {"id": name}, topic=name))
+    routes = [(SPEC, new_table()), (replace(SPEC, topic="other"), new_table())]
+    ingest.fan_out_topics(reads.watch(topic.stream()), routes, new_table(), topic.checkpoint).awaitTermination()
+    assert (read_at_start, reads.n_read) == ([3], 3)
+
+
+def test_a_fan_out_copes_with_empty_batches_silent_topics_and_odd_messages(topic, new_table):
+    tables, unrouted = {name: new_table() for name in ("events", "broken", "silent")}, new_table()
+    routes = [(replace(SPEC.without_dedup(), topic=name), table) for name, table in tables.items()]
+    topic.send()
+    ingest.fan_out_topics(topic.stream(), routes, unrouted, topic.checkpoint).awaitTermination()
+    assert unrouted.read().count() == 0 and not any(table.exists() for table in tables.values())
+
+    twice = Message(0, 0, {"id": ""})
+    topic.send(twice, twice, Message(1, 0, {"id": None}), Message(0, 0, None, topic="new"), Message(0, 0, topic=None))
+    topic.send(Message(0, 0, b"{broken", topic="broken"))
+    ingest.fan_out_topics(topic.stream(), routes, unrouted, topic.checkpoint).awaitTermination()
+    assert values(tables["events"].read(), "id") == ["", ""]
+    assert tables["broken"].read().count() == 0 and not tables["silent"].exists()
+    assert tuples(unrouted.read(), "topic", "msg_value") == [("new", None)]
+
+
 def test_keys_are_remembered_across_restarts_and_retries(topic, new_table):
     table = new_table()
 
